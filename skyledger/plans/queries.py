@@ -83,10 +83,7 @@ def repair_late_days(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """The stored calendar and monthly tables after a refresh from each station's checkpoint."""
     dataset, store = Dataset(spark, folder), _new_store(spark)
-    store.calendar.create(dataset.calendar())
-    store.temp_monthly.create(dataset.temp_monthly())
-    store.rain_monthly.create(dataset.rain_monthly())
-    store.sun_monthly.create(dataset.sun_monthly())
+    store.load_monthly_history(dataset.calendar(), *dataset.monthly_statistics())
     monthly_jobs.refresh_monthly(dataset.readings(), store)
     return store.monthly_overview()
 

@@ -6,6 +6,7 @@ INT, LONG, DOUBLE = T.IntegerType(), T.LongType(), T.DoubleType()
 STRING, DATE, TIME = T.StringType(), T.DateType(), T.TimestampNTZType()
 
 STATION = "station_id"
+REGION = "region_id"
 MEASURES = ["temp_c", "rain_day", "rain_month", "lux"]
 CLIMATE_DAY_COUNTS = [
     "desert_days",

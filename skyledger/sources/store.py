@@ -29,6 +29,14 @@ class ReportStore:
         """The temperature, rain and sunshine tables."""
         return [self.temp_monthly, self.rain_monthly, self.sun_monthly]
 
+    def load_monthly_history(
+        self, calendar: DataFrame, temp: DataFrame, rain: DataFrame, sun: DataFrame
+    ) -> None:
+        """Create the calendar and the monthly statistics from existing reports."""
+        for table, rows in zip(self.monthly_statistics, (temp, rain, sun)):
+            table.create(rows)
+        self.calendar.create(calendar)
+
     def monthly_overview(self) -> DataFrame:
         """The calendar and the monthly statistics side by side; null where a table lacks a row."""
         key = [schemas.STATION, "year", "month", "year_month"]

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.operators.joins import new_keys
 from skyledger.sources import files
-from skyledger.workspace import cached
+from skyledger.workspace import cached, checkpoint
 
 
 class DuplicateKeyError(ValueError):
@@ -60,11 +60,6 @@ class Table:
         """Replace the partitions that ``rows`` fall in, and keep all others."""
         self._overwrite(rows, "dynamic")
 
-    def clear_partition(self, partition: int) -> None:
-        """Replace one partition with no rows."""
-        nothing = files.empty(self.spark, self.schema).drop(*self.partition_by)
-        nothing.write.mode("overwrite").parquet(self._folder(partition))
-
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without looking at their keys."""
         self._writer(self._rebalanced(rows)).mode("append").parquet(self.path)
@@ -82,6 +77,20 @@ class Table:
                 untouched = new_keys(self.read(partitions), incoming, self.key)
                 self.replace_partitions(untouched.unionByName(incoming))
 
+    def swap(self, outgoing: DataFrame, incoming: DataFrame) -> None:
+        """Take the stored rows ``outgoing`` out of the table and put ``incoming`` in."""
+        partitions = self._partitions(outgoing) | self._partitions(incoming)
+        remaining = new_keys(self.read(partitions), outgoing, self.key)
+        rows = checkpoint(remaining.unionByName(incoming.select(*self.schema.names)))
+        self.replace_partitions(rows)
+        # A dynamic overwrite passes over the partitions for which it has no rows.
+        nothing = files.empty(self.spark, self.schema).drop(*self.partition_by)
+        for emptied in partitions - self._partitions(rows):
+            nothing.write.mode("overwrite").parquet(self._folder(emptied))
+
+    def _partitions(self, rows: DataFrame) -> set[int]:
+        return {row[0] for row in rows.select(self.partition_by[0]).distinct().collect()}
+
     def _checked_partitions(self, rows: DataFrame) -> list[int]:
         """The partitions that ``rows`` fall in, provided that no key occurs twice."""
         partition = self.partition_by[0]

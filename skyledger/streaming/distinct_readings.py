@@ -1,0 +1,59 @@
+"""The feed as a typed table without re-sent copies."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from skyledger.schemas import (
+    DATE,
+    INT,
+    LONG,
+    MEASURE_COLUMNS,
+    MEASURES,
+    STATION,
+    STRING,
+    TIME,
+    struct,
+)
+from skyledger.sources.readings import typed_readings, unreadable_rows
+from skyledger.sources.tables import Table
+from skyledger.streaming.job import StreamingJob
+
+_READING = [STATION, "ts", *MEASURES]
+_READINGS = struct(station_id=LONG, ts=TIME, **MEASURE_COLUMNS, obs_date=DATE, year_month=INT)
+_QUARANTINE = struct(station_id=LONG, ts=STRING, **MEASURE_COLUMNS, received_at=TIME, batch_id=LONG)
+
+
+class DistinctReadings(StreamingJob):
+    """Appends each reading once, however far apart its copies arrive, and quarantines broken rows.
+
+    ``dropDuplicates`` would have to keep every reading ever seen as streaming state. Here the table
+    is its own memory: a batch is compared with the stored readings of just the dates it touches.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
+        self.readings = Table(spark, f"{root}/distinct_readings", _READINGS, _READING)
+        self.quarantine = Table(spark, f"{root}/quarantine", _QUARANTINE, [STATION], ["batch_id"])
+
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return feed
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        broken = unreadable_rows(batch).withColumn("batch_id", F.lit(batch_id))
+        self.quarantine.replace_partitions(broken)
+
+        arrived = typed_readings(batch).select(*_READINGS.names)
+        month_of = dict(arrived.select("obs_date", "year_month").distinct().collect())
+        stored = self.readings.read(set(month_of.values())).where(F.col("obs_date").isin(*month_of))
+        # One aggregation drops the copies within the batch and those of stored readings alike.
+        unseen = (
+            stored.withColumn("stored", F.lit(True))
+            .unionByName(arrived.withColumn("stored", F.lit(False)))
+            .groupBy(*_READINGS.names)
+            .agg(F.bool_or("stored").alias("stored"))
+            .where(~F.col("stored"))
+        )
+        self.readings.append(unseen)
+
+    def read(self) -> DataFrame:
+        return self.readings.read().select(*_READING)

@@ -35,6 +35,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, which also resets Spark's size estimate.
+
+    A checkpoint inherits the estimate of its plan. In a loop of self-joins that number is squared
+    on every pass, until merely computing it takes longer than the job.
+    """
+    path = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a block of several actions. Lineage is kept."""

@@ -29,10 +29,13 @@ def all_queries() -> dict[str, Query]:
 
 
 def sql_definition(query: Query) -> str | None:
-    """One DuckDB statement over the dataset's tables that returns the same rows, if there is one."""
+    """A DuckDB statement over the dataset's tables that returns the same rows, if there is one."""
     topic = query.__module__.removesuffix(".queries")
     definition = resources.files(topic) / "sql" / f"{query.__name__}.sql"
-    if not definition.is_file():
-        return None
+    return with_shared_views(definition.read_text("utf-8")) if definition.is_file() else None
+
+
+def with_shared_views(select: str) -> str:
+    """Complete a statement with the views in ``sql/shared_views.sql``."""
     shared = resources.files("skyledger") / "sql" / "shared_views.sql"
-    return f"{shared.read_text('utf-8')}SELECT * FROM (\n{definition.read_text('utf-8')})"
+    return f"{shared.read_text('utf-8')}SELECT * FROM (\n{select}\n)"

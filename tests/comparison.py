@@ -8,8 +8,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from skyledger.catalog import Query, sql_definition
-
 
 def sample_folder(scale: str) -> str:
     """One of the sample datasets, such as ``sf0.001``."""
@@ -24,13 +22,6 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def assert_matches_sql(spark, query: Query, folder: str) -> pa.Table:
-    """Check that ``query`` returns what its SQL definition does, and return the rows."""
-    actual = query(spark, folder).toArrow()
-    assert_same_rows(actual, run_sql(sql_definition(query), folder))
-    return actual
-
-
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order; doubles may differ by summation error."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]

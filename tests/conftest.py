@@ -1,8 +1,10 @@
-"""One local Spark session for all tests."""
+"""One local Spark session, and the datasets that several test modules share."""
 
 import pytest
 
 from skyledger.session import build_session
+from tests.awkward import awkward_tables, write_dataset
+from tests.comparison import sample_folder
 
 
 @pytest.fixture(scope="session")
@@ -11,6 +13,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/New_York",
@@ -22,3 +25,13 @@ def spark(tmp_path_factory):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def datasets(tmp_path_factory) -> dict[str, str]:
+    return {
+        "sample": sample_folder("sf0.001"),
+        "larger_sample": sample_folder("sf0.01"),
+        "awkward": write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables()),
+        "empty": write_dataset(tmp_path_factory.mktemp("empty"), {}),
+    }

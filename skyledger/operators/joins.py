@@ -10,8 +10,11 @@ from skyledger.workspace import checkpoint
 # Lookups have a few fixed-width columns, so this many rows take some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 BROADCAST_ROWS_SETTING = "spark.skyledger.broadcastRows"
-SALTS = 16
-SALTS_SETTING = "spark.skyledger.salts"
+# A key with more rows than this is hot, and is split into parts of about this size.
+HOT_KEY_ROWS = 2_000_000
+HOT_KEY_ROWS_SETTING = "spark.skyledger.hotKeyRows"
+# Bounds the broadcast list of hot keys. A key that misses it has under 1/100,000 of the rows.
+_MOST_HOT_KEYS = 100_000
 
 
 def join_lookup(
@@ -19,20 +22,31 @@ def join_lookup(
 ) -> DataFrame:
     """Join many ``rows``, a large share of which may have one key, to a narrow ``lookup``.
 
-    The lookup is computed once and counted. A small one is broadcast and ``rows`` stay where
-    they are. Otherwise each key is salted with a hash of the ``spread_by`` column. Both sides
-    then reach the join straight from a shuffle, which is the shape in which adaptive execution
-    splits whatever skew remains, exact copies included.
+    The lookup is computed once and counted. A small one is broadcast and ``rows`` stay where they
+    are. Otherwise the hot keys, and only those, are salted with a hash of the ``spread_by``
+    column. Rows that are equal in that column too are left to adaptive execution, which can split
+    them because both sides reach the join straight from a shuffle.
     """
-    settings = rows.sparkSession.conf
+    settings, keys = rows.sparkSession.conf, list(on)
     lookup = checkpoint(lookup)
     if lookup.count() <= int(settings.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS))):
-        return rows.join(F.broadcast(lookup), list(on), how)
+        return rows.join(F.broadcast(lookup), keys, how)
 
-    salts = int(settings.get(SALTS_SETTING, str(SALTS)))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    hot_keys = _hot_keys(rows, keys, int(settings.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS))))
+    parts = F.coalesce("_parts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(hot_keys), keys, "left").withColumn("_salt", salt).drop("_parts")
+
+    spread = salted(rows, F.pmod(F.xxhash64(spread_by), parts))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, keys: list[str], rows_per_part: int) -> DataFrame:
+    """The hot keys, each with the number of ``_parts`` to split it into."""
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_part).alias("_parts"))
+    return checkpoint(sizes.where("_parts > 1").orderBy(F.desc("_parts")).limit(_MOST_HOT_KEYS))
 
 
 def new_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

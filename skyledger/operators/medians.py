@@ -6,7 +6,7 @@ unbounded for a dense station's month, let alone for a region or the whole netwo
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import join_lookup
@@ -44,7 +44,8 @@ def describe_values(
 
     Values are counted into bins, and only the bins of a group meet in one task. The bins that
     hold the two middle positions are split a thousandfold, again and again, until each holds a
-    single value. Sensor values come in fixed steps, so for them the first pass already does.
+    single value. Sensor values come in fixed steps, so for them the first pass already does, and
+    ``rows`` is never read more than twice.
 
     ``weight`` names a column that says how often a row counts. Null values are skipped. Keys
     that may be null must be wrapped in a struct. ``middle_sum``, twice the median in the values'
@@ -53,10 +54,13 @@ def describe_values(
     values = rows.where(F.col(value).isNotNull()).select(
         *keys, F.col(value).alias("value"), (F.col(weight) if weight else F.lit(1)).alias("weight")
     )
-    middles = checkpoint(_middle_bins(values, keys))
-    mixed = F.col("low") < F.col("high")
-    while not middles.where(mixed).isEmpty():
-        narrowed = _split_bins(values, keys, middles.where(mixed))
+    binned = values.withColumn("bin", value_bin(F.col("value")))
+    middles = checkpoint(_middle_bins(binned, keys))
+    mixed, candidates = F.col("low") < F.col("high"), None
+    while not (unsettled := middles.where(mixed)).isEmpty():
+        if candidates is None:
+            candidates = checkpoint(_counts_in_bins(binned, keys, unsettled))
+        narrowed = _split_bins(candidates, keys, unsettled)
         middles = checkpoint(middles.where(~mixed).unionByName(narrowed))
 
     return middles.groupBy(*keys).agg(
@@ -68,7 +72,7 @@ def describe_values(
 
 def _middle_bins(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Two rows per group, one for each middle position, with the group's other statistics."""
-    bins = values.groupBy(*keys, value_bin(F.col("value")).alias("bin")).agg(
+    bins = values.groupBy(*keys, "bin").agg(
         *_bin_contents(), F.sum(F.col("value").cast("double") * F.col("weight")).alias("total")
     )
     ordered = Window.partitionBy(*keys).orderBy("bin")
@@ -86,10 +90,16 @@ def _middle_bins(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _bin_at_rank(placed.select("*", F.posexplode(ranks).alias("side", "rank"))).drop("total")
 
 
-def _split_bins(values: DataFrame, keys: Sequence[str], middles: DataFrame) -> DataFrame:
+def _counts_in_bins(values: DataFrame, keys: Sequence[str], middles: DataFrame) -> DataFrame:
+    """The weight of each value in the middle bins, which is all that later passes need."""
+    counts = values.groupBy(*keys, "bin", "value").agg(F.sum("weight").alias("weight"))
+    wanted = middles.select(*keys, value_bin(F.col("low")).alias("bin"))
+    return join_lookup(counts, wanted, [*keys, "bin"], "value", how="left_semi").drop("bin")
+
+
+def _split_bins(counts: DataFrame, keys: Sequence[str], middles: DataFrame) -> DataFrame:
     """Replace each middle bin by the part of it that holds the middle position."""
     value, low, high = F.col("value"), F.col("low"), F.col("high")
-    counts = values.groupBy(*keys, "value").agg(F.sum("weight").alias("weight"))
     inside = join_lookup(counts, middles, keys, spread_by="value").where(value.between(low, high))
     # The lowest value gets a part of its own, so even a bin of infinite width shrinks.
     part = F.when(value == low, -1.0).otherwise(F.rint((value - low) / (high - low) * BINS))
@@ -112,5 +122,5 @@ def _bin_at_rank(bins: DataFrame) -> DataFrame:
     )
 
 
-def _whole(window):
+def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -19,17 +19,16 @@ from skyledger.workspace import checkpoint
 
 def refresh_monthly(readings: DataFrame, store: ReportStore, rules: Rules = DEFAULT_RULES) -> None:
     """Upsert the monthly statistics from each station's checkpoint on, and then the calendar."""
-    for table, rows in pending_upserts(readings, store, rules):
-        table.upsert(rows)
+    store.upsert_months(*pending_changes(readings, store, rules))
 
 
-def pending_upserts(
+def pending_changes(
     readings: DataFrame, store: ReportStore, rules: Rules = DEFAULT_RULES
-) -> list[tuple[Table, DataFrame]]:
-    """The tables that a refresh writes, with their rows, in the order of writing.
+) -> tuple[DataFrame, DataFrame]:
+    """The statistics and the calendar rows that a refresh would write.
 
-    The calendar comes last because writing it moves the checkpoints: a run that stops earlier
-    leaves them in place, and the next run computes the same months again.
+    The calendar covers all history but needs only the readings' keys. Measures are read for just
+    the months that are due.
     """
     stored = checkpoint(store.calendar.read())
     observed = checkpoint(reports.report_dates(readings))
@@ -46,10 +45,7 @@ def pending_upserts(
             rules,
         )
     )
-    return [
-        *[(table, statistics) for table in store.monthly_statistics],
-        (store.calendar, _changed_rows(observed, stored)),
-    ]
+    return statistics, _changed_rows(observed, stored)
 
 
 def update_calendar(readings: DataFrame, store: ReportStore) -> DataFrame:

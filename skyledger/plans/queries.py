@@ -96,8 +96,8 @@ def refresh_monthly_restart(
     on_hand = F.col("received_at") < F.lit(first_run.isoformat()).cast("timestamp_ntz")
     monthly_jobs.refresh_monthly(readings.where(on_hand), store)
 
-    first_table, rows = monthly_jobs.pending_upserts(readings, store)[0]
-    first_table.upsert(rows)
+    statistics, _ = monthly_jobs.pending_changes(readings, store)
+    store.temp_monthly.upsert(statistics)
 
     monthly_jobs.refresh_monthly(readings, store)
     return store.monthly_overview()

@@ -8,6 +8,8 @@ RECOMMENDED_SETTINGS = {
     # Adaptive execution splits the skewed joins and writes that one dense station causes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark averages block sizes, which would hide that skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Readings compress to about five bytes a row, so even small files deserve several tasks.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.files.maxPartitionBytes": "32m",

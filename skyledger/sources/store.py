@@ -1,10 +1,12 @@
 """The report store: one folder that holds the tables which the jobs keep current."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from skyledger import schemas
+from skyledger.concurrency import together
 from skyledger.sources.tables import Table
 
 
@@ -12,7 +14,7 @@ class ReportStore:
     """The report tables under ``root``, each partitioned by ``year_month``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        def monthly(name: str, schema) -> Table:
+        def monthly(name: str, schema: StructType) -> Table:
             return Table(spark, f"{root}/{name}", schema, schemas.STATION_MONTH)
 
         self.spark = spark
@@ -33,12 +35,22 @@ class ReportStore:
         self, calendar: DataFrame, temp: DataFrame, rain: DataFrame, sun: DataFrame
     ) -> None:
         """Create the calendar and the monthly statistics from existing reports."""
-        for table, rows in zip(self.monthly_statistics, (temp, rain, sun)):
-            table.create(rows)
-        self.calendar.create(calendar)
+        history = zip((self.calendar, *self.monthly_statistics), (calendar, temp, rain, sun))
+        together(self.spark, [partial(table.create, rows) for table, rows in history])
+
+    def upsert_months(self, statistics: DataFrame, calendar: DataFrame) -> None:
+        """Upsert each monthly table's columns of ``statistics``, and only then the ``calendar``.
+
+        Writing the calendar moves the monthly job's checkpoints. A run that stops earlier leaves
+        them in place, so the next run computes the same months again.
+        """
+        together(self.spark, [partial(table.upsert, statistics) for table in self.monthly_statistics])
+        self.calendar.upsert(calendar)
 
     def monthly_overview(self) -> DataFrame:
         """The calendar and the monthly statistics side by side; null where a table lacks a row."""
         key = [schemas.STATION, "year", "month", "year_month"]
-        tables = [table.read() for table in (self.calendar, *self.monthly_statistics)]
+        tables = together(
+            self.spark, [table.read for table in (self.calendar, *self.monthly_statistics)]
+        )
         return reduce(lambda left, right: left.join(right, key, "full"), tables)

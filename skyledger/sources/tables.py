@@ -79,16 +79,17 @@ class Table:
 
     def swap(self, outgoing: DataFrame, incoming: DataFrame) -> None:
         """Take the stored rows ``outgoing`` out of the table and put ``incoming`` in."""
-        partitions = self._partitions(outgoing) | self._partitions(incoming)
+        partitions = self.partitions_of(outgoing) | self.partitions_of(incoming)
         remaining = new_keys(self.read(partitions), outgoing, self.key)
         rows = checkpoint(remaining.unionByName(incoming.select(*self.schema.names)))
         self.replace_partitions(rows)
         # A dynamic overwrite passes over the partitions for which it has no rows.
         nothing = files.empty(self.spark, self.schema).drop(*self.partition_by)
-        for emptied in partitions - self._partitions(rows):
+        for emptied in partitions - self.partitions_of(rows):
             nothing.write.mode("overwrite").parquet(self._folder(emptied))
 
-    def _partitions(self, rows: DataFrame) -> set[int]:
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that ``rows`` fall in."""
         return {row[0] for row in rows.select(self.partition_by[0]).distinct().collect()}
 
     def _checked_partitions(self, rows: DataFrame) -> list[int]:

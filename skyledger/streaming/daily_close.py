@@ -9,7 +9,8 @@ from skyledger.plans import reports
 from skyledger.rules import DEFAULT_RULES, Rules
 from skyledger.schemas import DATE, DOUBLE, INT, LONG, struct
 from skyledger.sources.store import ReportStore
-from skyledger.streaming.job import Carryover, StreamingJob
+from skyledger.streaming.job import StreamingJob
+from skyledger.streaming.state import Carryover
 
 _TALLIES = struct(
     station_id=LONG,

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import hours
+from skyledger.functions.clock import from_micros, hours, to_micros
 from skyledger.functions.periods import month_key
 from skyledger.rules import DEFAULT_RULES, Rules
 from skyledger.schemas import DOUBLE, INT, LONG, STATION, TIME, struct
 from skyledger.sources.tables import Table
-from skyledger.streaming.job import StreamingJob, timely_readings, window_start
+from skyledger.streaming.job import StreamingJob, is_timely
 from skyledger.workspace import checkpoint
 
 _SPAN = {"first_ts": TIME, "last_ts": TIME, "n_readings": LONG, "temp_min": DOUBLE}
@@ -22,6 +22,9 @@ class FrostEpisodes(StreamingJob):
     Spark's session windows appear only once they have closed. The stream therefore aggregates
     fixed blocks as long as the allowed gap, whose readings always share an episode, and each batch
     chains the blocks anew from the first episode that it can have changed.
+
+    The feed must be ordered by ``received_at``. A timely reading then trails the newest one by at
+    most twice the tolerance. The watermark waits that long, so it frees state but drops nothing.
     """
 
     output_mode = "update"
@@ -46,8 +49,12 @@ class FrostEpisodes(StreamingJob):
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return (
-            timely_readings(feed, self.tolerance_hours)
-            .where(F.col("temp_c") < self.rules.freezing)
+            super()
+            .prepare(feed)
+            .where((F.col("temp_c") < self.rules.freezing) & is_timely(self.tolerance_hours))
+            # Watermarks need instants, so the wall clock is read as UTC in any session.
+            .withColumn("event_time", F.timestamp_micros(to_micros(F.col("ts"))))
+            .withWatermark("event_time", f"{2 * self.tolerance_hours} hours")
             .groupBy(STATION, F.window("event_time", f"{self.gap_hours} hours"))
             .agg(
                 F.min("ts").alias("first_ts"),
@@ -55,7 +62,7 @@ class FrostEpisodes(StreamingJob):
                 F.count("*").alias("n_readings"),
                 F.min("temp_c").alias("temp_min"),
             )
-            .withColumn("block_start", window_start())
+            .withColumn("block_start", from_micros(F.unix_micros("window.start")))
             .withColumn("year_month", month_key(F.col("first_ts")))
         )
 

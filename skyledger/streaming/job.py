@@ -1,16 +1,13 @@
-"""What all streaming jobs share: the feed, starting and resuming, and state kept in tables."""
+"""What all streaming jobs share: the feed, and starting and resuming from a checkpoint."""
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from skyledger.functions import clock
 from skyledger.schemas import RAW_READINGS
-from skyledger.sources import files
 from skyledger.sources.readings import typed_readings
 
 
@@ -60,47 +57,6 @@ class StreamingJob(ABC):
         )
 
 
-@dataclass(frozen=True)
-class Carryover:
-    """Rows that each batch hands on to the next.
-
-    Batches write to two folders in turn, so a repeated batch finds its input untouched.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-
-    def received_by(self, batch_id: int) -> DataFrame:
-        """What the batch before this one handed on."""
-        if batch_id == 0:
-            return files.empty(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._folder(batch_id - 1))
-
-    def hand_on(self, rows: DataFrame, batch_id: int) -> None:
-        """Save ``rows`` for the batch after this one."""
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._folder(batch_id))
-
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/{'odd' if batch_id % 2 else 'even'}"
-
-
-def timely_readings(feed: DataFrame, tolerance_hours: int) -> DataFrame:
-    """Typed readings received within the tolerance of their time, with a watermarked ``event_time``.
-
-    In a feed ordered by ``received_at``, such a reading trails the newest one by at most twice the
-    tolerance. The watermark waits that long, so it releases state but never drops a reading.
-    """
-    time, tolerance = F.col("ts"), clock.hours(tolerance_hours)
-    return (
-        typed_readings(feed)
-        .where(F.abs(F.col("received_at") - time) <= tolerance)
-        # Watermarks need instants, so the wall clock is read as UTC, whatever the session's zone.
-        .withColumn("event_time", F.timestamp_micros(clock.to_micros(time)))
-        .withWatermark("event_time", f"{2 * tolerance_hours} hours")
-    )
-
-
-def window_start() -> Column:
-    """The wall-clock start of a ``window`` over ``event_time``."""
-    return clock.from_micros(F.unix_micros("window.start"))
+def is_timely(tolerance_hours: int) -> Column:
+    """Whether a typed reading was received within the tolerance of its time, either way."""
+    return F.abs(F.col("received_at") - F.col("ts")) <= clock.hours(tolerance_hours)

@@ -55,9 +55,7 @@ class MonthlyRefresh(StreamingJob):
                 self.rules,
             )
         )
-        for table in self.store.monthly_statistics:
-            table.upsert(statistics)
-        self.store.calendar.upsert(calendar)
+        self.store.upsert_months(statistics, calendar)
 
     def read(self) -> DataFrame:
         return self.store.monthly_overview()

@@ -5,64 +5,61 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.periods import month_key
 from skyledger.network.regions import region_members
-from skyledger.operators.joins import join_lookup
+from skyledger.operators import rollups
 from skyledger.schemas import DOUBLE, INT, LONG, REGION, STATION, TIME, struct
 from skyledger.sources.tables import Table
-from skyledger.streaming.job import StreamingJob, timely_readings, window_start
+from skyledger.streaming.job import StreamingJob, is_timely
+from skyledger.streaming.state import accumulate
 
-_WINDOWS = struct(
-    region_id=LONG,
-    window_start=TIME,
-    n_values=LONG,
-    temp_min=DOUBLE,
-    temp_max=DOUBLE,
-    temp_avg=DOUBLE,
-    year_month=INT,
-)
+_WINDOW = [REGION, "window_start"]
+_TOTALS = {"n_temp": LONG, "temp_min": DOUBLE, "temp_max": DOUBLE, "temp_sum": DOUBLE}
+_WINDOWS = struct(region_id=LONG, window_start=TIME, **_TOTALS, batch_id=LONG, year_month=INT)
 
 
 class RegionalWindow(StreamingJob):
-    """Keeps sliding windows of temperature per region, the open ones included.
+    """Keeps sliding windows of timely temperatures per region, the open ones included.
 
-    The register is read when the job starts. Each batch yields the full totals of the windows it
-    changed, so writing it twice does no harm.
+    A batch is first reduced to one summary per station and slide. Only those are joined to the
+    register and copied into the overlapping windows, so neither step grows with the logging rate.
     """
 
-    output_mode = "update"
-
     def __init__(
         self,
         spark: SparkSession,
         root: str,
         stations: DataFrame,
-        length: str = "24 hours",
-        slide: str = "6 hours",
+        slide_hours: int = 6,
+        slides_per_window: int = 4,
         tolerance_hours: int = 24,
     ) -> None:
         super().__init__(spark, root)
-        self.windows = Table(spark, f"{root}/regional_windows", _WINDOWS, [REGION, "window_start"])
+        self.windows = Table(spark, f"{root}/regional_windows", _WINDOWS, _WINDOW)
         self.stations = stations
-        self.length = length
-        self.slide = slide
+        self.slide = f"{slide_hours} hours"
+        self.length = f"{slide_hours * slides_per_window} hours"
         self.tolerance_hours = tolerance_hours
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        readings = timely_readings(feed, self.tolerance_hours).where(F.isnotnull("temp_c"))
-        return (
-            join_lookup(readings, region_members(self.stations), [STATION], spread_by="ts")
-            .groupBy(REGION, F.window("event_time", self.length, self.slide))
-            .agg(
-                F.count("*").alias("n_values"),
-                F.min("temp_c").alias("temp_min"),
-                F.max("temp_c").alias("temp_max"),
-                F.avg("temp_c").alias("temp_avg"),
-            )
-            .withColumn("window_start", window_start())
-            .withColumn("year_month", month_key(F.col("window_start")))
-        )
+        readings = super().prepare(feed)
+        counted = readings.where(F.isnotnull("temp_c") & is_timely(self.tolerance_hours))
+        return counted.withColumn("slide_start", F.window("ts", self.slide).start)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.windows.upsert(batch)
+        slides = (
+            rollups.summarise(batch, [STATION, "slide_start"])
+            .join(region_members(self.stations), STATION)
+            .withColumn("window_start", F.window("slide_start", self.length, self.slide).start)
+            .withColumn("year_month", month_key(F.col("window_start")))
+        )
+        totals = rollups.merge_summaries(slides, [*_WINDOW, "year_month"])
+        merges = {name: rollups.SUMMARY_MERGES[name] for name in _TOTALS}
+        accumulate(self.windows, totals, merges, batch_id)
 
     def read(self) -> DataFrame:
-        return self.windows.read().drop("year_month")
+        return self.windows.read().select(
+            *_WINDOW,
+            F.col("n_temp").alias("n_values"),
+            "temp_min",
+            "temp_max",
+            (F.col("temp_sum") / F.col("n_temp")).alias("temp_avg"),
+        )

@@ -7,7 +7,7 @@ from skyledger.functions.clock import hour_number
 from skyledger.streaming.job import StreamingJob, reading_feed
 
 
-def replay(raw: DataFrame, job: StreamingJob, inbox: str, deliveries: int = 3) -> DataFrame:
+def replay(raw: DataFrame, job: StreamingJob, inbox: str, deliveries: int = 2) -> DataFrame:
     """Feed all of ``raw`` to ``job`` in order of arrival, and return the job's result.
 
     The rows reach ``inbox`` unchanged, in deliveries that cover equal spans of ``received_at``.

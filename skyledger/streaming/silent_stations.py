@@ -8,7 +8,8 @@ from skyledger.functions import clock
 from skyledger.functions.periods import month_key
 from skyledger.schemas import INT, LONG, STATION, TIME, struct
 from skyledger.sources.tables import Table
-from skyledger.streaming.job import Carryover, StreamingJob
+from skyledger.streaming.job import StreamingJob
+from skyledger.streaming.state import Carryover
 from skyledger.workspace import cached
 
 _SILENCES = struct(station_id=LONG, last_heard=TIME, resumed_at=TIME, year_month=INT)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.periods import month_key
-from skyledger.operators import months
 from skyledger.operators.joins import join_lookup
 from skyledger.plans.reports import report_dates
 from skyledger.rules import DEFAULT_RULES, Rules
@@ -22,7 +21,7 @@ from skyledger.schemas import (
 from skyledger.sources.history import without_nan
 from skyledger.sources.tables import Table
 from skyledger.streaming.job import StreamingJob
-from skyledger.workspace import cached
+from skyledger.streaming.state import accumulate
 
 _ALERT = [*STATION_DAY, "alert"]
 _ALERTS = struct(
@@ -40,8 +39,7 @@ class ThresholdAlerts(StreamingJob):
     """Keeps each alert's earliest triggering time and its number of triggering readings.
 
     A reading of any age may still change an alert, so there is no time after which streaming state
-    could be dropped. Batches are added to the table instead. Each row notes the last batch added
-    to it, which keeps a repeated batch from counting twice.
+    could be dropped. Each batch is merged into the table instead.
     """
 
     def __init__(
@@ -53,24 +51,14 @@ class ThresholdAlerts(StreamingJob):
         self.rules = rules
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._triggered(batch)) as fresh:
-            stored = self.alerts.read(months.list_months(fresh)).drop("year_month")
-            totals = {
-                "first_ts": F.least("first_ts", "new.first_ts"),
-                "n_readings": F.coalesce("n_readings", F.lit(0)) + F.col("new.n_readings"),
-                "batch_id": F.lit(batch_id).cast("long"),
-            }
-            self.alerts.upsert(
-                stored.join(fresh, _ALERT, "right")
-                .where(~F.col("batch_id").eqNullSafe(batch_id))
-                .withColumns(totals)
-            )
+        merges = {"first_ts": F.min, "n_readings": F.sum}
+        accumulate(self.alerts, self._triggered(batch), merges, batch_id)
 
     def read(self) -> DataFrame:
         return self.alerts.read().drop("batch_id", "year_month")
 
     def _triggered(self, readings: DataFrame) -> DataFrame:
-        """The batch's own alerts, with their ``first_ts`` and ``n_readings`` in ``new``."""
+        """The alerts that the batch would raise by itself."""
         temp = F.col("temp_c")
         triggers = {
             "frost": temp < self.rules.freezing,
@@ -90,8 +78,9 @@ class ThresholdAlerts(StreamingJob):
             join_lookup(readings, self._records(readings), STATION_MONTH, "ts", how="left")
             .groupBy(*STATION_DAY)
             .agg(*tallies)
-            .unpivot(STATION_DAY, list(triggers), "alert", "new")
-            .where(F.col("new.n_readings") > 0)
+            .unpivot(STATION_DAY, list(triggers), "alert", "tally")
+            .select(*_ALERT, "tally.*")
+            .where(F.col("n_readings") > 0)
             .withColumn("year_month", month_key(F.col("obs_date")))
         )
 

@@ -10,7 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators.components import connected_components
-from skyledger.operators.joins import BROADCAST_ROWS_SETTING, existing_keys, join_lookup, new_keys
+from skyledger.operators.joins import (
+    BROADCAST_ROWS_SETTING,
+    HOT_KEY_ROWS_SETTING,
+    existing_keys,
+    join_lookup,
+    new_keys,
+)
 from skyledger.operators.medians import describe_values
 from skyledger.operators.series import points, running_before, with_neighbours
 from skyledger.schemas import DOUBLE, LONG, TIME, struct
@@ -28,7 +34,7 @@ def pairs(spark, *rows):
 def test_lookup_join_is_the_same_broadcast_or_salted(spark, broadcast_rows):
     rows = pairs(spark, *[(1, value) for value in range(50)], (2, None), (3, 0), (None, 0))
     lookup = pairs(spark, (1, 10), (2, 20), (2, 21), (4, 40)).toDF("key", "found")
-    with settings(spark, {BROADCAST_ROWS_SETTING: broadcast_rows}):
+    with settings(spark, {BROADCAST_ROWS_SETTING: broadcast_rows, HOT_KEY_ROWS_SETTING: 9}):
         for how in ("inner", "left", "left_semi"):
             joined = join_lookup(rows, lookup, ["key"], spread_by="value", how=how)
             assert tuples(joined) == tuples(rows.join(lookup, "key", how))

@@ -30,7 +30,7 @@ JOBS = {
     CurrentConditions: (queries.stream_current_conditions, [], False),
     ThresholdAlerts: (queries.stream_threshold_alerts, [Dataset.temp_monthly], False),
     FrostEpisodes: (queries.stream_frost_episodes, [], True),
-    RegionalWindow: (queries.stream_regional_window, [Dataset.stations], True),
+    RegionalWindow: (queries.stream_regional_window, [Dataset.stations], False),
     SilentStations: (queries.stream_silent_stations, [], True),
 }
 

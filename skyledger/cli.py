@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from skyledger import schemas
 from skyledger.catalog import all_queries
 from skyledger.plans import daily_jobs, monthly_jobs, transfer
+from skyledger.plans.rebuild import REPORTS, rebuild_report
 from skyledger.rules import Rules
 from skyledger.session import build_session
 from skyledger.sources import files
@@ -73,7 +74,7 @@ def import_archives(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def export(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Export all readings in one ascending time order."""
+    """Export all readings to a new folder, in one ascending time order."""
     transfer.export_by_time(scan_readings(spark, options.source), options.target)
 
 
@@ -84,6 +85,12 @@ def load_history(spark: SparkSession, options: argparse.Namespace) -> None:
     store.load_monthly_history(dataset.calendar(), *dataset.monthly_statistics())
 
 
+def rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Build one report over all history, replacing the stored table."""
+    readings, store = scan_readings(spark, options.source), ReportStore(spark, options.store)
+    rebuild_report(options.report, readings, store)
+
+
 def close_month(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add last month's missing days to the daily table."""
     readings, store = scan_readings(spark, options.source), ReportStore(spark, options.store)
@@ -146,6 +153,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(import_archives, "--source", "--target", "--files", "--logger-table")
     command(export, "--source", "--target")
     command(load_history, "--dataset", "--store")
+    command(rebuild, "--source", "--store").add_argument("report", choices=REPORTS)
     command(close_month, "--source", "--store", "--run-date", "--legacy")
     command(backfill, "--source", "--store", "--run-date")
     command(repair_late_days, "--source", "--store")

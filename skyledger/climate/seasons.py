@@ -17,7 +17,7 @@ FIRST_AUTUMN_MONTH = 7
 def weather_spells(
     readings: DataFrame, min_days: int = 3, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Heat, ice, wet and dry spells: unbroken runs of such days, each with its most extreme value."""
+    """Heat, ice, wet and dry spells: unbroken runs of such days, each with its peak value."""
     temp_max, rain, kind = F.col("temp_max"), F.col("rain_qty"), F.col("kind")
     kinds = {
         "heat": temp_max >= rules.hot_day,

@@ -47,9 +47,9 @@ def thin_temperature_series(readings: DataFrame, tolerance: float = 0.5) -> Data
     return series.mapInArrow(walk, series.schema).drop("anchor")
 
 
-def store_thinned_series(readings: DataFrame, target: str, tolerance: float = 0.5) -> DataFrame:
-    """Write the thinned series to ``target``, partitioned by month, and return it as read back."""
-    table = Table(readings.sparkSession, target, THINNED_SERIES, [STATION, "ts"])
+def store_thinned_series(readings: DataFrame, root: str, tolerance: float = 0.5) -> DataFrame:
+    """Write the thinned series to ``root/thinned_series`` and return it as read back."""
+    table = Table(readings.sparkSession, f"{root}/thinned_series", THINNED_SERIES, [STATION, "ts"])
     kept = thin_temperature_series(readings, tolerance)
     table.replace(kept.withColumn("year_month", month_key(F.col("ts"))))
     return table.read().drop("year_month")

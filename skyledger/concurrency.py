@@ -1,4 +1,4 @@
-"""Independent Spark actions run side by side, so that one's small stages do not idle the cluster."""
+"""Independent Spark actions run side by side, so that small stages do not idle the cluster."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor

@@ -38,14 +38,9 @@ def hours(count: int) -> Column:
     return F.make_dt_interval(hours=F.lit(count))
 
 
-def in_seconds(interval: Column) -> Column:
-    """The exact length of an interval, as a decimal with six places."""
-    return interval.cast("decimal(18, 6)")
-
-
 def micros_between(start: Column, end: Column) -> Column:
-    """Whole microseconds from ``start`` to ``end``."""
-    return (in_seconds(end - start) * MICROS_PER_SECOND).cast("long")
+    """Microseconds from ``start`` to ``end``, exactly."""
+    return F.call_function("div", end - start, _microsecond())
 
 
 def to_micros(time: Column) -> Column:
@@ -55,7 +50,7 @@ def to_micros(time: Column) -> Column:
 
 def from_micros(micros: Column) -> Column:
     """The inverse of :func:`to_micros`."""
-    return _epoch() + F.expr("INTERVAL 1 MICROSECOND") * micros
+    return _epoch() + _microsecond() * micros
 
 
 def hour_number(time: Column) -> Column:
@@ -68,5 +63,9 @@ def midnight(date: Column) -> Column:
     return date.cast("timestamp_ntz")
 
 
+def _microsecond() -> Column:
+    return F.expr("INTERVAL 1 MICROSECOND")
+
+
 def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

@@ -25,7 +25,7 @@ def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> C
 
 
 def position_km(latitude: Column, longitude: Column) -> dict[str, Column]:
-    """``x``, ``y`` and ``z`` from the Earth's centre, where poles and longitude 180 are no edges."""
+    """``x``, ``y`` and ``z`` from the Earth's centre; poles and longitude 180 are no edges."""
     lat, lon = F.radians(latitude), F.radians(longitude)
     return {
         "x": EARTH_RADIUS_KM * F.cos(lat) * F.cos(lon),

@@ -6,7 +6,7 @@ step in that difference is a change at one of them. It is put down to the statio
 same step against most of its neighbours.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.periods import month_number
@@ -52,12 +52,14 @@ def homogenize_monthly_series(
         }
     )
     adjusted = (F.col("temp_avg") + F.col("adjustment")).alias("temp_adjusted")
+    to_compare = neighbours
     for _ in range(max_passes):
-        steps = _pairwise_steps(series.select(*_STATION_TIME, adjusted), neighbours)
+        steps = _pairwise_steps(series.select(*_STATION_TIME, adjusted), to_compare)
         breaks = written_table(_confirmed_breaks(steps, min_shift), "breaks")
         if breaks.isEmpty():
             break
         series = written_table(_remove_breaks(series, breaks), "homogenized")
+        to_compare = _affected(neighbours, breaks)
     return series.select(*STATION_MONTH, "temp_avg", "adjustment", adjusted, "later_breaks")
 
 
@@ -69,29 +71,36 @@ def _pairwise_steps(values: DataFrame, neighbours: DataFrame) -> DataFrame:
         .join(theirs, ["neighbour_id", "month_number"])
         .withColumn("difference", F.col("temp_adjusted") - F.col("neighbour_temp"))
     )
+    # Both sides are differences of running totals, which is linear where sliding frames are not.
     pair = Window.partitionBy(STATION, "neighbour_id").orderBy("month_number")
-    sides = [pair.rangeBetween(-_SIDE_MONTHS, -1), pair.rangeBetween(0, _SIDE_MONTHS - 1)]
-    counts = [F.count("difference").over(side) for side in sides]
-    means = [F.avg("difference").over(side) for side in sides]
-    squared_errors = [
-        F.try_divide(F.var_pop("difference").over(side) + _ROUNDING_VARIANCE, count)
-        for side, count in zip(sides, counts)
-    ]
+    edges = {"start": -_SIDE_MONTHS - 1, "middle": -1, "end": _SIDE_MONTHS - 1}
+    difference = F.col("difference")
+    totals = {
+        f"{edge}_{power}": F.sum(term).over(pair.rangeBetween(Window.unboundedPreceding, offset))
+        for edge, offset in edges.items()
+        for power, term in enumerate([F.lit(1.0), difference, difference * difference])
+    }
+
+    def side(start: str, end: str) -> tuple[Column, Column, Column]:
+        """The count, the mean and the mean's squared standard error between two edges."""
+        n, total, squares = (F.col(f"{end}_{i}") - F.zeroifnull(f"{start}_{i}") for i in range(3))
+        mean = total / n
+        return n, mean, (squares / n - mean * mean + _ROUNDING_VARIANCE) / n
+
+    counts, means, squared_errors = zip(side("start", "middle"), side("middle", "end"))
     step = means[1] - means[0]
-    return differences.select(
-        *_STATION_TIME,
-        step.alias("step"),
-        (step / F.sqrt(sum(squared_errors))).alias("strength"),
-        F.least(*counts).alias("shorter_side"),
-    ).where(F.col("shorter_side") >= _MIN_SIDE_MONTHS)
+    return (
+        differences.withColumns(totals)
+        .where(F.least(*counts) >= _MIN_SIDE_MONTHS)
+        .withColumns({"step": step, "strength": step / F.sqrt(sum(squared_errors))})
+    )
 
 
 def _confirmed_breaks(steps: DataFrame, min_shift: float) -> DataFrame:
     """Months at which most neighbours see a step the same way, more clearly than at any near by."""
     strength, votes = F.col("strength"), F.col("votes")
-    nearby = (
-        Window.partitionBy(STATION).orderBy("month_number").rangeBetween(-_SIDE_MONTHS, _SIDE_MONTHS)
-    )
+    by_month = Window.partitionBy(STATION).orderBy("month_number")
+    nearby = by_month.rangeBetween(-_SIDE_MONTHS, _SIDE_MONTHS)
     claim = F.struct("clarity", "month_number")
     return (
         steps.groupBy(*_STATION_TIME)
@@ -111,6 +120,13 @@ def _confirmed_breaks(steps: DataFrame, min_shift: float) -> DataFrame:
     )
 
 
+def _affected(neighbours: DataFrame, breaks: DataFrame) -> DataFrame:
+    """The neighbour lists of stations that had a break, or whose neighbour had one."""
+    moved = breaks.select(STATION)
+    nearby = neighbours.join(moved.toDF("neighbour_id"), "neighbour_id").select(STATION)
+    return neighbours.join(moved.union(nearby), STATION, "left_semi")
+
+
 def _remove_breaks(series: DataFrame, breaks: DataFrame) -> DataFrame:
     """Move the months before each break by its shift."""
     later = (

@@ -36,7 +36,8 @@ def rain_return_levels(
     )
 
     def mean_of(term: Callable[[Column], Column]) -> Column:
-        return F.aggregate(excesses, F.lit(0.0), lambda total, x: total + term(x)) / F.size(excesses)
+        total = F.aggregate(excesses, F.lit(0.0), lambda so_far, x: so_far + term(x))
+        return total / F.size(excesses)
 
     def mean_weight(scale: Column) -> Column:
         return mean_of(lambda x: F.exp(-x / scale))

@@ -115,14 +115,14 @@ def _departures(days: DataFrame) -> DataFrame:
 
 def _standardise(departures: DataFrame) -> DataFrame:
     """Departures from the station's usual one, in its usual spread; quartiles resist the faults."""
-
-    def standardised(name: str, floor: float) -> Column:
+    for name, floor in SIGNAL_FLOORS.items():
         alike = Window.partitionBy(STATION, f"{name}_by_peers")
-        quartiles = F.percentile(name, [0.25, 0.5, 0.75]).over(alike)
-        spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILES_PER_SPREAD, F.lit(floor))
-        return ((F.col(name) - quartiles[1]) / spread).alias(name)
-
-    return departures.select(*STATION_DAY, *[standardised(*item) for item in SIGNAL_FLOORS.items()])
+        lower, middle, upper = (F.col("quartiles")[position] for position in range(3))
+        spread = F.greatest((upper - lower) / _QUARTILES_PER_SPREAD, F.lit(floor))
+        departures = departures.withColumn(
+            "quartiles", F.percentile(name, [0.25, 0.5, 0.75]).over(alike)
+        ).withColumn(name, (F.col(name) - middle) / spread)
+    return departures.select(*STATION_DAY, *SIGNAL_FLOORS)
 
 
 def _normal_covariance(departures: DataFrame) -> np.ndarray:

@@ -30,10 +30,11 @@ def station_correlation(
     """The Pearson correlation of two stations' day-to-day changes in mean temperature."""
     by_day = Window.partitionBy(STATION).orderBy("day_number")
     follows_on = F.lag("day_number").over(by_day) == F.col("day_number") - 1
+    change = F.col("temp_avg") - F.lag("temp_avg").over(by_day)
     series = (
         stored_days(daily)
         .withColumn("day_number", F.unix_date("obs_date"))
-        .withColumn("change", F.when(follows_on, F.col("temp_avg") - F.lag("temp_avg").over(by_day)))
+        .withColumn("change", F.when(follows_on, change))
         .where(F.col("change").isNotNull())
         .groupBy(STATION)
         .agg(F.collect_list(F.struct("day_number", "change")).alias("series"))

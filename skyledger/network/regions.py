@@ -27,7 +27,7 @@ def region_members(stations: DataFrame) -> DataFrame:
 
 
 def region_blocks(stations: DataFrame, block_size: int) -> DataFrame:
-    """:func:`region_members`, each region cut into ``n_blocks`` of about ``block_size`` stations."""
+    """:func:`region_members`, with each region cut into ``n_blocks`` of about ``block_size``."""
     members = region_members(stations)
     sizes = members.groupBy(REGION).agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
     block = F.pmod(F.xxhash64(STATION), F.col("n_blocks"))

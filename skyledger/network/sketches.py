@@ -19,9 +19,9 @@ BUCKET_GROWTH = 1.02
 REGISTER_BITS = 14
 
 
-def light_summary_table(spark: SparkSession, path: str) -> Table:
-    """The table that holds :func:`light_summaries`."""
-    return Table(spark, path, LIGHT_SUMMARIES, STATION_MONTH)
+def light_summary_table(spark: SparkSession, root: str) -> Table:
+    """The table under ``root`` that holds :func:`light_summaries`."""
+    return Table(spark, f"{root}/light_summaries", LIGHT_SUMMARIES, STATION_MONTH)
 
 
 def light_summaries(readings: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ def join_lookup(
     parts = F.coalesce("_parts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(F.broadcast(hot_keys), keys, "left").withColumn("_salt", salt).drop("_parts")
+        marked = side.join(F.broadcast(hot_keys), keys, "left")
+        return marked.withColumn("_salt", salt).drop("_parts")
 
     spread = salted(rows, F.pmod(F.xxhash64(spread_by), parts))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), parts - 1)))

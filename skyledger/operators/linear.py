@@ -14,7 +14,7 @@ _RIDGE = 1e-4
 def fit_linear(
     training: DataFrame, features: Sequence[str], label: str, untrained: str
 ) -> PipelineModel:
-    """A pipeline that adds ``prediction``, or the SQL expression ``untrained`` if there are no rows.
+    """A pipeline that adds ``prediction``; without rows, that is the SQL in ``untrained``.
 
     The normal equations need no iterations, so the fit does not depend on the partitioning.
     """

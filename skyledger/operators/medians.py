@@ -28,13 +28,12 @@ def mark_upper_half(counts: DataFrame, keys: Sequence[str], value: str, weight:
     """
     ordered = Window.partitionBy(*keys).orderBy(value)
     so_far = F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = F.sum(weight).over(_whole(ordered))
-    return counts.withColumns(
-        {
-            "lower_middle": F.when(2 * so_far >= total, F.col(value)),
-            "upper_middle": F.when(2 * so_far > total, F.col(value)),
-        }
-    )
+    middles = {
+        "lower_middle": F.when(F.col("_past_half") >= 0, F.col(value)),
+        "upper_middle": F.when(F.col("_past_half") > 0, F.col(value)),
+    }
+    placed = counts.withColumn("_past_half", 2 * so_far - F.sum(weight).over(_whole(ordered)))
+    return placed.withColumns(middles).drop("_past_half")
 
 
 def describe_values(

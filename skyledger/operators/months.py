@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import periods
 from skyledger.operators.joins import join_lookup
 from skyledger.schemas import STATION, STATION_MONTH
+from skyledger.workspace import checkpoint
 
 
 def filter_month(rows: DataFrame, year_month: Column) -> DataFrame:
@@ -37,8 +38,9 @@ def list_months(rows: DataFrame) -> list[int]:
 
 def restrict_to(readings: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The readings of the ``wanted`` station-months or station-days; other months are not read."""
+    wanted = checkpoint(wanted.select(*key))
     in_months = readings.where(F.col("year_month").isin(list_months(wanted)))
-    return join_lookup(in_months, wanted.select(*key), key, spread_by="ts", how="left_semi")
+    return join_lookup(in_months, wanted, key, spread_by="ts", how="left_semi")
 
 
 def report_checkpoint(calendar: DataFrame) -> DataFrame:

@@ -19,9 +19,12 @@ AXES = ("x", "y", "z")
 _SITE = ["latitude", "longitude"]
 # Distances are ranked at this many decimals of a km, so that rounding errors decide no tie.
 _RANK_DECIMALS = 6
+# Search radii grow fourfold, in as many steps as lead from 5 cm to 50 km.
 _SEARCH_GROWTH = 4
 _SEARCH_STEPS = 11
+# A cube with more stations than this is first searched with a smaller radius.
 _CROWDED_CELL = 128
+# An undecided box is cut into this many parts along each axis.
 _BOX_SPLIT = 8
 
 
@@ -107,7 +110,8 @@ def _nearest_within(sites: DataFrame, targets: DataFrame, radius: float, count:
 
 
 def _closest(pairs: DataFrame, keys: list[str], count: int) -> DataFrame:
-    order = Window.partitionBy(*keys).orderBy(F.round("distance_km", _RANK_DECIMALS), "neighbour_id")
+    distance = F.round("distance_km", _RANK_DECIMALS)
+    order = Window.partitionBy(*keys).orderBy(distance, "neighbour_id")
     return pairs.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count)
 
 

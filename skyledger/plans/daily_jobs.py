@@ -10,7 +10,7 @@ from skyledger.operators import months
 from skyledger.operators.joins import existing_keys, new_keys
 from skyledger.plans import reports
 from skyledger.rules import DEFAULT_RULES, Rules
-from skyledger.schemas import DAILY_KEY
+from skyledger.schemas import DAILY_KEY, STATION_MONTH
 from skyledger.sources.files import staging_table
 from skyledger.sources.store import ReportStore
 from skyledger.workspace import checkpoint
@@ -32,10 +32,15 @@ def close_previous_month(
 def backfill_daily_stats(
     readings: DataFrame, store: ReportStore, run_date: datetime.date, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Add the missing days of every month finished by ``run_date``, and return those rows."""
+    """Add the missing days of every month finished by ``run_date``, and return those rows.
+
+    Finding them takes only the readings' keys. Measures are read for the incomplete months alone.
+    """
+    stored = store.daily.read()
     finished = readings.where(F.col("year_month") <= periods.last_finished_month(run_date))
-    missing = new_keys(finished.select(*DAILY_KEY).distinct(), store.daily.read(), DAILY_KEY)
-    added = _compute_days(readings, missing, rules)
+    missing = new_keys(finished.select(*DAILY_KEY).distinct(), stored, DAILY_KEY)
+    incomplete = months.restrict_to(readings, months.distinct_months(missing), STATION_MONTH)
+    added = checkpoint(new_keys(reports.daily_stats(incomplete, rules), stored, DAILY_KEY))
     store.daily.append(added)
     return added
 
@@ -48,8 +53,12 @@ def repair_late_days(
     The monthly close never revisits such days. Returns their rows, with an ``action`` that says
     whether the day was updated or inserted.
     """
+    if rules.legacy:
+        raise ValueError("Single days cannot be recomputed under legacy day numbering.")
     late = readings.where(periods.month_key(F.col("received_at")) > F.col("year_month"))
-    repaired = _compute_days(readings, late.select(*DAILY_KEY).distinct(), rules)
+    late_days = months.restrict_to(readings, late.select(*DAILY_KEY).distinct(), DAILY_KEY)
+    repaired = checkpoint(reports.daily_stats(late_days, rules))
+
     stored = store.daily.read(months.list_months(repaired))
     updates = existing_keys(repaired, stored, DAILY_KEY).withColumn("action", F.lit("update"))
     inserts = new_keys(repaired, stored, DAILY_KEY).withColumn("action", F.lit("insert"))
@@ -57,11 +66,3 @@ def repair_late_days(
     labelled = checkpoint(updates.unionByName(inserts))
     store.daily.upsert(repaired)
     return labelled
-
-
-def _compute_days(readings: DataFrame, days: DataFrame, rules: Rules) -> DataFrame:
-    """The daily report for the given days alone, so that medians are not sought for the rest."""
-    if rules.legacy:
-        raise ValueError("Single days cannot be recomputed under legacy day numbering.")
-    chosen = months.restrict_to(readings, checkpoint(days), DAILY_KEY)
-    return checkpoint(reports.daily_stats(chosen, rules))

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import periods
 from skyledger.operators import months, rollups
-from skyledger.plans import daily_jobs, legacy, monthly_jobs, reports, transfer
-from skyledger.schemas import STATION
+from skyledger.plans import daily_jobs, legacy, monthly_jobs, transfer
+from skyledger.plans.rebuild import rebuild_report
+from skyledger.schemas import MEASURES, STATION
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.store import ReportStore
-from skyledger.sources.tables import Table
 from skyledger.workspace import new_folder
 
 DEFAULT_RUN_DATE = datetime.date(2024, 3, 15)
@@ -24,26 +24,26 @@ DEFAULT_FIRST_RUN_DATE = datetime.date(2023, 12, 16)
 
 def daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Build the daily report over all history."""
-    report = reports.daily_stats(Dataset(spark, folder).readings())
-    return _rebuild(_new_store(spark).daily, report)
+    readings = Dataset(spark, folder).readings()
+    return rebuild_report("daily_stats", readings, _new_store(spark))
 
 
 def temp_stats_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Build the monthly temperature report over all history."""
-    report = reports.temp_stats_monthly(Dataset(spark, folder).readings())
-    return _rebuild(_new_store(spark).temp_monthly, report)
+    readings = Dataset(spark, folder).readings()
+    return rebuild_report("temp_stats_monthly", readings, _new_store(spark))
 
 
 def rain_stats_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Build the monthly rain report over all history."""
-    report = reports.rain_stats_monthly(Dataset(spark, folder).readings())
-    return _rebuild(_new_store(spark).rain_monthly, report)
+    readings = Dataset(spark, folder).readings()
+    return rebuild_report("rain_stats_monthly", readings, _new_store(spark))
 
 
 def sun_stats_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Build the monthly sunshine report over all history."""
-    report = reports.sun_stats_monthly(Dataset(spark, folder).readings())
-    return _rebuild(_new_store(spark).sun_monthly, report)
+    readings = Dataset(spark, folder).readings()
+    return rebuild_report("sun_stats_monthly", readings, _new_store(spark))
 
 
 def report_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +120,8 @@ def ingest_readings(spark: SparkSession, folder: str) -> DataFrame:
 def import_station_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The readings inside the uploaded logger databases; broken files are set aside."""
     archives = Dataset(spark, folder).archives()
-    return transfer.import_station_archives(archives, new_folder(spark, "import"))
+    imported = transfer.import_station_archives(archives, new_folder(spark, "import"))
+    return imported.select("archive_id", STATION, "ts", *MEASURES)
 
 
 def sort_by_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,8 +171,3 @@ def _daily_store(dataset: Dataset) -> ReportStore:
     store = _new_store(dataset.spark)
     store.daily.create(dataset.daily())
     return store
-
-
-def _rebuild(table: Table, report: DataFrame) -> DataFrame:
-    table.replace(report)
-    return table.read()

@@ -1,24 +1,25 @@
 """Jobs that move readings in and out: ingest, import of logger archives, and a sorted export.
 
-Each rebuilds its target from the whole source, so a repeated run duplicates nothing.
+Ingest and import rebuild their tables from the whole source, so a repeated run duplicates nothing.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from skyledger import schemas
 from skyledger.functions.clock import hour_number
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.series import running_before
-from skyledger.schemas import INT, LONG, MEASURE_COLUMNS, MEASURES, STATION, TIME
+from skyledger.schemas import LONG, MEASURES, STATION
 from skyledger.sources.archives import LOGGER_TABLE, unpack_archives
 from skyledger.sources.readings import typed_readings, unreadable_rows
 from skyledger.sources.tables import Table
 from skyledger.workspace import checkpoint
 
-IMPORTED_READINGS = schemas.struct(
-    archive_id=LONG, station_id=LONG, ts=TIME, **MEASURE_COLUMNS, year_month=INT
-)
+ARCHIVE_READINGS = StructType([StructField("archive_id", LONG), *schemas.READINGS])
 # Spark numbers output files with five digits; beyond that, name order is not task order.
 MOST_EXPORT_FILES = 100_000
 
@@ -31,59 +32,71 @@ def ingest_readings(raw: DataFrame, target: str, strict: bool = False) -> DataFr
     """Write typed readings to ``target/readings`` and return them as read back.
 
     The table is partitioned by month, and each file is sorted by station and time. Rows with an
-    unreadable time go to ``target/quarantine`` unchanged; if ``strict``, the first one fails the
-    job before anything is written.
+    unreadable time go to ``target/readings_quarantine`` unchanged; if ``strict``, the first one
+    fails the job before anything is written.
     """
     unreadable = unreadable_rows(raw)
     if strict and (example := unreadable.first()):
         raise UnreadableTimeError(f"Station {example.station_id} sent the time {example.ts!r}")
     table = Table(raw.sparkSession, f"{target}/readings", schemas.READINGS, [STATION, "ts"])
     table.replace(typed_readings(raw))
-    unreadable.write.mode("overwrite").parquet(f"{target}/quarantine")
+    unreadable.write.mode("overwrite").parquet(f"{target}/readings_quarantine")
     return table.read()
 
 
 def import_station_archives(
     archives: DataFrame, target: str, logger_table: str = LOGGER_TABLE
 ) -> DataFrame:
-    """Write the readings of all good archives to ``target/readings`` and return them as read back.
+    """Write the readings of all good archives to ``target/archive_readings`` and read them back.
 
-    A broken file yields no rows and is listed in ``target/broken_files`` with a reason. Rows with
-    an unreadable time go to ``target/quarantine``.
+    The table is a source for any job, with each upload's time as ``received_at``. A broken file
+    yields no rows and is listed in ``target/broken_archives`` with a reason. Rows with an
+    unreadable time go to ``target/archive_quarantine``.
     """
+    spark, problem = archives.sparkSession, F.col("problem")
     unpacked = checkpoint(unpack_archives(archives, logger_table))
-    problem = F.col("problem")
-    broken = unpacked.where(problem.isNotNull()).select(
-        "archive_id", STATION, problem.alias("reason")
-    )
     raw = unpacked.where(problem.isNull()).drop("problem")
+    reasons = unpacked.select("archive_id", STATION, problem.alias("reason")).dropna()
 
-    table = Table(archives.sparkSession, f"{target}/readings", IMPORTED_READINGS, [STATION, "ts"])
+    table = Table(spark, f"{target}/archive_readings", ARCHIVE_READINGS, [STATION, "ts"])
     table.replace(typed_readings(raw))
-    unreadable_rows(raw).write.mode("overwrite").parquet(f"{target}/quarantine")
-    broken.write.mode("overwrite").parquet(f"{target}/broken_files")
-    return table.read().drop("year_month")
+    unreadable_rows(raw).write.mode("overwrite").parquet(f"{target}/archive_quarantine")
+    reasons.write.mode("overwrite").parquet(f"{target}/broken_archives")
+    return table.read()
 
 
 def export_by_time(readings: DataFrame, target: str) -> DataFrame:
-    """Write all readings as files that, in name order, give ascending time, and read them back.
+    """Write all readings to a new folder whose files, in name order, give ascending time.
 
-    ``time_rank`` is 1 plus the number of strictly earlier readings. It comes from running totals
-    of the count per time, so no task sees the whole order.
+    Returns them as read back. ``time_rank`` is 1 plus the number of strictly earlier readings. It
+    also says which file a row belongs in, so the files are of equal size without any sampling.
     """
     spark = readings.sparkSession
-    per_time = readings.groupBy("ts").agg(F.count("*").alias("n"))
-    totals = running_before(per_time, [], "ts", hour_number(F.col("ts")), F.sum, "n")
-    ranks = totals.select("ts", (F.coalesce("before", F.lit(0)) + 1).alias("time_rank"))
-
+    ranks, n_rows = _time_ranks(readings)
+    n_files = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MOST_EXPORT_FILES)
     # Clocks that fall back put a great many rows on one time; their input split spreads them.
     rows = readings.select(STATION, "ts", *MEASURES).withColumn("split", F.spark_partition_id())
-    n_files = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MOST_EXPORT_FILES)
+    position = F.col("time_rank") - 1 + F.pmod(F.xxhash64("split"), F.col("n_tied"))
     export = (
         join_lookup(rows, ranks, ["ts"], spread_by="split")
-        .repartitionByRange(n_files, "ts", "split")
+        .repartitionById(n_files, (position / (n_rows // n_files + 1)).cast("int"))
         .select("time_rank", STATION, "ts", *MEASURES)
         .sortWithinPartitions("ts")
     )
-    export.write.mode("overwrite").parquet(target)
+    export.write.parquet(target)
     return spark.read.schema(export.schema).parquet(target)
+
+
+def _time_ranks(readings: DataFrame) -> tuple[DataFrame, int]:
+    """Each time's ``time_rank`` and ``n_tied`` readings, and the number of all readings."""
+    per_time = readings.groupBy("year", "ts").agg(F.count("*").alias("n_tied"))
+    in_year = checkpoint(
+        running_before(per_time, ["year"], "ts", hour_number(F.col("ts")), F.sum, "n_tied")
+    )
+    sizes = dict(sorted(in_year.groupBy("year").sum("n_tied").collect()))
+    *earlier, n_rows = accumulate(sizes.values(), initial=0)
+    before_year = F.map_from_arrays(
+        F.lit(list(sizes)).cast("array<int>"), F.lit(earlier).cast("array<long>")
+    )
+    rank = before_year[F.col("year")] + F.coalesce("before", F.lit(0)) + 1
+    return in_year.select("ts", "n_tied", rank.alias("time_rank")), n_rows

@@ -123,14 +123,14 @@ def late_arrival_report(readings: DataFrame) -> DataFrame:
     )
     return (
         join_lookup(readings, overtaken, [STATION, "received_at"], spread_by="ts", how="left")
-        .withColumn("delay", received - time)
+        .withColumn("delay", clock.micros_between(time, received))
         .groupBy(*STATION_MONTH)
         .agg(
             F.count("*").alias("n_readings"),
-            F.count_if(F.col("delay") > clock.hours(1)).alias("over_1_hour"),
-            F.count_if(F.col("delay") > clock.hours(24)).alias("over_24_hours"),
+            F.count_if(F.col("delay") > clock.MICROS_PER_HOUR).alias("over_1_hour"),
+            F.count_if(F.col("delay") > 24 * clock.MICROS_PER_HOUR).alias("over_24_hours"),
             F.count_if(periods.month_key(received) > F.col("year_month")).alias("after_month_end"),
             F.count_if(F.col("newest_before") > time).alias("out_of_order"),
-            clock.in_seconds(F.max("delay")).cast("double").alias("max_delay_seconds"),
+            (F.max("delay") / clock.MICROS_PER_SECOND).alias("max_delay_seconds"),
         )
     )

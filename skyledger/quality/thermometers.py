@@ -77,7 +77,7 @@ def stuck_sensor_runs(readings: DataFrame, min_hours: int = 12, min_points: int
 def checked_daily_temperature(readings: DataFrame, quarantine: str) -> DataFrame:
     """Daily temperatures without repeats, impossible values and spikes, and counts of each kind.
 
-    The rejected points are written to ``quarantine`` with their ``reason``.
+    The rejected points are written to the new folder ``quarantine`` with their ``reason``.
     """
     temp, reason = F.col("temp_c"), F.col("reason")
     series = points(readings, "temp_c").withColumn("plausible", is_plausible_temperature(temp))
@@ -85,7 +85,7 @@ def checked_daily_temperature(readings: DataFrame, quarantine: str) -> DataFrame
     linked = with_neighbours(series, "temp_c", keys=[STATION, "plausible"])
     verdict = F.when(~F.col("plausible"), "out_of_range").when(_is_spike(), "spike")
     judged = checkpoint(linked.select(*STATION_DAY, "ts", temp, verdict.alias("reason")))
-    judged.where(reason.isNotNull()).drop("obs_date").write.mode("overwrite").parquet(quarantine)
+    judged.where(reason.isNotNull()).drop("obs_date").write.parquet(quarantine)
 
     kept = judged.withColumns(
         {"temp_c": F.when(reason.isNull(), temp), "weight": reason.isNull().cast("int")}

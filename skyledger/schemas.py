@@ -51,7 +51,7 @@ STATIONS = struct(
     longitude=DOUBLE,
     elevation_m=DOUBLE,
 )
-ARCHIVES = struct(archive_id=LONG, station_id=LONG, content=T.BinaryType())
+ARCHIVES = struct(archive_id=LONG, station_id=LONG, uploaded_at=TIME, content=T.BinaryType())
 
 DAILY = struct(
     station_id=LONG,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from skyledger.schemas import LONG, MEASURE_COLUMNS, STATION, STRING, struct
+from skyledger.schemas import ARCHIVES, LONG, MEASURE_COLUMNS, STATION, STRING, TIME, struct
 from skyledger.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -26,10 +26,13 @@ LOGGER_MEASURES = (
     "solar_radiation_data",
 )
 
-UNPACKED = struct(archive_id=LONG, station_id=LONG, problem=STRING, ts=STRING, **MEASURE_COLUMNS)
+UNPACKED = struct(
+    archive_id=LONG, station_id=LONG, received_at=TIME, problem=STRING, ts=STRING, **MEASURE_COLUMNS
+)
 _ROWS_PER_BATCH = 50_000
 _SQLITE_MAGIC = b"SQLite format 3\0"
 _SQLITE_HEADER_BYTES = 100
+_SQLITE_LARGEST_PAGE = 65536
 
 
 class _BrokenArchive(Exception):
@@ -43,7 +46,10 @@ def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     found = spark.read.format("binaryFile").load(folder)
     return found.select(
-        F.xxhash64("path").alias("archive_id"), F.col(STATION).cast("long"), "content"
+        F.xxhash64("path").alias("archive_id"),
+        F.col(STATION).cast("long"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
+        "content",
     )
 
 
@@ -56,30 +62,28 @@ def unpack_archives(archives: DataFrame, table: str = LOGGER_TABLE) -> DataFrame
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (
-            row
+            (*upload, *row)
             for batch in batches
-            for archive in zip(*batch.columns)
-            for row in _archive_rows(*(field.as_py() for field in archive), table)
+            for *upload, content in zip(*batch.to_pydict().values())
+            for row in _archive_rows(content, table)
         )
         while chunk := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*chunk)), schema=layout)
 
-    return archives.select("archive_id", STATION, "content").mapInArrow(unpack, UNPACKED)
+    return archives.select(*ARCHIVES.names).mapInArrow(unpack, UNPACKED)
 
 
-def _archive_rows(
-    archive_id: int, station_id: int, content: bytes | None, table: str
-) -> Iterator[tuple]:
+def _archive_rows(content: bytes | None, table: str) -> Iterator[tuple]:
+    """Rows of problem, time and measures."""
     with closing(sqlite3.connect(":memory:")) as database:
         try:
             database.deserialize(_database_image(content))
             rows = _checked_rows(database, table)
         except (_BrokenArchive, sqlite3.Error, UnicodeDecodeError) as error:
             problem = str(error) if isinstance(error, _BrokenArchive) else f"damaged: {error}"
-            yield archive_id, station_id, problem, None, *[None] * len(LOGGER_MEASURES)
-            return
-        for row in rows:
-            yield archive_id, station_id, None, *row
+            yield problem, None, *[None] * len(LOGGER_MEASURES)
+        else:
+            yield from ((None, *row) for row in rows)
 
 
 def _database_image(content: bytes | None) -> bytes:
@@ -88,9 +92,10 @@ def _database_image(content: bytes | None) -> bytes:
         raise _BrokenArchive("no content")
     if not content.startswith(_SQLITE_MAGIC):
         raise _BrokenArchive("not a database")
-    # SQLite notices missing pages, but fills a page that is cut short with zeros.
-    page_size = int.from_bytes(content[16:18], "big")
-    if len(content) < _SQLITE_HEADER_BYTES or len(content) % (page_size if page_size > 1 else 65536):
+    # SQLite notices missing pages, but silently fills a last page that is cut short with zeros.
+    page_size, n_pages = int.from_bytes(content[16:18]), int.from_bytes(content[28:32])
+    declared_size = n_pages * (_SQLITE_LARGEST_PAGE if page_size == 1 else page_size)
+    if len(content) < max(declared_size, _SQLITE_HEADER_BYTES):
         raise _BrokenArchive("cut short")
     # An in-memory database cannot use a write-ahead log, so mark the file as not having one.
     return content[:18] + b"\x01\x01" + content[20:]

@@ -40,6 +40,13 @@ def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside ``folder``; none if it does not exist."""
+    file_system, location = _resolve(spark, folder)
+    children = file_system.listStatus(location) if file_system.exists(location) else []
+    return [child.getPath().getName() for child in children]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _resolve(spark, path)
@@ -53,7 +60,7 @@ def staging_table(rows: DataFrame, folder: str, name: str) -> Iterator[DataFrame
     A table of that name left behind by a stopped run is replaced. Only the table that this call
     has itself written is dropped.
     """
-    spark, path = rows.sparkSession, f"{folder}/_staging_{name}"
+    spark, path = rows.sparkSession, f"{folder}/staging_{name}"
     rows.write.mode("overwrite").parquet(path)
     try:
         yield spark.read.schema(rows.schema).parquet(path)

@@ -3,28 +3,37 @@
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from skyledger import schemas
 from skyledger.concurrency import together
 from skyledger.sources.tables import Table
 
+_LAYOUT = {
+    "daily_stats": (schemas.DAILY, schemas.DAILY_KEY),
+    "report_dates": (schemas.CALENDAR, schemas.STATION_MONTH),
+    "temp_stats_monthly": (schemas.TEMP_MONTHLY, schemas.STATION_MONTH),
+    "rain_stats_monthly": (schemas.RAIN_MONTHLY, schemas.STATION_MONTH),
+    "sun_stats_monthly": (schemas.SUN_MONTHLY, schemas.STATION_MONTH),
+    "monthly_data": (schemas.MONTHLY_DATA, schemas.STATION_MONTH),
+}
+
 
 class ReportStore:
     """The report tables under ``root``, each partitioned by ``year_month``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        def monthly(name: str, schema: StructType) -> Table:
-            return Table(spark, f"{root}/{name}", schema, schemas.STATION_MONTH)
-
         self.spark = spark
         self.root = root
-        self.daily = Table(spark, f"{root}/daily_stats", schemas.DAILY, schemas.DAILY_KEY)
-        self.calendar = monthly("report_dates", schemas.CALENDAR)
-        self.temp_monthly = monthly("temp_stats_monthly", schemas.TEMP_MONTHLY)
-        self.rain_monthly = monthly("rain_stats_monthly", schemas.RAIN_MONTHLY)
-        self.sun_monthly = monthly("sun_stats_monthly", schemas.SUN_MONTHLY)
-        self.monthly_data = monthly("monthly_data", schemas.MONTHLY_DATA)
+        self.daily = self.table("daily_stats")
+        self.calendar = self.table("report_dates")
+        self.temp_monthly = self.table("temp_stats_monthly")
+        self.rain_monthly = self.table("rain_stats_monthly")
+        self.sun_monthly = self.table("sun_stats_monthly")
+        self.monthly_data = self.table("monthly_data")
+
+    def table(self, name: str) -> Table:
+        """The table of that name, whether or not it has been created yet."""
+        return Table(self.spark, f"{self.root}/{name}", *_LAYOUT[name])
 
     @property
     def monthly_statistics(self) -> list[Table]:
@@ -44,7 +53,8 @@ class ReportStore:
         Writing the calendar moves the monthly job's checkpoints. A run that stops earlier leaves
         them in place, so the next run computes the same months again.
         """
-        together(self.spark, [partial(table.upsert, statistics) for table in self.monthly_statistics])
+        upserts = [partial(table.upsert, statistics) for table in self.monthly_statistics]
+        together(self.spark, upserts)
         self.calendar.upsert(calendar)
 
     def monthly_overview(self) -> DataFrame:

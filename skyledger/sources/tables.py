@@ -16,6 +16,9 @@ from skyledger.operators.joins import new_keys
 from skyledger.sources import files
 from skyledger.workspace import cached, checkpoint
 
+# How the names begin of what Spark's writers leave beside a table's partitions.
+_SPARK_MARKERS = ("_", "._", ".spark-staging")
+
 
 class DuplicateKeyError(ValueError):
     """Incoming rows repeat a key, so it is unclear which of them should be stored."""
@@ -53,7 +56,10 @@ class Table:
         self._writer(ranged).parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table, replacing an earlier build."""
+        """Make ``rows`` the whole table. Only an earlier build is replaced, never other files."""
+        own = (f"{self.partition_by[0]}=", *_SPARK_MARKERS)
+        if not all(name.startswith(own) for name in files.child_names(self.spark, self.path)):
+            raise FileExistsError(f"{self.path} holds something other than this table")
         self._overwrite(rows, "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:

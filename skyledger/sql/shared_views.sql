@@ -181,7 +181,8 @@ history_temp AS (
     FROM stored_temp_monthly
 ),
 history_rain AS (
-    SELECT * REPLACE (if(isnan(rain_total), NULL, rain_total) AS rain_total) FROM stored_rain_monthly
+    SELECT * REPLACE (if(isnan(rain_total), NULL, rain_total) AS rain_total)
+    FROM stored_rain_monthly
 ),
 located AS (
     SELECT *

@@ -33,7 +33,9 @@ class DistinctReadings(StreamingJob):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.readings = Table(spark, f"{root}/distinct_readings", _READINGS, _READING)
-        self.quarantine = Table(spark, f"{root}/quarantine", _QUARANTINE, [STATION], ["batch_id"])
+        self.quarantine = Table(
+            spark, f"{root}/feed_quarantine", _QUARANTINE, [STATION], partition_by=["batch_id"]
+        )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return feed

@@ -20,7 +20,8 @@ class MonthlyRefresh(StreamingJob):
 
     Medians and day counts cannot be updated from their own results. Each batch therefore logs two
     summaries that do merge, its hours and its counts per temperature, and the touched months are
-    rebuilt from those. Earlier readings are never read again.
+    rebuilt from those. Earlier readings are never read again. The job knows only what it was fed,
+    so it starts on an empty store, and history reaches it by a replay.
     """
 
     def __init__(self, spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> None:

@@ -56,8 +56,10 @@ class SilentStations(StreamingJob):
             F.max("received_at").alias("last_heard"),
             F.lit(False).alias("reported"),
         )
-        before = self.last_heard.received_by(batch_id).withColumn("first_heard", F.col("last_heard"))
         in_order = Window.partitionBy(STATION).orderBy("last_heard")
-        return before.unionByName(heard.drop("period")).withColumn(
-            "resumed_at", F.lead("first_heard").over(in_order)
+        return (
+            self.last_heard.received_by(batch_id)
+            .withColumn("first_heard", F.col("last_heard"))
+            .unionByName(heard.drop("period"))
+            .withColumn("resumed_at", F.lead("first_heard").over(in_order))
         )

@@ -20,6 +20,7 @@ def accumulate(
 
     Rows note the last ``batch_id`` merged into them, so a repeated batch adds nothing.
     """
+    merged = [merge(name).alias(name) for name, merge in merges.items()]
     stamped = totals.withColumn("batch_id", F.lit(batch_id).cast("long"))
     with cached(stamped.select(*table.schema.names)) as fresh:
         stored = table.read(table.partitions_of(fresh))
@@ -27,7 +28,7 @@ def accumulate(
         table.replace_partitions(
             stored.unionByName(not_yet_merged)
             .groupBy(*table.partition_by, *table.key)
-            .agg(*[merge(name).alias(name) for name, merge in {**merges, "batch_id": F.max}.items()])
+            .agg(*merged, F.max("batch_id").alias("batch_id"))
         )
 
 

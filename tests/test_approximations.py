@@ -23,12 +23,13 @@ def folder(datasets, dataset):
 
 
 def sorted_groups(folder: str, keys: str, value: str, source: str) -> dict[tuple, np.ndarray]:
-    groups = view(folder, f"SELECT {keys}, list({value} ORDER BY {value}) FROM {source} GROUP BY ALL")
+    groups = view(folder, f"SELECT {keys}, list_sort(list({value})) FROM {source} GROUP BY ALL")
     return {tuple(key): values for *key, values in groups.itertuples(index=False)}
 
 
 def test_monthly_quantiles_keep_their_rank_error(spark, folder):
-    groups = sorted_groups(folder, "station_id, year_month", "temp_c", "typed WHERE temp_c NOT NULL")
+    measured = "typed WHERE temp_c NOT NULL"
+    groups = sorted_groups(folder, "station_id, year_month", "temp_c", measured)
     found = tuples(climate.approx_monthly_quantiles(spark, folder))
     assert [row[:2] for row in found] == sorted(groups)
     for station, month, n_values, *estimates in found:

@@ -54,6 +54,8 @@ def test_batch_jobs_on_an_ingested_table(spark, skyledger, dataset, tmp_path):
     monthly_maxima = tuples(store.monthly_overview(), "year_month", "temp_max")
     assert monthly_maxima == [(202312, None), (202401, 2), (202402, 3)]
     assert store.monthly_data.read().count() == 3
+    skyledger(f"rebuild temp_stats_monthly {paths}")
+    assert tuples(store.temp_monthly.read(), "temp_max") == [(1,), (2,), (3,)]
 
 
 def test_stream_with_a_static_table(spark, skyledger, dataset, tmp_path):

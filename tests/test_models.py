@@ -160,7 +160,8 @@ def forecast_days(folder: str) -> pd.DataFrame:
 
 
 def test_frost_forecast_beats_persistence_on_later_days(spark, sample):
-    rows, days = as_pandas(queries.frost_forecast(spark, sample.folder)), forecast_days(sample.folder)
+    rows = as_pandas(queries.frost_forecast(spark, sample.folder))
+    days = forecast_days(sample.folder)
     assert len(rows) == len(days) == len(rows.merge(days)) >= 1000
     assert rows.probability.between(0, 1).all()
     persistence = (rows.frost != rows.frost_before).mean()
@@ -301,7 +302,8 @@ def test_fault_scores_single_out_planted_faults(spark):
                 rows.append(reading(time, station, **measures))
 
     stations = frame(spark, [station_row(key, region=1) for key in range(5)], schemas.STATIONS)
-    scores = sensor_fault_scores(typed(spark, [*rows, reading("2024-01-01", 8)]), stations).collect()
+    without_values = reading("2024-01-01", station=8)
+    scores = sensor_fault_scores(typed(spark, [*rows, without_values]), stations).collect()
     assert len(scores) == 6 * 90 + 1
     assert all(row.score >= 0 for row in scores)
     assert faults == {

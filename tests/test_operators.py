@@ -60,7 +60,8 @@ def test_medians_are_exact_however_close_the_values(spark):
     rows = [
         {"key": key, "value": value} for key, group in enumerate(groups) for value in [*group, None]
     ]
-    described = describe_values(frame(spark, rows, struct(key=LONG, value=DOUBLE)), ["key"], "value")
+    values = frame(spark, rows, struct(key=LONG, value=DOUBLE))
+    described = describe_values(values, ["key"], "value")
     assert tuples(described, "key", "n_values", "lowest", "median", "highest") == [
         (key, len(group), min(group), median(group), max(group)) for key, group in enumerate(groups)
     ]

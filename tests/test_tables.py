@@ -65,6 +65,13 @@ def test_replace_drops_old_months_whatever_the_session_says(spark, table):
     assert tuples(table.read()) == INCOMING
 
 
+def test_replace_refuses_a_folder_with_other_content(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        Table(spark, str(tmp_path), SCHEMA, schemas.STATION_MONTH).replace(rows_of(spark, STORED))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_swap_can_empty_a_partition(spark, table):
     table.swap(outgoing=rows_of(spark, STORED[:2]), incoming=rows_of(spark, INCOMING[1:]))
     assert tuples(table.read()) == [INCOMING[1], STORED[2]]
@@ -82,7 +89,7 @@ def test_absent_table_and_absent_partitions_read_as_empty(spark, table, tmp_path
 
 
 def test_staging_table_replaces_a_leftover_and_is_dropped(spark, tmp_path):
-    rows_of(spark, STORED).write.parquet(str(tmp_path / "_staging_new"))
+    rows_of(spark, STORED).write.parquet(str(tmp_path / "staging_new"))
     (tmp_path / "other").mkdir()
     with files.staging_table(rows_of(spark, INCOMING), str(tmp_path), "new") as staged:
         assert tuples(staged) == INCOMING

@@ -1,4 +1,4 @@
-"""Ingest, import of logger archives and sorted export. All broken input is made up for the tests."""
+"""Ingest, archive import and sorted export. All broken input is made up for the tests."""
 
 import sqlite3
 from contextlib import closing
@@ -9,7 +9,7 @@ import pytest
 
 from skyledger import schemas
 from skyledger.catalog import with_shared_views
-from skyledger.plans import queries, transfer
+from skyledger.plans import queries, reports, transfer
 from skyledger.sources.archives import LOGGER_MEASURES, read_archive_files
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.readings import scan_readings
@@ -25,7 +25,7 @@ def test_ingest_splits_the_input_and_sorts_each_file(spark, datasets, tmp_path):
     dataset = Dataset(spark, datasets["awkward"])
     for _ in range(2):
         good = transfer.ingest_readings(dataset.raw_readings(), str(tmp_path))
-    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    quarantine = spark.read.parquet(str(tmp_path / "readings_quarantine"))
     assert good.count() + quarantine.count() == dataset.raw_readings().count()
     assert ("junk", 99.0) in tuples(quarantine, "ts", "temp_c")
 
@@ -80,7 +80,7 @@ def test_broken_archives_are_listed_and_yield_no_rows(spark, tmp_path):
         (b"temp;rain\n" * 99, "not a database"),
         (long[:50], "cut short"),
         (long[:-10], "cut short"),
-        (long[:-4096], "damaged"),
+        (long[:-4096], "cut short"),
         (long[:-4096] + b"\xff" * 4096, "damaged"),
         (logger_file(tmp_path / "other", [GOOD_ROW], table="other"), "no table"),
         (logger_file(tmp_path / "view", [], table="other", script=endless), "no table"),
@@ -91,10 +91,11 @@ def test_broken_archives_are_listed_and_yield_no_rows(spark, tmp_path):
         for number, (content, _) in enumerate(contents)
     ]
     target = tmp_path / "imported"
-    imported = transfer.import_station_archives(frame(spark, archives, schemas.ARCHIVES), str(target))
+    uploads = frame(spark, archives, schemas.ARCHIVES)
+    imported = transfer.import_station_archives(uploads, str(target))
 
     assert imported.isEmpty()
-    listed = tuples(spark.read.parquet(str(target / "broken_files")), "archive_id", "reason")
+    listed = tuples(spark.read.parquet(str(target / "broken_archives")), "archive_id", "reason")
     for (_, reason), (_, expected) in zip(listed, contents, strict=True):
         assert reason.startswith(expected)
 
@@ -107,18 +108,20 @@ def test_good_archives_are_read_whatever_their_layout(spark, tmp_path):
     logger_file(uploads / "odd", odd_rows, script=bad_text)
     logger_file(uploads / "wide", [(9, *GOOD_ROW[::-1])], ["volts", *map(str.upper, COLUMNS[::-1])])
     logger_file(uploads / "logged", [GOOD_ROW], script="PRAGMA journal_mode = WAL;")
-    logger_file(uploads / "unused", [])
+    (uploads / "padded").write_bytes(logger_file(uploads / "unused", []) + bytes(10))
 
     target = tmp_path / "imported"
     for _ in range(2):
         archives = read_archive_files(spark, str(uploads.parent))
         imported = transfer.import_station_archives(archives, str(target))
-    assert tuples(imported.drop("archive_id")) == [
+    assert tuples(imported, "station_id", "ts", *schemas.MEASURES) == [
         *[(4000000001, at("2020-05-01 10:00"), 12.5, 0, 3.25, 900)] * 4,
         (4000000001, at("2020-05-02"), None, None, None, None),
     ]
-    assert spark.read.parquet(str(target / "quarantine")).count() == 2
-    assert spark.read.parquet(str(target / "broken_files")).isEmpty()
+    assert spark.read.parquet(str(target / "archive_quarantine")).count() == 2
+    assert spark.read.parquet(str(target / "broken_archives")).isEmpty()
+    report = reports.daily_stats(scan_readings(spark, str(target / "archive_readings")))
+    assert tuples(report, "day", "temp_med") == [(1, 12.5), (2, None)]
 
 
 def test_sample_archives_give_what_sqlite_reads_from_files(spark, datasets, tmp_path):
@@ -128,12 +131,13 @@ def test_sample_archives_give_what_sqlite_reads_from_files(spark, datasets, tmp_
         file.write_bytes(archive["content"] or b"")
         with closing(sqlite3.connect(file)) as database:
             try:
-                found = database.execute(f"SELECT {', '.join(COLUMNS)} FROM weather_data").fetchall()
+                found = list(database.execute(f"SELECT {', '.join(COLUMNS)} FROM weather_data"))
             except sqlite3.DatabaseError:
                 continue
         for time, *values in found:
             numbers = [value if isinstance(value, int | float) else None for value in values]
-            rows.append(reading(time, archive["archive_id"], **dict(zip(schemas.MEASURES, numbers))))
+            measures = dict(zip(schemas.MEASURES, numbers))
+            rows.append(reading(time, archive["archive_id"], **measures))
 
     select = "SELECT station_id AS archive_id, ts, temp_c, rain_day, rain_month, lux FROM typed"
     expected = run_sql(with_shared_views(select), write_dataset(tmp_path, {"readings": rows}))

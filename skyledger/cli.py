@@ -20,8 +20,8 @@ from skyledger.sources.readings import scan_readings
 from skyledger.sources.store import ReportStore
 from skyledger.streaming.current_conditions import CurrentConditions
 from skyledger.streaming.daily_close import DailyClose
-from skyledger.streaming.distinct_readings import DistinctReadings
 from skyledger.streaming.frost_episodes import FrostEpisodes
+from skyledger.streaming.ingest import AllReadings, DistinctReadings
 from skyledger.streaming.job import reading_feed
 from skyledger.streaming.monthly_refresh import MonthlyRefresh
 from skyledger.streaming.regional_window import RegionalWindow
@@ -32,6 +32,7 @@ from skyledger.streaming.threshold_alerts import ThresholdAlerts
 STREAMS = {
     "monthly-refresh": (MonthlyRefresh, None),
     "daily-close": (DailyClose, None),
+    "ingest": (AllReadings, None),
     "distinct-readings": (DistinctReadings, None),
     "current-conditions": (CurrentConditions, None),
     "threshold-alerts": (ThresholdAlerts, schemas.TEMP_MONTHLY),

@@ -7,9 +7,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.network.regions import monthly_means, region_members
+from skyledger.network.regions import region_members
 from skyledger.schemas import DOUBLE, INT, LONG, REGION, STATION, struct
 from skyledger.shipping import ship_with_tasks
+from skyledger.sources.history import monthly_means
 
 ship_with_tasks(__name__)
 

@@ -5,8 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.network.regions import monthly_means
 from skyledger.schemas import STATION
+from skyledger.sources.history import monthly_means
 from skyledger.workspace import checkpoint
 
 _MONTHS = [f"month_{month}" for month in range(1, 13)]

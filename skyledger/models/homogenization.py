@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.periods import month_number
-from skyledger.network.regions import monthly_means
 from skyledger.operators.spatial import nearest_stations
 from skyledger.schemas import STATION, STATION_MONTH
+from skyledger.sources.history import monthly_means
 from skyledger.workspace import written_table
 
 _STATION_TIME = [STATION, "month_number"]

@@ -12,9 +12,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from skyledger.network.regions import monthly_means, region_blocks
+from skyledger.network.regions import region_blocks
 from skyledger.schemas import REGION, STATION
 from skyledger.shipping import ship_with_tasks
+from skyledger.sources.history import monthly_means
 
 ship_with_tasks(__name__)
 

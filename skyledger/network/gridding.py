@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import geo
-from skyledger.network.regions import monthly_means
 from skyledger.operators.spatial import located_stations
 from skyledger.schemas import STATION
+from skyledger.sources.history import monthly_means
 
 
 def gridded_monthly_temperature(

@@ -13,7 +13,6 @@ from skyledger.plans import reports
 from skyledger.rules import DEFAULT_RULES, Rules
 from skyledger.schemas import STATION, STATION_HOUR, STATION_MONTH
 from skyledger.sources.store import ReportStore
-from skyledger.sources.tables import Table
 from skyledger.workspace import checkpoint
 
 
@@ -53,22 +52,29 @@ def update_calendar(readings: DataFrame, store: ReportStore) -> DataFrame:
 
     This moves the checkpoints, so on a store with statistics use :func:`refresh_monthly`.
     """
-    return _upsert_changes(store.calendar, reports.report_dates(readings))
+    observed = checkpoint(reports.report_dates(readings))
+    stored = store.calendar.read(months.list_months(observed))
+    store.calendar.upsert(_changed_rows(observed, stored))
+    return store.calendar.read()
 
 
 def update_monthly_data(readings: DataFrame, store: ReportStore) -> DataFrame:
     """Create or update the table of how much data each station-month has, and return it.
 
     Unlike the statistics it follows late arrivals, so it shows which final months have grown.
+    Only months whose number of readings has changed are read in full.
     """
-    return _upsert_changes(store.monthly_data, reports.monthly_data(readings))
+    grown = _changed_rows(_readings_per_month(readings), store.monthly_data.read())
+    changed = months.restrict_to(readings, grown, STATION_MONTH)
+    store.monthly_data.upsert(reports.monthly_data(changed))
+    return store.monthly_data.read()
 
 
 def refresh_plan(
     readings: DataFrame, calendar: DataFrame, temp: DataFrame, rain: DataFrame, sun: DataFrame
 ) -> DataFrame:
     """For each observed month, whether a refresh would insert, update or skip it in each table."""
-    plan = readings.groupBy(*STATION_MONTH).agg(F.count("*").alias("n_readings"))
+    plan = _readings_per_month(readings)
     statistics = {"temp": temp, "rain": rain, "sun": sun}
     for name, table in {"calendar": calendar, **statistics}.items():
         listed = table.select(*STATION_MONTH, F.lit(True).alias(f"in_{name}"))
@@ -89,10 +95,8 @@ def refresh_plan(
     )
 
 
-def _upsert_changes(table: Table, rows: DataFrame) -> DataFrame:
-    fresh = checkpoint(rows)
-    table.upsert(_changed_rows(fresh, table.read(months.list_months(fresh))))
-    return table.read()
+def _readings_per_month(readings: DataFrame) -> DataFrame:
+    return readings.groupBy(*STATION_MONTH).agg(F.count("*").alias("n_readings"))
 
 
 def _changed_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from skyledger import schemas
 from skyledger.functions.clock import hour_number
@@ -19,7 +18,7 @@ from skyledger.sources.readings import typed_readings, unreadable_rows
 from skyledger.sources.tables import Table
 from skyledger.workspace import checkpoint
 
-ARCHIVE_READINGS = StructType([StructField("archive_id", LONG), *schemas.READINGS])
+ARCHIVE_READINGS = schemas.extend(schemas.READINGS, archive_id=LONG)
 # Spark numbers output files with five digits; beyond that, name order is not task order.
 MOST_EXPORT_FILES = 100_000
 

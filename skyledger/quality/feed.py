@@ -10,7 +10,7 @@ from skyledger.operators.medians import describe_values
 from skyledger.operators.series import running_before, with_neighbours
 from skyledger.schemas import MEASURES, STATION, STATION_DAY, STATION_MONTH
 from skyledger.sources.readings import parse_readings
-from skyledger.workspace import checkpoint
+from skyledger.workspace import written_table
 
 
 def reading_quality_report(raw: DataFrame, stations: DataFrame) -> DataFrame:
@@ -87,22 +87,17 @@ def month_completeness(readings: DataFrame) -> DataFrame:
 def reading_gaps(readings: DataFrame, factor: int = 3) -> DataFrame:
     """Steps between a station's readings that exceed ``factor`` times its median step."""
     times = readings.select(STATION, "ts").distinct()
-    steps = checkpoint(
-        with_neighbours(times.withColumn("obs_date", F.col("ts").cast("date"))).select(
-            STATION,
-            F.col("ts").alias("gap_start"),
-            F.col("next_ts").alias("gap_end"),
-            clock.micros_between(F.col("ts"), F.col("next_ts")).alias("micros"),
-        )
-    )
+    linked = with_neighbours(times.withColumn("obs_date", F.col("ts").cast("date")))
+    micros = clock.micros_between(F.col("ts"), F.col("next_ts"))
+    steps = written_table(linked.select(STATION, "ts", micros.alias("micros")), "steps")
     usual = describe_values(steps, [STATION], "micros").select(STATION, "middle_sum", "median")
     return (
-        join_lookup(steps, usual, [STATION], spread_by="gap_start")
+        join_lookup(steps, usual, [STATION], spread_by="ts")
         .where(2 * F.col("micros") > factor * F.col("middle_sum"))
         .select(
             STATION,
-            "gap_start",
-            "gap_end",
+            F.col("ts").alias("gap_start"),
+            clock.from_micros(clock.to_micros(F.col("ts")) + F.col("micros")).alias("gap_end"),
             (F.col("micros") / clock.MICROS_PER_SECOND).alias("gap_seconds"),
             (F.col("median") / clock.MICROS_PER_SECOND).alias("usual_seconds"),
         )

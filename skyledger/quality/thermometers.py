@@ -84,24 +84,31 @@ def checked_daily_temperature(readings: DataFrame, quarantine: str) -> DataFrame
     # Impossible values form a series of their own, so that they are nobody's neighbours.
     linked = with_neighbours(series, "temp_c", keys=[STATION, "plausible"])
     verdict = F.when(~F.col("plausible"), "out_of_range").when(_is_spike(), "spike")
-    judged = checkpoint(linked.select(*STATION_DAY, "ts", temp, verdict.alias("reason")))
-    judged.where(reason.isNotNull()).drop("obs_date").write.parquet(quarantine)
+    judged = linked.withColumn("reason", verdict).select(
+        *STATION_DAY,
+        F.when(reason.isNull(), temp).alias("temp_c"),
+        reason.isNull().cast("int").alias("weight"),
+        F.when(reason.isNotNull(), F.struct("ts", temp, reason)).alias("rejected"),
+    )
 
-    kept = judged.withColumns(
-        {"temp_c": F.when(reason.isNull(), temp), "weight": reason.isNull().cast("int")}
+    statistics = {
+        "n_kept": F.count(temp),
+        "temp_min": F.min(temp),
+        "temp_max": F.max(temp),
+        "temp_avg": F.avg(temp),
+        "temp_med": (F.min("lower_middle") + F.min("upper_middle")) / 2,
+    }
+    # A day's kept points shrink to one row beside its rejected ones, which serves both outputs.
+    outcomes = checkpoint(
+        mark_upper_half(judged, STATION_DAY, "temp_c", "weight")
+        .groupBy(*STATION_DAY, "rejected")
+        .agg(*[statistic.alias(name) for name, statistic in statistics.items()])
     )
-    return (
-        mark_upper_half(kept, STATION_DAY, "temp_c", "weight")
-        .groupBy(*STATION_DAY)
-        .agg(
-            F.count_if(reason == "out_of_range").alias("n_out_of_range"),
-            F.count_if(reason == "spike").alias("n_spikes"),
-            F.count(temp).alias("n_kept"),
-            F.min(temp).alias("temp_min"),
-            F.max(temp).alias("temp_max"),
-            F.avg(temp).alias("temp_avg"),
-            ((F.min("lower_middle") + F.min("upper_middle")) / 2).alias("temp_med"),
-        )
+    outcomes.where(F.isnotnull("rejected")).select(STATION, "rejected.*").write.parquet(quarantine)
+    return outcomes.groupBy(*STATION_DAY).agg(
+        F.count_if(F.col("rejected.reason") == "out_of_range").alias("n_out_of_range"),
+        F.count_if(F.col("rejected.reason") == "spike").alias("n_spikes"),
+        *[F.max(name).alias(name) for name in statistics],
     )
 
 

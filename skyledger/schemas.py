@@ -30,6 +30,11 @@ def struct(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def extend(schema: T.StructType, **columns: T.DataType) -> T.StructType:
+    """A new schema with further columns at the end."""
+    return T.StructType([*schema, *struct(**columns)])
+
+
 MEASURE_COLUMNS = dict.fromkeys(MEASURES, DOUBLE)
 _MONTH_COLUMNS = {"year": INT, "month": INT, "year_month": INT}
 

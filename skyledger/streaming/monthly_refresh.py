@@ -12,6 +12,7 @@ from skyledger.schemas import STATION, STATION_HOUR, STATION_MONTH
 from skyledger.sources.store import ReportStore
 from skyledger.sources.tables import Table
 from skyledger.streaming.job import StreamingJob
+from skyledger.streaming.state import BY_MONTH_AND_BATCH, with_batch_id
 from skyledger.workspace import checkpoint
 
 
@@ -34,29 +35,26 @@ class MonthlyRefresh(StreamingJob):
             *STATION_HOUR, month_key(F.col("obs_date")).alias("year_month"), *rollups.SUMMARY_MERGES
         )
         new_counts = checkpoint(batch.groupBy(*STATION_MONTH, "temp_c").count())
-        calendar = checkpoint(reports.report_dates(new_counts))
-        touched_months = months.list_months(calendar)
-
-        def logged(name: str, summaries: DataFrame, spread_by: str) -> DataFrame:
-            """Log this batch's summaries, and return all those of the touched station-months."""
-            rows = summaries.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            partitions = ("year_month", "batch_id")
-            log = Table(self.spark, f"{self.root}/{name}", rows.schema, [STATION], partitions)
-            log.replace_partitions(rows)
-            return join_lookup(
-                log.read(touched_months), calendar, STATION_MONTH, spread_by, "left_semi"
-            )
-
-        hours = logged("hour_summaries", new_hours, spread_by="obs_date")
-        counts = logged("temperature_counts", new_counts, spread_by="temp_c")
-        statistics = checkpoint(
-            reports.monthly_statistics(
-                rollups.merge_summaries(hours, STATION_HOUR),
-                rollups.temperature_statistics(counts, STATION_MONTH, weight="count"),
-                self.rules,
-            )
+        touched = checkpoint(reports.report_dates(new_counts))
+        partitions = months.list_months(touched)
+        hours = self._log("hour_summaries", new_hours, batch_id).read(partitions)
+        counts = self._log("temperature_counts", new_counts, batch_id).read(partitions)
+
+        hours = join_lookup(hours, touched, STATION_MONTH, spread_by="obs_date", how="left_semi")
+        counts = join_lookup(counts, touched, STATION_MONTH, spread_by="temp_c", how="left_semi")
+        statistics = reports.monthly_statistics(
+            rollups.merge_summaries(hours, STATION_HOUR),
+            rollups.temperature_statistics(counts, STATION_MONTH, weight="count"),
+            self.rules,
         )
-        self.store.upsert_months(statistics, calendar)
+        self.store.upsert_months(checkpoint(statistics), calendar=touched)
 
     def read(self) -> DataFrame:
         return self.store.monthly_overview()
+
+    def _log(self, name: str, summaries: DataFrame, batch_id: int) -> Table:
+        """Add a batch's summaries to a log, in place of an earlier attempt's; return the log."""
+        rows = with_batch_id(summaries, batch_id)
+        log = Table(self.spark, f"{self.root}/{name}", rows.schema, [STATION], BY_MONTH_AND_BATCH)
+        log.replace_partitions(rows)
+        return log

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.sources.dataset import Dataset
 from skyledger.streaming.current_conditions import CurrentConditions
 from skyledger.streaming.daily_close import DailyClose
-from skyledger.streaming.distinct_readings import DistinctReadings
 from skyledger.streaming.frost_episodes import FrostEpisodes
+from skyledger.streaming.ingest import AllReadings, DistinctReadings
 from skyledger.streaming.job import StreamingJob
 from skyledger.streaming.monthly_refresh import MonthlyRefresh
 from skyledger.streaming.regional_window import RegionalWindow
@@ -26,6 +26,11 @@ def stream_daily_close(spark: SparkSession, folder: str) -> DataFrame:
     return _replay(Dataset(spark, folder), DailyClose)
 
 
+def stream_ingest_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed as a typed table for the batch jobs, extended without reading old files again."""
+    return _replay(Dataset(spark, folder), AllReadings)
+
+
 def stream_distinct_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The feed as a typed table without re-sent copies."""
     return _replay(Dataset(spark, folder), DistinctReadings)

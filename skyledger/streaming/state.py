@@ -12,6 +12,15 @@ from skyledger.sources import files
 from skyledger.sources.tables import Table
 from skyledger.workspace import cached
 
+# A table partitioned like this is appended to by replacing the batch's own partitions, which makes
+# a repeated batch harmless.
+BY_MONTH_AND_BATCH = ("year_month", "batch_id")
+
+
+def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Add the ``batch_id`` column."""
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+
 
 def accumulate(
     table: Table, totals: DataFrame, merges: Mapping[str, Callable[[str], Column]], batch_id: int
@@ -21,8 +30,7 @@ def accumulate(
     Rows note the last ``batch_id`` merged into them, so a repeated batch adds nothing.
     """
     merged = [merge(name).alias(name) for name, merge in merges.items()]
-    stamped = totals.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    with cached(stamped.select(*table.schema.names)) as fresh:
+    with cached(with_batch_id(totals, batch_id).select(*table.schema.names)) as fresh:
         stored = table.read(table.partitions_of(fresh))
         not_yet_merged = new_keys(fresh, stored.where(F.col("batch_id") == batch_id), table.key)
         table.replace_partitions(

@@ -36,10 +36,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def written_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet, which also resets Spark's size estimate.
+    """Like :func:`checkpoint`, but as Parquet: compact, readable by column, and of known size.
 
-    A checkpoint inherits the estimate of its plan. In a loop of self-joins that number is squared
-    on every pass, until merely computing it takes longer than the job.
+    The last matters in loops of self-joins. A checkpoint inherits its plan's size estimate, which
+    is squared on every pass until merely computing it takes longer than the job.
     """
     path = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)

@@ -58,6 +58,14 @@ def test_batch_jobs_on_an_ingested_table(spark, skyledger, dataset, tmp_path):
     assert tuples(store.temp_monthly.read(), "temp_max") == [(1,), (2,), (3,)]
 
 
+def test_streamed_ingest_is_a_source_for_batch_jobs(spark, skyledger, tmp_path):
+    frame(spark, READINGS, schemas.RAW_READINGS).write.parquet(f"{tmp_path}/inbox")
+    skyledger(f"stream ingest --inbox {tmp_path}/inbox --store {tmp_path}/store")
+    skyledger(f"export --source {tmp_path}/store/feed_readings --target {tmp_path}/export")
+    exported = spark.read.parquet(f"{tmp_path}/export")
+    assert tuples(exported, "time_rank", "temp_c") == [(1, 1), (2, 2), (3, 3)]
+
+
 def test_stream_with_a_static_table(spark, skyledger, dataset, tmp_path):
     frame(spark, READINGS, schemas.RAW_READINGS).write.parquet(f"{tmp_path}/inbox")
     command = f"stream regional-window --inbox {tmp_path}/inbox --store {tmp_path}/store"

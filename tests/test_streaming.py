@@ -12,8 +12,8 @@ from skyledger.sources.dataset import Dataset
 from skyledger.streaming import queries
 from skyledger.streaming.current_conditions import CurrentConditions
 from skyledger.streaming.daily_close import DailyClose
-from skyledger.streaming.distinct_readings import DistinctReadings
 from skyledger.streaming.frost_episodes import FrostEpisodes
+from skyledger.streaming.ingest import AllReadings, DistinctReadings
 from skyledger.streaming.job import reading_feed
 from skyledger.streaming.monthly_refresh import MonthlyRefresh
 from skyledger.streaming.regional_window import RegionalWindow
@@ -26,6 +26,7 @@ from tests.comparison import assert_same_rows, run_sql
 JOBS = {
     MonthlyRefresh: (queries.stream_monthly_refresh, [], False),
     DailyClose: (queries.stream_daily_close, [], True),
+    AllReadings: (queries.stream_ingest_readings, [], False),
     DistinctReadings: (queries.stream_distinct_readings, [], False),
     CurrentConditions: (queries.stream_current_conditions, [], False),
     ThresholdAlerts: (queries.stream_threshold_alerts, [Dataset.temp_monthly], False),

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.operators.joins import new_keys
 from skyledger.sources import files
-from skyledger.workspace import cached, checkpoint
+from skyledger.workspace import checkpoint
 
 # How the names begin of what Spark's writers leave beside a table's partitions.
 _SPARK_MARKERS = ("_", "._", ".spark-staging")
@@ -72,16 +72,16 @@ class Table:
 
     def insert_if_absent(self, rows: DataFrame) -> None:
         """Add the rows whose key is new. Stored rows always win."""
-        with cached(rows.select(*self.schema.names)) as incoming:
-            if partitions := self._checked_partitions(incoming):
-                self.append(new_keys(incoming, self.read(partitions), self.key))
+        incoming = checkpoint(rows.select(*self.schema.names))
+        if partitions := self._checked_partitions(incoming):
+            self.append(new_keys(incoming, self.read(partitions), self.key))
 
     def upsert(self, rows: DataFrame) -> None:
         """Add new keys and overwrite stored ones. No other row is changed or lost."""
-        with cached(rows.select(*self.schema.names)) as incoming:
-            if partitions := self._checked_partitions(incoming):
-                untouched = new_keys(self.read(partitions), incoming, self.key)
-                self.replace_partitions(untouched.unionByName(incoming))
+        incoming = checkpoint(rows.select(*self.schema.names))
+        if partitions := self._checked_partitions(incoming):
+            untouched = new_keys(self.read(partitions), incoming, self.key)
+            self.replace_partitions(untouched.unionByName(incoming))
 
     def swap(self, outgoing: DataFrame, incoming: DataFrame) -> None:
         """Take the stored rows ``outgoing`` out of the table and put ``incoming`` in."""

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions import clock
 from skyledger.schemas import RAW_READINGS
+from skyledger.sources import files
 from skyledger.sources.readings import typed_readings
 
 
@@ -51,11 +52,16 @@ class StreamingJob(ABC):
             self.prepare(feed)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/_checkpoints/{type(self).__name__}")
-            .foreachBatch(self.write_batch)
+            .foreachBatch(self._receive)
             .trigger(**trigger)
             .start()
         )
 
+    def _receive(self, batch: DataFrame, batch_id: int) -> None:
+        # A stateful query hands over its batches in a session without adaptive execution, which
+        # the table writes rely on. A union belongs to the session of its left side.
+        self.write_batch(files.empty(self.spark, batch.schema).union(batch), batch_id)
+
 
 def is_timely(tolerance_hours: int) -> Column:
     """Whether a typed reading was received within the tolerance of its time, either way."""

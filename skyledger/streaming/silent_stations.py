@@ -10,7 +10,7 @@ from skyledger.schemas import INT, LONG, STATION, TIME, struct
 from skyledger.sources.tables import Table
 from skyledger.streaming.job import StreamingJob
 from skyledger.streaming.state import Carryover
-from skyledger.workspace import cached
+from skyledger.workspace import checkpoint
 
 _SILENCES = struct(station_id=LONG, last_heard=TIME, resumed_at=TIME, year_month=INT)
 _LAST_HEARD = struct(station_id=LONG, last_heard=TIME, reported=BooleanType())
@@ -34,16 +34,15 @@ class SilentStations(StreamingJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         last_heard, resumed_at = F.col("last_heard"), F.col("resumed_at")
-        with cached(self._pauses(batch, batch_id)) as pauses:
-            now = pauses.agg(clock.to_micros(F.max(last_heard))).first()[0]
-            until = F.coalesce(resumed_at, clock.from_micros(F.lit(now).cast("long")))
-            silent = until - last_heard > clock.hours(self.limit_hours)
-            is_news = resumed_at.isNotNull() | ~F.col("reported")
-            self.silences.upsert(
-                pauses.where(silent & is_news).withColumn("year_month", month_key(last_heard))
-            )
-            newest = pauses.where(resumed_at.isNull()).withColumn("reported", silent)
-            self.last_heard.hand_on(newest, batch_id)
+        pauses = checkpoint(self._pauses(batch, batch_id))
+        now = pauses.agg(clock.to_micros(F.max(last_heard))).first()[0]
+        until = F.coalesce(resumed_at, clock.from_micros(F.lit(now).cast("long")))
+        silent = until - last_heard > clock.hours(self.limit_hours)
+
+        news = pauses.where(silent & (resumed_at.isNotNull() | ~F.col("reported")))
+        self.silences.upsert(news.withColumn("year_month", month_key(last_heard)))
+        newest = pauses.where(resumed_at.isNull()).withColumn("reported", silent)
+        self.last_heard.hand_on(newest, batch_id)
 
     def read(self) -> DataFrame:
         return self.silences.read().drop("year_month")

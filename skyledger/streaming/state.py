@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from skyledger.operators.joins import new_keys
 from skyledger.sources import files
 from skyledger.sources.tables import Table
-from skyledger.workspace import cached
+from skyledger.workspace import checkpoint
 
 # A table partitioned like this is appended to by replacing the batch's own partitions, which makes
 # a repeated batch harmless.
@@ -30,14 +30,14 @@ def accumulate(
     Rows note the last ``batch_id`` merged into them, so a repeated batch adds nothing.
     """
     merged = [merge(name).alias(name) for name, merge in merges.items()]
-    with cached(with_batch_id(totals, batch_id).select(*table.schema.names)) as fresh:
-        stored = table.read(table.partitions_of(fresh))
-        not_yet_merged = new_keys(fresh, stored.where(F.col("batch_id") == batch_id), table.key)
-        table.replace_partitions(
-            stored.unionByName(not_yet_merged)
-            .groupBy(*table.partition_by, *table.key)
-            .agg(*merged, F.max("batch_id").alias("batch_id"))
-        )
+    fresh = checkpoint(with_batch_id(totals, batch_id).select(*table.schema.names))
+    stored = table.read(table.partitions_of(fresh))
+    not_yet_merged = new_keys(fresh, stored.where(F.col("batch_id") == batch_id), table.key)
+    table.replace_partitions(
+        stored.unionByName(not_yet_merged)
+        .groupBy(*table.partition_by, *table.key)
+        .agg(*merged, F.max("batch_id").alias("batch_id"))
+    )
 
 
 @dataclass(frozen=True)

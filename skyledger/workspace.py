@@ -5,8 +5,6 @@ Everything goes to the shared folder that the cluster names in ``spark.checkpoin
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,13 +42,3 @@ def written_table(rows: DataFrame, purpose: str) -> DataFrame:
     path = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for a block of several actions. Lineage is kept."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -22,6 +22,8 @@ _MIN_SIDE_MONTHS = 12
 # A neighbour confirms a step that is this many standard errors tall.
 _MIN_STRENGTH = 4.0
 _MIN_CONFIRMATIONS = 2
+# A break may be the echo of a neighbour's that is this many times clearer.
+_ECHO_RATIO = 1.5
 # The variance that rounding two monthly means to tenths adds to their difference.
 _ROUNDING_VARIANCE = 2 * 0.1**2 / 12
 
@@ -55,9 +57,10 @@ def homogenize_monthly_series(
     to_compare = neighbours
     for _ in range(max_passes):
         steps = _pairwise_steps(series.select(*_STATION_TIME, adjusted), to_compare)
-        breaks = written_table(_confirmed_breaks(steps, min_shift), "breaks")
-        if breaks.isEmpty():
+        confirmed = written_table(_confirmed_breaks(steps, min_shift), "breaks")
+        if confirmed.isEmpty():
             break
+        breaks = _without_echoes(confirmed, neighbours)
         series = written_table(_remove_breaks(series, breaks), "homogenized")
         to_compare = _affected(neighbours, breaks)
     return series.select(*STATION_MONTH, "temp_avg", "adjustment", adjusted, "later_breaks")
@@ -106,7 +109,8 @@ def _confirmed_breaks(steps: DataFrame, min_shift: float) -> DataFrame:
         steps.groupBy(*_STATION_TIME)
         .agg(
             F.median("step").alias("shift"),
-            (F.abs(F.sum(strength)) / F.sqrt(F.count("*"))).alias("clarity"),
+            # A mean, or a break would drift to the month in which most neighbours have a value.
+            F.abs(F.avg(strength)).alias("clarity"),
             F.count("*").alias("n_neighbours"),
             F.greatest(
                 F.count_if(strength > _MIN_STRENGTH), F.count_if(strength < -_MIN_STRENGTH)
@@ -116,10 +120,25 @@ def _confirmed_breaks(steps: DataFrame, min_shift: float) -> DataFrame:
         .where(F.abs("shift") > min_shift)
         .withColumn("clearest", claim == F.max(claim).over(nearby))
         .where("clearest")
-        .select(*_STATION_TIME, "shift")
+        .select(*_STATION_TIME, "shift", "clarity")
     )
 
 
+def _without_echoes(breaks: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Leave a break for a later pass if a neighbour has a far clearer one at about that time.
+
+    When several neighbours move the same way, the station that stayed seems to move the other.
+    """
+    theirs = breaks.toDF("neighbour_id", "their_month", "their_shift", "their_clarity")
+    echoes = (
+        breaks.join(neighbours, STATION)
+        .join(theirs, "neighbour_id")
+        .where(F.abs(F.col("their_month") - F.col("month_number")) <= _SIDE_MONTHS)
+        .where(F.col("their_clarity") > _ECHO_RATIO * F.col("clarity"))
+    )
+    return breaks.join(echoes, _STATION_TIME, "left_anti").drop("clarity")
+
+
 def _affected(neighbours: DataFrame, breaks: DataFrame) -> DataFrame:
     """The neighbour lists of stations that had a break, or whose neighbour had one."""
     moved = breaks.select(STATION)

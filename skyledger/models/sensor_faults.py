@@ -21,7 +21,11 @@ _MIN_PEERS = 3
 _OWN_CONTEXT_DAYS = 15
 # Departures beyond this many spreads are left out when normal behaviour is learned.
 _NORMAL_LIMIT = 4.0
-_QUARTILES_PER_SPREAD = 1.349
+# A spread is read off the 5th and 95th percentile, which lie 3.29 standard deviations apart. They
+# take in a station's local showers, but not yet its faults.
+_SPREAD_SHARES = [0.05, 0.5, 0.95]
+_SPREADS_APART = 3.29
+# Added to each learned variance, so that no mix of signals is ever held to be impossible.
 _RIDGE = 0.2
 
 
@@ -29,7 +33,7 @@ def sensor_fault_scores(readings: DataFrame, stations: DataFrame, alarm: float =
     """A ``score`` for every station-day, the ``signal`` most to blame, and whether it is suspect.
 
     The score is the Mahalanobis distance of the day's departures, under a covariance learned
-    from the network's ordinary days. It is about 2 on those. A missing sensor adds nothing.
+    from the network's ordinary days. It is 1 or 2 on those. A missing sensor adds nothing.
     """
     days = checkpoint(_daily_signals(readings).join(region_members(stations), STATION, "left"))
     departures = checkpoint(_standardise(_departures(days)))
@@ -102,6 +106,8 @@ def _departures(days: DataFrame) -> DataFrame:
     expected = {
         name: F.coalesce(f"peers_{name}", F.avg(name).over(around)) for name in SIGNAL_FLOORS
     }
+    # The days around a downpour say nothing about it, so only peers can call rain into doubt.
+    expected["rain"] = F.col("peers_rain")
     return (
         days.join(consensus, REGION_DAY, "left")
         .withColumn("day_number", F.unix_date("obs_date"))
@@ -114,13 +120,13 @@ def _departures(days: DataFrame) -> DataFrame:
 
 
 def _standardise(departures: DataFrame) -> DataFrame:
-    """Departures from the station's usual one, in its usual spread; quartiles resist the faults."""
+    """Departures from the station's usual one, measured in its usual spread."""
     for name, floor in SIGNAL_FLOORS.items():
         alike = Window.partitionBy(STATION, f"{name}_by_peers")
-        lower, middle, upper = (F.col("quartiles")[position] for position in range(3))
-        spread = F.greatest((upper - lower) / _QUARTILES_PER_SPREAD, F.lit(floor))
+        lower, middle, upper = (F.col("percentiles")[position] for position in range(3))
+        spread = F.greatest((upper - lower) / _SPREADS_APART, F.lit(floor))
         departures = departures.withColumn(
-            "quartiles", F.percentile(name, [0.25, 0.5, 0.75]).over(alike)
+            "percentiles", F.percentile(name, _SPREAD_SHARES).over(alike)
         ).withColumn(name, (F.col(name) - middle) / spread)
     return departures.select(*STATION_DAY, *SIGNAL_FLOORS)
 

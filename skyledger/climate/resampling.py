@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import clock
 from skyledger.functions.measures import flag_sunshine_by_mean, lux_to_irradiance
 from skyledger.operators import rollups
-from skyledger.operators.series import points, with_neighbours
+from skyledger.operators.series import points, with_neighbours, with_time_slice
 from skyledger.rules import DEFAULT_RULES, Rules
 from skyledger.schemas import STATION, STATION_DAY, STATION_HOUR
 
@@ -19,39 +19,58 @@ def time_weighted_daily(
     A value holds until its measure's next one, but at most ``max_hold_hours`` and not past
     midnight.
     """
-    now = F.col("micros_of_day")
-    # Walking backwards turns "the next value" into a running aggregate, which takes linear time.
-    later = (
-        Window.partitionBy(*STATION_DAY)
-        .orderBy(now.desc())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    now, measures = F.col("now"), ("temp_c", "lux")
 
-    def hours_held(measure: str) -> Column:
-        present = F.col(measure).isNotNull()
-        until = F.least(
-            F.min(F.when(present, now)).over(later),
-            now + max_hold_hours * clock.MICROS_PER_HOUR,
-            F.lit(24 * clock.MICROS_PER_HOUR),
-        )
-        return F.when(present, (until - now) / clock.MICROS_PER_HOUR).otherwise(0.0)
+    def hours_held(start: Column, next_start: Column) -> Column:
+        limits = start + max_hold_hours * clock.MICROS_PER_HOUR, F.lit(clock.MICROS_PER_DAY)
+        return (F.least(next_start, *limits) - start) / clock.MICROS_PER_HOUR
+
+    def slice_totals(measure: str) -> Column:
+        """The totals of all values but the last, whose end only a later slice can tell."""
+        value, following = F.col(measure), F.col(f"next_{measure}")
+        start = F.when(value.isNotNull(), now)
+        held = F.when(following.isNotNull(), hours_held(start, following))
+        return F.struct(
+            F.zeroifnull(F.sum(held)).alias("hours"),
+            F.zeroifnull(F.sum(value * held)).alias("integral"),
+            F.min(start).alias("first_start"),
+            F.max(start).alias("last_start"),
+            F.max_by(value, start).alias("last_value"),
+        ).alias(measure)
 
-    temp_hours, light_hours = F.col("temp_hours"), F.col("light_hours")
-    since_midnight = clock.micros_between(clock.midnight(F.col("obs_date")), F.col("ts"))
+    def day_totals(measure: str) -> tuple[Column, Column]:
+        totals = F.col(measure)
+        last_held = hours_held(totals.last_start, F.col(f"next_{measure}"))
+        integral = totals.integral + totals.last_value * last_held
+        return F.zeroifnull(F.sum(totals.hours + last_held)), F.sum(integral)
+
+    own_start = {measure: F.when(F.isnotnull(measure), now) for measure in measures}
+    first_start = {measure: F.col(measure).first_start for measure in measures}
+    (temp_hours, degree_hours), (light_hours, lux_hours) = map(day_totals, measures)
     return (
-        points(readings, "temp_c", "lux")
-        .withColumn("micros_of_day", since_midnight)
-        .withColumns({"temp_hours": hours_held("temp_c"), "light_hours": hours_held("lux")})
+        with_time_slice(points(readings, *measures))
+        .withColumn("now", clock.micros_of_day(F.col("ts")))
+        .withColumns(_next_starts(own_start, [STATION, "slice"], order="now"))
+        .groupBy(*STATION_DAY, "slice")
+        .agg(*map(slice_totals, measures))
+        .withColumns(_next_starts(first_start, STATION_DAY, order="slice"))
         .groupBy(*STATION_DAY)
         .agg(
-            F.sum(temp_hours).alias("temp_hours"),
-            F.sum(light_hours).alias("light_hours"),
-            F.try_divide(F.sum(F.col("temp_c") * temp_hours), F.sum(temp_hours)).alias("temp_avg"),
-            F.sum(lux_to_irradiance(F.col("lux"), rules) * light_hours).alias("energy_wh_m2"),
+            temp_hours.alias("temp_hours"),
+            light_hours.alias("light_hours"),
+            F.try_divide(degree_hours, temp_hours).alias("temp_avg"),
+            lux_to_irradiance(lux_hours, rules).alias("energy_wh_m2"),
         )
     )
 
 
+def _next_starts(starts: dict[str, Column], keys: list[str], order: str) -> dict[str, Column]:
+    """Each measure's earliest start in later rows. Walking backwards makes that linear in time."""
+    backwards = Window.partitionBy(*keys).orderBy(F.desc(order))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    return {f"next_{measure}": F.min(start).over(later) for measure, start in starts.items()}
+
+
 def hourly_temperature_grid(readings: DataFrame, max_gap_hours: int = 6) -> DataFrame:
     """Temperature at full hours, interpolated linearly across gaps of up to ``max_gap_hours``."""
     start, end, hour = F.col("start"), F.col("end"), F.col("hour_micros")

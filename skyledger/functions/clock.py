@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # The accepted spellings: a date, then optionally HH:MM, then optionally seconds with a fraction
 # and a zone. Spark's own cast takes many more, such as a bare year or single-digit fields.
@@ -58,9 +59,9 @@ def hour_number(time: Column) -> Column:
     return F.unix_date(time.cast("date")).cast("long") * 24 + F.hour(time)
 
 
-def midnight(date: Column) -> Column:
-    """The first instant of ``date``."""
-    return date.cast("timestamp_ntz")
+def micros_of_day(time: Column) -> Column:
+    """Microseconds since midnight."""
+    return F.pmod(to_micros(time), F.lit(MICROS_PER_DAY))
 
 
 def _microsecond() -> Column:

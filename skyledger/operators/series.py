@@ -5,12 +5,31 @@ operators cut each series into time slices, work inside the slices in parallel,
 row or two per slice through a per-station window, whose size the calendar bounds.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import MICROS_PER_DAY, micros_of_day
 from skyledger.schemas import STATION
+from skyledger.session import shuffle_partitions
+
+SLICES_PER_DAY_SETTING = "spark.skyledger.slicesPerDay"
+
+
+def with_time_slice(rows: DataFrame, time: str = "ts") -> DataFrame:
+    """Add ``slice``, a number that rises with the time and never spans two dates.
+
+    By default a year has at least as many slices as a shuffle has tasks, so even a single station
+    keeps all of them busy: whole days on a small cluster, minutes on a very large one.
+    """
+    spark = rows.sparkSession
+    enough = math.ceil(shuffle_partitions(spark) / 365)
+    per_day = int(spark.conf.get(SLICES_PER_DAY_SETTING, str(enough)))
+    day = F.unix_date(F.col(time).cast("date")).cast("long")
+    part = F.floor(micros_of_day(F.col(time)) * per_day / MICROS_PER_DAY) if per_day > 1 else 0
+    return rows.withColumn("slice", day * per_day + part)
 
 
 def points(readings: DataFrame, *measures: str) -> DataFrame:
@@ -26,58 +45,53 @@ def points(readings: DataFrame, *measures: str) -> DataFrame:
 def with_neighbours(series: DataFrame, *values: str, keys: Sequence[str] = (STATION,)) -> DataFrame:
     """Add ``previous_ts``, ``next_ts`` and the same pair for each of ``values``.
 
-    ``series`` has one row per ``keys`` and ``ts``, and an ``obs_date``. Neighbours are found
-    across any gap: a day's first and last rows look theirs up among the other days' ends.
+    ``series`` has one row per ``keys`` and ``ts``. Neighbours are found across any gap: a slice's
+    first and last rows look theirs up among the ends of the other slices.
     """
 
     def neighbours(window: WindowSpec) -> dict[str, Column]:
         return {
-            f"{side}_{name}": shift(name).over(window)
+            f"{side}_{name}": shift(name).over(window.orderBy("ts"))
             for side, shift in (("previous", F.lag), ("next", F.lead))
             for name in ("ts", *values)
         }
 
-    linked = series.withColumns(neighbours(Window.partitionBy(*keys, "obs_date").orderBy("ts")))
-    at_day_end = F.col("previous_ts").isNull() | F.col("next_ts").isNull()
-    across_days = neighbours(Window.partitionBy(*keys).orderBy("ts"))
-    ends = linked.where(at_day_end).withColumns(
-        {name: F.coalesce(name, neighbour) for name, neighbour in across_days.items()}
+    in_slice = neighbours(Window.partitionBy(*keys, "slice"))
+    across_slices = neighbours(Window.partitionBy(*keys))
+    linked = with_time_slice(series).withColumns(in_slice).drop("slice")
+    at_slice_end = F.col("previous_ts").isNull() | F.col("next_ts").isNull()
+    ends = linked.where(at_slice_end).withColumns(
+        {name: F.coalesce(name, neighbour) for name, neighbour in across_slices.items()}
     )
-    return linked.where(~at_day_end).unionByName(ends)
+    return linked.where(~at_slice_end).unionByName(ends)
 
 
 def running_before(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    time_slice: Column,
-    aggregate: Callable[[str], Column],
-    value: str,
+    rows: DataFrame, keys: Sequence[str], time: str, aggregate: Callable[[str], Column], value: str
 ) -> DataFrame:
     """Add ``before``: the ``aggregate`` of ``value`` over the group's strictly earlier rows.
 
-    ``rows`` has one row per ``keys`` and non-null ``time``, and ``time_slice`` rises with the time.
-    ``aggregate`` must merge its own results, as ``sum`` and ``max`` do. Each slice is led by one
-    extra row that stands for all earlier slices.
+    ``rows`` has one row per ``keys`` and non-null ``time``. ``aggregate`` must merge its own
+    results, as ``sum`` and ``max`` do. Each slice is led by a row that stands for all earlier ones.
     """
 
     def earlier(partition: Sequence[str], order: str) -> Column:
         window = Window.partitionBy(*partition).orderBy(F.asc_nulls_first(order))
         return aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    sliced = rows.withColumn("_slice", time_slice)
+    sliced = with_time_slice(rows, time)
     # Both branches read the same columns of ``rows``, so Spark computes its shuffle only once.
     others = [name for name in rows.columns if name not in (*keys, time, value)]
     leaders = (
-        sliced.groupBy(*keys, "_slice")
+        sliced.groupBy(*keys, "slice")
         .agg(aggregate(value).alias(value), *[F.min(name).alias(name) for name in others])
-        .withColumn(value, earlier(keys, "_slice"))
+        .withColumn(value, earlier(keys, "slice"))
     )
     return (
         sliced.unionByName(leaders, allowMissingColumns=True)
-        .withColumn("before", earlier([*keys, "_slice"], time))
+        .withColumn("before", earlier([*keys, "slice"], time))
         .where(F.col(time).isNotNull())
-        .drop("_slice")
+        .drop("slice")
     )
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions.clock import hour_number
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.series import running_before
 from skyledger.schemas import LONG, MEASURES, STATION
+from skyledger.session import shuffle_partitions
 from skyledger.sources.archives import LOGGER_TABLE, unpack_archives
 from skyledger.sources.readings import typed_readings, unreadable_rows
 from skyledger.sources.tables import Table
@@ -72,7 +72,7 @@ def export_by_time(readings: DataFrame, target: str) -> DataFrame:
     """
     spark = readings.sparkSession
     ranks, n_rows = _time_ranks(readings)
-    n_files = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MOST_EXPORT_FILES)
+    n_files = min(shuffle_partitions(spark), MOST_EXPORT_FILES)
     # Clocks that fall back put a great many rows on one time; their input split spreads them.
     rows = readings.select(STATION, "ts", *MEASURES).withColumn("split", F.spark_partition_id())
     position = F.col("time_rank") - 1 + F.pmod(F.xxhash64("split"), F.col("n_tied"))
@@ -89,9 +89,7 @@ def export_by_time(readings: DataFrame, target: str) -> DataFrame:
 def _time_ranks(readings: DataFrame) -> tuple[DataFrame, int]:
     """Each time's ``time_rank`` and ``n_tied`` readings, and the number of all readings."""
     per_time = readings.groupBy("year", "ts").agg(F.count("*").alias("n_tied"))
-    in_year = checkpoint(
-        running_before(per_time, ["year"], "ts", hour_number(F.col("ts")), F.sum, "n_tied")
-    )
+    in_year = checkpoint(running_before(per_time, ["year"], "ts", F.sum, "n_tied"))
     sizes = dict(sorted(in_year.groupBy("year").sum("n_tied").collect()))
     *earlier, n_rows = accumulate(sizes.values(), initial=0)
     before_year = F.map_from_arrays(

@@ -86,8 +86,7 @@ def month_completeness(readings: DataFrame) -> DataFrame:
 
 def reading_gaps(readings: DataFrame, factor: int = 3) -> DataFrame:
     """Steps between a station's readings that exceed ``factor`` times its median step."""
-    times = readings.select(STATION, "ts").distinct()
-    linked = with_neighbours(times.withColumn("obs_date", F.col("ts").cast("date")))
+    linked = with_neighbours(readings.select(STATION, "ts").distinct())
     micros = clock.micros_between(F.col("ts"), F.col("next_ts"))
     steps = written_table(linked.select(STATION, "ts", micros.alias("micros")), "steps")
     usual = describe_values(steps, [STATION], "micros").select(STATION, "middle_sum", "median")
@@ -112,7 +111,7 @@ def late_arrival_report(readings: DataFrame) -> DataFrame:
     )
     # Only the few deliveries that an earlier one overtook need to be matched with single rows.
     overtaken = (
-        running_before(deliveries, [STATION], "received_at", received.cast("date"), F.max, "newest")
+        running_before(deliveries, [STATION], "received_at", F.max, "newest")
         .where(F.col("before") > F.col("oldest"))
         .select(STATION, received, F.col("before").alias("newest_before"))
     )

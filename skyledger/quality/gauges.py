@@ -5,26 +5,26 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.periods import month_key
 from skyledger.operators import rollups
-from skyledger.operators.series import points
+from skyledger.operators.series import points, with_time_slice
 from skyledger.rules import DEFAULT_RULES, Rules
 from skyledger.schemas import STATION, STATION_DAY
 
 
 def rain_counter_carryover(readings: DataFrame) -> DataFrame:
     """Days that began with yesterday's rain still on the daily counter, and their true rain."""
-    counter = F.col("rain_day")
-    in_day = Window.partitionBy(*STATION_DAY).orderBy("ts")
-    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_day = Window.partitionBy(*STATION_DAY).orderBy("first_ts")
+    fell_on_entry = F.when(F.col("opening") < F.lag("closing").over(in_day), F.col("first_ts"))
+    wholly_after_reset = F.when(F.col("first_ts") >= F.col("reset_ts"), F.col("highest"))
     days = (
-        points(readings, "rain_day")
-        .withColumn("fell_at", F.when(counter < F.lag(counter).over(in_day), F.col("ts")))
-        .withColumn("reset_ts", F.min("fell_at").over(whole_day))
+        _counter_slices(readings)
+        .withColumn("fell_at", F.coalesce(fell_on_entry, "first_fall"))
+        .withColumn("reset_ts", F.min("fell_at").over(Window.partitionBy(*STATION_DAY)))
         .groupBy(*STATION_DAY, "reset_ts")
         .agg(
-            F.min_by(counter, "ts").alias("opening"),
-            F.max_by(counter, "ts").alias("closing"),
-            F.max(counter).alias("reported_rain"),
-            F.max(F.when(F.col("ts") >= F.col("reset_ts"), counter)).alias("corrected_rain"),
+            F.min_by("opening", "first_ts").alias("opening"),
+            F.max_by("closing", "first_ts").alias("closing"),
+            F.max("highest").alias("reported_rain"),
+            F.max(F.coalesce(wholly_after_reset, "highest_after_fall")).alias("corrected_rain"),
         )
     )
     yesterday = Window.partitionBy(STATION).orderBy(F.unix_date("obs_date")).rangeBetween(-1, -1)
@@ -36,6 +36,27 @@ def rain_counter_carryover(readings: DataFrame) -> DataFrame:
     )
 
 
+def _counter_slices(readings: DataFrame) -> DataFrame:
+    """How the daily counter opened, closed, peaked and first fell within each time slice."""
+    counter = F.col("rain_day")
+    in_slice = Window.partitionBy(STATION, "slice").orderBy("ts")
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        with_time_slice(points(readings, "rain_day"))
+        .withColumn("fell_at", F.when(counter < F.lag(counter).over(in_slice), F.col("ts")))
+        .withColumn("first_fall", F.min("fell_at").over(so_far))
+        .groupBy(*STATION_DAY, "slice")
+        .agg(
+            F.min("ts").alias("first_ts"),
+            F.min_by(counter, "ts").alias("opening"),
+            F.max_by(counter, "ts").alias("closing"),
+            F.max(counter).alias("highest"),
+            F.min("first_fall").alias("first_fall"),
+            F.max(F.when(F.isnotnull("first_fall"), counter)).alias("highest_after_fall"),
+        )
+    )
+
+
 def rain_counter_reconciliation(readings: DataFrame, tolerance_mm: float = 0.5) -> DataFrame:
     """Each month's rain by the monthly counter against the sum of its daily totals."""
     difference = F.col("daily_sum") - F.col("rain_total")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import hours
 from skyledger.functions.measures import is_plausible_temperature
 from skyledger.operators.medians import mark_upper_half
-from skyledger.operators.series import points, with_neighbours
+from skyledger.operators.series import points, with_neighbours, with_time_slice
 from skyledger.schemas import STATION, STATION_DAY
 from skyledger.workspace import checkpoint
 
@@ -30,36 +30,36 @@ def temperature_spikes(readings: DataFrame) -> DataFrame:
 def stuck_sensor_runs(readings: DataFrame, min_hours: int = 12, min_points: int = 4) -> DataFrame:
     """Long runs of one and the same temperature. Only a different value ends a run.
 
-    Runs are first found inside each day. Just those that touch the day's ends, or are long by
-    themselves, go on to be joined across days.
+    Runs are first found inside each time slice. Just those that touch its ends, or are long by
+    themselves, go on to be joined across slices.
     """
     temp = F.col("temp_c")
     is_long = (F.col("run_end") >= F.col("run_start") + hours(min_hours)) & (
         F.col("n_points") >= min_points
     )
 
-    in_day = Window.partitionBy(*STATION_DAY).orderBy("ts")
-    marked = points(readings, "temp_c").withColumns(
+    in_slice = Window.partitionBy(STATION, "slice").orderBy("ts")
+    marked = with_time_slice(points(readings, "temp_c")).withColumns(
         {
-            "changed": ~temp.eqNullSafe(F.lag(temp).over(in_day)),
-            "ends_day": F.lead("ts").over(in_day).isNull(),
+            "changed": ~temp.eqNullSafe(F.lag(temp).over(in_slice)),
+            "ends_slice": F.lead("ts").over(in_slice).isNull(),
         }
     )
-    opens_day = F.col("piece") == 1
+    opens_slice = F.col("piece") == 1
     pieces = (
-        marked.withColumn("piece", F.count_if("changed").over(in_day))
-        .groupBy(*STATION_DAY, "piece", temp)
+        marked.withColumn("piece", F.count_if("changed").over(in_slice))
+        .groupBy(STATION, "slice", "piece", temp)
         .agg(
             F.min("ts").alias("run_start"),
             F.max("ts").alias("run_end"),
             F.count("*").alias("n_points"),
-            F.max("ends_day").alias("ends_day"),
+            F.max("ends_slice").alias("ends_slice"),
         )
-        .where(opens_day | F.col("ends_day") | is_long)
+        .where(opens_slice | F.col("ends_slice") | is_long)
     )
 
     by_start = Window.partitionBy(STATION).orderBy("run_start")
-    continues = opens_day & temp.eqNullSafe(F.lag(temp).over(by_start))
+    continues = opens_slice & temp.eqNullSafe(F.lag(temp).over(by_start))
     return (
         pieces.withColumn("starts_run", ~continues)
         .withColumn("run", F.count_if("starts_run").over(by_start))
@@ -84,23 +84,25 @@ def checked_daily_temperature(readings: DataFrame, quarantine: str) -> DataFrame
     # Impossible values form a series of their own, so that they are nobody's neighbours.
     linked = with_neighbours(series, "temp_c", keys=[STATION, "plausible"])
     verdict = F.when(~F.col("plausible"), "out_of_range").when(_is_spike(), "spike")
-    judged = linked.withColumn("reason", verdict).select(
-        *STATION_DAY,
-        F.when(reason.isNull(), temp).alias("temp_c"),
-        reason.isNull().cast("int").alias("weight"),
-        F.when(reason.isNotNull(), F.struct("ts", temp, reason)).alias("rejected"),
+    # Kept points shrink to counts per value, while each rejected one stays a row of its own.
+    counts = (
+        linked.withColumn("reason", verdict)
+        .groupBy(
+            *STATION_DAY,
+            F.when(reason.isNull(), temp).alias("temp_c"),
+            F.when(reason.isNotNull(), F.struct("ts", temp, reason)).alias("rejected"),
+        )
+        .agg(F.count_if(reason.isNull()).alias("n"))
     )
-
     statistics = {
-        "n_kept": F.count(temp),
+        "n_kept": F.sum("n"),
         "temp_min": F.min(temp),
         "temp_max": F.max(temp),
-        "temp_avg": F.avg(temp),
+        "temp_avg": F.try_divide(F.sum(temp * F.col("n")), F.sum("n")),
         "temp_med": (F.min("lower_middle") + F.min("upper_middle")) / 2,
     }
-    # A day's kept points shrink to one row beside its rejected ones, which serves both outputs.
     outcomes = checkpoint(
-        mark_upper_half(judged, STATION_DAY, "temp_c", "weight")
+        mark_upper_half(counts, STATION_DAY, "temp_c", "n")
         .groupBy(*STATION_DAY, "rejected")
         .agg(*[statistic.alias(name) for name, statistic in statistics.items()])
     )

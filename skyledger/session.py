@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     # Readings compress to about five bytes a row, so even small files deserve several tasks.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.files.maxPartitionBytes": "32m",
+    # Tables have a folder per month; a task for each would cost more than listing it.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Long-running streams checkpoint in every batch; let Spark release what is no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column makes building plans several times slower.
@@ -26,3 +28,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session; ``settings`` add to and override the recommended ones."""
     merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("skyledger").config(map=merged).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over, which is set to suit the data's size."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.operators.joins import new_keys
+from skyledger.session import shuffle_partitions
 from skyledger.sources import files
 from skyledger.workspace import checkpoint
 
@@ -49,9 +50,9 @@ class Table:
     def create(self, rows: DataFrame) -> None:
         """Load existing history into a new table; fails if the table exists.
 
-        Long histories have many small partitions, so every core gets an equal range of them.
+        Long histories have many small partitions, so every task gets an equal range of them.
         """
-        tasks = self.spark.sparkContext.defaultParallelism
+        tasks = shuffle_partitions(self.spark)
         ranged = rows.select(*self.schema.names).repartitionByRange(tasks, *self._order())
         self._writer(ranged).parquet(self.path)
 

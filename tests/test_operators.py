@@ -93,7 +93,7 @@ def test_neighbours_are_found_across_days_and_gaps(spark):
 def test_running_total_carries_over_slices(spark):
     times = scattered_times(3)
     rows = frame(spark, [{"ts": time, "n": 2} for time in times], struct(ts=TIME, n=LONG))
-    totals = running_before(rows, [], "ts", F.col("ts").cast("date"), F.sum, "n")
+    totals = running_before(rows, [], "ts", F.sum, "n")
     assert tuples(totals, "ts", "before") == [(t, 2 * i or None) for i, t in enumerate(times)]
 
 

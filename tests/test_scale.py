@@ -1,6 +1,8 @@
 """Properties of the physical plans that decide whether the jobs hold up on a large cluster."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,14 +11,35 @@ from skyledger.catalog import all_queries, sql_definition
 from skyledger.functions.periods import last_finished_month
 from skyledger.operators import months
 from skyledger.operators.joins import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING, join_lookup
+from skyledger.operators.series import SLICES_PER_DAY_SETTING, with_time_slice
 from skyledger.plans import reports, transfer
 from skyledger.schemas import STATION_MONTH
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.readings import scan_readings
+from tests.awkward import DENSE_STATION
 from tests.builders import on, settings
 from tests.comparison import assert_same_rows, run_sql
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_ROWS_SETTING: 0}
+SLICED_QUERIES = [
+    "checked_daily_temperature",
+    "hourly_rain",
+    "hourly_temperature_grid",
+    "late_arrival_report",
+    "peak_rain_intensity",
+    "rain_counter_carryover",
+    "reading_gaps",
+    "sort_by_time",
+    "stuck_sensor_runs",
+    "temperature_spikes",
+    "time_weighted_daily",
+]
+
+
+def assert_matches_sql(dataset: Dataset, name: str) -> None:
+    query = all_queries()[name]
+    found = query(dataset.spark, dataset.folder).toArrow()
+    assert_same_rows(found, run_sql(sql_definition(query), dataset.folder))
 
 
 def final_plan(rows) -> str:
@@ -106,7 +129,19 @@ def test_rows_that_no_salt_tells_apart_are_split_adaptively(spark):
     ["sort_by_time", "reading_gaps", "late_arrival_report", "regional_rollup", "repair_late_days"],
 )
 def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, dataset, name):
-    query = all_queries()[name]
     with settings(spark, NO_BROADCASTS | {HOT_KEY_ROWS_SETTING: 20}):
-        found = query(spark, dataset.folder).toArrow()
-    assert_same_rows(found, run_sql(sql_definition(query), dataset.folder))
+        assert_matches_sql(dataset, name)
+
+
+def test_time_slices_get_finer_on_a_larger_cluster(spark, dataset):
+    dense_day = dataset.readings().where(f"station_id = {DENSE_STATION} AND day = 31")
+    with settings(spark, {"spark.sql.shuffle.partitions": 20_000}):
+        finer = with_time_slice(dense_day)
+    assert with_time_slice(dense_day).select("slice").distinct().count() == 1
+    assert finer.select("slice").distinct().count() == 55
+
+
+@pytest.mark.parametrize("slices_per_day", [3, 1000])
+def test_results_do_not_depend_on_the_time_slices(spark, dataset, slices_per_day):
+    with settings(spark, {SLICES_PER_DAY_SETTING: slices_per_day}), ThreadPoolExecutor(5) as pool:
+        list(pool.map(partial(assert_matches_sql, dataset), SLICED_QUERIES))

@@ -10,6 +10,8 @@ from skyledger.sources.history import monthly_means
 from skyledger.workspace import checkpoint
 
 _MONTHS = [f"month_{month}" for month in range(1, 13)]
+# Garbage beyond this, infinity included, would overflow the squared distances.
+_OVERFLOW_LIMIT = 1e100
 _MOST_STARTS = 20
 _MOST_ITERATIONS = 300
 
@@ -24,7 +26,8 @@ def station_climate_clusters(temp: DataFrame, n_types: int = 4) -> DataFrame:
         F.round(F.avg(F.when(F.col("month") == month, F.col("temp_avg"))), 12).alias(name)
         for month, name in enumerate(_MONTHS, start=1)
     ]
-    curves = checkpoint(monthly_means(temp).groupBy(STATION).agg(*normals).dropna()).withColumns(
+    finite = monthly_means(temp).where(F.abs("temp_avg") < _OVERFLOW_LIMIT)
+    curves = checkpoint(finite.groupBy(STATION).agg(*normals).dropna()).withColumns(
         {
             "annual_mean": sum(map(F.col, _MONTHS)) / len(_MONTHS),
             "features": array_to_vector(F.array(*_MONTHS)),

@@ -36,6 +36,11 @@ def mark_upper_half(counts: DataFrame, keys: Sequence[str], value: str, weight:
     return placed.withColumns(middles).drop("_past_half")
 
 
+def marked_median() -> Column:
+    """The aggregate that reads a group's median off the columns of :func:`mark_upper_half`."""
+    return (F.min("lower_middle") + F.min("upper_middle")) / 2
+
+
 def describe_values(
     rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import measures, periods
-from skyledger.operators.medians import describe_values, mark_upper_half
+from skyledger.operators.medians import describe_values, mark_upper_half, marked_median
 from skyledger.rules import DEFAULT_RULES, Rules
 from skyledger.schemas import STATION, STATION_DAY, STATION_HOUR, STATION_MONTH
 
@@ -30,10 +30,21 @@ SUMMARY_MERGES = {
     "n_lux": F.sum,
     "lux_sum": F.sum,
 }
+# What a day's summary needs besides to tell its sunshine: the light of each clock hour.
+HOURLY_LIGHT = {
+    f"lux_{total}_{hour}": f"{total}(lux) FILTER (WHERE hour = {hour})"
+    for hour in range(24)
+    for total in ("sum", "count")
+}
 
 
-def summarise(readings: DataFrame, keys: Sequence[str], rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One summary per group of readings.
+def summarise(
+    readings: DataFrame,
+    keys: Sequence[str],
+    rules: Rules = DEFAULT_RULES,
+    extra: Sequence[Column] = (),
+) -> DataFrame:
+    """One summary per group of readings, with any ``extra`` aggregates.
 
     Rain counters reset, so a day's ``rain_qty`` and a month's ``rain_total`` are maxima. The
     three columns on mild and cold values serve :func:`is_vegetation_day`.
@@ -54,10 +65,12 @@ def summarise(readings: DataFrame, keys: Sequence[str], rules: Rules = DEFAULT_R
         "n_lux": lux.isNotNull().cast("int"),
         "lux_sum": lux,
     }
-    return merge_summaries(readings.withColumns(single), keys)
+    return merge_summaries(readings.withColumns(single), keys, extra)
 
 
-def merge_summaries(summaries: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
+def merge_summaries(
+    summaries: DataFrame, keys: Sequence[str], extra: Sequence[Column] = ()
+) -> DataFrame:
     """Merge summaries per group, adding ``temp_mean``, ``lux_mean`` and ``extra`` aggregates."""
     merged = summaries.groupBy(*keys).agg(
         *[merge(name).alias(name) for name, merge in SUMMARY_MERGES.items()], *extra
@@ -83,10 +96,23 @@ def is_vegetation_day(rules: Rules = DEFAULT_RULES) -> Column:
     )
 
 
-def days_with_sunshine(hours: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Day summaries from hour summaries, with ``sunshine_hours`` by the hourly mean rule."""
-    sunny = measures.flag_sunshine_by_mean(F.col("lux_mean"), rules)
-    return merge_summaries(hours, STATION_DAY, F.sum(sunny).alias("sunshine_hours"))
+def summarise_days(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Day summaries with ``HOURLY_LIGHT``. One wide row a day shuffles faster than one an hour."""
+    light = [F.expr(f"{total} AS {name}") for name, total in HOURLY_LIGHT.items()]
+    return summarise(readings, STATION_DAY, rules, light)
+
+
+def merge_days(days: DataFrame) -> DataFrame:
+    """Merge the rows that :func:`summarise_days` gave for different batches of readings."""
+    return merge_summaries(days, STATION_DAY, [F.sum(name).alias(name) for name in HOURLY_LIGHT])
+
+
+def with_sunshine(days: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add ``sunshine_hours``, by the hourly mean rule, to the rows of :func:`summarise_days`."""
+    means = [F.try_divide(f"lux_sum_{hour}", f"lux_count_{hour}") for hour in range(24)]
+    # Spelled out 24 times, the rule would make the generated method too long for the JIT compiler.
+    sunny = F.filter(F.array(*means), lambda mean: measures.flag_sunshine_by_mean(mean, rules) == 1)
+    return days.withColumn("sunshine_hours", F.size(sunny))
 
 
 def count_days(days: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -117,7 +143,7 @@ def count_days(days: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
             "counted": _fits_newest_month() if rules.legacy else F.lit(True),
         }
     )
-    return merge_summaries(keyed, STATION_MONTH, *[agg.alias(name) for name, agg in counts.items()])
+    return merge_summaries(keyed, STATION_MONTH, [agg.alias(name) for name, agg in counts.items()])
 
 
 def _fits_newest_month() -> Column:
@@ -153,35 +179,21 @@ def daily_measures(tallies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
     One shuffle by station and day serves the median, the hourly light sums and the day's totals.
     """
-    merges = {
-        "n_temp": F.sum,
-        "temp_sum": F.sum,
-        "temp_min": F.min,
-        "temp_max": F.max,
-        "lower_middle": F.min,
-        "upper_middle": F.min,
-        "rain_qty": F.max,
-        "lux_sum": F.sum,
-    }
-    merged = [merge(name).alias(name) for name, merge in merges.items()]
-    temp, lux_sum = F.col("temp_c"), F.col("lux_sum")
-    days = (
+    temp, lux = F.col("temp_c"), F.col("lux_sum")
+    hourly_sums = [F.sum(F.when(F.col("hour") == hour, lux)) for hour in range(24)]
+    sunshine = sum(measures.flag_sunshine_by_sum(total, rules) for total in hourly_sums)
+    return (
         mark_upper_half(tallies, STATION_DAY, "temp_c", "n_temp")
-        .withColumns({"temp_sum": temp * F.col("n_temp"), "temp_min": temp, "temp_max": temp})
-        .groupBy(*STATION_HOUR)
-        .agg(*merged)
         .groupBy(*STATION_DAY)
-        .agg(*merged, F.sum(measures.flag_sunshine_by_sum(lux_sum, rules)).alias("sunshine_hours"))
-    )
-    return days.select(
-        *STATION_DAY,
-        "temp_min",
-        "temp_max",
-        F.try_divide("temp_sum", "n_temp").alias("temp_avg"),
-        ((F.col("lower_middle") + F.col("upper_middle")) / 2).alias("temp_med"),
-        "rain_qty",
-        measures.lux_to_irradiance(F.coalesce(lux_sum, F.lit(0.0)), rules).alias("solar_radiation"),
-        "sunshine_hours",
+        .agg(
+            F.min(temp).alias("temp_min"),
+            F.max(temp).alias("temp_max"),
+            F.try_divide(F.sum(temp * F.col("n_temp")), F.sum("n_temp")).alias("temp_avg"),
+            marked_median().alias("temp_med"),
+            F.max("rain_qty").alias("rain_qty"),
+            measures.lux_to_irradiance(F.zeroifnull(F.sum(lux)), rules).alias("solar_radiation"),
+            sunshine.cast("long").alias("sunshine_hours"),
+        )
     )
 
 

@@ -11,7 +11,7 @@ from skyledger.operators import months, rollups
 from skyledger.operators.joins import new_keys
 from skyledger.plans import reports
 from skyledger.rules import DEFAULT_RULES, Rules
-from skyledger.schemas import STATION, STATION_HOUR, STATION_MONTH
+from skyledger.schemas import STATION, STATION_MONTH
 from skyledger.sources.store import ReportStore
 from skyledger.workspace import checkpoint
 
@@ -39,7 +39,7 @@ def pending_changes(
         recent = months.filter_since_checkpoint(recent, checkpoints, inclusive=False)
     statistics = checkpoint(
         reports.monthly_statistics(
-            rollups.summarise(recent, STATION_HOUR, rules),
+            rollups.summarise_days(recent, rules),
             rollups.temperature_statistics(recent, STATION_MONTH),
             rules,
         )

@@ -12,7 +12,7 @@ from skyledger.functions import periods
 from skyledger.functions.measures import round_half_even
 from skyledger.operators import months, rollups
 from skyledger.rules import DEFAULT_RULES, Rules
-from skyledger.schemas import STATION_DAY, STATION_HOUR, STATION_MONTH
+from skyledger.schemas import STATION_DAY, STATION_MONTH
 
 MONTHLY_STATISTICS = list(
     dict.fromkeys(
@@ -70,14 +70,14 @@ def sun_stats_monthly(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
 
 def month_summaries(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every monthly statistic but the median, from one pass over the readings."""
-    return _months_from_hours(rollups.summarise(readings, STATION_HOUR, rules), rules)
+    return _months_from_days(rollups.summarise_days(readings, rules), rules)
 
 
 def monthly_statistics(
-    hours: DataFrame, temperatures: DataFrame, rules: Rules = DEFAULT_RULES
+    days: DataFrame, temperatures: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The three monthly reports in one row, from hour summaries and ``temperature_statistics``."""
-    counts = _months_from_hours(hours, rules)
+    """All three monthly reports, from ``summarise_days`` and ``temperature_statistics``."""
+    counts = _months_from_days(days, rules)
     return _as_report(_with_averages(counts, temperatures), MONTHLY_STATISTICS)
 
 
@@ -95,8 +95,8 @@ def monthly_data(readings: DataFrame) -> DataFrame:
     return _as_report(inventory, schemas.MONTHLY_DATA.names)
 
 
-def _months_from_hours(hours: DataFrame, rules: Rules) -> DataFrame:
-    return rollups.count_days(rollups.days_with_sunshine(hours, rules), rules)
+def _months_from_days(days: DataFrame, rules: Rules) -> DataFrame:
+    return rollups.count_days(rollups.with_sunshine(days, rules), rules)
 
 
 def _with_averages(summaries: DataFrame, temperatures: DataFrame) -> DataFrame:

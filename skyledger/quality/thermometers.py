@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import hours
 from skyledger.functions.measures import is_plausible_temperature
-from skyledger.operators.medians import mark_upper_half
+from skyledger.operators.medians import mark_upper_half, marked_median
 from skyledger.operators.series import points, with_neighbours, with_time_slice
 from skyledger.schemas import STATION, STATION_DAY
 from skyledger.workspace import checkpoint
@@ -99,7 +99,7 @@ def checked_daily_temperature(readings: DataFrame, quarantine: str) -> DataFrame
         "temp_min": F.min(temp),
         "temp_max": F.max(temp),
         "temp_avg": F.try_divide(F.sum(temp * F.col("n")), F.sum("n")),
-        "temp_med": (F.min("lower_middle") + F.min("upper_middle")) / 2,
+        "temp_med": marked_median(),
     }
     outcomes = checkpoint(
         mark_upper_half(counts, STATION_DAY, "temp_c", "n")

@@ -4,17 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    # Adaptive execution splits the skewed joins and writes that one dense station causes.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Beyond 2,000 partitions Spark averages block sizes, which would hide that skew.
+STARTUP_SETTINGS = {
+    # Beyond 2,000 partitions Spark averages block sizes, which hides skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Readings compress to about five bytes a row, so even small files deserve several tasks.
-    "spark.sql.files.openCostInBytes": "1m",
-    "spark.sql.files.maxPartitionBytes": "32m",
-    # Tables have a folder per month; a task for each would cost more than listing it.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Long-running streams checkpoint in every batch; let Spark release what is no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column makes building plans several times slower.
@@ -22,12 +14,23 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+SQL_DEFAULTS = {
+    # Readings compress to about five bytes a row, so even small files deserve several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.files.maxPartitionBytes": "32m",
+    # Tables have a folder per month; a task for each would cost more than listing it.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session; ``settings`` add to and override the recommended ones."""
-    merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("skyledger").config(map=merged).getOrCreate()
+    """Get or create a session. The SQL defaults yield to ``settings`` and to the cluster's own."""
+    startup = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("skyledger").config(map=startup).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.schemas import DATE, INT, LONG, MEASURE_COLUMNS, MEASURES, STATION, TIME
+from skyledger.schemas import INT, LONG, MEASURE_COLUMNS, MEASURES, STATION, TIME
 from skyledger.sources.readings import typed_readings, unreadable_rows
 from skyledger.sources.tables import Table
 from skyledger.streaming.job import StreamingJob
@@ -14,8 +14,9 @@ from skyledger.streaming.state import BY_MONTH_AND_BATCH, with_batch_id
 
 _QUARANTINE = schemas.extend(schemas.RAW_READINGS, batch_id=LONG)
 _ALL_READINGS = schemas.extend(schemas.READINGS, batch_id=LONG)
+# Parquet statistics on the day number let a batch skip the files of other days.
 _DISTINCT_READINGS = schemas.struct(
-    station_id=LONG, ts=TIME, **MEASURE_COLUMNS, obs_date=DATE, year_month=INT
+    station_id=LONG, ts=TIME, **MEASURE_COLUMNS, day_number=INT, year_month=INT
 )
 _READING = [STATION, "ts", *MEASURES]
 
@@ -73,9 +74,11 @@ class DistinctReadings(_Ingest):
         return self.readings.read().select(*_READING)
 
     def _store(self, readings: DataFrame, batch_id: int) -> None:
-        arrived = readings.select(*_DISTINCT_READINGS.names)
-        month_of = dict(arrived.select("obs_date", "year_month").distinct().collect())
-        stored = self.readings.read(set(month_of.values())).where(F.col("obs_date").isin(*month_of))
+        day = F.col("day_number")
+        numbered = readings.withColumn("day_number", F.unix_date("obs_date"))
+        arrived = numbered.select(*_DISTINCT_READINGS.names)
+        month_of = dict(arrived.select(day, "year_month").distinct().collect())
+        stored = self.readings.read(set(month_of.values())).where(day.isin(*month_of))
         # One aggregation drops the copies within the batch and those of stored readings alike.
         self.readings.append(
             stored.withColumn("stored", F.lit(True))

@@ -8,7 +8,7 @@ from skyledger.operators import months, rollups
 from skyledger.operators.joins import join_lookup
 from skyledger.plans import reports
 from skyledger.rules import DEFAULT_RULES, Rules
-from skyledger.schemas import STATION, STATION_HOUR, STATION_MONTH
+from skyledger.schemas import STATION, STATION_MONTH
 from skyledger.sources.store import ReportStore
 from skyledger.sources.tables import Table
 from skyledger.streaming.job import StreamingJob
@@ -20,7 +20,7 @@ class MonthlyRefresh(StreamingJob):
     """Upserts every station-month that a batch touches, however late its readings are.
 
     Medians and day counts cannot be updated from their own results. Each batch therefore logs two
-    summaries that do merge, its hours and its counts per temperature, and the touched months are
+    summaries that do merge, its days and its counts per temperature, and the touched months are
     rebuilt from those. Earlier readings are never read again. The job knows only what it was fed,
     so it starts on an empty store, and history reaches it by a replay.
     """
@@ -31,19 +31,18 @@ class MonthlyRefresh(StreamingJob):
         self.rules = rules
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new_hours = rollups.summarise(batch, STATION_HOUR, self.rules).select(
-            *STATION_HOUR, month_key(F.col("obs_date")).alias("year_month"), *rollups.SUMMARY_MERGES
-        )
+        new_days = rollups.summarise_days(batch, self.rules)
+        new_days = new_days.withColumn("year_month", month_key(F.col("obs_date")))
         new_counts = checkpoint(batch.groupBy(*STATION_MONTH, "temp_c").count())
         touched = checkpoint(reports.report_dates(new_counts))
         partitions = months.list_months(touched)
-        hours = self._log("hour_summaries", new_hours, batch_id).read(partitions)
+        days = self._log("day_summaries", new_days, batch_id).read(partitions)
         counts = self._log("temperature_counts", new_counts, batch_id).read(partitions)
 
-        hours = join_lookup(hours, touched, STATION_MONTH, spread_by="obs_date", how="left_semi")
+        days = join_lookup(days, touched, STATION_MONTH, spread_by="obs_date", how="left_semi")
         counts = join_lookup(counts, touched, STATION_MONTH, spread_by="temp_c", how="left_semi")
         statistics = reports.monthly_statistics(
-            rollups.merge_summaries(hours, STATION_HOUR),
+            rollups.merge_days(days),
             rollups.temperature_statistics(counts, STATION_MONTH, weight="count"),
             self.rules,
         )

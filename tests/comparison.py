@@ -18,7 +18,9 @@ def run_sql(sql: str, folder: str) -> pa.Table:
     """Run ``sql`` with the tables in ``folder`` as views."""
     with duckdb.connect() as database:
         for path in Path(folder).glob("*.parquet"):
-            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
+            # Parquet's minima and maxima leave NaN out, from which DuckDB concludes there is none.
+            source = f"read_parquet('{path}', can_have_nan = true)"
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM {source}")
         return pa.table(database.sql(sql))
 
 

@@ -133,3 +133,9 @@ def test_copy_is_dropped_years_later_and_broken_rows_are_kept_aside(spark, tmp_p
     ]
     assert tuples(deliver(job, later), "temp_c", "lux") == [(1, None), (2, None)]
     assert tuples(job.quarantine.read(), "ts") == [(None,), ("junk",)]
+
+
+def test_clock_centuries_off_does_not_stop_the_feed(spark, tmp_path):
+    job, dates = DistinctReadings(spark, str(tmp_path)), ["0001-01-01", "1582-10-10", "9999-12-31"]
+    for _ in range(2):
+        assert tuples(deliver(job, [*map(reading, dates)]), "ts") == [(at(day),) for day in dates]

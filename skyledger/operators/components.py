@@ -7,7 +7,7 @@ never grows, and even a long chain collapses in a logarithmic number of passes.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.workspace import written_table
+from skyledger.workspace import Scratch
 
 # The centre of a large component ends up with all its links, so each node's links are salted.
 _SALTS = 1024
@@ -19,8 +19,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes may be of any orderable type. The lowest node of a component gets no row of its own.
     """
     links = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
+    scratch = Scratch("components")
     while True:
-        links = written_table(_small_star(_large_star(links)), "components")
+        links = scratch.supersede(_small_star(_large_star(links)))
         if _is_forest_of_stars(links):
             return links.withColumnRenamed("other", "component")
 

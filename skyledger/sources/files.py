@@ -1,7 +1,7 @@
 """Parquet reads with declared schemas, and the few file-system calls that Spark's API lacks."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -65,8 +65,20 @@ def staging_table(rows: DataFrame, folder: str, name: str) -> Iterator[DataFrame
     try:
         yield spark.read.schema(rows.schema).parquet(path)
     finally:
-        file_system, location = _resolve(spark, path)
-        file_system.delete(location, True)
+        drop_own_folder(spark, path)
+
+
+def drop_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has itself made in this run."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Write a small file, which must not exist yet."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -5,9 +5,12 @@ Everything goes to the shared folder that the cluster names in ``spark.checkpoin
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.sources import files
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
@@ -39,6 +42,26 @@ def written_table(rows: DataFrame, purpose: str) -> DataFrame:
     The last matters in loops of self-joins. A checkpoint inherits its plan's size estimate, which
     is squared on every pass until merely computing it takes longer than the job.
     """
-    path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return Scratch(purpose).write(rows)
+
+
+class Scratch:
+    """The written tables of one computation, which it can drop once it has moved past them."""
+
+    def __init__(self, purpose: str, options: Mapping[str, str] | None = None):
+        self._purpose, self._options = purpose, options or {}
+        self._written: list[str] = []
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` to a new table and return them as read back."""
+        path = new_folder(rows.sparkSession, self._purpose)
+        rows.write.options(**self._options).parquet(path)
+        self._written.append(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def supersede(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows``, then drop every table that this object wrote before them."""
+        table = self.write(rows)
+        while len(self._written) > 1:
+            files.drop_own_folder(rows.sparkSession, self._written.pop(0))
+        return table

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from skyledger.functions import periods
 from skyledger.functions.measures import round_half_even
 from skyledger.operators import months, rollups
-from skyledger.plans.reports import month_summaries
+from skyledger.plans.reports import months_from_days
 from skyledger.rules import DEFAULT_RULES, Rules
 from skyledger.schemas import CLIMATE_DAY_COUNTS, STATION, STATION_DAY, STATION_MONTH, STATION_YEAR
 from skyledger.sources.history import stored_days
+from skyledger.workspace import checkpoint
 
 
 def rolling_stats(daily: DataFrame, days: int = 30) -> DataFrame:
@@ -56,12 +57,14 @@ def degree_days(
 def yearly_climate_summary(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The monthly reports' statistics for whole years; mean and median are of the readings."""
     totals = [*CLIMATE_DAY_COUNTS, "rain_total", "rainy_days", "sunshine_hours"]
+    digest, month = checkpoint(rollups.digest_months(readings, rules)), F.col("year_month")
     years = (
-        months.stamp_period(month_summaries(readings, rules), F.col("year_month"))
+        months.stamp_period(months_from_days(rollups.days_of(digest), rules), month)
         .groupBy(*STATION_YEAR)
         .agg(*[F.sum(name).alias(name) for name in ("observed_days", *totals)])
     )
-    temperatures = rollups.temperature_statistics(readings, STATION_YEAR)
+    values = months.stamp_period(digest, month)
+    temperatures = rollups.temperature_statistics(values, STATION_YEAR, weight="n_temp")
     return years.join(temperatures, STATION_YEAR, "left").select(
         *STATION_YEAR,
         "observed_days",

@@ -64,13 +64,20 @@ def filter_since_checkpoint(
 
     Unless ``inclusive``, a reading at the very first midnight is left out.
     """
+    placed = with_checkpoint_start(readings, checkpoints)
+    return placed.where(is_since_checkpoint(inclusive)).drop("checkpoint_start")
+
+
+def with_checkpoint_start(readings: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """Add the station's ``checkpoint_start``, which is null if it has none."""
+    starts = checkpoints.select(STATION, "checkpoint_start")
+    return join_lookup(readings, starts, [STATION], spread_by="ts", how="left")
+
+
+def is_since_checkpoint(inclusive: bool = True) -> Column:
+    """The condition of :func:`filter_since_checkpoint`, after :func:`with_checkpoint_start`."""
     time, start = F.col("ts"), F.col("checkpoint_start")
-    starts = checkpoints.select(STATION, start)
-    return (
-        join_lookup(readings, starts, [STATION], spread_by="ts", how="left")
-        .where(start.isNull() | (time >= start if inclusive else time > start))
-        .drop("checkpoint_start")
-    )
+    return start.isNull() | (time >= start if inclusive else time > start)
 
 
 def lookup_month_length(rows: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ dense station shuffles no more than a sparse one, and Spark prunes those that a
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import measures, periods
@@ -36,6 +36,8 @@ HOURLY_LIGHT = {
     for hour in range(24)
     for total in ("sum", "count")
 }
+DAY_MERGES = SUMMARY_MERGES | dict.fromkeys(HOURLY_LIGHT, F.sum)
+DIGEST_KEY = [*STATION_MONTH, "obs_date", "temp_c"]
 
 
 def summarise(
@@ -49,6 +51,10 @@ def summarise(
     Rain counters reset, so a day's ``rain_qty`` and a month's ``rain_total`` are maxima. The
     three columns on mild and cold values serve :func:`is_vegetation_day`.
     """
+    return merge_summaries(_as_summaries(readings, rules), keys, extra)
+
+
+def _as_summaries(readings: DataFrame, rules: Rules) -> DataFrame:
     temp, lux = F.col("temp_c"), F.col("lux")
     mild = temp >= rules.vegetation_day
     single = {
@@ -65,14 +71,18 @@ def summarise(
         "n_lux": lux.isNotNull().cast("int"),
         "lux_sum": lux,
     }
-    return merge_summaries(readings.withColumns(single), keys, extra)
+    return readings.withColumns(single)
 
 
 def merge_summaries(
     summaries: DataFrame, keys: Sequence[str], extra: Sequence[Column] = ()
 ) -> DataFrame:
     """Merge summaries per group, adding ``temp_mean``, ``lux_mean`` and ``extra`` aggregates."""
-    merged = summaries.groupBy(*keys).agg(
+    return _merged(summaries.groupBy(*keys), extra)
+
+
+def _merged(groups: GroupedData, extra: Sequence[Column]) -> DataFrame:
+    merged = groups.agg(
         *[merge(name).alias(name) for name, merge in SUMMARY_MERGES.items()], *extra
     )
     return merged.withColumns(
@@ -96,10 +106,31 @@ def is_vegetation_day(rules: Rules = DEFAULT_RULES) -> Column:
     )
 
 
-def summarise_days(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def summarise_days(
+    readings: DataFrame, rules: Rules = DEFAULT_RULES, keys: Sequence[str] = STATION_DAY
+) -> DataFrame:
     """Day summaries with ``HOURLY_LIGHT``. One wide row a day shuffles faster than one an hour."""
-    light = [F.expr(f"{total} AS {name}") for name, total in HOURLY_LIGHT.items()]
-    return summarise(readings, STATION_DAY, rules, light)
+    return summarise(readings, keys, rules, _hourly_light())
+
+
+def digest_months(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """All that the monthly reports need, from one pass. Digests merge by ``DAY_MERGES``.
+
+    A month's rows with an ``obs_date`` are those of :func:`summarise_days`. Its rows with a
+    ``temp_c`` count that value in ``n_temp``, for the median.
+    """
+    grains = [[*STATION_MONTH, "obs_date"], [*STATION_MONTH, "temp_c"]]
+    groups = _as_summaries(readings, rules).groupingSets(grains, *DIGEST_KEY)
+    return _merged(groups, _hourly_light()).select(*DIGEST_KEY, *DAY_MERGES)
+
+
+def days_of(digest: DataFrame) -> DataFrame:
+    """The day summaries in a digest."""
+    return digest.where(F.col("obs_date").isNotNull())
+
+
+def _hourly_light() -> list[Column]:
+    return [F.expr(f"{total} AS {name}") for name, total in HOURLY_LIGHT.items()]
 
 
 def merge_days(days: DataFrame) -> DataFrame:

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import periods
-from skyledger.operators import months
+from skyledger.operators import months, rollups
 from skyledger.plans import reports
 from skyledger.rules import DEFAULT_RULES, Rules
-from skyledger.schemas import DAILY_KEY, STATION, STATION_MONTH
+from skyledger.schemas import DAILY_KEY, STATION, STATION_DAY, STATION_MONTH
+from skyledger.workspace import checkpoint
 
 
 def mislabelled_days(readings: DataFrame) -> DataFrame:
@@ -29,12 +30,17 @@ def monthly_differences(
     readings: DataFrame, calendar: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The next monthly refresh under today's rules and under the legacy ones, side by side."""
-    checkpoints = months.report_checkpoint(calendar)
+    recent = (
+        months.with_checkpoint_start(readings, months.report_checkpoint(calendar))
+        .where(months.is_since_checkpoint())
+        .withColumn("in_legacy", months.is_since_checkpoint(inclusive=False))
+    )
+    parts = checkpoint(rollups.summarise_days(recent, rules, [*STATION_DAY, "in_legacy"]))
 
     def refresh(legacy: bool, prefix: str) -> DataFrame:
-        recent = months.filter_since_checkpoint(readings, checkpoints, inclusive=not legacy)
+        days = parts.where("in_legacy") if legacy else rollups.merge_days(parts)
         compared = ("n_readings", "temp_min", "rainy_days", "sunshine_hours")
-        return reports.month_summaries(recent, replace(rules, legacy=legacy)).select(
+        return reports.months_from_days(days, replace(rules, legacy=legacy)).select(
             *STATION_MONTH, *[F.col(name).alias(prefix + name) for name in compared]
         )
 

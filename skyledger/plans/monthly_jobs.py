@@ -11,40 +11,24 @@ from skyledger.operators import months, rollups
 from skyledger.operators.joins import new_keys
 from skyledger.plans import reports
 from skyledger.rules import DEFAULT_RULES, Rules
-from skyledger.schemas import STATION, STATION_MONTH
+from skyledger.schemas import MEASURES, STATION, STATION_MONTH
 from skyledger.sources.store import ReportStore
 from skyledger.workspace import checkpoint
 
 
 def refresh_monthly(readings: DataFrame, store: ReportStore, rules: Rules = DEFAULT_RULES) -> None:
-    """Upsert the monthly statistics from each station's checkpoint on, and then the calendar."""
-    store.upsert_months(*pending_changes(readings, store, rules))
+    """Upsert the monthly statistics from each station's checkpoint on, and then the calendar.
 
-
-def pending_changes(
-    readings: DataFrame, store: ReportStore, rules: Rules = DEFAULT_RULES
-) -> tuple[DataFrame, DataFrame]:
-    """The statistics and the calendar rows that a refresh would write.
-
-    The calendar covers all history but needs only the readings' keys. Measures are read for just
-    the months that are due.
+    The readings are scanned once. Those of final months only show the calendar that their month
+    exists, so they are stripped to its key and collapse to a row before the shuffle.
     """
     stored = checkpoint(store.calendar.read())
-    observed = checkpoint(reports.report_dates(readings))
-    checkpoints = months.report_checkpoint(stored)
-
-    due = observed.join(checkpoints, STATION, "left").where(months.is_due())
-    recent = months.restrict_to(readings, due, STATION_MONTH)
-    if rules.legacy:
-        recent = months.filter_since_checkpoint(recent, checkpoints, inclusive=False)
-    statistics = checkpoint(
-        reports.monthly_statistics(
-            rollups.summarise_days(recent, rules),
-            rollups.temperature_statistics(recent, STATION_MONTH),
-            rules,
-        )
-    )
-    return statistics, _changed_rows(observed, stored)
+    placed = months.with_checkpoint_start(readings, months.report_checkpoint(stored))
+    due = months.is_since_checkpoint(inclusive=not rules.legacy)
+    details = [F.when(due, F.col(name)).alias(name) for name in ("obs_date", "hour", *MEASURES)]
+    digest = checkpoint(rollups.digest_months(placed.select(*STATION_MONTH, *details), rules))
+    calendar = _changed_rows(reports.report_dates(digest), stored)
+    store.upsert_months(reports.monthly_statistics(digest, rules), calendar)
 
 
 def update_calendar(readings: DataFrame, store: ReportStore) -> DataFrame:

@@ -5,13 +5,14 @@ the dataset's stored reports where it starts from them.
 """
 
 import datetime
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import periods
 from skyledger.operators import months, rollups
-from skyledger.plans import daily_jobs, legacy, monthly_jobs, transfer
+from skyledger.plans import daily_jobs, drills, legacy, monthly_jobs, transfer
 from skyledger.plans.rebuild import rebuild_report
 from skyledger.schemas import MEASURES, STATION
 from skyledger.sources.dataset import Dataset
@@ -63,7 +64,8 @@ def close_previous_month(
 ) -> DataFrame:
     """The stored daily table after adding last month's missing days."""
     dataset = Dataset(spark, folder)
-    return daily_jobs.close_previous_month(dataset.readings(), _daily_store(dataset), run_date)
+    readings = dataset.readings(periods.last_finished_month(run_date))
+    return daily_jobs.close_previous_month(readings, _daily_store(dataset), run_date)
 
 
 def backfill_daily_stats(
@@ -96,8 +98,8 @@ def refresh_monthly_restart(
     on_hand = F.col("received_at") < F.lit(first_run.isoformat()).cast("timestamp_ntz")
     monthly_jobs.refresh_monthly(readings.where(on_hand), store)
 
-    statistics, _ = monthly_jobs.pending_changes(readings, store)
-    store.temp_monthly.upsert(statistics)
+    with suppress(drills.PlannedStop):
+        monthly_jobs.refresh_monthly(readings, drills.StoppingStore(spark, store.root, writes=1))
 
     monthly_jobs.refresh_monthly(readings, store)
     return store.monthly_overview()

@@ -13,6 +13,7 @@ from skyledger.functions.measures import round_half_even
 from skyledger.operators import months, rollups
 from skyledger.rules import DEFAULT_RULES, Rules
 from skyledger.schemas import STATION_DAY, STATION_MONTH
+from skyledger.workspace import checkpoint
 
 MONTHLY_STATISTICS = list(
     dict.fromkeys(
@@ -52,9 +53,11 @@ def report_dates(rows: DataFrame) -> DataFrame:
 
 def temp_stats_monthly(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Extremes, exact median and mean of each month's readings, and its counts of climate days."""
-    counts = rollups.count_days(rollups.summarise(readings, STATION_DAY, rules), rules)
-    temperatures = rollups.temperature_statistics(readings, STATION_MONTH)
-    return _as_report(_with_averages(counts, temperatures), schemas.TEMP_MONTHLY.names)
+    unread = {name: F.lit(None).cast("double") for name in schemas.MEASURES if name != "temp_c"}
+    digest = rollups.digest_months(readings.withColumns(unread), rules)
+    digest = checkpoint(digest.drop(*rollups.HOURLY_LIGHT))
+    counts = rollups.count_days(rollups.days_of(digest), rules)
+    return _as_report(_with_averages(counts, digest), schemas.TEMP_MONTHLY.names)
 
 
 def rain_stats_monthly(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -70,15 +73,18 @@ def sun_stats_monthly(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
 
 def month_summaries(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every monthly statistic but the median, from one pass over the readings."""
-    return _months_from_days(rollups.summarise_days(readings, rules), rules)
+    return months_from_days(rollups.summarise_days(readings, rules), rules)
+
+
+def months_from_days(days: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """:func:`month_summaries` of readings that were already condensed by ``summarise_days``."""
+    return rollups.count_days(rollups.with_sunshine(days, rules), rules)
 
 
-def monthly_statistics(
-    days: DataFrame, temperatures: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """All three monthly reports, from ``summarise_days`` and ``temperature_statistics``."""
-    counts = _months_from_days(days, rules)
-    return _as_report(_with_averages(counts, temperatures), MONTHLY_STATISTICS)
+def monthly_statistics(digest: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """All three monthly reports, from a stored result of ``digest_months``."""
+    counts = months_from_days(rollups.days_of(digest), rules)
+    return _as_report(_with_averages(counts, digest), MONTHLY_STATISTICS)
 
 
 def monthly_data(readings: DataFrame) -> DataFrame:
@@ -95,12 +101,9 @@ def monthly_data(readings: DataFrame) -> DataFrame:
     return _as_report(inventory, schemas.MONTHLY_DATA.names)
 
 
-def _months_from_days(days: DataFrame, rules: Rules) -> DataFrame:
-    return rollups.count_days(rollups.with_sunshine(days, rules), rules)
-
-
-def _with_averages(summaries: DataFrame, temperatures: DataFrame) -> DataFrame:
+def _with_averages(summaries: DataFrame, digest: DataFrame) -> DataFrame:
     """Add the rounded mean and the unrounded median."""
+    temperatures = rollups.temperature_statistics(digest, STATION_MONTH, weight="n_temp")
     medians = temperatures.select(*STATION_MONTH, "temp_med")
     rounded = summaries.withColumn("temp_avg", round_half_even(F.col("temp_mean"), 1))
     return rounded.join(medians, STATION_MONTH, "left")

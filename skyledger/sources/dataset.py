@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
@@ -25,9 +25,9 @@ class Dataset:
         """Readings as the collector stored them, with the time as text."""
         return self._read("readings", schemas.RAW_READINGS)
 
-    def readings(self) -> DataFrame:
-        """Typed readings."""
-        return scan_readings(self.spark, self.path("readings"))
+    def readings(self, month: Column | None = None) -> DataFrame:
+        """Typed readings: all, or those of one ``year_month``."""
+        return scan_readings(self.spark, self.path("readings"), month)
 
     def stations(self) -> DataFrame:
         """The register: one row per station, though not every station is in it."""
@@ -39,27 +39,33 @@ class Dataset:
 
     def daily(self) -> DataFrame:
         """The stored daily report."""
-        return self._read("stored_daily", schemas.DAILY)
+        return self._report("stored_daily", schemas.DAILY)
 
     def calendar(self) -> DataFrame:
         """The stored month calendar."""
-        return self._read("stored_calendar", schemas.CALENDAR)
+        return self._report("stored_calendar", schemas.CALENDAR)
 
     def temp_monthly(self) -> DataFrame:
         """The stored monthly temperature report."""
-        return self._read("stored_temp_monthly", schemas.TEMP_MONTHLY)
+        return self._report("stored_temp_monthly", schemas.TEMP_MONTHLY)
 
     def rain_monthly(self) -> DataFrame:
         """The stored monthly rain report."""
-        return self._read("stored_rain_monthly", schemas.RAIN_MONTHLY)
+        return self._report("stored_rain_monthly", schemas.RAIN_MONTHLY)
 
     def sun_monthly(self) -> DataFrame:
         """The stored monthly sunshine report."""
-        return self._read("stored_sun_monthly", schemas.SUN_MONTHLY)
+        return self._report("stored_sun_monthly", schemas.SUN_MONTHLY)
 
     def monthly_statistics(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The stored temperature, rain and sunshine reports."""
         return self.temp_monthly(), self.rain_monthly(), self.sun_monthly()
 
+    def _report(self, name: str, schema: StructType) -> DataFrame:
+        """A report that has not been created yet is empty, provided that the dataset exists."""
+        if files.exists(self.spark, self.folder) and not files.exists(self.spark, self.path(name)):
+            return files.empty(self.spark, schema)
+        return self._read(name, schema)
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return files.read_declared(self.spark, self.path(name), schema)

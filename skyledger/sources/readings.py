@@ -4,7 +4,7 @@ Typed readings have a wall-clock ``ts``, its calendar keys (``obs_date``, ``year
 ``year_month``, ``day``, ``hour``), and null instead of NaN in the measures.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
@@ -14,16 +14,21 @@ from skyledger.functions.measures import nan_to_null
 from skyledger.sources import files
 
 
-def scan_readings(spark: SparkSession, source: str) -> DataFrame:
+def scan_readings(spark: SparkSession, source: str, month: Column | None = None) -> DataFrame:
     """Typed readings from raw Parquet files, or from a table written by the ingest job.
 
-    The latter needs no parsing, and a filter on ``year_month`` skips whole partitions of it.
+    The latter needs no parsing, and a filter on ``year_month`` skips whole partitions of it. Naming
+    the one ``month`` that is wanted spares raw files the parsing of all others.
     """
     found = files.stored_schema(spark, source)
     ingested = found is not None and "ts" in found.names and found["ts"].dataType == schemas.TIME
     declared = schemas.READINGS if ingested else schemas.RAW_READINGS
     files.require_columns(found, declared, source)
     rows = spark.read.schema(declared).parquet(source)
+    if month is not None:
+        spelled = F.format_string("%04d-%02d-", *periods.split_month_key(month).values())
+        begins_so = F.col("ts").contains(spelled) & F.ltrim("ts").startswith(spelled)
+        rows = rows.where(F.col("year_month") == month if ingested else begins_so)
     if ingested:
         return rows.withColumn("obs_date", F.col("ts").cast("date"))
     return typed_readings(rows)

@@ -53,9 +53,10 @@ class ReportStore:
         Writing the calendar moves the monthly job's checkpoints. A run that stops earlier leaves
         them in place, so the next run computes the same months again.
         """
-        upserts = [partial(table.upsert, statistics) for table in self.monthly_statistics]
-        together(self.spark, upserts)
-        self.calendar.upsert(calendar)
+        checks = [partial(self.calendar.checked, rows) for rows in (statistics, calendar)]
+        figures, months = together(self.spark, checks)
+        together(self.spark, [partial(table.upsert, figures) for table in self.monthly_statistics])
+        self.calendar.upsert(months)
 
     def monthly_overview(self) -> DataFrame:
         """The calendar and the monthly statistics side by side; null where a table lacks a row."""

@@ -1,11 +1,12 @@
 """Keyed writes on partitioned Parquet.
 
-An upsert or insert touches only the partitions that its rows fall in, and is safe to repeat. The
-stored files stay in place until all its tasks have succeeded, so losing an executor loses nothing.
-Plain Parquet has no transactions, though: a table must have one writer at a time.
+An upsert or insert touches only the partitions that its rows fall in, and is safe to repeat. Stored
+rows are overwritten through a :mod:`journal <skyledger.sources.journal>`, so after a failure at any
+moment the table reads either as before the write or as after it, and the next write repairs the
+files. Plain Parquet has no locks, though: a table must have one writer at a time.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.operators.joins import new_keys
 from skyledger.session import shuffle_partitions
-from skyledger.sources import files
+from skyledger.sources import files, journal
 from skyledger.workspace import checkpoint
 
 # How the names begin of what Spark's writers leave beside a table's partitions.
@@ -25,6 +26,14 @@ class DuplicateKeyError(ValueError):
     """Incoming rows repeat a key, so it is unclear which of them should be stored."""
 
 
+@dataclass(frozen=True)
+class Incoming:
+    """Rows that have been computed and repeat no key, with the ``partitions`` that they fall in."""
+
+    rows: DataFrame
+    partitions: list[int]
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet table whose files are sorted by ``key``, and whose key fixes a row's partition.
@@ -38,20 +47,24 @@ class Table:
     key: Sequence[str]
     partition_by: Sequence[str] = ("year_month",)
 
-    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The table, or just some of its partitions. A table not yet created reads as empty."""
-        wanted = [self.path] if partitions is None else map(self._folder, partitions)
-        present = [path for path in wanted if files.exists(self.spark, path)]
-        if not present:
-            return files.empty(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*present).select(*self.schema.names)
+        pending = journal.unfinished(self.spark, self.path, self.schema)
+        if pending is None:
+            return self._stored(partitions)
+        rows = pending.rows
+        if partitions is not None:
+            rows = rows.where(F.col(self.partition_by[0]).isin(*partitions))
+        if pending.mode == "static":
+            return rows
+        return new_keys(self._stored(partitions), rows, self.partition_by).unionByName(rows)
 
     def create(self, rows: DataFrame) -> None:
         """Load existing history into a new table; fails if the table exists.
 
         Long histories have many small partitions, so every task gets an equal range of them.
         """
+        self._recover()
         tasks = shuffle_partitions(self.spark)
         ranged = rows.select(*self.schema.names).repartitionByRange(tasks, *self._order())
         self._writer(ranged).parquet(self.path)
@@ -61,28 +74,49 @@ class Table:
         own = (f"{self.partition_by[0]}=", *_SPARK_MARKERS)
         if not all(name.startswith(own) for name in files.child_names(self.spark, self.path)):
             raise FileExistsError(f"{self.path} holds something other than this table")
-        self._overwrite(rows, "static")
+        self._overwrite_safely(rows, "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, and keep all others."""
+        self._overwrite_safely(rows, "dynamic")
+
+    def put_batch(self, rows: DataFrame) -> None:
+        """Write partitions that belong to one stream batch, in place of an earlier attempt's.
+
+        This needs no journal, as Spark repeats a batch that did not finish.
+        """
         self._overwrite(rows, "dynamic")
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without looking at their keys."""
+        rows = self._recover(rows)
         self._writer(self._rebalanced(rows)).mode("append").parquet(self.path)
 
+    def checked(self, rows: DataFrame) -> Incoming:
+        """Compute ``rows`` and refuse repeated keys, once for all tables with this one's key."""
+        rows, partition = checkpoint(rows), self.partition_by[0]
+        copies = rows.groupBy(*self._order()).count()
+        most_copies = dict(copies.groupBy(partition).agg(F.max("count")).collect())
+        if repeated := sorted(value for value, count in most_copies.items() if count > 1):
+            raise DuplicateKeyError(
+                f"Rows for {self.path} repeat a key ({', '.join(self.key)})"
+                f" in {partition} {repeated}"
+            )
+        return Incoming(rows, sorted(most_copies))
+
     def insert_if_absent(self, rows: DataFrame) -> None:
         """Add the rows whose key is new. Stored rows always win."""
-        incoming = checkpoint(rows.select(*self.schema.names))
-        if partitions := self._checked_partitions(incoming):
-            self.append(new_keys(incoming, self.read(partitions), self.key))
+        new = self.checked(rows.select(*self.schema.names))
+        if new.partitions:
+            self.append(new_keys(new.rows, self.read(new.partitions), self.key))
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame | Incoming) -> None:
         """Add new keys and overwrite stored ones. No other row is changed or lost."""
-        incoming = checkpoint(rows.select(*self.schema.names))
-        if partitions := self._checked_partitions(incoming):
-            untouched = new_keys(self.read(partitions), incoming, self.key)
-            self.replace_partitions(untouched.unionByName(incoming))
+        new = rows if isinstance(rows, Incoming) else self.checked(rows.select(*self.schema.names))
+        self._recover()
+        if new.partitions:
+            untouched = new_keys(self.read(new.partitions), new.rows, self.key)
+            self.replace_partitions(untouched.unionByName(new.rows.select(*self.schema.names)))
 
     def swap(self, outgoing: DataFrame, incoming: DataFrame) -> None:
         """Take the stored rows ``outgoing`` out of the table and put ``incoming`` in."""
@@ -99,17 +133,27 @@ class Table:
         """The partitions that ``rows`` fall in."""
         return {row[0] for row in rows.select(self.partition_by[0]).distinct().collect()}
 
-    def _checked_partitions(self, rows: DataFrame) -> list[int]:
-        """The partitions that ``rows`` fall in, provided that no key occurs twice."""
-        partition = self.partition_by[0]
-        copies = rows.groupBy(*self._order()).count()
-        most_copies = dict(copies.groupBy(partition).agg(F.max("count")).collect())
-        if repeated := sorted(value for value, count in most_copies.items() if count > 1):
-            raise DuplicateKeyError(
-                f"Rows for {self.path} repeat a key ({', '.join(self.key)})"
-                f" in {partition} {repeated}"
-            )
-        return sorted(most_copies)
+    def _stored(self, partitions: Collection[int] | None) -> DataFrame:
+        wanted = [self.path] if partitions is None else map(self._folder, partitions)
+        present = [path for path in wanted if files.exists(self.spark, path)]
+        if not present:
+            return files.empty(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*present).select(*self.schema.names)
+
+    def _recover(self, rows: DataFrame | None = None) -> DataFrame | None:
+        """Finish a stopped run's overwrite, first saving ``rows``, which may read its old files."""
+        if pending := journal.unfinished(self.spark, self.path, self.schema):
+            rows = None if rows is None else checkpoint(rows)
+            pending.apply(self._overwrite)
+        return rows
+
+    def _overwrite_safely(self, rows: DataFrame, mode: str) -> None:
+        rows = self._recover(rows.select(*self.schema.names))
+        if files.exists(self.spark, self.path):
+            journal.overwrite_safely(self.path, rows, mode, self._overwrite)
+        else:
+            self._overwrite(rows, mode)
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         writer = self._writer(self._rebalanced(rows)).option("partitionOverwriteMode", mode)

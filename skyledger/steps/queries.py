@@ -29,7 +29,7 @@ def scan_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_report_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored monthly temperature report, read with its declared schema."""
+    """The stored monthly temperature report, with its declared schema; empty if there is none."""
     return Dataset(spark, folder).temp_monthly()
 
 
@@ -151,7 +151,7 @@ def filter_month(
 ) -> DataFrame:
     """The daily job's readings: those of the month before the run date."""
     month = periods.last_finished_month(run_date)
-    return months.filter_month(_readings(spark, folder), month).select(*_READING)
+    return months.filter_month(Dataset(spark, folder).readings(month), month).select(*_READING)
 
 
 def filter_since_checkpoint(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.operators.joins import join_lookup
 from skyledger.schemas import INT, LONG, MEASURE_COLUMNS, MEASURES, STATION, TIME
 from skyledger.sources.readings import typed_readings, unreadable_rows
 from skyledger.sources.tables import Table
 from skyledger.streaming.job import StreamingJob
 from skyledger.streaming.state import BY_MONTH_AND_BATCH, with_batch_id
+from skyledger.workspace import checkpoint
 
 _QUARANTINE = schemas.extend(schemas.RAW_READINGS, batch_id=LONG)
 _ALL_READINGS = schemas.extend(schemas.READINGS, batch_id=LONG)
@@ -19,6 +21,8 @@ _DISTINCT_READINGS = schemas.struct(
     station_id=LONG, ts=TIME, **MEASURE_COLUMNS, day_number=INT, year_month=INT
 )
 _READING = [STATION, "ts", *MEASURES]
+# A batch with more dates than this reads its months without skipping files.
+_MOST_LISTED_DATES = 1000
 
 
 class _Ingest(StreamingJob):
@@ -35,7 +39,7 @@ class _Ingest(StreamingJob):
         return feed
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.replace_partitions(with_batch_id(unreadable_rows(batch), batch_id))
+        self.quarantine.put_batch(with_batch_id(unreadable_rows(batch), batch_id))
         self._store(typed_readings(batch), batch_id)
 
     @abstractmethod
@@ -56,14 +60,14 @@ class AllReadings(_Ingest):
         return self.readings.read().drop("batch_id")
 
     def _store(self, readings: DataFrame, batch_id: int) -> None:
-        self.readings.replace_partitions(with_batch_id(readings, batch_id))
+        self.readings.put_batch(with_batch_id(readings, batch_id))
 
 
 class DistinctReadings(_Ingest):
     """Appends each reading once to ``distinct_readings``, however far apart its copies arrive.
 
     ``dropDuplicates`` would have to keep every reading ever seen as streaming state. Here the table
-    is its own memory: a batch is compared with the stored readings of just the dates it touches.
+    is its own memory: a batch is compared with the stored readings of just its own station-days.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -73,12 +77,23 @@ class DistinctReadings(_Ingest):
     def read(self) -> DataFrame:
         return self.readings.read().select(*_READING)
 
+    def stored_beside(self, arrived: DataFrame) -> DataFrame:
+        """The stored readings of the station-days that occur in ``arrived``."""
+        key = [STATION, "year_month", "day_number"]
+        touched = checkpoint(arrived.select(*key).distinct())
+        stored = self.readings.read(self.readings.partitions_of(touched))
+        dates = touched.select("day_number").distinct().take(_MOST_LISTED_DATES + 1)
+        if len(dates) <= _MOST_LISTED_DATES:
+            stored = stored.where(F.col("day_number").isin([row.day_number for row in dates]))
+        # In a struct, a null station equals a null station.
+        day = F.struct(*key).alias("station_day")
+        stored, touched = stored.select("*", day), touched.select(day)
+        return join_lookup(stored, touched, ["station_day"], "ts", "left_semi").drop("station_day")
+
     def _store(self, readings: DataFrame, batch_id: int) -> None:
-        day = F.col("day_number")
         numbered = readings.withColumn("day_number", F.unix_date("obs_date"))
         arrived = numbered.select(*_DISTINCT_READINGS.names)
-        month_of = dict(arrived.select(day, "year_month").distinct().collect())
-        stored = self.readings.read(set(month_of.values())).where(day.isin(*month_of))
+        stored = self.stored_beside(arrived)
         # One aggregation drops the copies within the batch and those of stored readings alike.
         self.readings.append(
             stored.withColumn("stored", F.lit(True))

@@ -32,6 +32,7 @@ class StreamingJob(ABC):
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
+        self.checkpoint_path = f"{root}/_checkpoints/{type(self).__name__}"
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         """The streaming part of the job, whose batches go to :meth:`write_batch`."""
@@ -51,7 +52,7 @@ class StreamingJob(ABC):
         return (
             self.prepare(feed)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.root}/_checkpoints/{type(self).__name__}")
+            .option("checkpointLocation", self.checkpoint_path)
             .foreachBatch(self._receive)
             .trigger(**trigger)
             .start()

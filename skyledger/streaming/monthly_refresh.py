@@ -1,59 +1,58 @@
 """The calendar and the three monthly reports, kept current from the feed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.periods import month_key
 from skyledger.operators import months, rollups
 from skyledger.operators.joins import join_lookup
 from skyledger.plans import reports
 from skyledger.rules import DEFAULT_RULES, Rules
-from skyledger.schemas import STATION, STATION_MONTH
+from skyledger.schemas import STATION_MONTH
+from skyledger.sources import files
 from skyledger.sources.store import ReportStore
 from skyledger.sources.tables import Table
 from skyledger.streaming.job import StreamingJob
-from skyledger.streaming.state import BY_MONTH_AND_BATCH, with_batch_id
+from skyledger.streaming.state import accumulate, with_batch_id
 from skyledger.workspace import checkpoint
 
 
+class ForeignStoreError(ValueError):
+    """The store holds monthly figures whose readings this stream has not seen."""
+
+
 class MonthlyRefresh(StreamingJob):
     """Upserts every station-month that a batch touches, however late its readings are.
 
-    Medians and day counts cannot be updated from their own results. Each batch therefore logs two
-    summaries that do merge, its days and its counts per temperature, and the touched months are
-    rebuilt from those. Earlier readings are never read again. The job knows only what it was fed,
-    so it starts on an empty store, and history reaches it by a replay.
+    Medians and day counts cannot be updated from their own results. The job therefore keeps one
+    digest per month, of its days and its counts per temperature. Each batch is merged into that,
+    and the touched station-months are rebuilt from it; earlier readings are never read again.
+
+    The job knows only what it was fed, and would overwrite other figures with those of its own few
+    readings. So it refuses a store that it did not fill, and history reaches it by a replay.
     """
 
     def __init__(self, spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, root)
         self.store = ReportStore(spark, root)
+        self.digests_path = f"{root}/month_digests"
         self.rules = rules
 
+    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
+        own = [files.exists(self.spark, path) for path in (self.digests_path, self.checkpoint_path)]
+        if not all(own) and not self.read().isEmpty():
+            raise ForeignStoreError(f"{self.root} has monthly reports from another job")
+        return super().start(feed, interval)
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new_days = rollups.summarise_days(batch, self.rules)
-        new_days = new_days.withColumn("year_month", month_key(F.col("obs_date")))
-        new_counts = checkpoint(batch.groupBy(*STATION_MONTH, "temp_c").count())
-        touched = checkpoint(reports.report_dates(new_counts))
-        partitions = months.list_months(touched)
-        days = self._log("day_summaries", new_days, batch_id).read(partitions)
-        counts = self._log("temperature_counts", new_counts, batch_id).read(partitions)
-
-        days = join_lookup(days, touched, STATION_MONTH, spread_by="obs_date", how="left_semi")
-        counts = join_lookup(counts, touched, STATION_MONTH, spread_by="temp_c", how="left_semi")
-        statistics = reports.monthly_statistics(
-            rollups.merge_days(days),
-            rollups.temperature_statistics(counts, STATION_MONTH, weight="count"),
-            self.rules,
-        )
-        self.store.upsert_months(checkpoint(statistics), calendar=touched)
+        arrived = checkpoint(rollups.digest_months(batch, self.rules))
+        key = [name for name in rollups.DIGEST_KEY if name != "year_month"]
+        digests = Table(self.spark, self.digests_path, with_batch_id(arrived, batch_id).schema, key)
+        accumulate(digests, arrived, rollups.DAY_MERGES, batch_id)
+
+        touched = checkpoint(reports.report_dates(arrived))
+        stored = digests.read(months.list_months(touched))
+        digest = join_lookup(stored, touched, STATION_MONTH, spread_by="temp_c", how="left_semi")
+        self.store.upsert_months(reports.monthly_statistics(digest, self.rules), calendar=touched)
 
     def read(self) -> DataFrame:
         return self.store.monthly_overview()
-
-    def _log(self, name: str, summaries: DataFrame, batch_id: int) -> Table:
-        """Add a batch's summaries to a log, in place of an earlier attempt's; return the log."""
-        rows = with_batch_id(summaries, batch_id)
-        log = Table(self.spark, f"{self.root}/{name}", rows.schema, [STATION], BY_MONTH_AND_BATCH)
-        log.replace_partitions(rows)
-        return log

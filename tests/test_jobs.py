@@ -3,7 +3,7 @@
 import pytest
 
 from skyledger import schemas
-from skyledger.plans import daily_jobs, monthly_jobs, reports
+from skyledger.plans import daily_jobs, drills, monthly_jobs, reports
 from skyledger.rules import Rules
 from skyledger.sources.store import ReportStore
 from skyledger.sources.tables import Table
@@ -124,6 +124,13 @@ def test_refresh_that_stops_between_tables_loses_no_month(readings, store, monke
         assert tuples(table.read(), "year_month") == [(202312,), (202401,), (202402,)]
 
 
+def test_drill_stops_the_real_job_after_one_table(spark, readings, store):
+    with pytest.raises(drills.PlannedStop):
+        monthly_jobs.refresh_monthly(readings, drills.StoppingStore(spark, store.root, writes=1))
+    assert sorted(table.read().count() for table in store.monthly_statistics) == [0, 0, 3]
+    assert store.calendar.read().isEmpty()
+
+
 def test_monthly_data_follows_late_arrivals(readings, store):
     monthly_jobs.update_monthly_data(readings.where("received_at < '2024-02-15'"), store)
     table = monthly_jobs.update_monthly_data(readings, store)

@@ -1,6 +1,7 @@
 """Streaming jobs under stops, repeated batches and awkward orders of arrival."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,18 +9,20 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.catalog import sql_definition
+from skyledger.plans import monthly_jobs
 from skyledger.sources.dataset import Dataset
+from skyledger.sources.store import ReportStore
 from skyledger.streaming import queries
 from skyledger.streaming.current_conditions import CurrentConditions
 from skyledger.streaming.daily_close import DailyClose
 from skyledger.streaming.frost_episodes import FrostEpisodes
 from skyledger.streaming.ingest import AllReadings, DistinctReadings
 from skyledger.streaming.job import reading_feed
-from skyledger.streaming.monthly_refresh import MonthlyRefresh
+from skyledger.streaming.monthly_refresh import ForeignStoreError, MonthlyRefresh
 from skyledger.streaming.regional_window import RegionalWindow
 from skyledger.streaming.silent_stations import SilentStations
 from skyledger.streaming.threshold_alerts import ThresholdAlerts
-from tests.builders import at, frame, reading, tuples
+from tests.builders import at, frame, reading, tuples, typed
 from tests.comparison import assert_same_rows, run_sql
 
 # Each job's query, its static tables, and whether its feed must be ordered by arrival.
@@ -85,6 +88,37 @@ def test_repeated_batch_counts_nothing_twice(after_crashes, datasets, job):
     assert_same_rows(after_crashes[job].result(), expected)
 
 
+def test_monthly_stream_refuses_a_store_that_it_did_not_fill(spark, tmp_path):
+    job = MonthlyRefresh(spark, str(tmp_path))
+    monthly_jobs.refresh_monthly(typed(spark, [reading("2024-01-05", temp_c=-7)]), job.store)
+    with pytest.raises(ForeignStoreError):
+        deliver(job, [reading("2024-01-06", temp_c=9)])
+    assert tuples(job.read(), "temp_min", "frost_days") == [(-7, 1)]
+
+
+def test_many_deliveries_equal_the_batch_job_without_more_state_files(spark, tmp_path):
+    job, in_batch = MonthlyRefresh(spark, f"{tmp_path}/live"), ReportStore(spark, f"{tmp_path}/all")
+    rows = [
+        reading(f"2024-0{1 + n % 2}-1{n % 7} 1{n % 3}:00", n % 3, temp_c=n % 11 - 2, lux=500 * n)
+        for n in range(60)
+    ]
+    state_files = set()
+    for first in range(0, len(rows), 6):
+        deliver(job, rows[first : first + 6])
+        state_files.add(len(list(Path(job.digests_path).rglob("*.parquet"))))
+    monthly_jobs.refresh_monthly(typed(spark, rows), in_batch)
+    assert tuples(job.read()) == tuples(in_batch.monthly_overview())
+    assert state_files == {2}
+
+
+def test_late_row_is_compared_with_its_own_station_day_only(spark, tmp_path):
+    job = DistinctReadings(spark, str(tmp_path))
+    times = ["2024-01-01 06:00", "2024-01-01 07:00", "2024-01-02"]
+    deliver(job, [reading(time, station) for time in times for station in (1, 2)])
+    late = job.readings.read().where(f"station_id = 2 AND ts = '{times[0]}'")
+    assert tuples(job.stored_beside(late), "station_id", "ts") == [(2, at(x)) for x in times[:2]]
+
+
 def test_day_closes_by_the_collectors_clock_and_is_never_revised(spark, tmp_path):
     job = DailyClose(spark, str(tmp_path))
     still_open = [

@@ -1,14 +1,17 @@
 """Keyed writes, staging tables and reads with declared schemas."""
 
+import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.schemas import INT, LONG, struct
 from skyledger.sources import files
 from skyledger.sources.readings import scan_readings
 from skyledger.sources.tables import DuplicateKeyError, Table
+from skyledger.steps.queries import scan_report_table
 from tests.builders import frame, reading, settings, tuples
 
 SCHEMA = struct(station_id=LONG, year_month=INT, value=LONG)
@@ -59,6 +62,61 @@ def test_failing_write_leaves_the_stored_partitions(spark, table):
     assert tuples(table.read()) == STORED
 
 
+def test_failing_replace_leaves_one_whole_build_readable(spark, table, monkeypatch):
+    def failing(rows):
+        return rows.withColumn("value", F.expr("if(value > 0, raise_error('lost'), value)"))
+
+    with pytest.raises(Exception, match="lost"):
+        table.replace(failing(rows_of(spark, INCOMING).repartition(2)))
+    assert tuples(table.read()) == STORED
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost"):
+        patch.setattr(Table, "_writer", lambda self, rows: failing(rows).write)
+        table.replace(rows_of(spark, INCOMING))
+    assert not data_files(table.path)
+    assert tuples(table.read()) == INCOMING
+
+
+@pytest.mark.parametrize("write", [Table.upsert, Table.insert_if_absent, Table.replace_partitions])
+def test_stop_in_the_middle_of_a_partition_swap_is_made_good(spark, table, monkeypatch, write):
+    def stop_after_deleting(self, rows, mode):
+        shutil.rmtree(f"{self.path}/year_month=202401")
+        raise ConnectionError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Table, "_overwrite", stop_after_deleting)
+        table.upsert(rows_of(spark, INCOMING))
+    upserted = [STORED[0], *INCOMING, STORED[2]]
+    assert tuples(table.read()) == upserted
+    assert tuples(table.read([202401])) == [INCOMING[0], STORED[2]]
+
+    write(table, rows_of(spark, [(2, 202403, 1)]))
+    on_disk = spark.read.parquet(table.path)
+    assert tuples(table.read()) == tuples(on_disk, *SCHEMA.names) == [*upserted, (2, 202403, 1)]
+
+
+def test_finished_writes_leave_no_journal(spark, table, tmp_path):
+    table.upsert(rows_of(spark, INCOMING))
+    table.replace(rows_of(spark, STORED))
+    assert [child.name for child in tmp_path.iterdir()] == ["table"]
+
+
+def test_one_large_month_is_written_by_several_tasks(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), SCHEMA, schemas.STATION_MONTH)
+    rows = spark.range(0, 90_000, numPartitions=12).selectExpr(
+        "id AS station_id", "if(id % 100 = 0, 202401, 202402) AS year_month", "xxhash64(id) value"
+    )
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
+        table.replace(rows)
+    assert len(data_files(f"{table.path}/year_month=202402")) >= 4
+    assert table.read().count() == 90_000
+
+
+def test_report_that_a_dataset_lacks_reads_as_empty(spark, tmp_path):
+    report = scan_report_table(spark, str(tmp_path))
+    assert (report.schema, tuples(report)) == (schemas.TEMP_MONTHLY, [])
+
+
 def test_replace_drops_old_months_whatever_the_session_says(spark, table):
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         table.replace(rows_of(spark, INCOMING))

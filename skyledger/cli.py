@@ -5,10 +5,12 @@ import datetime
 import inspect
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
 from skyledger.catalog import all_queries
+from skyledger.functions.periods import last_finished_month
+from skyledger.models import forecasts
 from skyledger.plans import daily_jobs, monthly_jobs, transfer
 from skyledger.plans.rebuild import REPORTS, rebuild_report
 from skyledger.rules import Rules
@@ -55,6 +57,7 @@ OPTIONS = {
     "--static-table": {"help": "the register, or for alerts the monthly temperature report"},
     "--interval": {"help": 'such as "5 minutes"; by default the job stops once caught up'},
     "--files-per-batch": {"type": int, "help": "the most files to take in one batch"},
+    "--model": {"required": True, "help": "the folder of a forecast model"},
     "--output": {"help": "a new folder for the result as Parquet; by default its start is shown"},
 }
 
@@ -94,9 +97,9 @@ def rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def close_month(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add last month's missing days to the daily table."""
-    readings, store = scan_readings(spark, options.source), ReportStore(spark, options.store)
-    rules = Rules(legacy=options.legacy)
-    daily_jobs.close_previous_month(readings, store, _run_date(options), rules)
+    run_date, store = _run_date(options), ReportStore(spark, options.store)
+    readings = scan_readings(spark, options.source, last_finished_month(run_date))
+    daily_jobs.close_previous_month(readings, store, run_date, Rules(legacy=options.legacy))
 
 
 def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -118,6 +121,17 @@ def refresh_monthly(spark: SparkSession, options: argparse.Namespace) -> None:
     monthly_jobs.refresh_monthly(readings, store, Rules(legacy=options.legacy))
 
 
+def train_forecast(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fit a forecast model to all readings, and save it to a new folder."""
+    forecasts.train_model(options.kind, scan_readings(spark, options.source), options.model)
+
+
+def forecast(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Forecast each station's next day with a saved model."""
+    readings = scan_readings(spark, options.source)
+    _deliver(forecasts.forecast_next_day(readings, options.model), options)
+
+
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start or resume a streaming job."""
     job, schema = STREAMS[options.job]
@@ -130,11 +144,7 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a dataset."""
-    result = all_queries()[options.name](spark, options.dataset)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+    _deliver(all_queries()[options.name](spark, options.dataset), options)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -159,6 +169,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(backfill, "--source", "--store", "--run-date")
     command(repair_late_days, "--source", "--store")
     command(refresh_monthly, "--source", "--store", "--legacy")
+    command(train_forecast, "--source", "--model").add_argument("kind", choices=forecasts.MODELS)
+    command(forecast, "--source", "--model", "--output")
     stream_options = ("--inbox", "--store", "--static-table", "--interval", "--files-per-batch")
     command(stream, *stream_options).add_argument("job", choices=STREAMS)
     command(query, "--dataset", "--output").add_argument(
@@ -178,5 +190,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.run(build_session(), options)
 
 
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=False)
+
+
 def _run_date(options: argparse.Namespace) -> datetime.date:
     return options.run_date or datetime.date.today()

@@ -10,8 +10,10 @@ from skyledger.sources.history import monthly_means
 from skyledger.workspace import checkpoint
 
 _MONTHS = [f"month_{month}" for month in range(1, 13)]
-# Garbage beyond this, infinity included, would overflow the squared distances.
-_OVERFLOW_LIMIT = 1e100
+# For the grouping alone, larger normals count as this large, or squared distances would overflow.
+_LARGEST_NORMAL = 1e100
+# A grouping that leaves no more than this share of the squared distances ends the search.
+_GOOD_SHARE = 0.3
 _MOST_STARTS = 20
 _MOST_ITERATIONS = 300
 
@@ -26,14 +28,18 @@ def station_climate_clusters(temp: DataFrame, n_types: int = 4) -> DataFrame:
         F.round(F.avg(F.when(F.col("month") == month, F.col("temp_avg"))), 12).alias(name)
         for month, name in enumerate(_MONTHS, start=1)
     ]
-    finite = monthly_means(temp).where(F.abs("temp_avg") < _OVERFLOW_LIMIT)
-    curves = checkpoint(finite.groupBy(STATION).agg(*normals).dropna()).withColumns(
-        {
-            "annual_mean": sum(map(F.col, _MONTHS)) / len(_MONTHS),
-            "features": array_to_vector(F.array(*_MONTHS)),
-        }
-    )
-    k = min(n_types, curves.select(*_MONTHS).distinct().count())
+    complete = F.size(F.array_compact(F.array(*_MONTHS))) == len(_MONTHS)
+    limit = F.lit(_LARGEST_NORMAL)
+    bounded = F.transform(F.array(*_MONTHS), lambda x: F.greatest(F.least(x, limit), -limit))
+    curves = checkpoint(
+        monthly_means(temp)
+        .groupBy(STATION)
+        .agg(*normals)
+        .where(complete)
+        .withColumn("annual_mean", sum(map(F.col, _MONTHS)) / len(_MONTHS))
+        .withColumn("bounded", bounded)
+    ).withColumn("features", array_to_vector("bounded"))
+    k = min(n_types, curves.select("bounded").distinct().count())
     if k < 2:
         only_type = {"cluster": F.lit(0), "distance": F.lit(0.0)}
         return curves.select(STATION, "annual_mean").withColumns(only_type)
@@ -51,9 +57,17 @@ def station_climate_clusters(temp: DataFrame, n_types: int = 4) -> DataFrame:
 
 
 def _fit(curves: DataFrame, k: int) -> KMeansModel:
-    """Run k-means to convergence, starting afresh in the rare case that a cluster ends up empty."""
+    """The tightest grouping of the starts tried, among those that converged with k clusters."""
+    variances = [F.var_pop(F.col("bounded")[month]) for month in range(len(_MONTHS))]
+    total_cost = curves.agg(sum(variances) * F.count("*")).first()[0]
+    sound = []
     for seed in range(_MOST_STARTS):
         model = KMeans(k=k, seed=seed, initSteps=k, maxIter=_MOST_ITERATIONS, tol=1e-9).fit(curves)
-        if sum(size > 0 for size in model.summary.clusterSizes) == k:
-            return model
-    raise RuntimeError(f"k-means left a cluster empty in each of {_MOST_STARTS} starts")
+        summary = model.summary
+        if summary.numIter < _MOST_ITERATIONS and sum(map(bool, summary.clusterSizes)) == k:
+            sound.append(model)
+            if summary.trainingCost <= _GOOD_SHARE * total_cost:
+                break
+    if not sound:
+        raise RuntimeError(f"None of {_MOST_STARTS} k-means starts converged with {k} clusters")
+    return min(sound, key=lambda model: model.summary.trainingCost)

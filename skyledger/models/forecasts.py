@@ -1,8 +1,8 @@
 """Forecasts of tomorrow's frost and highest temperature from a station's recent days.
 
 Both are linear models, shared by all stations, whose uncertainty is learned from their errors on
-the training days. A fitted model is a Spark ML pipeline: save it, load it, and ``transform`` the
-rows of :func:`forecast_inputs`.
+the training days. :func:`train_model` saves one as a Spark ML pipeline, and
+:func:`forecast_next_day` uses it from then on without any training.
 """
 
 import math
@@ -16,6 +16,7 @@ from skyledger.functions.periods import year_angle
 from skyledger.operators.linear import fit_linear, with_outputs
 from skyledger.rules import DEFAULT_RULES, Rules
 from skyledger.schemas import STATION, STATION_DAY
+from skyledger.workspace import checkpoint
 
 FEATURES = (
     "temp_min_before",
@@ -101,5 +102,25 @@ def fit_max_model(inputs: DataFrame, coverage: float = 0.8) -> PipelineModel:
     return with_outputs(model, **outputs)
 
 
+MODELS = {"frost": fit_frost_model, "maximum": fit_max_model}
+
+
+def train_model(kind: str, readings: DataFrame, model_path: str) -> None:
+    """Fit one of the ``MODELS`` to all of ``readings``, and save it to a new folder."""
+    MODELS[kind](checkpoint(forecast_inputs(readings))).save(model_path)
+
+
+def forecast_next_day(readings: DataFrame, model_path: str) -> DataFrame:
+    """A saved model's forecast for the day after each station's newest one.
+
+    Only the last 30 days of a station matter, so ``readings`` may be cut to the recent months.
+    """
+    inputs = forecast_inputs(readings)
+    newest = F.col("obs_date") == F.max("obs_date").over(Window.partitionBy(STATION))
+    tomorrow = inputs.withColumn("newest", newest).where("newest")
+    working = {*tomorrow.columns, "features", "prediction"} - set(STATION_DAY)
+    return PipelineModel.load(model_path).transform(tomorrow).drop(*working)
+
+
 def _error(label: str) -> Column:
     return F.col(label) - F.col("prediction")

@@ -13,7 +13,7 @@ from skyledger.functions.periods import month_number
 from skyledger.operators.spatial import nearest_stations
 from skyledger.schemas import STATION, STATION_MONTH
 from skyledger.sources.history import monthly_means
-from skyledger.workspace import written_table
+from skyledger.workspace import Scratch, written_table
 
 _STATION_TIME = [STATION, "month_number"]
 # A step compares up to three years on either side, and needs at least one year on each.
@@ -28,19 +28,27 @@ _ECHO_RATIO = 1.5
 _ROUNDING_VARIANCE = 2 * 0.1**2 / 12
 
 
+class NoConvergenceError(RuntimeError):
+    """Adjustments kept calling for further adjustments."""
+
+
 def homogenize_monthly_series(
     temp: DataFrame,
     stations: DataFrame,
     n_neighbours: int = 6,
     reach_km: float = 100.0,
     min_shift: float = 0.5,
-    max_passes: int = 4,
+    give_up_after: int = 100,
 ) -> DataFrame:
     """Every stored monthly mean with an ``adjustment`` to the station's present siting.
 
-    Each pass removes the clearest breaks, which also makes better neighbours for the next one.
+    Each pass removes the clearest breaks, which also makes better neighbours for the next one,
+    until a pass confirms none. If that takes over ``give_up_after`` passes, the job fails.
+
     ``temp_adjusted`` is the corrected value, and ``later_breaks`` the number of breaks it is
-    corrected for. A station's newest months, and stations without neighbours, stay as they are.
+    corrected for. A station's newest months stay as they are. ``n_neighbours`` is the most
+    neighbours that could be compared at any one time. With fewer than two no break can be put down
+    to the station, and ``checked`` is false: its adjustment of 0 then says nothing.
     """
     neighbours = written_table(
         nearest_stations(stations, n_neighbours, reach_km).select(STATION, "neighbour_id"),
@@ -54,16 +62,28 @@ def homogenize_monthly_series(
         }
     )
     adjusted = (F.col("temp_avg") + F.col("adjustment")).alias("temp_adjusted")
-    to_compare = neighbours
-    for _ in range(max_passes):
+    evidence, revisions = Scratch("steps"), Scratch("homogenized")
+    to_compare, compared = neighbours, None
+    for _ in range(give_up_after):
         steps = _pairwise_steps(series.select(*_STATION_TIME, adjusted), to_compare)
-        confirmed = written_table(_confirmed_breaks(steps, min_shift), "breaks")
+        votes = evidence.supersede(_votes(steps))
+        if compared is None:
+            most = votes.groupBy(STATION).agg(F.max("n_neighbours").alias("n_neighbours"))
+            compared = written_table(most, "compared")
+        confirmed = evidence.write(_confirmed_breaks(votes, min_shift))
         if confirmed.isEmpty():
-            break
-        breaks = _without_echoes(confirmed, neighbours)
-        series = written_table(_remove_breaks(series, breaks), "homogenized")
-        to_compare = _affected(neighbours, breaks)
-    return series.select(*STATION_MONTH, "temp_avg", "adjustment", adjusted, "later_breaks")
+            return series.join(compared, STATION, "left").select(
+                *STATION_MONTH,
+                "temp_avg",
+                "adjustment",
+                adjusted,
+                "later_breaks",
+                F.zeroifnull("n_neighbours").alias("n_neighbours"),
+                (F.zeroifnull("n_neighbours") >= _MIN_CONFIRMATIONS).alias("checked"),
+            )
+        series = revisions.supersede(_remove_breaks(series, _without_echoes(confirmed, neighbours)))
+        to_compare = _affected(neighbours, confirmed)
+    raise NoConvergenceError(f"Breaks were still being found after {give_up_after} passes.")
 
 
 def _pairwise_steps(values: DataFrame, neighbours: DataFrame) -> DataFrame:
@@ -99,24 +119,26 @@ def _pairwise_steps(values: DataFrame, neighbours: DataFrame) -> DataFrame:
     )
 
 
-def _confirmed_breaks(steps: DataFrame, min_shift: float) -> DataFrame:
+def _votes(steps: DataFrame) -> DataFrame:
+    """For each station and month, the step that its neighbours see, and how many are sure of it."""
+    strength = F.col("strength")
+    rises, falls = F.count_if(strength > _MIN_STRENGTH), F.count_if(strength < -_MIN_STRENGTH)
+    return steps.groupBy(*_STATION_TIME).agg(
+        F.median("step").alias("shift"),
+        # A mean, or a break would drift to the month in which most neighbours have a value.
+        F.abs(F.avg(strength)).alias("clarity"),
+        F.count("*").alias("n_neighbours"),
+        F.greatest(rises, falls).alias("votes"),
+    )
+
+
+def _confirmed_breaks(months: DataFrame, min_shift: float) -> DataFrame:
     """Months at which most neighbours see a step the same way, more clearly than at any near by."""
-    strength, votes = F.col("strength"), F.col("votes")
+    votes, claim = F.col("votes"), F.struct("clarity", "month_number")
     by_month = Window.partitionBy(STATION).orderBy("month_number")
     nearby = by_month.rangeBetween(-_SIDE_MONTHS, _SIDE_MONTHS)
-    claim = F.struct("clarity", "month_number")
     return (
-        steps.groupBy(*_STATION_TIME)
-        .agg(
-            F.median("step").alias("shift"),
-            # A mean, or a break would drift to the month in which most neighbours have a value.
-            F.abs(F.avg(strength)).alias("clarity"),
-            F.count("*").alias("n_neighbours"),
-            F.greatest(
-                F.count_if(strength > _MIN_STRENGTH), F.count_if(strength < -_MIN_STRENGTH)
-            ).alias("votes"),
-        )
-        .where((votes >= _MIN_CONFIRMATIONS) & (2 * votes > F.col("n_neighbours")))
+        months.where((votes >= _MIN_CONFIRMATIONS) & (2 * votes > F.col("n_neighbours")))
         .where(F.abs("shift") > min_shift)
         .withColumn("clearest", claim == F.max(claim).over(nearby))
         .where("clearest")

@@ -20,6 +20,7 @@ from skyledger.models import (
 )
 from skyledger.rules import DEFAULT_RULES
 from skyledger.schemas import STATION_DAY
+from skyledger.sources import files
 from skyledger.sources.dataset import Dataset
 from skyledger.workspace import checkpoint, new_folder
 
@@ -27,10 +28,13 @@ DEFAULT_FORECAST_START = datetime.date(2024, 1, 1)
 
 
 def frost_forecast(
-    spark: SparkSession, folder: str, start: datetime.date = DEFAULT_FORECAST_START
+    spark: SparkSession,
+    folder: str,
+    start: datetime.date = DEFAULT_FORECAST_START,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Each day's frost probability from ``start`` on, as forecast the evening before."""
-    return _backtest(Dataset(spark, folder), forecasts.fit_frost_model, start).select(
+    return _backtest(Dataset(spark, folder), forecasts.fit_frost_model, start, model_path).select(
         *STATION_DAY,
         (F.col("temp_min") < DEFAULT_RULES.freezing).alias("frost"),
         (F.col("temp_min_before") < DEFAULT_RULES.freezing).alias("frost_before"),
@@ -39,10 +43,13 @@ def frost_forecast(
 
 
 def next_day_max_forecast(
-    spark: SparkSession, folder: str, start: datetime.date = DEFAULT_FORECAST_START
+    spark: SparkSession,
+    folder: str,
+    start: datetime.date = DEFAULT_FORECAST_START,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Each day's maximum from ``start`` on, as forecast the evening before, with an 80% range."""
-    return _backtest(Dataset(spark, folder), forecasts.fit_max_model, start).select(
+    return _backtest(Dataset(spark, folder), forecasts.fit_max_model, start, model_path).select(
         *STATION_DAY, "temp_max", "temp_max_before", "forecast", "forecast_low", "forecast_high"
     )
 
@@ -92,11 +99,18 @@ def sensor_fault_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _backtest(
-    dataset: Dataset, fit: Callable[[DataFrame], PipelineModel], start: datetime.date
+    dataset: Dataset,
+    fit: Callable[[DataFrame], PipelineModel],
+    start: datetime.date,
+    model_path: str | None,
 ) -> DataFrame:
-    """Fit on the days before ``start``, save the model, and forecast the later days with it."""
+    """Forecast the days from ``start`` on with the model at ``model_path``.
+
+    If there is none yet, it is fitted on the earlier days and saved there.
+    """
     inputs = checkpoint(forecasts.forecast_inputs(dataset.readings()).dropna(subset="temp_max"))
     is_past = F.col("obs_date") < F.lit(start.isoformat()).cast("date")
-    model_path = new_folder(dataset.spark, "forecast-model")
-    fit(inputs.where(is_past)).save(model_path)
+    model_path = model_path or new_folder(dataset.spark, "forecast-model")
+    if not files.exists(dataset.spark, model_path):
+        fit(inputs.where(is_past)).save(model_path)
     return PipelineModel.load(model_path).transform(inputs.where(~is_past))

@@ -2,29 +2,56 @@
 
 A thermometer that reads five degrees high, a blocked rain gauge and a shaded light sensor all send
 plausible values. They show only against the neighbours, against the station's own habits, and
-against what its other sensors say about the day.
+against what its other sensors say about the day. A day is compared over just the clock hours that
+it has, so neither an outage nor a change of logging rate hides a fault or looks like one.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.network.regions import REGION_DAY, region_members
 from skyledger.operators import rollups
-from skyledger.schemas import REGION, STATION, STATION_DAY
-from skyledger.workspace import checkpoint
+from skyledger.operators.joins import join_lookup
+from skyledger.schemas import REGION, STATION, STATION_DAY, STATION_HOUR
+from skyledger.workspace import Scratch
+
+
+@dataclass(frozen=True)
+class Signal:
+    """What a day's hourly values of one ``measure`` come to, and the least spreads to judge it in.
+
+    Without such floors a signal that hardly ever varies, like rain in a dry region, would turn any
+    departure into a fault. A station's other days say less than its peers, least of all on rain.
+    """
 
-# The daily signals, each with the least spread it is measured in. Without such a floor a signal
-# that hardly ever varies, like rain in a dry region, would turn any departure into a fault.
-SIGNAL_FLOORS = {"temp_level": 0.3, "temp_swing": 0.1, "rain": 0.4, "light": 0.15}
-_MIN_PEERS = 3
+    measure: str
+    of_day: Callable[[Column], Column]
+    floor_with_peers: float
+    floor_alone: float
+
+
+_TWILIGHT_LUX = 300
+# Amounts go on a log scale, where a fault has the same size on a dull day and a bright one.
+SIGNALS = {
+    "temp_level": Signal("temp", F.avg, 0.3, 0.3),
+    "temp_swing": Signal("temp", lambda temp: F.log1p(F.max(temp) - F.min(temp)), 0.1, 0.1),
+    "rain": Signal("rain", lambda rain: F.log1p(F.max(rain)), 0.4, 1.0),
+    "light": Signal("lux", lambda lux: F.log1p(F.avg(lux) / _TWILIGHT_LUX), 0.15, 0.15),
+}
+_MEASURES = ("temp", "rain", "lux")
+# Of two stations that disagree, neither can be blamed.
+_MIN_CONSENSUS = 3
 _OWN_CONTEXT_DAYS = 15
+_HOURS_PER_READING = 3
+# Standard deviations per median absolute deviation, and between the 5th and 95th percentile.
+_SPREADS_PER_DEVIATION = 1.4826
+_SPREADS_APART = 3.29
 # Departures beyond this many spreads are left out when normal behaviour is learned.
 _NORMAL_LIMIT = 4.0
-# A spread is read off the 5th and 95th percentile, which lie 3.29 standard deviations apart. They
-# take in a station's local showers, but not yet its faults.
-_SPREAD_SHARES = [0.05, 0.5, 0.95]
-_SPREADS_APART = 3.29
 # Added to each learned variance, so that no mix of signals is ever held to be impossible.
 _RIDGE = 0.2
 
@@ -32,108 +59,147 @@ _RIDGE = 0.2
 def sensor_fault_scores(readings: DataFrame, stations: DataFrame, alarm: float = 6.0) -> DataFrame:
     """A ``score`` for every station-day, the ``signal`` most to blame, and whether it is suspect.
 
-    The score is the Mahalanobis distance of the day's departures, under a covariance learned
-    from the network's ordinary days. It is 1 or 2 on those. A missing sensor adds nothing.
+    The score is the Mahalanobis distance of the day's departures, under a covariance learned from
+    the network's ordinary days. It is 1 or 2 on those. A missing sensor adds nothing, and only a
+    day without any value has no score. ``baseline`` says what the signal was compared with:
+    ``peers`` where three stations of the region measured in the same hour, else ``own_history``,
+    which is far less sensitive. ``n_hours`` is the number of clock hours compared.
     """
-    days = checkpoint(_daily_signals(readings).join(region_members(stations), STATION, "left"))
-    departures = checkpoint(_standardise(_departures(days)))
-    precision = np.linalg.inv(_normal_covariance(departures))
+    scratch = Scratch("sensor-faults")
+    hours = scratch.write(_hourly_values(readings, stations))
+    departures = scratch.supersede(_departures(_with_expectations(_levelled(hours))))
+    days = scratch.supersede(_standardise(departures))
+    precision = np.linalg.inv(_normal_covariance(days))
 
-    names = list(SIGNAL_FLOORS)
-    values = [F.coalesce(name, F.lit(0.0)) for name in names]
+    values = _values()
     pulls = [sum(value * float(weight) for value, weight in zip(values, row)) for row in precision]
-    score = F.sqrt(F.abs(sum(value * pull for value, pull in zip(values, pulls))))
     # A signal's surprise is how far it lies from what the day's other signals lead one to expect.
     surprises = [
-        F.when(
-            F.isnotnull(name),
-            F.struct((F.abs(pull) / float(spread)).alias("surprise"), F.lit(name).alias("signal")),
-        )
-        for name, pull, spread in zip(names, pulls, np.sqrt(precision.diagonal()))
+        F.when(F.isnotnull(name), F.struct(F.abs(pull) / float(spread), F.col(name).alias("of")))
+        for name, pull, spread in zip(SIGNALS, pulls, np.sqrt(precision.diagonal()))
     ]
-    return departures.select(
-        *STATION_DAY,
-        score.alias("score"),
-        F.greatest(*surprises)["signal"].alias("signal"),
-        (score > alarm).alias("suspect"),
-    )
-
-
-def _daily_signals(readings: DataFrame) -> DataFrame:
-    """Amounts go on a log scale, where a fault has the same size on a dull day and a bright one."""
-
-    def log_of(amount: Column) -> Column:
-        return F.when(amount >= 0, F.log1p(amount))
-
-    signals = {
-        "temp_level": F.col("temp_mean"),
-        "temp_swing": log_of(F.col("temp_max") - F.col("temp_min")),
-        "rain": log_of(F.col("rain_qty")),
-        "light": log_of(F.col("lux_mean")),
-    }
-    # Part of a day says little about the whole, and an outage is no fault of the sensors.
-    usual_readings = F.median("n_readings").over(Window.partitionBy(STATION))
-    whole_day = F.col("n_readings") > usual_readings * 3 / 4
+    distance = F.sqrt(F.abs(sum(value * pull for value, pull in zip(values, pulls))))
     return (
-        rollups.summarise(readings, STATION_DAY)
-        .withColumn("whole_day", whole_day)
+        days.withColumn("blamed", F.greatest(*surprises)["of"])
+        .withColumn("score", F.when(F.isnotnull("blamed"), distance))
+        .withColumn("suspect", F.coalesce(F.col("score") > alarm, F.lit(False)))
         .select(
-            *STATION_DAY,
-            *[F.when(F.col("whole_day"), signal).alias(name) for name, signal in signals.items()],
+            *STATION_DAY, "score", "blamed.signal", "suspect", "blamed.baseline", "blamed.n_hours"
         )
     )
 
 
-def _departures(days: DataFrame) -> DataFrame:
-    """Each signal less the region's median of the day or, lacking peers, the station's own mean."""
-    consensus = (
-        days.where(F.isnotnull(REGION))
-        .groupBy(*REGION_DAY)
-        .agg(
-            *[
-                F.when(F.count(name) >= _MIN_PEERS, F.percentile_approx(name, 0.5, 1000)).alias(
-                    f"peers_{name}"
-                )
-                for name in SIGNAL_FLOORS
-            ]
-        )
+def _hourly_values(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    def not_negative(name: str) -> Column:
+        return F.when(F.col(name) < 0, 0.0).otherwise(F.col(name))
+
+    hours = rollups.summarise(readings, STATION_HOUR).select(
+        *STATION_HOUR,
+        F.col("temp_mean").alias("temp"),
+        not_negative("rain_qty").alias("rain"),
+        not_negative("lux_mean").alias("lux"),
     )
+    return join_lookup(hours, region_members(stations), [STATION], "obs_date", how="left")
+
+
+def _levelled(hours: DataFrame) -> DataFrame:
+    """Take out each station's usual warmth, or a consensus would move with who happens to log."""
+    days = hours.dropna(subset=REGION).groupBy(STATION, *REGION_DAY).agg(F.avg("temp").alias("own"))
+    regions = days.groupBy(*REGION_DAY).agg(_median(F.col("own")).alias("regional"))
+    offset = _median(F.col("own") - F.col("regional")).alias("offset")
+    offsets = days.join(regions, REGION_DAY).groupBy(STATION).agg(offset)
+    placed = join_lookup(hours, offsets, [STATION], "obs_date", how="left")
+    return placed.withColumn("temp", F.col("temp") - F.zeroifnull("offset"))
+
+
+def _with_expectations(hours: DataFrame) -> DataFrame:
+    """Add the region's median of each hour, and the station's mean of that hour on nearby days."""
+    medians = [
+        F.when(F.count(name) >= _MIN_CONSENSUS, _median(F.col(name))).alias(f"peers_{name}")
+        for name in _MEASURES
+    ]
+    consensus = hours.dropna(subset=REGION).groupBy(*REGION_DAY, "hour").agg(*medians)
     around = (
-        Window.partitionBy(STATION)
+        Window.partitionBy(STATION, "hour")
         .orderBy("day_number")
         .rangeBetween(-_OWN_CONTEXT_DAYS, _OWN_CONTEXT_DAYS)
     )
-    expected = {
-        name: F.coalesce(f"peers_{name}", F.avg(name).over(around)) for name in SIGNAL_FLOORS
-    }
-    # The days around a downpour say nothing about it, so only peers can call rain into doubt.
-    expected["rain"] = F.col("peers_rain")
     return (
-        days.join(consensus, REGION_DAY, "left")
+        hours.join(consensus, [*REGION_DAY, "hour"], "left")
         .withColumn("day_number", F.unix_date("obs_date"))
-        .select(
-            *STATION_DAY,
-            *[(F.col(name) - expected[name]).alias(name) for name in SIGNAL_FLOORS],
-            *[F.isnotnull(f"peers_{name}").alias(f"{name}_by_peers") for name in SIGNAL_FLOORS],
-        )
+        .withColumns({f"own_history_{name}": F.avg(name).over(around) for name in _MEASURES})
     )
 
 
+def _departures(hours: DataFrame) -> DataFrame:
+    """A row per station-day and signal: how far it is from the baseline's over the same hours."""
+
+    def against(baseline: str, signal: Signal, floor: float) -> Column:
+        own, expected = F.col(signal.measure), F.col(f"{baseline}_{signal.measure}")
+        both = own.isNotNull() & expected.isNotNull()
+        departure = signal.of_day(F.when(both, own)) - signal.of_day(F.when(both, expected))
+        comparison = F.struct(
+            departure.alias("departure"),
+            F.lit(baseline).alias("baseline"),
+            F.lit(floor).alias("floor"),
+            F.count_if(both).alias("n_hours"),
+            (F.max(F.when(both, F.col("hour"))) - F.min(F.when(both, F.col("hour")))).alias("span"),
+        )
+        return F.when(F.count_if(both) > 0, comparison)
+
+    def best(name: str, signal: Signal) -> Column:
+        by_peers = against("peers", signal, signal.floor_with_peers)
+        alone = against("own_history", signal, signal.floor_alone)
+        return F.struct(F.lit(name).alias("signal"), F.coalesce(by_peers, alone).alias("found"))
+
+    compared = F.array(*[best(name, signal) for name, signal in SIGNALS.items()]).alias("compared")
+    days = hours.groupBy(*STATION_DAY).agg(compared).select(*STATION_DAY, F.inline("compared"))
+    return days.select(*STATION_DAY, "signal", "found.*")
+
+
 def _standardise(departures: DataFrame) -> DataFrame:
-    """Departures from the station's usual one, measured in its usual spread."""
-    for name, floor in SIGNAL_FLOORS.items():
-        alike = Window.partitionBy(STATION, f"{name}_by_peers")
-        lower, middle, upper = (F.col("percentiles")[position] for position in range(3))
-        spread = F.greatest((upper - lower) / _SPREADS_APART, F.lit(floor))
-        departures = departures.withColumn(
-            "percentiles", F.percentile(name, _SPREAD_SHARES).over(alike)
-        ).withColumn(name, (F.col(name) - middle) / spread)
-    return departures.select(*STATION_DAY, *SIGNAL_FLOORS)
-
-
-def _normal_covariance(departures: DataFrame) -> np.ndarray:
-    size = len(SIGNAL_FLOORS)
-    values = [F.coalesce(name, F.lit(0.0)) for name in SIGNAL_FLOORS]
-    ordinary = departures.where(F.greatest(*map(F.abs, SIGNAL_FLOORS)) <= _NORMAL_LIMIT)
-    products = [F.coalesce(F.avg(a * b), F.lit(0.0)) for a in values for b in values]
-    return np.reshape(ordinary.agg(*products).first(), (size, size)) + _RIDGE * np.eye(size)
+    """A row per station-day, with each signal's departure from its usual one, in spreads.
+
+    A lasting fault must not widen its own yardstick. So a spread is the larger of the station's
+    median absolute deviation and of the range that the network's typical station keeps on nine
+    days in ten, which takes in local showers. Part of a day is allowed more.
+    """
+    kind, departure = ["signal", "baseline"], F.col("departure")
+    ends = F.percentile(departure, [0.05, 0.95])
+    typical = (
+        departures.groupBy(STATION, *kind)
+        .agg(((ends[1] - ends[0]) / _SPREADS_APART).alias("spread"))
+        .groupBy(*kind)
+        .agg(_median(F.col("spread")).alias("typical"))
+    )
+    alike = Window.partitionBy(STATION, *kind)
+    own = F.median(F.abs(departure)).over(alike) * _SPREADS_PER_DEVIATION
+    hours = F.least(F.col("n_hours") * _HOURS_PER_READING, F.col("span") + _HOURS_PER_READING)
+    spread = F.greatest(own, "typical", "floor") * F.sqrt(F.greatest(24 / hours, F.lit(1.0)))
+    judged = F.struct(F.col("value"), *kind, "n_hours")
+    return (
+        join_lookup(departures, typical, kind, STATION, how="left")
+        .repartition(STATION)
+        .withColumn("departure", departure - F.median(departure).over(alike))
+        .withColumn("value", departure / spread)
+        .withColumn("judged", F.when(departure.isNotNull(), judged))
+        .groupBy(*STATION_DAY)
+        .agg(*[F.max(F.when(F.col("signal") == x, F.col("judged"))).alias(x) for x in SIGNALS])
+    )
+
+
+def _normal_covariance(days: DataFrame) -> np.ndarray:
+    size, values = len(SIGNALS), _values()
+    largest = F.greatest(*[F.abs(F.col(name)["value"]) for name in SIGNALS])
+    products = [F.zeroifnull(F.avg(a * b)) for a in values for b in values]
+    moments = days.where(largest <= _NORMAL_LIMIT).agg(*products).first()
+    return np.reshape(moments, (size, size)) + _RIDGE * np.eye(size)
+
+
+def _values() -> list[Column]:
+    return [F.zeroifnull(F.col(name)["value"]) for name in SIGNALS]
+
+
+def _median(value: Column) -> Column:
+    """From a sketch of fixed size, since a region may hold a large share of all stations."""
+    return F.percentile_approx(value, 0.5, 1000)

@@ -4,6 +4,7 @@ import pytest
 
 from skyledger import cli, schemas
 from skyledger.catalog import all_queries
+from skyledger.models import forecasts
 from skyledger.sources.store import ReportStore
 from skyledger.streaming.regional_window import RegionalWindow
 from tests.awkward import write_dataset
@@ -76,6 +77,22 @@ def test_stream_with_a_static_table(spark, skyledger, dataset, tmp_path):
     assert tuples(windows, "region_id", "temp_avg") == [(7, 2)] * 4 + [(7, 3)] * 4
 
 
+@pytest.mark.parametrize(
+    ("kind", "outputs"),
+    [("frost", ["probability"]), ("maximum", ["forecast", "forecast_low", "forecast_high"])],
+)
+def test_saved_model_forecasts_tomorrow(spark, skyledger, tmp_path, monkeypatch, kind, outputs):
+    rows = [reading(f"2024-02-{day}", temp_c=day % 5 - 2) for day in range(10, 30)]
+    frame(spark, rows, schemas.RAW_READINGS).write.parquet(f"{tmp_path}/readings")
+    paths = f"--source {tmp_path}/readings --model {tmp_path}/model"
+    skyledger(f"train-forecast {kind} {paths}")
+    monkeypatch.setattr(forecasts, "fit_linear", lambda *_, **__: pytest.fail("trained again"))
+    skyledger(f"forecast {paths} --output {tmp_path}/forecast")
+    forecast = spark.read.parquet(f"{tmp_path}/forecast")
+    assert forecast.columns == ["station_id", "obs_date", *outputs]
+    assert tuples(forecast.dropna(), "obs_date") == [(on("2024-03-01"),)]
+
+
 def test_queries_are_listed_and_run_by_name(spark, skyledger, dataset, tmp_path, capsys):
     skyledger("list")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())

@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.models import forecasts, queries
+from skyledger.models import climate_types, forecasts, queries
 from skyledger.models.climate_types import station_climate_clusters
-from skyledger.models.homogenization import homogenize_monthly_series
+from skyledger.models.homogenization import NoConvergenceError, homogenize_monthly_series
 from skyledger.models.regional_series import regional_temperature_series
 from skyledger.models.return_levels import rain_return_levels
 from skyledger.models.seasonal_cycle import seasonal_temperature_model
@@ -199,6 +199,13 @@ def test_tomorrow_is_forecast_from_no_history_or_a_constant_one(spark, n_days):
     assert tuples(maximum, "forecast_low", "forecast", "forecast_high") == [(-3, -3, -3)]
 
 
+def test_backtest_reuses_the_model_at_its_path(spark, datasets, tmp_path, monkeypatch):
+    first = queries.frost_forecast(spark, datasets["sample"], model_path=f"{tmp_path}/frost")
+    monkeypatch.setattr(forecasts, "fit_frost_model", lambda _: pytest.fail("trained again"))
+    again = queries.frost_forecast(spark, datasets["sample"], model_path=f"{tmp_path}/frost")
+    assert_close(tuples(again, "probability"), tuples(first, "probability"), 1e-12)
+
+
 def test_sunshine_estimates_beat_the_mean_without_seeing_the_answer(spark, sample):
     days = view(
         sample.folder,
@@ -242,7 +249,12 @@ def test_climate_clusters_are_converged_tight_and_numbered_by_warmth(spark, samp
 
 @pytest.mark.parametrize(
     ("levels", "clusters"),
-    [([9, 0, 0, 0.1, 0.2], [3, 0, 0, 1, 2]), ([5, 1, 5], [1, 0, 1]), ([2, 2], [0, 0])],
+    [
+        ([9, 0, 0, 0.1, 0.2], [3, 0, 0, 1, 2]),
+        ([5, 1, 5], [1, 0, 1]),
+        ([2, 2], [0, 0]),
+        ([1e150, 3, -1e150], [2, 1, 0]),
+    ],
 )
 def test_few_distinct_curves_each_get_a_cluster(spark, levels, clusters):
     rows = [
@@ -255,41 +267,64 @@ def test_few_distinct_curves_each_get_a_cluster(spark, levels, clusters):
     assert tuples(found, "station_id", "cluster") == list(enumerate(clusters))
 
 
-def test_homogenization_undoes_planted_moves_and_spares_the_neighbours(spark):
-    chance = random.Random(4)
-    moves = {0: {201307: 1.5}, 1: {201101: -2.0, 201601: 1.0}}
-    weather = {y * 100 + m: chance.gauss(m, 2) for y in range(2008, 2020) for m in range(1, 13)}
+def test_clustering_that_does_not_converge_fails(sample, monkeypatch):
+    monkeypatch.setattr(climate_types, "_MOST_ITERATIONS", 1)
+    monkeypatch.setattr(climate_types, "_MOST_STARTS", 2)
+    with pytest.raises(RuntimeError, match="converged"):
+        station_climate_clusters(sample.temp_monthly())
 
-    def still_to_come(station: int, month: int) -> float:
-        return sum(shift for start, shift in moves.get(station, {}).items() if month < start)
 
+def still_to_come(moves: dict, station: int, month: int) -> float:
+    return sum(shift for start, shift in moves.get(station, {}).items() if month < start)
+
+
+def homogenized(spark, moves: dict, first_year: int, **options) -> list:
+    """Seven neighbours with the given moves, and a station that is not in the register."""
+    chance, years = random.Random(4), range(first_year, 2020)
+    weather = {y * 100 + m: chance.gauss(m, 2) for y in years for m in range(1, 13)}
     rows = [
-        month_row(key, month, temp_avg=chance.gauss(temp + key - still_to_come(key, month), 0.1))
+        month_row(key, m, temp_avg=chance.gauss(temp + key - still_to_come(moves, key, m), 0.1))
         for key in range(8)
-        for month, temp in weather.items()
+        for m, temp in weather.items()
         if chance.random() < 0.95
     ]
     stations = [station_row(key, 48 + key / 100, 11) for key in range(7)]
-    adjusted = homogenize_monthly_series(
-        frame(spark, rows, schemas.TEMP_MONTHLY), frame(spark, stations, schemas.STATIONS)
-    ).collect()
+    tables = frame(spark, rows, schemas.TEMP_MONTHLY), frame(spark, stations, schemas.STATIONS)
+    adjusted = homogenize_monthly_series(*tables, **options).collect()
     assert len(adjusted) == len(rows)
+    return adjusted
+
+
+def assert_undone(adjusted: list, moves: dict) -> None:
     for row in adjusted:
-        expected = still_to_come(row.station_id, row.year_month)
+        expected = still_to_come(moves, row.station_id, row.year_month)
         assert row.adjustment == pytest.approx(expected, abs=0.15 if expected else 0)
         assert row.temp_adjusted == row.temp_avg + row.adjustment
+        assert (row.n_neighbours, row.checked) == ((6, True) if row.station_id < 7 else (0, False))
 
 
-def test_fault_scores_single_out_planted_faults(spark):
+def test_homogenization_undoes_planted_moves_and_spares_the_neighbours(spark):
+    moves = {0: {201307: 1.5}, 1: {201101: -2.0, 201601: 1.0}}
+    assert_undone(homogenized(spark, moves, 2008), moves)
+
+
+def test_homogenization_takes_as_many_passes_as_it_needs_or_fails(spark):
+    # Each move is overshadowed by the larger one three years before, until that has been removed.
+    moves = {0: {200401: 12.0, 200701: 6.0, 201001: 3.2, 201301: 1.7, 201601: 0.9}}
+    assert_undone(homogenized(spark, moves, 2000), moves)
+    with pytest.raises(NoConvergenceError):
+        homogenized(spark, moves, 2000, give_up_after=5)
+
+
+def fault_scores(spark, faults: dict, logged_hours) -> dict:
+    """Scores by station and day for a region of five, and for station 9 without any peers."""
     chance, rows = random.Random(5), []
-    faults = {(0, 20): "temp_level", (1, 30): "temp_swing", (2, 40): "rain", (3, 50): "light"}
-    faults[9, 60] = "temp_swing"
     for day in range(90):
         level, clear = chance.gauss(10, 3), chance.random()
         rain = 30.0 if day == 40 else chance.choice([0.0, 0.0, 4.0])
         for station in (0, 1, 2, 3, 4, 9):
             fault, gauge = faults.get((station, day)), chance.uniform(0.8, 1.2)
-            for hour in range(0, 24, 3):
+            for hour in logged_hours(station, day):
                 sun = math.sin(math.pi * hour / 24)
                 temp = level + station + chance.gauss((4 + 6 * clear) * (sun - 0.6), 0.3)
                 temp = {"temp_level": temp + 5, "temp_swing": level + station}.get(fault, temp)
@@ -302,12 +337,29 @@ def test_fault_scores_single_out_planted_faults(spark):
                 rows.append(reading(time, station, **measures))
 
     stations = frame(spark, [station_row(key, region=1) for key in range(5)], schemas.STATIONS)
-    without_values = reading("2024-01-01", station=8)
-    scores = sensor_fault_scores(typed(spark, [*rows, without_values]), stations).collect()
-    assert len(scores) == 6 * 90 + 1
-    assert all(row.score >= 0 for row in scores)
-    assert faults == {
-        (row.station_id, (row.obs_date - on("2024-01-01")).days): row.signal
-        for row in scores
-        if row.suspect
-    }
+    sparse = [reading("2024-01-01", station=8), reading("2024-01-02", station=8, rain_day=1)]
+    scores = sensor_fault_scores(typed(spark, rows + sparse), stations).collect()
+    assert len(scores) == 6 * 90 + 2
+    return {(row.station_id, (row.obs_date - on("2024-01-01")).days): row for row in scores}
+
+
+def test_fault_scores_single_out_planted_faults(spark):
+    faults = {(0, 20): "temp_level", (1, 30): "temp_swing", (2, 40): "rain", (3, 50): "light"}
+    faults[9, 60] = "temp_swing"
+    scores = fault_scores(spark, faults, lambda station, day: range(0, 24, 3))
+    assert {key: row.signal for key, row in scores.items() if row.suspect} == faults
+    assert [key for key, row in scores.items() if row.score is None] == [(8, 0)]
+    assert (scores[0, 20].baseline, scores[9, 60].baseline) == ("peers", "own_history")
+
+
+def test_faults_show_however_long_they_last_and_whatever_part_of_a_day_is_logged(spark):
+    part_days = {(3, 10): range(8), (4, 11): range(8), (4, 12): range(11, 15), (4, 13): [12]}
+
+    def logged_hours(station: int, day: int):
+        return part_days.get((station, day), range(0, 24, 2 if station == 2 and day >= 60 else 1))
+
+    spells = {0: range(20, 27), 1: range(45, 65), 2: range(70, 73), 3: [10]}
+    faults = {(station, day): "temp_level" for station, spell in spells.items() for day in spell}
+    scores = fault_scores(spark, faults, logged_hours)
+    assert {key: row.signal for key, row in scores.items() if row.suspect} == faults
+    assert [scores[key].n_hours for key in part_days] == [8, 8, 4, 1]

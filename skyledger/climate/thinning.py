@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,28 +10,34 @@ from pyspark.sql import functions as F
 from skyledger.functions.periods import month_key
 from skyledger.operators.series import points
 from skyledger.schemas import DOUBLE, INT, LONG, STATION, STATION_DAY, TIME, struct
+from skyledger.shipping import ship_with_tasks
 from skyledger.sources.tables import Table
 
+ship_with_tasks(__name__)
+
 THINNED_SERIES = struct(station_id=LONG, ts=TIME, temp_c=DOUBLE, year_month=INT)
+_POINTS_PER_STEP = 512
 
 
 def thin_temperature_series(readings: DataFrame, tolerance: float = 0.5) -> DataFrame:
     """The points needed to keep every other within ``tolerance`` of the last kept one.
 
     A day's first point and its two extremes are always kept. Whether any other point is depends
-    on the point kept before it, which no window can express, so each task walks once through its
-    sorted days and remembers a single value.
+    on the point kept before it, which no window can express, so tasks walk through their sorted
+    days in NumPy. A point that repeats its predecessor is never kept, and is dropped beforehand.
     """
     time, temp = F.col("ts"), F.col("temp_c")
-    whole_day = (
-        Window.partitionBy(*STATION_DAY)
-        .orderBy(time)
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
+    in_day = Window.partitionBy(*STATION_DAY).orderBy(time)
+    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     anchors = [F.min(time), *[F.min_by(time, F.struct(value, time)) for value in (temp, -temp)]]
+    marks = {
+        "anchor": time.isin(*[anchor.over(whole_day) for anchor in anchors]),
+        "changed": temp != F.lag(temp).over(in_day),
+    }
     series = (
         points(readings, "temp_c")
-        .withColumn("anchor", time.isin(*[anchor.over(whole_day) for anchor in anchors]))
+        .withColumns(marks)
+        .where("anchor OR changed")
         .sortWithinPartitions(*STATION_DAY, time)
         .select(STATION, time, temp, "anchor")
     )
@@ -38,15 +45,36 @@ def thin_temperature_series(readings: DataFrame, tolerance: float = 0.5) -> Data
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = 0.0
         for batch in batches:
-            keep = batch["anchor"].to_numpy(zero_copy_only=False).tolist()
-            for position, value in enumerate(batch["temp_c"].to_numpy().tolist()):
-                if keep[position] or abs(value - held) > tolerance:
-                    keep[position], held = True, value
-            yield batch.filter(pa.array(keep, pa.bool_()))
+            values = np.append(held, batch["temp_c"])
+            with np.errstate(invalid="ignore"):
+                keep = _points_to_keep(values, np.append(True, batch["anchor"]), tolerance)
+            held = values[keep][-1]
+            yield batch.filter(keep[1:])
 
     return series.mapInArrow(walk, series.schema).drop("anchor")
 
 
+def _points_to_keep(values: np.ndarray, anchors: np.ndarray, tolerance: float) -> np.ndarray:
+    """Walk on from every point that is certain to be kept, all at once, up to the next such point.
+
+    The fewer walks are left, the further each looks ahead, so a dense day takes about one step per
+    kept point.
+    """
+    keep = anchors | (np.abs(np.diff(values, prepend=values[0])) > 2 * tolerance)
+    at = np.flatnonzero(keep)
+    held, ends = values[at], np.append(at[1:], len(values))
+    while len(at):
+        ahead = at[:, None] + np.arange(1, _POINTS_PER_STEP // len(at) + 2)
+        ahead = np.minimum(ahead, ends[:, None] - 1)
+        leaves = np.abs(values[ahead] - held[:, None]) > tolerance
+        left = leaves.any(axis=1)
+        at = np.where(left, at + 1 + leaves.argmax(axis=1), ahead[:, -1])
+        keep[at[left]], held[left] = True, values[at[left]]
+        going_on = at < ends - 1
+        at, held, ends = at[going_on], held[going_on], ends[going_on]
+    return keep
+
+
 def store_thinned_series(readings: DataFrame, root: str, tolerance: float = 0.5) -> DataFrame:
     """Write the thinned series to ``root/thinned_series`` and return it as read back."""
     table = Table(readings.sparkSession, f"{root}/thinned_series", THINNED_SERIES, [STATION, "ts"])

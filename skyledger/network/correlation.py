@@ -22,6 +22,7 @@ CORRELATIONS = struct(
 )
 # Changes that agree to this many decimals count as constant, and have no correlation.
 _CONSTANT_DECIMALS = 6
+_LEAST_VARIATION = 1e-4
 
 
 def station_correlation(
@@ -61,18 +62,35 @@ def _correlate_tile(tile: pd.DataFrame, min_days: int) -> pd.DataFrame:
         line[np.searchsorted(days, own_days)] = own_changes
 
     ids, blocks, known = tile[STATION].to_numpy(), tile["block"].to_numpy(), ~np.isnan(changes)
-    common_days = known.astype(float) @ known.T.astype(float)
+    with np.errstate(all="ignore"):
+        common_days, correlations, trusted = _all_pairs(changes, known)
     in_tile = (ids[:, None] < ids) & (tile["partner"].to_numpy()[:, None] == blocks)
-    region, pairs = tile[REGION].iloc[0], []
-    for a, b in zip(*np.nonzero(in_tile & (common_days >= min_days))):
+    wanted = in_tile & (common_days >= min_days)
+    for a, b in zip(*np.nonzero(wanted & ~trusted)):
         common = known[a] & known[b]
-        correlation = _pearson(changes[a, common], changes[b, common])
-        pairs.append((ids[a], ids[b], region, common.sum(), correlation))
-    return pd.DataFrame(pairs, columns=CORRELATIONS.names)
+        correlations[a, b] = _pearson(changes[a, common], changes[b, common])
+    a, b = np.nonzero(wanted)
+    columns = [ids[a], ids[b], tile[REGION].to_numpy()[a], common_days[a, b], correlations[a, b]]
+    return pd.DataFrame(dict(zip(CORRELATIONS.names, columns)))
 
 
-def _pearson(x: np.ndarray, y: np.ndarray) -> float | None:
+def _all_pairs(changes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every two rows: their common days, their correlation, and whether to trust that.
+
+    Masked matrix products give each sum over just the common days. Where a series is nearly
+    constant on those, the sums cancel, and the pair has to be worked out from its values.
+    """
+    mask = known.astype(float)
+    centred = np.where(known, changes - np.nanmedian(changes, axis=1, keepdims=True), 0)
+    counts, sums, squares = mask @ mask.T, centred @ mask.T, centred**2 @ mask.T
+    scatter = squares - sums**2 / counts
+    correlations = (centred @ centred.T - sums * sums.T / counts) / np.sqrt(scatter * scatter.T)
+    varies = scatter > _LEAST_VARIATION * np.maximum(squares, counts)
+    return counts.astype(np.int64), correlations.clip(-1, 1), varies & varies.T
+
+
+def _pearson(x: np.ndarray, y: np.ndarray) -> float:
     if any(np.ptp(values.round(_CONSTANT_DECIMALS)) == 0 for values in (x, y)):
-        return None
+        return np.nan
     x, y = x - x.mean(), y - y.mean()
     return float(np.clip(x @ y / np.sqrt((x @ x) * (y @ y)), -1, 1))

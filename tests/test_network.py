@@ -4,6 +4,7 @@ import datetime
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from skyledger import schemas
@@ -91,3 +92,24 @@ def test_correlations_do_not_depend_on_the_tiling(spark, datasets, block_size):
     expected = run_sql(sql_definition(queries.station_correlation), dataset.folder)
     assert_same_rows(tiled.toArrow(), expected)
     assert 0 < expected["correlation"].null_count < expected.num_rows
+
+
+def test_correlations_match_numpy_and_are_null_for_a_constant_change(spark):
+    chance, first = np.random.default_rng(1), datetime.date(2024, 1, 1)
+    temps = chance.normal(size=(6, 80)) + chance.normal(size=80)
+    temps[1, ::9] = temps[2, 31:] = temps[3, 30:] = np.nan
+    # Station 4 changes evenly just while station 2 has values, and station 5 very nearly so.
+    temps[4, :31] = np.arange(31) / 10
+    temps[5] = 1000 * np.arange(80) + temps[0] / 1000
+    rows = [
+        day_row(station, first + datetime.timedelta(day), temp_avg=temp)
+        for (station, day), temp in np.ndenumerate(temps)
+    ]
+    stations = frame(spark, [station_row(key, region=1) for key in range(6)], schemas.STATIONS)
+    changes, expected = np.diff(temps), []
+    for a, b in combinations([0, 1, 2, 4, 5], 2):
+        both = changes[[a, b]][:, ~np.isnan(changes[a] + changes[b])]
+        correlation = None if (a, b) == (2, 4) else pytest.approx(np.corrcoef(both)[0, 1], abs=1e-9)
+        expected += [(a, b, 1, both.shape[1], correlation)] if both.shape[1] >= 30 else []
+    found = station_correlation(frame(spark, rows, schemas.DAILY), stations, block_size=3)
+    assert tuples(found) == expected

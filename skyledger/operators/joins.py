@@ -44,6 +44,17 @@ def join_lookup(
     return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def with_hot_mark(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``hot``: true where a key has more rows than a task should get, roughly, else null."""
+    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    # A count that depends on every column lets Spark reuse the shuffle that made ``rows``.
+    size = F.sum(F.pmod(F.hash(*rows.columns), F.lit(3))).alias("size")
+    sizes = rows.groupBy(*keys).agg(size).where(F.col("size") >= limit)
+    hot = sizes.orderBy(F.desc("size"), *keys).limit(_MOST_HOT_KEYS)
+    marks = F.broadcast(hot.select(*keys, F.lit(True).alias("hot")))
+    return rows.join(marks, list(keys), "left").select(*rows.columns, "hot")
+
+
 def _hot_keys(rows: DataFrame, keys: list[str], rows_per_part: int) -> DataFrame:
     """The hot keys, each with the number of ``_parts`` to split it into."""
     sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_part).alias("_parts"))

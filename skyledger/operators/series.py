@@ -12,24 +12,31 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import MICROS_PER_DAY, micros_of_day
+from skyledger.operators.joins import with_hot_mark
 from skyledger.schemas import STATION
 from skyledger.session import shuffle_partitions
 
 SLICES_PER_DAY_SETTING = "spark.skyledger.slicesPerDay"
 
 
-def with_time_slice(rows: DataFrame, time: str = "ts") -> DataFrame:
-    """Add ``slice``, a number that rises with the time and never spans two dates.
+def with_time_slice(
+    rows: DataFrame, time: str = "ts", keys: Sequence[str] = (STATION,)
+) -> DataFrame:
+    """Add ``slice``, a number that rises with a series' time and never spans two dates.
 
-    By default a year has at least as many slices as a shuffle has tasks, so even a single station
-    keeps all of them busy: whole days on a small cluster, minutes on a very large one.
+    An ordinary series is cut into days. For one with more rows than a task should get, a year has
+    at least as many slices as a shuffle has tasks, so even a single station keeps all of them busy:
+    whole days on a small cluster, minutes on a very large one.
     """
     spark = rows.sparkSession
     enough = math.ceil(shuffle_partitions(spark) / 365)
     per_day = int(spark.conf.get(SLICES_PER_DAY_SETTING, str(enough)))
     day = F.unix_date(F.col(time).cast("date")).cast("long")
-    part = F.floor(micros_of_day(F.col(time)) * per_day / MICROS_PER_DAY) if per_day > 1 else 0
-    return rows.withColumn("slice", day * per_day + part)
+    if per_day == 1:
+        return rows.withColumn("slice", day)
+    marked = with_hot_mark(rows, keys) if keys else rows.withColumn("hot", F.lit(True))
+    part = F.when(F.col("hot"), F.floor(micros_of_day(F.col(time)) * per_day / MICROS_PER_DAY))
+    return marked.withColumn("slice", day * per_day + F.zeroifnull(part)).drop("hot")
 
 
 def points(readings: DataFrame, *measures: str) -> DataFrame:
@@ -79,7 +86,7 @@ def running_before(
         window = Window.partitionBy(*partition).orderBy(F.asc_nulls_first(order))
         return aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    sliced = with_time_slice(rows, time)
+    sliced = with_time_slice(rows, time, keys)
     # Both branches read the same columns of ``rows``, so Spark computes its shuffle only once.
     others = [name for name in rows.columns if name not in (*keys, time, value)]
     leaders = (

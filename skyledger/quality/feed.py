@@ -10,7 +10,7 @@ from skyledger.operators.medians import describe_values
 from skyledger.operators.series import running_before, with_neighbours
 from skyledger.schemas import MEASURES, STATION, STATION_DAY, STATION_MONTH
 from skyledger.sources.readings import parse_readings
-from skyledger.workspace import written_table
+from skyledger.workspace import Scratch
 
 
 def reading_quality_report(raw: DataFrame, stations: DataFrame) -> DataFrame:
@@ -88,9 +88,10 @@ def reading_gaps(readings: DataFrame, factor: int = 3) -> DataFrame:
     """Steps between a station's readings that exceed ``factor`` times its median step."""
     linked = with_neighbours(readings.select(STATION, "ts").distinct())
     micros = clock.micros_between(F.col("ts"), F.col("next_ts"))
-    steps = written_table(linked.select(STATION, "ts", micros.alias("micros")), "steps")
+    scratch = Scratch("gaps")
+    steps = scratch.write(linked.select(STATION, "ts", micros.alias("micros")))
     usual = describe_values(steps, [STATION], "micros").select(STATION, "middle_sum", "median")
-    return (
+    return scratch.supersede(
         join_lookup(steps, usual, [STATION], spread_by="ts")
         .where(2 * F.col("micros") > factor * F.col("middle_sum"))
         .select(

@@ -3,6 +3,7 @@
 import re
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from skyledger.operators.series import SLICES_PER_DAY_SETTING, with_time_slice
 from skyledger.plans import reports, transfer
 from skyledger.schemas import STATION_MONTH
 from skyledger.sources.dataset import Dataset
-from skyledger.sources.readings import scan_readings
+from skyledger.sources.readings import scan_readings, typed_readings
 from tests.awkward import DENSE_STATION
 from tests.builders import on, settings
 from tests.comparison import assert_same_rows, run_sql
@@ -49,6 +50,21 @@ def final_plan(rows) -> str:
         return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(dataset: Dataset, name: str) -> int:
+    """How many raw readings a query takes in, over all the Spark jobs that it runs."""
+    counter, raw = dataset.spark.sparkContext.accumulator(0), dataset.raw_readings()
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    counted = typed_readings(raw.mapInArrow(count, raw.schema))
+    with patch.object(Dataset, "readings", return_value=counted):
+        all_queries()[name](dataset.spark, dataset.folder).toArrow()
+    return counter.value
+
+
 @pytest.fixture(scope="module")
 def dataset(spark, datasets):
     return Dataset(spark, datasets["awkward"])
@@ -67,6 +83,24 @@ def test_daily_report_scans_and_parses_once_and_shuffles_twice(dataset):
     assert not re.search("Python|Pandas|Arrow|Join|rain_month", plan)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "refresh_monthly",
+        "temp_stats_monthly",
+        "yearly_climate_summary",
+        "legacy_monthly_differences",
+    ],
+)
+def test_monthly_work_scans_the_readings_once(dataset, name):
+    assert rows_scanned(dataset, name) == dataset.raw_readings().count()
+
+
+def test_month_is_chosen_before_raw_times_are_parsed(spark, dataset):
+    plan = final_plan(all_queries()["filter_month"](spark, dataset.folder))
+    assert re.search(r"PushedFilters: \[[^\]]*StringContains\(ts,2024-02-\)", plan)
+
+
 def test_sunshine_report_reads_three_columns(dataset):
     plan = final_plan(reports.sun_stats_monthly(dataset.readings()))
     assert "ReadSchema: struct<station_id:bigint,ts:string,lux:double>" in plan
@@ -133,15 +167,26 @@ def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, d
         assert_matches_sql(dataset, name)
 
 
-def test_time_slices_get_finer_on_a_larger_cluster(spark, dataset):
-    dense_day = dataset.readings().where(f"station_id = {DENSE_STATION} AND day = 31")
-    with settings(spark, {"spark.sql.shuffle.partitions": 20_000}):
-        finer = with_time_slice(dense_day)
-    assert with_time_slice(dense_day).select("slice").distinct().count() == 1
-    assert finer.select("slice").distinct().count() == 55
+def test_only_a_dense_station_gets_finer_slices_on_a_larger_cluster(spark, dataset):
+    def most_slices_of_a_day(sliced) -> dict[bool, int]:
+        days = sliced.groupBy("station_id", "obs_date").agg(F.count_distinct("slice").alias("n"))
+        return dict(days.groupBy(F.col("station_id") == DENSE_STATION).max("n").collect())
+
+    readings = dataset.readings()
+    large = {"spark.sql.shuffle.partitions": 20_000, HOT_KEY_ROWS_SETTING: readings.count() // 4}
+    with settings(spark, large):
+        finer = with_time_slice(readings)
+    assert most_slices_of_a_day(with_time_slice(readings)) == {False: 1, True: 1}
+    assert most_slices_of_a_day(finer) == {False: 1, True: 55}
+
+
+def test_finding_the_dense_stations_takes_no_further_scan(spark, dataset):
+    with settings(spark, {SLICES_PER_DAY_SETTING: 55, HOT_KEY_ROWS_SETTING: 100}):
+        assert rows_scanned(dataset, "hourly_rain") == dataset.raw_readings().count()
 
 
-@pytest.mark.parametrize("slices_per_day", [3, 1000])
-def test_results_do_not_depend_on_the_time_slices(spark, dataset, slices_per_day):
-    with settings(spark, {SLICES_PER_DAY_SETTING: slices_per_day}), ThreadPoolExecutor(5) as pool:
+@pytest.mark.parametrize(("slices_per_day", "hot_rows"), [(3, 0), (1000, 1000)])
+def test_results_do_not_depend_on_the_time_slices(spark, dataset, slices_per_day, hot_rows):
+    finer = {SLICES_PER_DAY_SETTING: slices_per_day, HOT_KEY_ROWS_SETTING: hot_rows}
+    with settings(spark, finer), ThreadPoolExecutor(5) as pool:
         list(pool.map(partial(assert_matches_sql, dataset), SLICED_QUERIES))

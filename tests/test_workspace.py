@@ -4,7 +4,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from skyledger.workspace import new_folder, shared_folder
+from skyledger.sources import files
+from skyledger.workspace import Scratch, new_folder, shared_folder
 
 
 def session(master: str, checkpoint_dir: str | None) -> Mock:
@@ -33,3 +34,11 @@ def test_local_session_falls_back_to_a_temporary_folder(tmp_path, monkeypatch):
     folder = shared_folder(spark)
     assert folder.startswith(str(tmp_path))
     spark.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
+def test_scratch_drops_only_its_own_earlier_tables(spark):
+    scratch, other = Scratch("loop"), Scratch("loop").write(spark.range(1))
+    first = scratch.write(spark.range(3))
+    second = scratch.supersede(first.where("id > 0"))
+    assert not files.exists(spark, first.inputFiles()[0])
+    assert (second.count(), other.count()) == (2, 1)

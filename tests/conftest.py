@@ -27,11 +27,16 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+class _Datasets(dict):
+    """Looks the samples up on demand, so that tests on generated data run without them."""
+
+    def __missing__(self, name: str) -> str:
+        return sample_folder({"sample": "sf0.001", "larger_sample": "sf0.01"}[name])
+
+
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory) -> dict[str, str]:
-    return {
-        "sample": sample_folder("sf0.001"),
-        "larger_sample": sample_folder("sf0.01"),
-        "awkward": write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables()),
-        "empty": write_dataset(tmp_path_factory.mktemp("empty"), {}),
-    }
+    return _Datasets(
+        awkward=write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables()),
+        empty=write_dataset(tmp_path_factory.mktemp("empty"), {}),
+    )

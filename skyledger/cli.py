@@ -18,7 +18,7 @@ from skyledger.session import build_session
 from skyledger.sources import files
 from skyledger.sources.archives import LOGGER_TABLE, read_archive_files
 from skyledger.sources.dataset import Dataset
-from skyledger.sources.readings import scan_readings
+from skyledger.sources.readings import dense_stations, scan_readings
 from skyledger.sources.store import ReportStore
 from skyledger.streaming.current_conditions import CurrentConditions
 from skyledger.streaming.daily_close import DailyClose
@@ -92,26 +92,29 @@ def load_history(spark: SparkSession, options: argparse.Namespace) -> None:
 def rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build one report over all history, replacing the stored table."""
     readings, store = scan_readings(spark, options.source), ReportStore(spark, options.store)
-    rebuild_report(options.report, readings, store)
+    dense = dense_stations(spark, options.source) if options.report == "daily_stats" else None
+    rebuild_report(options.report, readings, store, dense=dense)
 
 
 def close_month(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add last month's missing days to the daily table."""
     run_date, store = _run_date(options), ReportStore(spark, options.store)
     readings = scan_readings(spark, options.source, last_finished_month(run_date))
-    daily_jobs.close_previous_month(readings, store, run_date, Rules(legacy=options.legacy))
+    rules, dense = Rules(legacy=options.legacy), dense_stations(spark, options.source)
+    daily_jobs.close_previous_month(readings, store, run_date, rules, dense)
 
 
 def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add the missing days of all finished months to the daily table."""
     readings, store = scan_readings(spark, options.source), ReportStore(spark, options.store)
-    daily_jobs.backfill_daily_stats(readings, store, _run_date(options))
+    dense = dense_stations(spark, options.source)
+    daily_jobs.backfill_daily_stats(readings, store, _run_date(options), dense=dense)
 
 
 def repair_late_days(spark: SparkSession, options: argparse.Namespace) -> None:
     """Correct the days whose readings came after the end of their month."""
     readings, store = scan_readings(spark, options.source), ReportStore(spark, options.store)
-    daily_jobs.repair_late_days(readings, store)
+    daily_jobs.repair_late_days(readings, store, dense=dense_stations(spark, options.source))
 
 
 def refresh_monthly(spark: SparkSession, options: argparse.Namespace) -> None:

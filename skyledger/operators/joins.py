@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.workspace import checkpoint
@@ -32,7 +32,7 @@ def join_lookup(
     if lookup.count() <= int(settings.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS))):
         return rows.join(F.broadcast(lookup), keys, how)
 
-    hot_keys = _hot_keys(rows, keys, int(settings.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS))))
+    hot_keys = _hot_keys(rows, keys, hot_key_rows(rows.sparkSession))
     parts = F.coalesce("_parts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -44,12 +44,16 @@ def join_lookup(
     return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The most rows of one key that a task should get."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+
+
 def with_hot_mark(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``hot``: true where a key has more rows than a task should get, roughly, else null."""
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
     # A count that depends on every column lets Spark reuse the shuffle that made ``rows``.
     size = F.sum(F.pmod(F.hash(*rows.columns), F.lit(3))).alias("size")
-    sizes = rows.groupBy(*keys).agg(size).where(F.col("size") >= limit)
+    sizes = rows.groupBy(*keys).agg(size).where(F.col("size") >= hot_key_rows(rows.sparkSession))
     hot = sizes.orderBy(F.desc("size"), *keys).limit(_MOST_HOT_KEYS)
     marks = F.broadcast(hot.select(*keys, F.lit(True).alias("hot")))
     return rows.join(marks, list(keys), "left").select(*rows.columns, "hot")

@@ -196,13 +196,27 @@ def temperature_statistics(
     )
 
 
-def tally_readings(readings: DataFrame) -> DataFrame:
-    """All that the daily report needs, in one row per station, clock hour and temperature."""
-    return readings.groupBy(*STATION_HOUR, "temp_c").agg(
-        F.count("temp_c").alias("n_temp"),
-        F.max("rain_day").alias("rain_qty"),
-        F.sum("lux").alias("lux_sum"),
+def tally_readings(readings: DataFrame, dense: Sequence[int] | None = None) -> DataFrame:
+    """All that the daily report needs, in one row per station, clock hour and temperature.
+
+    That hardly shrinks an ordinary station, and costs a shuffle. So if the ``dense`` stations are
+    known, only they are condensed, and each reading of the others is a tally by itself.
+    """
+    if dense is None:
+        return readings.groupBy(*STATION_HOUR, "temp_c").agg(
+            F.count("temp_c").alias("n_temp"),
+            F.max("rain_day").alias("rain_qty"),
+            F.sum("lux").alias("lux_sum"),
+        )
+    is_dense = F.col(STATION).isin(*dense)
+    singles = readings.where(~is_dense | F.isnull(STATION)).select(
+        *STATION_HOUR,
+        "temp_c",
+        F.isnotnull("temp_c").cast("long").alias("n_temp"),
+        F.col("rain_day").alias("rain_qty"),
+        F.col("lux").alias("lux_sum"),
     )
+    return singles.unionByName(tally_readings(readings.where(is_dense))) if dense else singles
 
 
 def daily_measures(tallies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

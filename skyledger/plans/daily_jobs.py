@@ -1,6 +1,10 @@
-"""Jobs that keep the daily table current. Each can be repeated or restarted at any point."""
+"""Jobs that keep the daily table current. Each can be repeated or restarted at any point.
+
+``dense`` names the source's ``dense_stations``, if known, which saves the daily report a shuffle.
+"""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,20 +21,29 @@ from skyledger.workspace import checkpoint
 
 
 def close_previous_month(
-    readings: DataFrame, store: ReportStore, run_date: datetime.date, rules: Rules = DEFAULT_RULES
+    readings: DataFrame,
+    store: ReportStore,
+    run_date: datetime.date,
+    rules: Rules = DEFAULT_RULES,
+    dense: Sequence[int] | None = None,
 ) -> DataFrame:
     """Add the missing days of the month before ``run_date``, and return the daily table.
 
     A stored day is never revised, and an earlier ``run_date`` makes up for a missed close.
     """
     month = months.filter_month(readings, periods.last_finished_month(run_date))
-    with staging_table(reports.daily_stats(month, rules), store.root, "daily_stats") as staged:
+    days = reports.daily_stats(month, rules, dense)
+    with staging_table(days, store.root, "daily_stats") as staged:
         store.daily.insert_if_absent(staged)
     return store.daily.read()
 
 
 def backfill_daily_stats(
-    readings: DataFrame, store: ReportStore, run_date: datetime.date, rules: Rules = DEFAULT_RULES
+    readings: DataFrame,
+    store: ReportStore,
+    run_date: datetime.date,
+    rules: Rules = DEFAULT_RULES,
+    dense: Sequence[int] | None = None,
 ) -> DataFrame:
     """Add the missing days of every month finished by ``run_date``, and return those rows.
 
@@ -40,13 +53,16 @@ def backfill_daily_stats(
     finished = readings.where(F.col("year_month") <= periods.last_finished_month(run_date))
     missing = new_keys(finished.select(*DAILY_KEY).distinct(), stored, DAILY_KEY)
     incomplete = months.restrict_to(readings, months.distinct_months(missing), STATION_MONTH)
-    added = checkpoint(new_keys(reports.daily_stats(incomplete, rules), stored, DAILY_KEY))
+    added = checkpoint(new_keys(reports.daily_stats(incomplete, rules, dense), stored, DAILY_KEY))
     store.daily.append(added)
     return added
 
 
 def repair_late_days(
-    readings: DataFrame, store: ReportStore, rules: Rules = DEFAULT_RULES
+    readings: DataFrame,
+    store: ReportStore,
+    rules: Rules = DEFAULT_RULES,
+    dense: Sequence[int] | None = None,
 ) -> DataFrame:
     """Recompute and upsert each day with a reading that arrived after its month had ended.
 
@@ -57,7 +73,7 @@ def repair_late_days(
         raise ValueError("Single days cannot be recomputed under legacy day numbering.")
     late = readings.where(periods.month_key(F.col("received_at")) > F.col("year_month"))
     late_days = months.restrict_to(readings, late.select(*DAILY_KEY).distinct(), DAILY_KEY)
-    repaired = checkpoint(reports.daily_stats(late_days, rules))
+    repaired = checkpoint(reports.daily_stats(late_days, rules, dense))
 
     stored = store.daily.read(months.list_months(repaired))
     updates = existing_keys(repaired, stored, DAILY_KEY).withColumn("action", F.lit("update"))

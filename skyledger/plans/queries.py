@@ -10,6 +10,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.concurrency import together
 from skyledger.functions import periods
 from skyledger.operators import months, rollups
 from skyledger.plans import daily_jobs, drills, legacy, monthly_jobs, transfer
@@ -25,8 +26,8 @@ DEFAULT_FIRST_RUN_DATE = datetime.date(2023, 12, 16)
 
 def daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Build the daily report over all history."""
-    readings = Dataset(spark, folder).readings()
-    return rebuild_report("daily_stats", readings, _new_store(spark))
+    dataset, store = Dataset(spark, folder), _new_store(spark)
+    return rebuild_report("daily_stats", dataset.readings(), store, dense=dataset.dense_stations())
 
 
 def temp_stats_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +66,8 @@ def close_previous_month(
     """The stored daily table after adding last month's missing days."""
     dataset = Dataset(spark, folder)
     readings = dataset.readings(periods.last_finished_month(run_date))
-    return daily_jobs.close_previous_month(readings, _daily_store(dataset), run_date)
+    store, dense = _prepare_daily_job(dataset)
+    return daily_jobs.close_previous_month(readings, store, run_date, dense=dense)
 
 
 def backfill_daily_stats(
@@ -73,13 +75,15 @@ def backfill_daily_stats(
 ) -> DataFrame:
     """The days added to the stored daily table by catching up on all finished months."""
     dataset = Dataset(spark, folder)
-    return daily_jobs.backfill_daily_stats(dataset.readings(), _daily_store(dataset), run_date)
+    store, dense = _prepare_daily_job(dataset)
+    return daily_jobs.backfill_daily_stats(dataset.readings(), store, run_date, dense=dense)
 
 
 def repair_late_days(spark: SparkSession, folder: str) -> DataFrame:
     """The days corrected in the stored daily table because readings came after the month's end."""
     dataset = Dataset(spark, folder)
-    return daily_jobs.repair_late_days(dataset.readings(), _daily_store(dataset))
+    store, dense = _prepare_daily_job(dataset)
+    return daily_jobs.repair_late_days(dataset.readings(), store, dense=dense)
 
 
 def refresh_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,7 +173,8 @@ def _new_store(spark: SparkSession) -> ReportStore:
     return ReportStore(spark, new_folder(spark, "reports"))
 
 
-def _daily_store(dataset: Dataset) -> ReportStore:
+def _prepare_daily_job(dataset: Dataset) -> tuple[ReportStore, list[int]]:
+    """A store loaded with the stored daily report, and the dense stations."""
     store = _new_store(dataset.spark)
-    store.daily.create(dataset.daily())
-    return store
+    steps = [dataset.dense_stations, lambda: store.daily.create(dataset.daily())]
+    return store, together(dataset.spark, steps)[0]

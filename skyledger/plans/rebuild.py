@@ -1,5 +1,7 @@
 """Building a report afresh over all history, as after a change of rules."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from skyledger.plans import reports
@@ -15,12 +17,17 @@ REPORTS = {
 
 
 def rebuild_report(
-    name: str, readings: DataFrame, store: ReportStore, rules: Rules = DEFAULT_RULES
+    name: str,
+    readings: DataFrame,
+    store: ReportStore,
+    rules: Rules = DEFAULT_RULES,
+    dense: Sequence[int] | None = None,
 ) -> DataFrame:
     """Replace the store's table of that name, and return it as read back.
 
-    Stored periods that ``readings`` do not cover are gone afterwards.
+    Stored periods that ``readings`` do not cover are gone afterwards. ``dense`` is passed on to
+    the daily report.
     """
-    table = store.table(name)
-    table.replace(REPORTS[name](readings, rules))
+    table, hints = store.table(name), {"dense": dense} if name == "daily_stats" else {}
+    table.replace(REPORTS[name](readings, rules, **hints))
     return table.read()

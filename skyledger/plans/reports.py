@@ -4,6 +4,8 @@ Missing values are skipped, while repeated and implausible ones count like any o
 values, counts are 0 and other statistics null.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +24,14 @@ MONTHLY_STATISTICS = list(
 )
 
 
-def daily_stats(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Temperature, rain, radiation and sunshine for each station and day with a reading."""
-    return daily_stats_from_tallies(rollups.tally_readings(readings), rules)
+def daily_stats(
+    readings: DataFrame, rules: Rules = DEFAULT_RULES, dense: Sequence[int] | None = None
+) -> DataFrame:
+    """Temperature, rain, radiation and sunshine for each station and day with a reading.
+
+    Naming the source's ``dense_stations`` saves all others a shuffle, and changes no figure.
+    """
+    return daily_stats_from_tallies(rollups.tally_readings(readings, dense), rules)
 
 
 def daily_stats_from_tallies(tallies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from skyledger import schemas
 from skyledger.sources import files
-from skyledger.sources.readings import scan_readings
+from skyledger.sources.readings import dense_stations, scan_readings
 
 
 @dataclass(frozen=True)
@@ -29,6 +29,10 @@ class Dataset:
         """Typed readings: all, or those of one ``year_month``."""
         return scan_readings(self.spark, self.path("readings"), month)
 
+    def dense_stations(self) -> list[int]:
+        """The stations with more readings than a task should get."""
+        return dense_stations(self.spark, self.path("readings"))
+
     def stations(self) -> DataFrame:
         """The register: one row per station, though not every station is in it."""
         return self._read("stations", schemas.STATIONS)

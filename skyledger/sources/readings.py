@@ -11,8 +11,12 @@ from skyledger import schemas
 from skyledger.functions import periods
 from skyledger.functions.clock import parse_timestamp
 from skyledger.functions.measures import nan_to_null
+from skyledger.operators.joins import hot_key_rows
 from skyledger.sources import files
 
+# Bounds the list of dense stations. One that misses it has under a thousandth of all readings.
+_MOST_DENSE_STATIONS = 1000
+
 
 def scan_readings(spark: SparkSession, source: str, month: Column | None = None) -> DataFrame:
     """Typed readings from raw Parquet files, or from a table written by the ingest job.
@@ -34,6 +38,14 @@ def scan_readings(spark: SparkSession, source: str, month: Column | None = None)
     return typed_readings(rows)
 
 
+def dense_stations(spark: SparkSession, source: str) -> list[int]:
+    """The stations with more readings than a task should get. Only their column is read."""
+    ids = spark.read.schema(schemas.struct(station_id=schemas.LONG)).parquet(source)
+    sizes = ids.dropna().groupBy(schemas.STATION).count()
+    dense = sizes.where(F.col("count") > hot_key_rows(spark)).orderBy(F.desc("count"))
+    return [row.station_id for row in dense.take(_MOST_DENSE_STATIONS)]
+
+
 def typed_readings(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Type raw readings, in batch or streaming. An unreadable time drops its row, or fails."""
     time = F.col("ts")

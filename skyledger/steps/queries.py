@@ -210,7 +210,8 @@ def monthly_sunshine_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_temperature(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's extremes, and its mean and exact median before rounding."""
-    tallies = rollups.tally_readings(_readings(spark, folder))
+    dataset = Dataset(spark, folder)
+    tallies = rollups.tally_readings(dataset.readings(), dataset.dense_stations())
     return rollups.daily_measures(tallies).select(*STATION_DAY, *_TEMPERATURES)
 
 

@@ -77,12 +77,21 @@ def ingested(dataset, tmp_path_factory):
     return scan_readings(dataset.spark, str(target / "readings"))
 
 
-def test_daily_report_scans_and_parses_once_and_shuffles_twice(dataset):
-    plan = final_plan(reports.daily_stats(dataset.readings()))
-    assert [plan.count(step) for step in ("FileScan", "RLIKE", "Exchange")] == [1, 1, 2]
+@pytest.mark.parametrize(("dense", "shuffles"), [([], 1), (None, 2)])
+def test_daily_report_scans_and_parses_once(dataset, dense, shuffles):
+    plan = final_plan(reports.daily_stats(dataset.readings(), dense=dense))
+    assert [plan.count(step) for step in ("FileScan", "RLIKE", "Exchange")] == [1, 1, shuffles]
     assert not re.search("Python|Pandas|Arrow|Join|rain_month", plan)
 
 
+def test_only_a_dense_station_is_condensed_before_the_daily_shuffle(spark, dataset):
+    with settings(spark, {HOT_KEY_ROWS_SETTING: dataset.raw_readings().count() // 4}):
+        assert dataset.dense_stations() == [DENSE_STATION]
+        assert_matches_sql(dataset, "daily_stats")
+    plan = final_plan(reports.daily_stats(dataset.readings(), dense=[DENSE_STATION]))
+    assert f"PushedFilters: [IsNotNull(station_id), EqualTo(station_id,{DENSE_STATION})]" in plan
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -29,7 +29,7 @@ LOGGER_MEASURES = (
 UNPACKED = struct(
     archive_id=LONG, station_id=LONG, received_at=TIME, problem=STRING, ts=STRING, **MEASURE_COLUMNS
 )
-_ROWS_PER_BATCH = 50_000
+_FIELDS = 1 + len(LOGGER_MEASURES)
 _SQLITE_MAGIC = b"SQLite format 3\0"
 _SQLITE_HEADER_BYTES = 100
 _SQLITE_LARGEST_PAGE = 65536
@@ -61,29 +61,26 @@ def unpack_archives(archives: DataFrame, table: str = LOGGER_TABLE) -> DataFrame
     layout = to_arrow_schema(UNPACKED)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            (*upload, *row)
-            for batch in batches
-            for *upload, content in zip(*batch.to_pydict().values())
-            for row in _archive_rows(content, table)
-        )
-        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*chunk)), schema=layout)
+        for batch in batches:
+            for *upload, content in zip(*batch.columns):
+                problem, rows = _archive_rows(content.as_py(), table)
+                if rows:
+                    constants = [*upload, pa.scalar(problem, pa.string())]
+                    repeated = [pa.repeat(value, len(rows)) for value in constants]
+                    yield pa.record_batch([*repeated, *islice(zip(*rows), _FIELDS)], schema=layout)
 
     return archives.select(*ARCHIVES.names).mapInArrow(unpack, UNPACKED)
 
 
-def _archive_rows(content: bytes | None, table: str) -> Iterator[tuple]:
-    """Rows of problem, time and measures."""
+def _archive_rows(content: bytes | None, table: str) -> tuple[str | None, list[tuple]]:
+    """The file's problem, if any, and rows that begin with time and measures."""
     with closing(sqlite3.connect(":memory:")) as database:
         try:
             database.deserialize(_database_image(content))
-            rows = _checked_rows(database, table)
+            return None, _checked_rows(database, table)
         except (_BrokenArchive, sqlite3.Error, UnicodeDecodeError) as error:
             problem = str(error) if isinstance(error, _BrokenArchive) else f"damaged: {error}"
-            yield problem, None, *[None] * len(LOGGER_MEASURES)
-        else:
-            yield from ((None, *row) for row in rows)
+            return problem, [(None,) * _FIELDS]
 
 
 def _database_image(content: bytes | None) -> bytes:
@@ -101,8 +98,8 @@ def _database_image(content: bytes | None) -> bytes:
     return content[:18] + b"\x01\x01" + content[20:]
 
 
-def _checked_rows(database: sqlite3.Connection, table: str) -> sqlite3.Cursor:
-    """A cursor over the table, after a first pass has shown that it can be read to the end."""
+def _checked_rows(database: sqlite3.Connection, table: str) -> list[tuple]:
+    """The table's rows. Its other columns are read too, so that damage anywhere in it shows."""
     database.text_factory = lambda text: text.decode(errors="replace")
     # Uploaded files are untrusted, and a view could run an endless query, so only a table will do.
     is_table = "SELECT 1 FROM sqlite_master WHERE type = 'table' AND name = ? COLLATE NOCASE"
@@ -118,6 +115,4 @@ def _checked_rows(database: sqlite3.Connection, table: str) -> sqlite3.Cursor:
         for name in LOGGER_MEASURES
     ]
     quoted = '"' + table.replace('"', '""') + '"'
-    for _ in database.execute(f"SELECT * FROM {quoted} NOT INDEXED"):
-        pass
-    return database.execute(f"SELECT {', '.join(fields)} FROM {quoted} NOT INDEXED")
+    return database.execute(f"SELECT {', '.join(fields)}, * FROM {quoted} NOT INDEXED").fetchall()

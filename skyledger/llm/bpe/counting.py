@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.bpe import merging
-from skyledger.llm.bpe.pieces import Splitter, valid_text
+from skyledger.llm.bpe.pieces import splitter_for, valid_text
 from skyledger.llm.bpe.vocabulary import Vocabulary
 from skyledger.llm.core import ragged
 from skyledger.llm.core.batches import Columns, with_computed
@@ -25,7 +25,7 @@ def with_token_counts(
     merges first. Other columns are carried along, and replaced if they have one of the new names.
     No rows give no rows.
     """
-    splitter, memo = Splitter(vocabulary.specials), merging.Memo(merging.count_tokens, vocabulary)
+    splitter, memo = splitter_for(vocabulary), merging.Memo(merging.count_tokens, vocabulary)
 
     def count(texts: pa.Array) -> Columns:
         pieces, bounds = splitter.split(texts)

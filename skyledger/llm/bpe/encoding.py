@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.bpe import merging
 from skyledger.llm.bpe.lexicon import Lexicon, compile_lexicon
-from skyledger.llm.bpe.pieces import Splitter, valid_text
+from skyledger.llm.bpe.pieces import Splitter, splitter_for, valid_text
 from skyledger.llm.bpe.vocabulary import Vocabulary
 from skyledger.llm.core import ragged
 from skyledger.llm.core.batches import Columns, slices, with_computed
@@ -38,7 +38,7 @@ def encode(
     pairs the leftmost merges first. Other columns are carried along, and one named ``ids`` is
     replaced. No rows give no rows.
     """
-    splitter, memo = Splitter(vocabulary.specials), merging.Memo(merging.token_ids, vocabulary)
+    splitter, memo = splitter_for(vocabulary), merging.Memo(merging.token_ids, vocabulary)
     frequent = _frequent_pieces(docs, splitter, lexicon_pieces)
     cells = compile_lexicon({piece: merging.token_ids(piece, vocabulary) for piece in frequent})
     spark, name = docs.sparkSession, f"lexicon-{uuid.uuid4().hex}.bin"

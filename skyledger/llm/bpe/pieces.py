@@ -8,6 +8,7 @@ for a whole batch at once and without making a Python string of each.
 import re
 import sys
 from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import cache
 from itertools import pairwise
 
@@ -17,6 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
+from skyledger.llm.bpe.vocabulary import Vocabulary
 from skyledger.llm.core import ragged
 from skyledger.llm.core.words import starts_character
 
@@ -31,13 +33,19 @@ def valid_text() -> Column:
     return F.make_valid_utf8("text")
 
 
+def splitter_for(vocabulary: Vocabulary) -> "Splitter":
+    """A splitter that knows the vocabulary's special tokens."""
+    longest_first = sorted(map(bytes.decode, vocabulary.specials), key=len, reverse=True)
+    special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
+    return Splitter(special, _character_classes())
+
+
+@dataclass(frozen=True)
 class Splitter:
     """Splits texts into pieces. The string of a special token is always a piece of its own."""
 
-    def __init__(self, specials: Iterable[bytes]):
-        longest_first = sorted(map(bytes.decode, specials), key=len, reverse=True)
-        self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
-        self._classes = _character_classes()
+    special: re.Pattern
+    classes: np.ndarray
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All the pieces, as binary values, and each text's bounds in them."""
@@ -48,7 +56,7 @@ class Splitter:
         specials = _spans(
             match
             for start, end in pairwise(bounds.tolist())
-            for match in self._special.finditer(joined, start, end)
+            for match in self.special.finditer(joined, start, end)
         )
         walls = np.zeros(len(joined) + 1, bool)
         walls[bounds] = walls[specials] = True
@@ -60,7 +68,7 @@ class Splitter:
     def _cuts(self, text: str, walls: np.ndarray) -> np.ndarray:
         """Before which characters a piece begins. No rule looks across a wall."""
         points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-        classes = self._classes[points]
+        classes = self.classes[points]
         changes = classes[1:] != classes[:-1]
         cuts = walls.copy()
         cuts[1:-1] |= changes

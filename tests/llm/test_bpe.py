@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from skyledger.llm.bpe import counting, encoding, merging
 from skyledger.llm.bpe.lexicon import Lexicon, compile_lexicon
-from skyledger.llm.bpe.pieces import Splitter
+from skyledger.llm.bpe.pieces import splitter_for
 from skyledger.llm.bpe.vocabulary import DEFAULT_FILE, load_vocabulary
 from tests.comparison import sample_folder
 from tests.llm.corpus import documents, in_order, odd_rows, tuples, with_clashing_columns
@@ -45,7 +45,7 @@ def expected_ids(library, text: str | None) -> list[int]:
 @settings(max_examples=400, deadline=None)
 @given(texts=st.lists(TEXTS, min_size=1, max_size=4))
 def test_any_batch_is_split_and_merged_as_the_library_does(vocabulary, library, texts):
-    pieces, bounds = Splitter(vocabulary.specials).split(pa.array(texts))
+    pieces, bounds = splitter_for(vocabulary).split(pa.array(texts))
     for text, start, end in zip(texts, bounds, bounds[1:]):
         own, expected = pieces[start:end].to_pylist(), expected_ids(library, text)
         assert [n for piece in own for n in merging.token_ids(piece, vocabulary)] == expected

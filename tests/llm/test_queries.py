@@ -1,4 +1,4 @@
-"""The ready-made text queries against their SQL, and on tables without rows."""
+"""The ready-made text queries against their SQL, and on tables without rows or without text."""
 
 import zlib
 
@@ -14,7 +14,6 @@ from tests.llm.corpus import odd_rows, write_documents
 WITH_SQL = [queries.exact_duplicates, queries.quality_verdicts, queries.repeated_passages]
 WITHOUT_SQL = [
     queries.encoding_round_trip,
-    queries.formatted_conversations,
     queries.token_counts,
     queries.language_model_scores,
     queries.source_mix,
@@ -30,7 +29,7 @@ def test_query_matches_its_sql(spark, tmp_path, query, odd):
     assert_same_rows(query(spark, folder).toArrow(), run_sql(queries.sql_definition(query), folder))
 
 
-@pytest.mark.parametrize("query", WITH_SQL + WITHOUT_SQL)
+@pytest.mark.parametrize("query", [*WITH_SQL, *WITHOUT_SQL, queries.formatted_conversations])
 def test_no_rows_give_no_rows(spark, tmp_path, query):
     for name in ("documents", "labels", "conversations"):
         schema = pq.read_schema(f"{sample_folder('sf0.001')}/{name}.parquet")
@@ -38,6 +37,14 @@ def test_no_rows_give_no_rows(spark, tmp_path, query):
     assert query(spark, str(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("query", WITH_SQL + WITHOUT_SQL)
+def test_documents_without_any_text_each_get_a_row(spark, tmp_path, query):
+    pq.write_table(pa.table({"doc_id": [1, 2], "toxic": [1, 0]}), tmp_path / "labels.parquet")
+    rows = query(spark, write_documents(tmp_path, [(1, None), (2, None), (3, "")])).collect()
+    assert sorted(row.doc_id for row in rows) == [1, 2, 3]
+    assert all(value is not None for row in rows for value in row)
+
+
 def test_fold_goes_by_the_checksum_of_the_id_as_text(spark):
     held_out = spark.range(-50, 50).toDF("doc_id").where(is_held_out(10)).collect()
     expected = [number for number in range(-50, 50) if zlib.crc32(str(number).encode()) % 10 == 0]

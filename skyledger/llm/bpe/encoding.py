@@ -6,7 +6,7 @@ affects the speed, never the ids.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,8 @@ from skyledger.workspace import new_folder
 LEXICON_PIECES = 100_000
 LONGEST_LEXICON_PIECE = 48
 
+_IDS, _DECODED = "ids array<int>", "decoded string"
+
 
 def encode(
     docs: DataFrame, vocabulary: Vocabulary, lexicon_pieces: int = LEXICON_PIECES
@@ -38,6 +40,36 @@ def encode(
     pairs the leftmost merges first. Other columns are carried along, and one named ``ids`` is
     replaced. No rows give no rows.
     """
+    to_ids = _encoder(docs, vocabulary, lexicon_pieces)
+    return with_computed(docs, valid_text(), lambda texts: {"ids": to_ids(texts)}, _IDS)
+
+
+def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add the text of the column ``ids`` as ``decoded``, replacing any column of that name.
+
+    Special tokens are spelled out, and ids that the vocabulary lacks are skipped, as are nulls.
+    Bytes that are not valid UTF-8, as when ids were cut inside a character, become U+FFFD.
+    """
+    to_texts = _decoder(vocabulary)
+    return with_computed(rows, "ids", lambda ids: {"decoded": to_texts(ids)}, _DECODED)
+
+
+def encode_and_decode(
+    docs: DataFrame, vocabulary: Vocabulary, lexicon_pieces: int = LEXICON_PIECES
+) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python process per task instead of two."""
+    to_ids, to_texts = _encoder(docs, vocabulary, lexicon_pieces), _decoder(vocabulary)
+
+    def round_trip(texts: pa.Array) -> Columns:
+        ids = to_ids(texts)
+        return {"ids": ids, "decoded": to_texts(ids)}
+
+    return with_computed(docs, valid_text(), round_trip, f"{_IDS}, {_DECODED}")
+
+
+def _encoder(
+    docs: DataFrame, vocabulary: Vocabulary, lexicon_pieces: int
+) -> Callable[[pa.Array], pa.Array]:
     splitter, memo = splitter_for(vocabulary), merging.Memo(merging.token_ids, vocabulary)
     frequent = _frequent_pieces(docs, splitter, lexicon_pieces)
     cells = compile_lexicon({piece: merging.token_ids(piece, vocabulary) for piece in frequent})
@@ -46,7 +78,7 @@ def encode(
     files.create_file(spark, path, cells.tobytes())
     spark.sparkContext.addFile(path)
 
-    def to_ids(texts: pa.Array) -> Columns:
+    def to_ids(texts: pa.Array) -> pa.Array:
         pieces, bounds = splitter.split(texts)
         coded = pieces.dictionary_encode()
         known = Lexicon.mapped(SparkFiles.get(name)).look_up(coded.dictionary)
@@ -56,29 +88,24 @@ def encode(
         rows[unseen] = len(known) + np.arange(len(unseen))
         table = pa.concat_arrays([known, pa.array(merged, known.type)])
         by_piece = table.take(rows[coded.indices.to_numpy()])
-        return {"ids": ragged.lists(by_piece.values, by_piece.offsets.to_numpy()[bounds])}
+        return ragged.lists(by_piece.values, by_piece.offsets.to_numpy()[bounds])
 
-    return with_computed(docs, valid_text(), to_ids, "ids array<int>")
+    return to_ids
 
 
-def decode(rows: DataFrame, vocabulary: Vocabulary, into: str = "decoded") -> DataFrame:
-    """Add the text of the column ``ids`` as the column ``into``, replacing any of that name.
-
-    Special tokens are spelled out, and ids that the vocabulary lacks are skipped, as are nulls.
-    Bytes that are not valid UTF-8, as when ids were cut inside a character, become U+FFFD.
-    """
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     tokens = pa.array([*vocabulary.tokens, b""], pa.large_binary())
     nothing = len(tokens) - 1
 
-    def to_texts(lists: pa.Array) -> Columns:
+    def to_texts(lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(nothing).to_numpy()
         ids = np.where((ids < 0) | (ids > nothing), nothing, ids)
         data, offsets = ragged.unpack(tokens.take(ids))
         bounds = offsets[ragged.bounds_of(lists.value_lengths().fill_null(0).to_numpy())]
         spelled = np.asarray(ragged.pack(data, bounds))
-        return {into: pa.array([text.decode(errors="replace") for text in spelled], pa.string())}
+        return pa.array([text.decode(errors="replace") for text in spelled], pa.string())
 
-    return with_computed(rows, "ids", to_texts, f"`{into}` string")
+    return to_texts
 
 
 def _frequent_pieces(docs: DataFrame, splitter: Splitter, most: int) -> list[bytes]:

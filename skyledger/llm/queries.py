@@ -39,9 +39,8 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoding_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids, and of the text that they decode to."""
-    vocabulary = load_vocabulary()
-    encoded = encoding.encode(read_table(spark, folder).select("doc_id", "text"), vocabulary)
-    return encoding.decode(encoded.drop("text"), vocabulary).select(
+    docs = read_table(spark, folder).select("doc_id", "text")
+    return encoding.encode_and_decode(docs, load_vocabulary()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),

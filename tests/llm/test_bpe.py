@@ -79,6 +79,8 @@ def test_ids_and_round_trip_whatever_the_lexicon(spark, vocabulary, library, row
     found = encoding.decode(encoding.encode(docs, vocabulary, lexicon_pieces), vocabulary)
     expected = [(row[0], expected_ids(library, row[1]), row[1] or "") for row in rows]
     assert tuples(found, "doc_id", "ids", "decoded") == in_order(expected)
+    at_once = encoding.encode_and_decode(docs, vocabulary, lexicon_pieces)
+    assert tuples(at_once, "doc_id", "ids", "decoded") == in_order(expected)
 
 
 def test_decoding_of_cut_characters_and_unknown_ids(spark, vocabulary, library):

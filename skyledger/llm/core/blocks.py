@@ -12,6 +12,7 @@ is taken for another therefore stays near 1e-13, whatever the corpus's size.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,20 @@ class Grams:
         routes = hashing.sequence_hashes(symbols, starts, ends, hashing.ROUTE_BASE)
         return cls(keys, routes, counted)
 
+    @cached_property
+    def order(self) -> np.ndarray:
+        """The occurrences by route, which is also the order of the shards."""
+        return hashing.ascending(self.routes)
+
+    def runs(self, *further: np.ndarray) -> np.ndarray:
+        """The bounds, in that order, of occurrences equal in sequence and in ``further``."""
+        return hashing.equal_runs(*[column[self.order] for column in (self.keys, *further)])
+
+    def own_counts(self, owners: np.ndarray) -> np.ndarray:
+        """For each occurrence, how often its document has the sequence."""
+        bounds = self.runs(owners)
+        return hashing.by_place(np.diff(bounds), bounds, self.order)
+
 
 @dataclass
 class Block:
@@ -61,7 +76,7 @@ class Block:
     def totals(self, topic: str, grams: Grams) -> np.ndarray:
         """The corpus-wide count of each occurrence. ``grams`` must be those that were counted."""
         answers = self.answers.filter(pc.field("topic") == topic).sort_by("shard")
-        return _unpack_counts(answers)[_Tally(grams, self.shards).places]
+        return hashing.by_place(_unpack_counts(answers), grams.runs(), grams.order)
 
 
 class Blocks:
@@ -113,19 +128,6 @@ class Blocks:
         return self._staging.write(replies).withColumn("topic", F.lit(topic))
 
 
-class _Tally:
-    """A block's distinct ``keys`` by ascending ``shards``, and each occurrence's place in them."""
-
-    def __init__(self, grams: Grams, shards: int):
-        keys, inverse = np.unique(grams.keys, return_inverse=True)
-        targets = np.empty(len(keys), np.min_scalar_type(shards))
-        targets[inverse] = grams.routes % np.uint64(shards)
-        order = np.argsort(targets, kind="stable")
-        places = np.empty_like(order)
-        places[order] = np.arange(len(order))
-        self.keys, self.shards, self.places = keys[order], targets[order], places[inverse]
-
-
 def _in_blocks(docs: DataFrame, limit: int) -> DataFrame:
     ddl = f"block long, docs array<{docs.schema.simpleString()}>"
     schema = arrow_schema(ddl)
@@ -140,27 +142,30 @@ def _in_blocks(docs: DataFrame, limit: int) -> DataFrame:
 
 
 def _ask(block: Block, grams: Grams) -> Columns:
-    tally = _Tally(grams, block.shards)
-    counts = np.bincount(tally.places, grams.counted, len(tally.keys)).astype(np.int64)
-    shards, sizes = np.unique(tally.shards, return_counts=True)
-    bounds = ragged.bounds_of(sizes)
+    runs = grams.runs()
+    firsts = grams.order[runs[:-1]]
+    every = grams.counted is None
+    counts = np.diff(runs) if every else np.diff(ragged.bounds_of(grams.counted[grams.order])[runs])
+    targets = (grams.routes[firsts] >> 32) * np.uint64(block.shards) >> 32
+    bounds = hashing.equal_runs(targets)
     return {
-        "shard": shards,
-        "block": np.full(len(shards), block.number),
-        "keys": ragged.pack(tally.keys, bounds),
+        "shard": targets[bounds[:-1]],
+        "block": np.full(len(bounds) - 1, block.number),
+        "keys": ragged.pack(grams.keys[firsts], bounds),
         **_pack_counts(counts, bounds),
     }
 
 
 def _answer(asked: pa.Table) -> Columns:
     keys, bounds = ragged.unpack(asked["keys"], np.uint64)
-    places = pc.dictionary_encode(keys).indices.to_numpy()
-    totals = np.bincount(places, _unpack_counts(asked)).astype(np.int64)
+    order = hashing.ascending(keys)
+    runs = hashing.equal_runs(keys[order])
+    totals = np.diff(ragged.bounds_of(_unpack_counts(asked)[order])[runs])
     first_row = np.arange(len(asked)) == 0
     return {
         "shard": asked["shard"],
         "block": asked["block"],
-        **_pack_counts(totals[places], bounds),
+        **_pack_counts(hashing.by_place(totals, runs, order), bounds),
         "n_distinct": first_row * np.count_nonzero(totals),
         "n_counted": first_row * totals.sum(),
     }

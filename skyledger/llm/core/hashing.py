@@ -11,9 +11,12 @@ KEY_BASE, ROUTE_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, with the SplitMix64 finaliser."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    mixed = values ^ (values >> 30)
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> 27
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def salted(hashes: np.ndarray, salts: np.ndarray | int) -> np.ndarray:
@@ -48,15 +51,42 @@ def sequence_hashes(
     return salted((prefixes[ends] - prefixes[starts]) * shifts, ends - starts)
 
 
+def ascending(hashes: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` at half the cost: each hash carries its place in its lowest bits."""
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    packed = (hashes & ~low_bits) | np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    order = (packed & low_bits).view(np.int64)
+    nearly = hashes[order]
+    return order if (nearly[:-1] <= nearly[1:]).all() else order[nearly.argsort(kind="stable")]
+
+
+def equal_runs(*columns: np.ndarray) -> np.ndarray:
+    """The bounds of the runs of neighbours that are equal in all ``columns``."""
+    cuts = np.ones(len(columns[0]) + 1, bool)
+    cuts[1:-1] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return np.flatnonzero(cuts)
+
+
+def by_place(values: np.ndarray, bounds: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Hand one of ``values`` to each member of its run, back at the place it was sorted from."""
+    placed = np.empty(len(order), values.dtype)
+    placed[order] = np.repeat(values, np.diff(bounds))
+    return placed
+
+
 def occurrences(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """For each hash, how often its owner has it."""
-    _, inverse, counts = np.unique(salted(hashes, owners), return_inverse=True, return_counts=True)
-    return counts[inverse]
+    """For each hash, how often its owner has it. ``owners`` must ascend."""
+    order = ascending(hashes)
+    bounds = equal_runs(hashes[order], owners[order])
+    return by_place(np.diff(bounds), bounds, order)
 
 
 def distinct_places(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """In ascending order, the place at which an owner first has each of its hashes."""
-    return np.sort(np.unique(salted(hashes, owners), return_index=True)[1])
+    """In order, the places at which an owner first has a hash. ``owners`` must ascend."""
+    order, first = ascending(hashes), np.zeros(len(hashes), bool)
+    first[order[equal_runs(hashes[order], owners[order])[:-1]]] = True
+    return np.flatnonzero(first)
 
 
 def _powers(base: int, count: int) -> np.ndarray:

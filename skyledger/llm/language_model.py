@@ -121,8 +121,7 @@ class _Model:
         tokens, counts = _Tokens(block), []
         for n in range(1, self.order + 1):
             grams = tokens.grams(n)
-            own = hashing.occurrences(grams.keys, tokens.owners)
-            counts.append(block.totals(str(n), grams) - own)
+            counts.append(block.totals(str(n), grams) - grams.own_counts(tokens.owners))
         counts, own_tokens = np.array(counts), np.diff(tokens.bounds)[tokens.owners]
         contexts = tokens.contexts(counts, self.train_tokens - own_tokens)[:, tokens.training]
         buckets, estimates = self._estimate(counts[:, tokens.training], contexts)

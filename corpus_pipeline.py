@@ -4,6 +4,8 @@ Each stage takes a session, what the stage before it kept, and the dataset's fol
 last return the columns of the documents, so any of them can be run, inspected or replaced alone.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from skyledger.llm.bpe.vocabulary import load_vocabulary
 from skyledger.llm.core import documents
 from skyledger.llm.queries import read_table
 from skyledger.llm.similarity import join
+from skyledger.session import build_session
 from skyledger.workspace import Scratch
 
 
@@ -38,10 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each draw's ``sequence`` number in training, its ``ids``, and whether they decode to it."""
-    vocabulary = load_vocabulary()
     numbered = documents.with_stored_order(docs.select("doc_id", "source", "text"))
-    decoded = encoding.decode(encoding.encode(numbered, vocabulary), vocabulary)
-    return decoded.select(
+    return encoding.encode_and_decode(numbered, load_vocabulary()).select(
         "sequence",
         "doc_id",
         "source",
@@ -66,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch.supersede(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn documents into token ids in training order.")
+    parser.add_argument("dataset", help="a folder with documents.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    options = parser.parse_args()
+    run(build_session(), options.dataset).write.parquet(options.output)

@@ -210,9 +210,7 @@ def monthly_sunshine_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_temperature(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's extremes, and its mean and exact median before rounding."""
-    dataset = Dataset(spark, folder)
-    tallies = rollups.tally_readings(dataset.readings(), dataset.dense_stations())
-    return rollups.daily_measures(tallies).select(*STATION_DAY, *_TEMPERATURES)
+    return join_daily_solar(spark, folder).select(*STATION_DAY, *_TEMPERATURES)
 
 
 def round_half_even(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,8 +221,10 @@ def round_half_even(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_daily_solar(spark: SparkSession, folder: str) -> DataFrame:
-    """Each day's unrounded temperatures beside its light."""
-    return daily_temperature(spark, folder).join(daily_solar(spark, folder), STATION_DAY, "left")
+    """Each day's unrounded temperatures beside its light, brought together by one shuffle."""
+    dataset = Dataset(spark, folder)
+    tallies = rollups.tally_readings(dataset.readings(), dataset.dense_stations())
+    return rollups.daily_measures(tallies).drop("rain_qty")
 
 
 def classify_tmax(spark: SparkSession, folder: str) -> DataFrame:

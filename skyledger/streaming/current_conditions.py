@@ -17,20 +17,21 @@ _BOARD = struct(
     day_rain=DOUBLE,
     shard=INT,
 )
-_SHARDS = 8
 
 
 class CurrentConditions(StreamingJob):
     """Keeps one row per station. An old reading that arrives late never moves the board back.
 
     Every column is a maximum over (time, value) pairs, so the order of arrival cannot matter and
-    the streaming state is one row per station.
+    the streaming state is one row per station. A batch rewrites the ``shards`` of the board that
+    its stations fall in; their number must stay the same for a board's whole life.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, shards: int = 8) -> None:
         super().__init__(spark, root)
+        self.shards = shards
         self.board = Table(spark, f"{root}/current_conditions", _BOARD, [STATION], ["shard"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ class CurrentConditions(StreamingJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.board.upsert(batch.withColumn("shard", F.pmod(F.hash(STATION), F.lit(_SHARDS))))
+        self.board.upsert(batch.withColumn("shard", F.pmod(F.hash(STATION), F.lit(self.shards))))
 
     def read(self) -> DataFrame:
         return self.board.read().drop("shard")

@@ -17,6 +17,7 @@ from skyledger.operators.joins import join_lookup
 # A set weighs its tokens and a fixed amount more, which bounds both dimensions of a tree's bitmaps.
 TREE_WEIGHT = 1 << 18
 _SET_WEIGHT = 256
+_PARTIES_PER_COPY = 256
 
 _CLUSTERS = """
     cluster long, tree long, weight long, digests array<binary>,
@@ -52,7 +53,7 @@ def link_clusters(
     """Edges ``a``, ``b`` between the labels of a ``guest`` and a ``host`` whose sets link.
 
     A host meets its guests in parties of about a tree's weight, and one tree joins each party.
-    ``candidates`` has the guest's ``weight``, and should name the heavier of two as the host.
+    ``candidates`` has the guest's ``weight``. A guest's sets travel once to each of its hosts.
     """
     parties = candidates.groupBy("host").agg(F.ceil(F.sum("weight") / tree_weight).alias("parties"))
     seats = join_lookup(candidates, parties, ["host"], "guest").select(
@@ -60,8 +61,11 @@ def link_clusters(
         F.pmod(F.xxhash64("host", "guest"), "parties").alias("party"),
         F.explode(F.array("host", "guest")).alias("cluster"),
     )
-    seated = seats.distinct().join(clusters.select("cluster", "label", "sizes", "sets"), "cluster")
-    meetings = seated.groupBy("host", "party")
+    # A host is copied in two steps, so that no one task has to supply all its parties.
+    seats = seats.distinct().withColumn("copy", F.expr(f"party div {_PARTIES_PER_COPY}"))
+    contents = clusters.select("cluster", "label", "sizes", "sets")
+    copies = seats.select("cluster", "copy").distinct().join(contents, "cluster")
+    meetings = seats.join(copies, ["cluster", "copy"]).groupBy("host", "party")
     return meetings.applyInArrow(lambda party: _join_party(party, threshold), "a long, b long")
 
 

@@ -3,7 +3,7 @@
 1. Shingles that only one document has are counted but not kept. Most documents end here.
 2. Equal sets become one. The others are sorted by their least hash, cut into trees of bounded size,
    and joined within each tree. This leaves clusters of connected sets.
-3. Each cluster meets one heavier cluster with which it shares a prefix token. That unites even a
+3. Each cluster meets one or two others with which it shares a prefix token. That unites even a
    huge group of near copies with work linear in its size.
 4. Every two clusters that could still hold a link, and are not yet connected, meet.
 
@@ -12,6 +12,7 @@ with the number of cluster pairs that come close to the threshold without being
 """
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ from skyledger.session import shuffle_partitions
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
 
+# As a struct, an entry compares by weight.
+_ENTRY = ("weight", "cluster", "label", "tree", "smallest", "reach")
+
 
 def near_duplicates(
     docs: DataFrame,
@@ -53,8 +57,8 @@ def near_duplicates(
     sets = shingle_sets(docs, shingle_words, threshold, staging)
     clusters = staging.write(grow_clusters(sets, threshold, tree_weight))
     labelled = clusters.withColumn("label", F.col("cluster"))
-    for propose in (_heavier_neighbours, _unconnected_neighbours):
-        candidates = staging.write(propose(_prefix_entries(labelled), staging))
+    for propose in (_likely_neighbours, partial(_unconnected_neighbours, staging=staging)):
+        candidates = staging.write(propose(_prefix_entries(labelled)))
         if candidates.isEmpty():
             continue
         edges = staging.write(link_clusters(labelled, candidates, threshold, tree_weight))
@@ -85,30 +89,30 @@ def _could_link(one: Column, other: Column) -> Column:
     )
 
 
-def _entry() -> Column:
-    """An entry as one value, which compares by weight."""
-    return F.struct("weight", "cluster", "label", "tree", "smallest", "reach")
-
+def _likely_neighbours(entries: DataFrame) -> DataFrame:
+    """For each cluster at most two hosts, out of those that head its tokens.
 
-def _heavier_neighbours(entries: DataFrame, staging: Staging) -> DataFrame:
-    """For each cluster at most one host: the heaviest of those that head one of its tokens.
-
-    A token's clusters are dealt into zones. They turn to their zone's head, and only the heads turn
-    to the token's, so that no cluster hosts all the members of a huge group.
+    The heaviest unites the parts of a huge group, and the one with the most reach to spare gathers
+    the group's fringe. A token's clusters are dealt into zones. They turn to their zone's head if
+    they could link with it, else to the token's, so that a huge group has many hosts.
     """
     zone = F.pmod(F.xxhash64("tree"), F.lit(shuffle_partitions(entries.sparkSession)))
-    zoned = entries.select("token", zone.alias("zone"), _entry().alias("guest"))
+    merits = F.posexplode(F.array("weight", F.col("reach") - F.col("smallest")))
+    zoned = entries.select("*", merits.alias("kind", "merit")).select(
+        "token", "kind", zone.alias("zone"), F.struct("merit", *_ENTRY).alias("guest")
+    )
     heads = (
-        zoned.groupBy("token", "zone")
+        zoned.groupBy("token", "kind", "zone")
         .agg(F.max("guest").alias("zone_head"))
-        .withColumn("head", F.max("zone_head").over(Window.partitionBy("token")))
+        .withColumn("head", F.max("zone_head").over(Window.partitionBy("token", "kind")))
     )
-    is_zone_head = F.col("guest.tree") == F.col("zone_head.tree")
+    stays_in_zone = _could_link(F.col("guest"), F.col("zone_head"))
     return (
-        zoned.join(heads, ["token", "zone"])
-        .withColumn("host", F.when(is_zone_head, F.col("head")).otherwise(F.col("zone_head")))
+        zoned.join(heads, ["token", "kind", "zone"])
+        .withColumn("host", F.when(stays_in_zone, F.col("zone_head")).otherwise(F.col("head")))
         .where(_could_link(F.col("guest"), F.col("host")))
-        .groupBy(F.col("guest.cluster").alias("guest"), F.col("guest.weight").alias("weight"))
+        .select(F.col("guest.cluster").alias("guest"), "guest.weight", "kind", "host")
+        .groupBy("guest", "weight", "kind")
         .agg(F.max("host")["cluster"].alias("host"))
     )
 
@@ -119,22 +123,31 @@ def _unconnected_neighbours(entries: DataFrame, staging: Staging) -> DataFrame:
     One side of such a pair is outside the label that dominates the token, so the clusters of a huge
     connected group are never paired with each other.
     """
+    extremes = {
+        "first_tree": (F.min, "tree"),
+        "last_tree": (F.max, "tree"),
+        "least_size": (F.min, "smallest"),
+        "most_reach": (F.max, "reach"),
+    }
     contested = (
         entries.groupBy("token", "label")
-        .agg(F.count("*").alias("n"), F.min("tree").alias("first"), F.max("tree").alias("last"))
+        .agg(F.count("*").alias("n"), *[of(x).alias(name) for name, (of, x) in extremes.items()])
         .groupBy("token")
         .agg(
             F.max_by("label", "n").alias("dominant"),
-            ((F.count("*") > 1) & (F.min("first") < F.max("last"))).alias("contested"),
+            F.count("*").alias("labels"),
+            *[of(name).alias(name) for name, (of, _) in extremes.items()],
         )
-        .where("contested")
+        .where("labels > 1 AND first_tree < last_tree")
     )
-    open_entries = staging.write(join_lookup(entries, contested, ["token"], "cluster"))
+    in_reach = "reach >= least_size AND smallest <= most_reach"
+    open_entries = join_lookup(entries, contested, ["token"], "cluster").where(in_reach)
+    open_entries = staging.write(open_entries)
     suitable = F.array_distinct(F.array(F.lit(True), ~F.col("leading")))
     outsiders = open_entries.where("label != dominant").select(
-        "token", F.explode(suitable).alias("leading"), _entry().alias("one")
+        "token", F.explode(suitable).alias("leading"), F.struct(*_ENTRY).alias("one")
     )
-    everyone = open_entries.select("token", "leading", _entry().alias("other"))
+    everyone = open_entries.select("token", "leading", F.struct(*_ENTRY).alias("other"))
     host, guest = F.greatest("one", "other"), F.least("one", "other")
     return (
         outsiders.join(everyone, ["token", "leading"])

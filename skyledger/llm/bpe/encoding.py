@@ -21,6 +21,7 @@ from skyledger.llm.bpe.pieces import Splitter, splitter_for, valid_text
 from skyledger.llm.bpe.vocabulary import Vocabulary
 from skyledger.llm.core import ragged
 from skyledger.llm.core.batches import Columns, slices, with_computed
+from skyledger.session import shuffle_partitions
 from skyledger.sources import files
 from skyledger.workspace import new_folder
 
@@ -28,6 +29,7 @@ LEXICON_PIECES = 100_000
 LONGEST_LEXICON_PIECE = 48
 
 _IDS, _DECODED = "ids array<int>", "decoded string"
+_IDS_PER_PARTITION = 1 << 33
 
 
 def encode(
@@ -71,7 +73,7 @@ def _encoder(
     docs: DataFrame, vocabulary: Vocabulary, lexicon_pieces: int
 ) -> Callable[[pa.Array], pa.Array]:
     splitter, memo = splitter_for(vocabulary), merging.Memo(merging.token_ids, vocabulary)
-    frequent = _frequent_pieces(docs, splitter, lexicon_pieces)
+    frequent = frequent_pieces(docs, splitter, lexicon_pieces)
     cells = compile_lexicon({piece: merging.token_ids(piece, vocabulary) for piece in frequent})
     spark, name = docs.sparkSession, f"lexicon-{uuid.uuid4().hex}.bin"
     path = f"{new_folder(spark, 'lexicon')}/{name}"
@@ -108,7 +110,7 @@ def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     return to_texts
 
 
-def _frequent_pieces(docs: DataFrame, splitter: Splitter, most: int) -> list[bytes]:
+def frequent_pieces(docs: DataFrame, splitter: Splitter, most: int) -> list[bytes]:
     """The ``most`` frequent pieces of the whole corpus, among those short enough for a lexicon."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,11 +121,18 @@ def _frequent_pieces(docs: DataFrame, splitter: Splitter, most: int) -> list[byt
             yield pa.record_batch(counts.flatten(), ["piece", "n"])
 
     counts = docs.select(valid_text().alias("text")).mapInArrow(count, "piece binary, n long")
+    # Hashing spreads the winners evenly, so a partition need only offer about its share of them.
+    partitions = shuffle_partitions(docs.sparkSession)
+    by_frequency = [F.desc("n"), "piece"]
     top = (
         counts.where(F.length("piece") <= LONGEST_LEXICON_PIECE)
+        .repartition(partitions, "piece")
         .groupBy("piece")
         .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "piece")
+        .sortWithinPartitions(*by_frequency)
+        .withColumn("place", F.monotonically_increasing_id() % _IDS_PER_PARTITION)
+        .where(F.col("place") < 2 * most // partitions + 20)
+        .orderBy(*by_frequency)
         .limit(most)
     )
     return top.toArrow()["piece"].to_pylist()

@@ -1,6 +1,7 @@
 """Encoding, decoding and counting, against the ``tokenizers`` library."""
 
 import os
+from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
@@ -83,6 +84,13 @@ def test_ids_and_round_trip_whatever_the_lexicon(spark, vocabulary, library, row
     assert tuples(at_once, "doc_id", "ids", "decoded") == in_order(expected)
 
 
+def test_lexicon_takes_the_most_frequent_pieces(spark, vocabulary, rows):
+    splitter = splitter_for(vocabulary)
+    counts = Counter(splitter.split(pa.array([row[1] for row in rows]))[0].to_pylist())
+    expected = sorted(counts, key=lambda piece: (-counts[piece], piece))[:500]
+    assert encoding.frequent_pieces(documents(spark, rows), splitter, 500) == expected
+
+
 def test_decoding_of_cut_characters_and_unknown_ids(spark, vocabulary, library):
     cut = expected_ids(library, "a😀")[:-1] + expected_ids(library, "b")
     ids = spark.createDataFrame([(cut,), ([-1, 64, None, 10**6],), (None,)], "ids array<int>")

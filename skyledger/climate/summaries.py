@@ -10,7 +10,7 @@ from skyledger.plans.reports import months_from_days
 from skyledger.rules import DEFAULT_RULES, Rules
 from skyledger.schemas import CLIMATE_DAY_COUNTS, STATION, STATION_DAY, STATION_MONTH, STATION_YEAR
 from skyledger.sources.history import stored_days
-from skyledger.workspace import checkpoint
+from skyledger.workspace import written_table
 
 
 def rolling_stats(daily: DataFrame, days: int = 30) -> DataFrame:
@@ -57,7 +57,8 @@ def degree_days(
 def yearly_climate_summary(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The monthly reports' statistics for whole years; mean and median are of the readings."""
     totals = [*CLIMATE_DAY_COUNTS, "rain_total", "rainy_days", "sunshine_hours"]
-    digest, month = checkpoint(rollups.digest_months(readings, rules)), F.col("year_month")
+    digest = written_table(rollups.digest_months(readings, rules), "digest")
+    month = F.col("year_month")
     years = (
         months.stamp_period(months_from_days(rollups.days_of(digest), rules), month)
         .groupBy(*STATION_YEAR)

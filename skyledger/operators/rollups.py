@@ -7,7 +7,7 @@ dense station shuffles no more than a sparse one, and Spark prunes those that a
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import measures, periods
@@ -78,11 +78,7 @@ def merge_summaries(
     summaries: DataFrame, keys: Sequence[str], extra: Sequence[Column] = ()
 ) -> DataFrame:
     """Merge summaries per group, adding ``temp_mean``, ``lux_mean`` and ``extra`` aggregates."""
-    return _merged(summaries.groupBy(*keys), extra)
-
-
-def _merged(groups: GroupedData, extra: Sequence[Column]) -> DataFrame:
-    merged = groups.agg(
+    merged = summaries.groupBy(*keys).agg(
         *[merge(name).alias(name) for name, merge in SUMMARY_MERGES.items()], *extra
     )
     return merged.withColumns(
@@ -117,11 +113,14 @@ def digest_months(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     """All that the monthly reports need, from one pass. Digests merge by ``DAY_MERGES``.
 
     A month's rows with an ``obs_date`` are those of :func:`summarise_days`. Its rows with a
-    ``temp_c`` count that value in ``n_temp``, for the median.
+    ``temp_c`` count that value in ``n_temp``, for the median, and are otherwise blank; so a digest
+    is best stored by column.
     """
-    grains = [[*STATION_MONTH, "obs_date"], [*STATION_MONTH, "temp_c"]]
-    groups = _as_summaries(readings, rules).groupingSets(grains, *DIGEST_KEY)
-    return _merged(groups, _hourly_light()).select(*DIGEST_KEY, *DAY_MERGES)
+    twice = _as_summaries(readings, rules).withColumn("by_day", F.explode(F.lit([True, False])))
+    by_day, of_days = F.col("by_day"), ["obs_date", "hour", *SUMMARY_MERGES]
+    blanks = {name: F.when(by_day, F.col(name)) for name in of_days if name != "n_temp"}
+    grains = twice.withColumns({**blanks, "temp_c": F.when(~by_day, F.col("temp_c"))})
+    return merge_summaries(grains, DIGEST_KEY, _hourly_light()).select(*DIGEST_KEY, *DAY_MERGES)
 
 
 def days_of(digest: DataFrame) -> DataFrame:

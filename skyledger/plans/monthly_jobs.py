@@ -13,7 +13,7 @@ from skyledger.plans import reports
 from skyledger.rules import DEFAULT_RULES, Rules
 from skyledger.schemas import MEASURES, STATION, STATION_MONTH
 from skyledger.sources.store import ReportStore
-from skyledger.workspace import checkpoint
+from skyledger.workspace import Scratch, checkpoint
 
 
 def refresh_monthly(readings: DataFrame, store: ReportStore, rules: Rules = DEFAULT_RULES) -> None:
@@ -26,9 +26,11 @@ def refresh_monthly(readings: DataFrame, store: ReportStore, rules: Rules = DEFA
     placed = months.with_checkpoint_start(readings, months.report_checkpoint(stored))
     due = months.is_since_checkpoint(inclusive=not rules.legacy)
     details = [F.when(due, F.col(name)).alias(name) for name in ("obs_date", "hour", *MEASURES)]
-    digest = checkpoint(rollups.digest_months(placed.select(*STATION_MONTH, *details), rules))
+    scratch = Scratch("digest")
+    digest = scratch.write(rollups.digest_months(placed.select(*STATION_MONTH, *details), rules))
     calendar = _changed_rows(reports.report_dates(digest), stored)
     store.upsert_months(reports.monthly_statistics(digest, rules), calendar)
+    scratch.drop(store.spark)
 
 
 def update_calendar(readings: DataFrame, store: ReportStore) -> DataFrame:

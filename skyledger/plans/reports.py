@@ -15,7 +15,7 @@ from skyledger.functions.measures import round_half_even
 from skyledger.operators import months, rollups
 from skyledger.rules import DEFAULT_RULES, Rules
 from skyledger.schemas import STATION_DAY, STATION_MONTH
-from skyledger.workspace import checkpoint
+from skyledger.workspace import written_table
 
 MONTHLY_STATISTICS = list(
     dict.fromkeys(
@@ -62,7 +62,7 @@ def temp_stats_monthly(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     """Extremes, exact median and mean of each month's readings, and its counts of climate days."""
     unread = {name: F.lit(None).cast("double") for name in schemas.MEASURES if name != "temp_c"}
     digest = rollups.digest_months(readings.withColumns(unread), rules)
-    digest = checkpoint(digest.drop(*rollups.HOURLY_LIGHT))
+    digest = written_table(digest.drop(*rollups.HOURLY_LIGHT), "digest")
     counts = rollups.count_days(rollups.days_of(digest), rules)
     return _as_report(_with_averages(counts, digest), schemas.TEMP_MONTHLY.names)
 

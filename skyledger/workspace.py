@@ -62,6 +62,10 @@ class Scratch:
     def supersede(self, rows: DataFrame) -> DataFrame:
         """Write ``rows``, then drop every table that this object wrote before them."""
         table = self.write(rows)
-        while len(self._written) > 1:
-            files.drop_own_folder(rows.sparkSession, self._written.pop(0))
+        self.drop(rows.sparkSession, keep_newest=1)
         return table
+
+    def drop(self, spark: SparkSession, keep_newest: int = 0) -> None:
+        """Delete the tables that this object has written."""
+        while len(self._written) > keep_newest:
+            files.drop_own_folder(spark, self._written.pop(0))

@@ -3,6 +3,9 @@
 Spark's overwrite deletes old files before the new ones are in place. So the new rows first go to a
 folder beside the table, and are sealed there with a mark. Until the mark exists the table has not
 been touched; from then on the overwrite can be repeated from the copy, however far it had come.
+
+A process deletes only the copies that it made itself. Another's copy is marked as applied and
+stays, as does one that was never sealed; neither is ever read again.
 """
 
 import uuid
@@ -15,6 +18,8 @@ from pyspark.sql.types import StructType
 from skyledger.sources import files
 
 _SEALED, _APPLIED = "_sealed", "_applied"
+# By table, the copies that this process has begun and not yet deleted.
+_own_copies: dict[tuple[str, str], list[str]] = {}
 
 
 @dataclass(frozen=True)
@@ -35,16 +40,24 @@ class Entry:
         files.create_file(self.rows.sparkSession, f"{self.folder}/{_APPLIED}")
 
 
-def overwrite_safely(
-    table_path: str, rows: DataFrame, mode: str, overwrite: Callable[[DataFrame, str], None]
-) -> None:
-    """Copy ``rows``, ``overwrite`` the table from the copy, and drop the copy."""
+def begin(
+    table_path: str, rows: DataFrame, mode: str, copy: Callable[[DataFrame, str], None]
+) -> Entry:
+    """Have ``copy`` write ``rows`` to a new folder beside the table, and seal them there."""
     spark, (parent, prefix) = rows.sparkSession, _location(table_path)
     folder = f"{parent}/{prefix}{uuid.uuid4().hex}-{mode}"
-    rows.write.parquet(folder)
+    _own_copies.setdefault((parent, prefix), []).append(folder)
+    copy(rows, folder)
     files.create_file(spark, f"{folder}/{_SEALED}")
-    Entry(folder, spark.read.schema(rows.schema).parquet(folder)).apply(overwrite)
-    files.drop_own_folder(spark, folder)
+    return Entry(folder, spark.read.schema(rows.schema).parquet(folder))
+
+
+def drop_own_copies(spark: SparkSession, table_path: str) -> None:
+    """Delete this process's copies for a table that has no :func:`unfinished` overwrite."""
+    for folder in _own_copies.pop(_location(table_path), []):
+        # The seal goes first, so that a half-deleted copy can never pass for a whole one.
+        files.drop_own_folder(spark, f"{folder}/{_SEALED}")
+        files.drop_own_folder(spark, folder)
 
 
 def unfinished(spark: SparkSession, table_path: str, schema: StructType) -> Entry | None:

@@ -146,15 +146,20 @@ class Table:
         if pending := journal.unfinished(self.spark, self.path, self.schema):
             rows = None if rows is None else checkpoint(rows)
             pending.apply(self._overwrite)
+        journal.drop_own_copies(self.spark, self.path)
         return rows
 
     def _overwrite_safely(self, rows: DataFrame, mode: str) -> None:
         rows = self._recover(rows.select(*self.schema.names))
         if files.exists(self.spark, self.path):
-            journal.overwrite_safely(self.path, rows, mode, self._overwrite)
+            journal.begin(self.path, rows, mode, self._write_ahead).apply(self._overwrite)
+            journal.drop_own_copies(self.spark, self.path)
         else:
             self._overwrite(rows, mode)
 
+    def _write_ahead(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         writer = self._writer(self._rebalanced(rows)).option("partitionOverwriteMode", mode)
         writer.mode("overwrite").parquet(self.path)

@@ -2,7 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.climate import normals, rain, records, resampling, seasons, summaries, thinning
+from skyledger.climate import (
+    drought,
+    normals,
+    rain,
+    records,
+    resampling,
+    seasons,
+    soil,
+    summaries,
+    thinning,
+)
 from skyledger.sources.dataset import Dataset
 from skyledger.workspace import new_folder
 
@@ -22,6 +32,17 @@ def year_to_date_rain(spark: SparkSession, folder: str) -> DataFrame:
     return rain.year_to_date_rain(Dataset(spark, folder).daily())
 
 
+def drought_index(spark: SparkSession, folder: str) -> DataFrame:
+    """How dry or wet the last 3 and 12 months were, on one scale for all climates and seasons."""
+    return drought.drought_index(Dataset(spark, folder).rain_monthly())
+
+
+def soil_water_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """The soil's water deficit from day to day, which shows when the ground needs watering."""
+    dataset = Dataset(spark, folder)
+    return soil.soil_water_balance(dataset.daily(), dataset.stations())
+
+
 def time_weighted_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily mean temperature and solar energy weighted by time, to compare logging rates."""
     return resampling.time_weighted_daily(Dataset(spark, folder).readings())

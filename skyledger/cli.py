@@ -11,7 +11,7 @@ from skyledger import schemas
 from skyledger.catalog import all_queries
 from skyledger.functions.periods import last_finished_month
 from skyledger.models import forecasts
-from skyledger.plans import daily_jobs, monthly_jobs, transfer
+from skyledger.plans import daily_jobs, handover, monthly_jobs, transfer
 from skyledger.plans.rebuild import REPORTS, rebuild_report
 from skyledger.rules import Rules
 from skyledger.session import build_session
@@ -82,6 +82,13 @@ def export(spark: SparkSession, options: argparse.Namespace) -> None:
     transfer.export_by_time(scan_readings(spark, options.source), options.target)
 
 
+def export_reports(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write each station's five reports as one SQLite file."""
+    store = ReportStore(spark, options.store)
+    stored = {name: store.table(name).read() for name in handover.LAYOUTS}
+    handover.export_station_reports(stored, options.target)
+
+
 def load_history(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start a store from a dataset's stored reports."""
     dataset, store = Dataset(spark, options.dataset), ReportStore(spark, options.store)
@@ -111,6 +118,12 @@ def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     daily_jobs.backfill_daily_stats(readings, store, _run_date(options), dense=dense)
 
 
+def update_days(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Recompute every day that has a reading, and keep all other stored days."""
+    readings, store = scan_readings(spark, options.source), ReportStore(spark, options.store)
+    daily_jobs.update_daily_stats(readings, store, dense=dense_stations(spark, options.source))
+
+
 def repair_late_days(spark: SparkSession, options: argparse.Namespace) -> None:
     """Correct the days whose readings came after the end of their month."""
     readings, store = scan_readings(spark, options.source), ReportStore(spark, options.store)
@@ -166,10 +179,12 @@ def build_parser() -> argparse.ArgumentParser:
     command(ingest, "--source", "--target", "--strict")
     command(import_archives, "--source", "--target", "--files", "--logger-table")
     command(export, "--source", "--target")
+    command(export_reports, "--store", "--target")
     command(load_history, "--dataset", "--store")
     command(rebuild, "--source", "--store").add_argument("report", choices=REPORTS)
     command(close_month, "--source", "--store", "--run-date", "--legacy")
     command(backfill, "--source", "--store", "--run-date")
+    command(update_days, "--source", "--store")
     command(repair_late_days, "--source", "--store")
     command(refresh_monthly, "--source", "--store", "--legacy")
     command(train_forecast, "--source", "--model").add_argument("kind", choices=forecasts.MODELS)

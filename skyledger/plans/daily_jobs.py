@@ -58,6 +58,20 @@ def backfill_daily_stats(
     return added
 
 
+def update_daily_stats(
+    readings: DataFrame,
+    store: ReportStore,
+    rules: Rules = DEFAULT_RULES,
+    dense: Sequence[int] | None = None,
+) -> DataFrame:
+    """Recompute and upsert every day that has a reading, and return the daily table.
+
+    Unlike a rebuild, this keeps the stored days that the readings do not cover.
+    """
+    store.daily.upsert(reports.daily_stats(readings, rules, dense))
+    return store.daily.read()
+
+
 def repair_late_days(
     readings: DataFrame,
     store: ReportStore,

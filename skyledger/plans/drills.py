@@ -1,12 +1,16 @@
 """Stopping a real job on purpose, to show that its next run makes good what it left undone."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger.plans import daily_jobs, reports
 from skyledger.sources.store import ReportStore
 from skyledger.sources.tables import Incoming, Table
+from skyledger.workspace import Scratch, written_table
 
 
 class PlannedStop(Exception):
@@ -32,3 +36,50 @@ class _StoppingTable(Table):
         if not next(self.permits, False):
             raise PlannedStop(self.path)
         super().upsert(rows)
+
+
+class FailingCopy(Table):
+    """A daily table whose overwrites fail when they have written one day of their new rows."""
+
+    def _write_ahead(self, rows: DataFrame, folder: str) -> None:
+        super()._write_ahead(_through_first_day(rows, of=rows), folder)
+        raise PlannedStop(self.path)
+
+
+class TornSwap(Table):
+    """A daily table whose overwrites stop when a stored month is gone but for one new day."""
+
+    def _overwrite(self, rows: DataFrame, mode: str) -> None:
+        stored_months = self.partitions_of(self._stored(None))
+        replacing = rows.where(F.col("year_month").isin(stored_months))
+        super()._overwrite(_through_first_day(rows, of=replacing), mode)
+        raise PlannedStop(self.path)
+
+
+def recover_failed_writes(
+    readings: DataFrame, store: ReportStore, dense: Sequence[int] | None = None
+) -> DataFrame:
+    """Break two writes of the daily table, recover, and return the table at each ``stage``.
+
+    At ``failed``, a replacement by the readings' days has failed midway, and the table must be as
+    it was. Then an upsert of those days stops inside a stored month. At ``recovered``, the update
+    has been run again with nothing but the store and the readings, and must be complete.
+    """
+    scratch, layout = Scratch("drill"), vars(store.daily)
+    fresh = scratch.write(reports.daily_stats(readings, dense=dense))
+    with suppress(PlannedStop):
+        FailingCopy(**layout).replace(fresh)
+    failed = written_table(store.daily.read(), "after-failure")
+    with suppress(PlannedStop):
+        TornSwap(**layout).upsert(fresh)
+    scratch.drop(store.spark)
+
+    recovered = daily_jobs.update_daily_stats(readings, store, dense=dense)
+    return failed.select(F.lit("failed").alias("stage"), "*").union(
+        recovered.select(F.lit("recovered"), "*")
+    )
+
+
+def _through_first_day(rows: DataFrame, of: DataFrame) -> DataFrame:
+    date = F.make_date("year", "month", "day")
+    return rows.where(date <= F.lit(of.agg(F.min(date)).first()[0]))

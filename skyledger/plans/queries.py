@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skyledger.concurrency import together
 from skyledger.functions import periods
 from skyledger.operators import months, rollups
-from skyledger.plans import daily_jobs, drills, legacy, monthly_jobs, transfer
+from skyledger.plans import daily_jobs, drills, handover, legacy, monthly_jobs, transfer
 from skyledger.plans.rebuild import rebuild_report
 from skyledger.schemas import MEASURES, STATION
 from skyledger.sources.dataset import Dataset
@@ -86,6 +86,13 @@ def repair_late_days(spark: SparkSession, folder: str) -> DataFrame:
     return daily_jobs.repair_late_days(dataset.readings(), store, dense=dense)
 
 
+def recover_failed_writes(spark: SparkSession, folder: str) -> DataFrame:
+    """A recovery drill: the daily table after a failed replace, and after a resumed upsert."""
+    dataset = Dataset(spark, folder)
+    store, dense = _prepare_daily_job(dataset)
+    return drills.recover_failed_writes(dataset.readings(), store, dense)
+
+
 def refresh_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """The stored calendar and monthly tables after a refresh from each station's checkpoint."""
     dataset, store = Dataset(spark, folder), _new_store(spark)
@@ -130,6 +137,19 @@ def import_station_archives(spark: SparkSession, folder: str) -> DataFrame:
     return imported.select("archive_id", STATION, "ts", *MEASURES)
 
 
+def export_station_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's five stored reports, written as one SQLite file."""
+    dataset = Dataset(spark, folder)
+    stored = {
+        "daily_stats": dataset.daily(),
+        "report_dates": dataset.calendar(),
+        "temp_stats_monthly": dataset.temp_monthly(),
+        "rain_stats_monthly": dataset.rain_monthly(),
+        "sun_stats_monthly": dataset.sun_monthly(),
+    }
+    return handover.export_station_reports(stored, new_folder(spark, "station-reports"))
+
+
 def sort_by_time(spark: SparkSession, folder: str) -> DataFrame:
     """The whole network's readings, exported in one ascending time order."""
     return transfer.export_by_time(Dataset(spark, folder).readings(), new_folder(spark, "export"))

@@ -53,6 +53,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder if it is absent, and return its full URI with any mount table resolved."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    return file_system.resolvePath(location).toUri().toASCIIString()
+
+
 @contextmanager
 def staging_table(rows: DataFrame, folder: str, name: str) -> Iterator[DataFrame]:
     """Write ``rows`` to a staging table inside ``folder``, yield it as read back, then drop it.
@@ -69,7 +76,7 @@ def staging_table(rows: DataFrame, folder: str, name: str) -> Iterator[DataFrame
 
 
 def drop_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the caller has itself made in this run."""
+    """Delete a folder or file that the caller has itself made in this run."""
     file_system, location = _resolve(spark, path)
     file_system.delete(location, True)
 

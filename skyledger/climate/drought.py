@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.climate import gamma
+from skyledger.climate.gamma import distribution, fit_shape, normal_quantile
 from skyledger.schemas import STATION, STATION_MONTH
 from skyledger.shipping import ship_with_tasks
 from skyledger.sources.history import without_nan
@@ -75,7 +75,7 @@ def _log_gap_term(ratio: Column) -> Column:
 def _standardise(ratio: pd.Series, log_gap: pd.Series, dry_share: pd.Series) -> pd.Series:
     fitted = (log_gap > 0).to_numpy()
     ratios, gaps, dry = (column.to_numpy()[fitted] for column in (ratio, log_gap, dry_share))
-    probability = dry + (1 - dry) * gamma.distribution(gamma.fit_shape(gaps), ratios)
+    probability = dry + (1 - dry) * distribution(fit_shape(gaps), ratios)
     spi = np.full(len(fitted), np.nan)
-    spi[fitted] = gamma.normal_quantile(probability, INDEX_LIMIT)
+    spi[fitted] = normal_quantile(probability, INDEX_LIMIT)
     return pd.Series(spi)

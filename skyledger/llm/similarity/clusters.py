@@ -6,7 +6,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from skyledger.llm.core import ragged
@@ -24,6 +24,8 @@ _CLUSTERS = """
     sizes array<long>, sets array<binary>,
     prefix array<struct<token: long, smallest: long, reach: long>>
 """
+_SETS = ("sizes", "sets")
+_LINKS = "a binary, b binary, n_shared long, n_union long"
 
 
 def grow_clusters(sets: DataFrame, threshold: Fraction, tree_weight: int) -> DataFrame:
@@ -50,9 +52,37 @@ def grow_clusters(sets: DataFrame, threshold: Fraction, tree_weight: int) -> Dat
 def link_clusters(
     clusters: DataFrame, candidates: DataFrame, threshold: Fraction, tree_weight: int
 ) -> DataFrame:
-    """Edges ``a``, ``b`` between the labels of a ``guest`` and a ``host`` whose sets link.
+    """Edges ``a``, ``b`` between the labels of a ``guest`` and a ``host`` whose sets link."""
+    meetings = _meetings(clusters.select("cluster", "label", *_SETS), candidates, tree_weight)
+    return meetings.applyInArrow(lambda party: _join_party(party, threshold), "a long, b long")
+
+
+def link_sets(
+    clusters: DataFrame, candidates: DataFrame, threshold: Fraction, tree_weight: int
+) -> DataFrame:
+    """Each link within a cluster or between a host and a guest, once, as digests ``a``, ``b``."""
+    schema = arrow_schema(_LINKS)
+
+    def within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, sizes in enumerate(batch["sizes"]):
+                links = _links(batch[row : row + 1], np.arange(len(sizes)), threshold)
+                yield from pa.table(links, schema=schema).to_batches()
+
+    def between(party: pa.Table) -> pa.Table:
+        party = party.append_column("is_host", pc.equal(party["cluster"], party["host"]))
+        party = party.sort_by("is_host")
+        sides = np.repeat(party["is_host"].to_numpy(), pc.list_value_length(party["sizes"]))
+        return pa.table(_links(party, sides.astype(np.int64), threshold), schema=schema)
+
+    contents = clusters.select("cluster", "digests", *_SETS)
+    inner = contents.where(F.size("sizes") > 1).mapInArrow(within, _LINKS)
+    return inner.union(_meetings(contents, candidates, tree_weight).applyInArrow(between, _LINKS))
+
+
+def _meetings(contents: DataFrame, candidates: DataFrame, tree_weight: int) -> GroupedData:
+    """Each host with its guests, in parties of about a tree's weight.
 
-    A host meets its guests in parties of about a tree's weight, and one tree joins each party.
     ``candidates`` has the guest's ``weight``. A guest's sets travel once to each of its hosts.
     """
     parties = candidates.groupBy("host").agg(F.ceil(F.sum("weight") / tree_weight).alias("parties"))
@@ -63,10 +93,8 @@ def link_clusters(
     )
     # A host is copied in two steps, so that no one task has to supply all its parties.
     seats = seats.distinct().withColumn("copy", F.expr(f"party div {_PARTIES_PER_COPY}"))
-    contents = clusters.select("cluster", "label", "sizes", "sets")
     copies = seats.select("cluster", "copy").distinct().join(contents, "cluster")
-    meetings = seats.join(copies, ["cluster", "copy"]).groupBy("host", "party")
-    return meetings.applyInArrow(lambda party: _join_party(party, threshold), "a long, b long")
+    return seats.join(copies, ["cluster", "copy"]).groupBy("host", "party")
 
 
 def _weights(sets: pa.Array) -> np.ndarray:
@@ -123,3 +151,11 @@ def _join_party(party: pa.Table, threshold: Fraction) -> pa.Table:
     before = party["label"].to_numpy()
     after = tree.components(threshold, before[ragged.owners(bounds)])[bounds[:-1]]
     return pa.table({"a": before, "b": after}).filter(before != after)
+
+
+def _links(clusters: pa.Table | pa.RecordBatch, labels: np.ndarray, threshold: Fraction) -> Columns:
+    digests, sizes, sets = (pc.list_flatten(clusters[name]) for name in ("digests", *_SETS))
+    sizes = sizes.to_numpy()
+    a, b, n_shared = SignatureTree(*ragged.unpack(sets, np.int64), sizes).links(threshold, labels)
+    n_union = sizes[a] + sizes[b] - n_shared
+    return {"a": digests.take(a), "b": digests.take(b), "n_shared": n_shared, "n_union": n_union}

@@ -1,4 +1,4 @@
-"""The groups of an exact Jaccard self-join on word shingles, linked by signature trees.
+"""An exact Jaccard self-join on word shingles by signature trees: its groups, or all its links.
 
 1. Shingles that only one document has are counted but not kept. Most documents end here.
 2. Equal sets become one. The others are sorted by their least hash, cut into trees of bounded size,
@@ -8,9 +8,11 @@
 4. Every two clusters that could still hold a link, and are not yet connected, meet.
 
 Steps 2 and 3 only decide how early a link is found; step 4 makes the result exact. Its work grows
-with the number of cluster pairs that come close to the threshold without being connected.
+with the number of cluster pairs that come close to the threshold without being connected. To
+list every link, step 3 is left out and no two clusters count as connected.
 """
 
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.core import documents
 from skyledger.llm.core.staging import Staging
-from skyledger.llm.similarity.clusters import TREE_WEIGHT, grow_clusters, link_clusters
+from skyledger.llm.similarity.clusters import TREE_WEIGHT, grow_clusters, link_clusters, link_sets
 from skyledger.llm.similarity.shingles import shingle_sets
 from skyledger.operators.components import connected_components
 from skyledger.operators.joins import join_lookup
@@ -32,6 +34,20 @@ SIMILARITY = 0.75
 _ENTRY = ("weight", "cluster", "label", "tree", "smallest", "reach")
 
 
+@dataclass(frozen=True)
+class JaccardJoin:
+    """Documents with equal sets form a *class*, for which the one with the smallest id stands.
+
+    ``members`` has a row per document: ``doc_id``, ``n_shingles``, ``class_id``, ``class_size`` and
+    ``n_links``, the number of other documents that it links with, its own class included.
+    ``links`` has a row per two linked classes: ``class_a``, ``class_b``, their sets' ``n_shared``
+    and ``n_union``, and their ``similarity``. The smaller id comes first.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
 def near_duplicates(
     docs: DataFrame,
     similarity: float = SIMILARITY,
@@ -50,10 +66,7 @@ def near_duplicates(
     no rows, and other columns are ignored. ``tree_weight`` bounds a task's memory and has no effect
     on the result.
     """
-    threshold = Fraction(similarity).limit_denominator(10_000)
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("The similarity must lie in (0, 1], and a shingle needs a word.")
-    staging = Staging("near-copies")
+    threshold, staging = _threshold(similarity, shingle_words), Staging("near-copies")
     sets = shingle_sets(docs, shingle_words, threshold, staging)
     clusters = staging.write(grow_clusters(sets, threshold, tree_weight))
     labelled = clusters.withColumn("label", F.col("cluster"))
@@ -74,6 +87,67 @@ def drop_near_duplicates(
     return documents.keep_documents(docs, near_duplicates(docs, similarity, shingle_words))
 
 
+def jaccard_join(
+    docs: DataFrame,
+    similarity: float = SIMILARITY,
+    shingle_words: int = SHINGLE_WORDS,
+    tree_weight: int = TREE_WEIGHT,
+) -> JaccardJoin:
+    """Every link behind the groups of :func:`near_duplicates`, with its exact similarity.
+
+    Copies are never expanded into pairs, but a group of different near copies can have a link for
+    every two of them; where only the groups matter, :func:`near_duplicates` is far cheaper.
+
+    A null or blank text is a class of its own without links, and repeated rows share a class. A
+    null id comes last, so a ``class_id`` is null only if no member has an id. Long texts are used
+    whole, no rows give no rows, and other columns are ignored.
+    """
+    threshold, staging = _threshold(similarity, shingle_words), Staging("similar-sets")
+    sets = shingle_sets(docs, shingle_words, threshold, staging)
+    clusters = staging.write(grow_clusters(sets, threshold, tree_weight))
+    entries = _prefix_entries(clusters.withColumn("label", F.col("cluster")))
+    candidates = staging.write(_unconnected_neighbours(entries, staging))
+    links = staging.write(link_sets(clusters, candidates, threshold, tree_weight))
+
+    classes = staging.write(
+        sets.where("digest IS NOT NULL")
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
+    )
+    for end in "ab":
+        links = links.join(classes.toDF(end, f"class_{end}", f"size_{end}"), end)
+    results = Staging("jaccard-join")
+    links = results.write(links)
+    members = results.write(_class_members(sets, classes, links))
+    staging.drop(docs.sparkSession)
+    ends = F.array_sort(F.array("class_a", "class_b"))
+    pairs = links.select(ends[0].alias("class_a"), ends[1].alias("class_b"), "n_shared", "n_union")
+    return JaccardJoin(members, pairs.withColumn("similarity", F.expr("n_shared / n_union")))
+
+
+def _threshold(similarity: float, shingle_words: int) -> Fraction:
+    threshold = Fraction(similarity).limit_denominator(10_000)
+    if not 0 < threshold <= 1 or shingle_words < 1:
+        raise ValueError("The similarity must lie in (0, 1], and a shingle needs a word.")
+    return threshold
+
+
+def _class_members(sets: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
+    partners = links.selectExpr("stack(2, a, size_b, b, size_a) AS (digest, n)")
+    degrees = partners.groupBy("digest").agg(F.sum("n").alias("n_outside"))
+    rows = sets.select("doc_id", F.col("size").alias("n_shingles"), "digest")
+    described = classes.join(degrees, "digest", "left")
+    linkable = join_lookup(rows.where("digest IS NOT NULL"), described, ["digest"], "doc_id")
+    class_size = F.coalesce("class_size", F.lit(1))
+    return linkable.unionByName(rows.where("digest IS NULL"), allowMissingColumns=True).select(
+        "doc_id",
+        "n_shingles",
+        F.coalesce("class_id", "doc_id").alias("class_id"),
+        class_size.alias("class_size"),
+        (class_size - 1 + F.zeroifnull("n_outside")).alias("n_links"),
+    )
+
+
 def _prefix_entries(clusters: DataFrame) -> DataFrame:
     """A row per cluster and prefix token. Of two linked sets, the smaller's is ``leading``."""
     entries = clusters.select("cluster", "label", "tree", "weight", F.inline("prefix"))

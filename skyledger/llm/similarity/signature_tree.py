@@ -6,6 +6,7 @@ the two nodes share, so a pair of nodes is pruned when that is too little for th
 token that two of the sets share has a bit of its own, which makes the bound exact at the leaves.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -41,6 +42,24 @@ class SignatureTree:
         """
         labels = labels.copy()
         common = self._fold(labels, _common_label)
+        for links in self._traverse(threshold, common):
+            for one, other in links.T.tolist():
+                low, high = sorted((labels[one], labels[other]))
+                if low != high:
+                    labels[labels == high] = low
+            common[:] = self._fold(labels, _common_label)
+        return labels
+
+    def links(self, threshold: Fraction, labels: np.ndarray) -> np.ndarray:
+        """A column for each two linked sets of different ``labels``: their places and overlap."""
+        found = [np.empty((3, 0), np.int64)]
+        for links in self._traverse(threshold, self._fold(labels, _common_label)):
+            one, other = self._bitmaps[links + self._leaves]
+            found.append(np.vstack([links, _count_bits(one & other)]))
+        return np.hstack(found)
+
+    def _traverse(self, threshold: Fraction, common: np.ndarray) -> Iterator[np.ndarray]:
+        """Batches of linked sets, skipping nodes with a ``common`` label, which may be updated."""
         pending = [np.array([[1], [1]])]
         while pending:
             a, b = pairs = pending.pop()
@@ -53,13 +72,8 @@ class SignatureTree:
                 children = children[:, children[0] <= children[1]]
                 steps = range(_PAIRS_PER_STEP, children.shape[1], _PAIRS_PER_STEP)
                 pending += np.split(children, steps, axis=1)
-                continue
-            for one, other in np.minimum(pairs - self._leaves, self._sets - 1).T.tolist():
-                low, high = sorted((labels[one], labels[other]))
-                if low != high:
-                    labels[labels == high] = low
-            common = self._fold(labels, _common_label)
-        return labels
+            elif (real := pairs[1] < self._leaves + self._sets).any():
+                yield pairs[:, real] - self._leaves
 
     def _may_link(self, a: np.ndarray, b: np.ndarray, threshold: Fraction) -> np.ndarray:
         """Whether the largest possible overlap reaches the threshold of the smallest union."""

@@ -11,11 +11,11 @@ from skyledger.llm.core import hashing
 from skyledger.llm.core.words import Words
 from skyledger.llm.toxicity.tokens import spellings
 
-_LEAST_TEXTS = 3
+_LEAST_TEXTS = 2
 # Per word, a cue is at least so many times as frequent in toxic texts as in clean ones.
 _LEAST_LIFT = 12
 # The log-likelihood ratio that a cue must reach, against being equally frequent in both.
-_LEAST_EVIDENCE = 9.0
+_LEAST_EVIDENCE = 6.0
 _LEAST_SUPPORT = 1.0
 _FADING = 0.5
 

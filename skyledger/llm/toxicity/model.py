@@ -10,7 +10,13 @@ from skyledger.llm.core import hashing, ragged
 from skyledger.llm.core.batches import Columns
 from skyledger.llm.core.words import Words
 from skyledger.llm.toxicity import chain
-from skyledger.llm.toxicity.tokens import adjacent, character_offsets, features, tokenise
+from skyledger.llm.toxicity.tokens import (
+    adjacent,
+    character_offsets,
+    features,
+    tokenise,
+    touched_by,
+)
 from skyledger.llm.toxicity.weak_labels import label_tokens
 
 _TAGGER_PENALTY = 0.1
@@ -57,11 +63,18 @@ class ToxicityModel:
     calibration: np.ndarray
 
     @classmethod
-    def fit(cls, texts: pa.Array, toxic: np.ndarray, toxic_share: float) -> "ToxicityModel":
-        """Learn from a sample of texts. ``toxic_share`` is that of the corpus, not the sample."""
-        originals = _without_copies(tokenise(texts))
+    def fit(
+        cls, texts: pa.Array, toxic: np.ndarray, spans: pa.ListArray, toxic_share: float
+    ) -> "ToxicityModel":
+        """Learn from a sample of texts. ``toxic_share`` is that of the corpus, not the sample.
+
+        A text's ``spans`` label its tokens. Where they are null, the labels are derived.
+        """
+        annotated = np.asarray(spans.is_valid())
+        originals = np.union1d(_without_copies(tokenise(texts)), np.flatnonzero(annotated))
         tokens, toxic = tokenise(texts.take(originals)), toxic[originals]
-        tagger = Tagger.fit(tokens, label_tokens(tokens, toxic))
+        given, derived = touched_by(tokens, spans.take(originals)), label_tokens(tokens, toxic)
+        tagger = Tagger.fit(tokens, np.where(annotated[originals][tokens.owners], given, derived))
         summaries = _summarise(tagger.marginals(tokens), tokens)
         class_sizes = np.where(toxic, toxic.sum(), (~toxic).sum())
         importance = np.where(toxic, toxic_share, 1 - toxic_share) * len(toxic) / class_sizes

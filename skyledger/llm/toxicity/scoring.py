@@ -1,18 +1,20 @@
 """Training a toxicity model on a bounded sample of labelled documents, and applying it to all."""
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.core.batches import with_computed
 from skyledger.llm.core.documents import text_or_empty
-from skyledger.llm.toxicity.model import ToxicityModel
+from skyledger.llm.toxicity.model import Tagger, ToxicityModel
 from skyledger.workspace import checkpoint
 
 SAMPLE_DOCUMENTS_PER_CLASS = 4000
 SAMPLE_BYTES_PER_CLASS = 4 << 20
 
-_VERDICT = "score double, expected_toxic_words double, spans array<struct<start: long, end: long>>"
+_SPANS = "array<struct<start: long, end: long>>"
+_VERDICT = f"score double, expected_toxic_words double, spans {_SPANS}"
 
 
 def train_toxicity_model(
@@ -20,6 +22,7 @@ def train_toxicity_model(
     labels: DataFrame,
     documents_per_class: int = SAMPLE_DOCUMENTS_PER_CLASS,
     bytes_per_class: int = SAMPLE_BYTES_PER_CLASS,
+    spans: DataFrame | None = None,
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` marks as ``toxic`` (1) or not (0).
 
@@ -27,6 +30,10 @@ def train_toxicity_model(
     and ``bytes_per_class`` bytes of either class. An id with conflicting labels is toxic; null
     labels and null ids are ignored. Without examples of both classes, no word is a cue, and scores
     only reflect the class that was seen, or lean to clean.
+
+    ``spans`` may mark toxic passages by ``doc_id``, ``start`` and ``end``, counted as in
+    :func:`with_toxicity`. In a document with spans, exactly the words that they touch are toxic;
+    for the others, token labels are derived from ``labels``. Empty and null spans are ignored.
     """
     known = checkpoint(
         labels.dropna(subset=["doc_id", "toxic"])
@@ -35,9 +42,27 @@ def train_toxicity_model(
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     )
     toxic_share = known.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
-    sample = _sample(docs, known, documents_per_class, bytes_per_class)
-    texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
-    return ToxicityModel.fit(texts, toxic, toxic_share)
+    sample = _sample(docs, known, spans, documents_per_class, bytes_per_class)
+    texts, marked = sample["text"].combine_chunks(), sample["spans"].combine_chunks()
+    return ToxicityModel.fit(texts, sample["toxic"].to_numpy(), marked, toxic_share)
+
+
+def save_toxicity_model(spark: SparkSession, model: ToxicityModel, path: str) -> None:
+    """Write a model to a new folder, so that later runs can score without training."""
+    arrays = {
+        "known": model.tagger.known.view(np.int64),
+        "weights": model.tagger.weights,
+        "calibration": model.calibration,
+    }
+    row = pa.table({name: [values] for name, values in arrays.items()})
+    spark.createDataFrame(row).write.parquet(path)
+
+
+def load_toxicity_model(spark: SparkSession, path: str) -> ToxicityModel:
+    """The model that :func:`save_toxicity_model` wrote."""
+    row = spark.read.parquet(path).first()
+    tagger = Tagger(np.array(row.known, np.int64).view(np.uint64), np.array(row.weights))
+    return ToxicityModel(tagger, np.array(row.calibration))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -54,7 +79,9 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return judged.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def _sample(docs: DataFrame, known: DataFrame, most_ids: int, most_bytes: int) -> pa.Table:
+def _sample(
+    docs: DataFrame, known: DataFrame, spans: DataFrame | None, most_ids: int, most_bytes: int
+) -> pa.Table:
     lot = [F.xxhash64("doc_id"), "doc_id"]
     texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
     toxic = known.where("toxic").orderBy(*lot).limit(most_ids)
@@ -68,4 +95,23 @@ def _sample(docs: DataFrame, known: DataFrame, most_ids: int, most_bytes: int) -
         .where(F.col("spent") <= most_bytes)
     )
     sample = texts.join(F.broadcast(affordable), "doc_id").select("doc_id", "text", "toxic")
+    if spans is None:
+        sample = sample.withColumn("spans", F.lit(None).cast(_SPANS))
+    else:
+        sample = sample.join(_span_lists(spans, affordable), "doc_id", "left")
     return sample.toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
+
+
+def _span_lists(spans: DataFrame, sampled: DataFrame) -> DataFrame:
+    """Each sampled document's spans: one per start, and so no more than the document has bytes."""
+    start, end = F.col("start").cast("long"), F.col("end").cast("long")
+    return (
+        spans.where(start < end)
+        .select("doc_id", F.greatest(start, F.lit(0)).alias("start"), end)
+        .join(F.broadcast(sampled), "doc_id")
+        .where(start < F.col("bytes"))
+        .groupBy("doc_id", "start")
+        .agg(F.max("end").alias("end"))
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    )

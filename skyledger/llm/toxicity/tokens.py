@@ -46,3 +46,15 @@ def character_offsets(tokens: Words, texts: np.ndarray, byte_offsets: np.ndarray
     origins = tokens.text_bounds[texts]
     skipped = np.searchsorted(trailing, byte_offsets) - np.searchsorted(trailing, origins)
     return byte_offsets - origins - skipped
+
+
+def touched_by(tokens: Words, spans: pa.ListArray) -> np.ndarray:
+    """Which tokens overlap one of their text's ``spans`` of code points."""
+    points = ragged.bounds_of(starts_character(tokens.data))
+    limits, owners = points[tokens.text_bounds], spans.value_parent_indices().to_numpy()
+    starts, ends = (
+        limits[owners] + offsets.to_numpy().clip(0, np.diff(limits)[owners])
+        for offsets in spans.flatten().flatten()
+    )
+    marked_before = ragged.bounds_of(ragged.covered(starts, ends, points[-1]))
+    return marked_before[points[tokens.ends]] > marked_before[points[tokens.starts]]

@@ -11,7 +11,12 @@ from hypothesis import strategies as st
 from skyledger.llm import queries
 from skyledger.llm.core.documents import is_held_out
 from skyledger.llm.toxicity.chain import forward_backward, minimise
-from skyledger.llm.toxicity.scoring import train_toxicity_model, with_toxicity
+from skyledger.llm.toxicity.scoring import (
+    load_toxicity_model,
+    save_toxicity_model,
+    train_toxicity_model,
+    with_toxicity,
+)
 from tests.comparison import sample_folder
 from tests.llm.corpus import documents, odd_rows, prose, tuples, with_clashing_columns
 
@@ -84,6 +89,29 @@ def test_without_toxic_examples_everything_is_clean(spark, marks):
     assert with_toxicity(docs, model).where("NOT score < 0.5").isEmpty()
 
 
+def test_annotated_spans_tell_an_insult_from_its_constant_companion(spark):
+    opening = "İẞ😀 dearest "
+    rows = [(number, prose(number, 40)) for number in range(20, 60)]
+    rows += [(number, f"{opening}grolfax {prose(number, 40)}") for number in range(20)]
+    marks = [(number, len(opening), len(opening) + 7) for number in range(20)]
+    odd_marks = [marks[0], (1, None, 9), (2, 9, 4), (3, -5, -1), (4, 10**9, 2**62), (None, 0, 9)]
+    model = train_toxicity_model(
+        documents(spark, rows),
+        labels(spark, [(number, int(number < 20)) for number in range(60)]),
+        spans=spark.createDataFrame(marks + odd_marks, "doc_id long, start long, end long"),
+    )
+    text = f"dearest {prose(902, 30)} dearest Grolfax."
+    row = with_toxicity(documents(spark, [(1, text)]), model).first()
+    assert ([text[start:end] for start, end in row.spans], row.predicted) == (["Grolfax"], 1)
+
+
+def test_saved_model_judges_alike(spark, model, tmp_path):
+    docs, path = documents(spark, [(1, "snerkle, you grolfax"), (2, None)]), str(tmp_path / "model")
+    save_toxicity_model(spark, model, path)
+    loaded = load_toxicity_model(spark, path)
+    assert with_toxicity(docs, loaded).collect() == with_toxicity(docs, model).collect()
+
+
 def test_accuracy_on_held_out_documents(spark):
     folder = sample_folder("sf0.1")
     scores = queries.toxicity_scores(spark, folder).where("held_out")

@@ -69,11 +69,16 @@ class SignatureTree:
                 continue
             if pairs[0, 0] < self._leaves:
                 children = (2 * pairs[:, :, None] + [[[0, 0, 1, 1]], [[0, 1, 0, 1]]]).reshape(2, -1)
-                children = children[:, children[0] <= children[1]]
+                children = children[:, (children[0] <= children[1]) & self._has_sets(children[1])]
                 steps = range(_PAIRS_PER_STEP, children.shape[1], _PAIRS_PER_STEP)
                 pending += np.split(children, steps, axis=1)
-            elif (real := pairs[1] < self._leaves + self._sets).any():
-                yield pairs[:, real] - self._leaves
+            else:
+                yield pairs - self._leaves
+
+    def _has_sets(self, nodes: np.ndarray) -> np.ndarray:
+        """Which nodes of one level have more than filler leaves under them."""
+        last_leaf = self._leaves + self._sets - 1
+        return nodes <= last_leaf >> (last_leaf.bit_length() - int(nodes[0]).bit_length())
 
     def _may_link(self, a: np.ndarray, b: np.ndarray, threshold: Fraction) -> np.ndarray:
         """Whether the largest possible overlap reaches the threshold of the smallest union."""

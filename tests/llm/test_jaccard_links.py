@@ -1,12 +1,15 @@
 """The join's links and their number per document, against a comparison of all pairs."""
 
 import random
+from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from skyledger.llm.similarity.clusters import TREE_WEIGHT
 from skyledger.llm.similarity.join import jaccard_join
+from skyledger.llm.similarity.signature_tree import SignatureTree
 from tests.llm.corpus import (
     ascii_lower,
     documents,
@@ -71,3 +74,12 @@ def test_every_link_is_found_once(spark, tree_weight):
 def test_without_words_there_are_no_links(spark, rows):
     found = jaccard_join(documents(spark, rows))
     assert (tuples(found.members, "*"), tuples(found.links, "*")) == by_all_pairs(rows)
+
+
+@pytest.mark.parametrize("n_sets", [1, 2, 3, 129, 200])
+def test_filler_leaves_cost_no_comparisons(n_sets):
+    tokens, bounds = np.tile(np.arange(20), n_sets), 20 * np.arange(n_sets + 1)
+    tree = SignatureTree(tokens, bounds, np.full(n_sets, 21))
+    links = tree.links(Fraction(3, 4), np.arange(n_sets))
+    assert sorted(links.T.tolist()) == [[*pair, 20] for pair in combinations(range(n_sets), 2)]
+    assert tree.pairs_examined <= 1.5 * links.shape[1] + 10

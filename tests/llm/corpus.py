@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-COLUMNS = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("source", pa.string())])
+COLUMNS = pa.schema({"doc_id": pa.int64()} | dict.fromkeys(["text", "source", "lang"], pa.string()))
 
 
 def words_of(text: str | None) -> list[str]:
@@ -46,7 +46,7 @@ def odd_rows() -> list[tuple]:
 
 
 def as_table(rows: list[tuple]) -> pa.Table:
-    """Rows of id, text and optionally source."""
+    """Rows of id, text and optionally source and language."""
     return pa.Table.from_pylist([dict(zip(COLUMNS.names, row)) for row in rows], COLUMNS)
 
 

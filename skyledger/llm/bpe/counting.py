@@ -25,7 +25,8 @@ def with_token_counts(
     merges first. Other columns are carried along, and replaced if they have one of the new names.
     No rows give no rows.
     """
-    splitter, memo = splitter_for(vocabulary), merging.Memo(merging.count_tokens, vocabulary)
+    splitter = splitter_for(vocabulary)
+    memo = merging.Memo(lambda piece: merging.count_tokens(piece, vocabulary))
 
     def count(texts: pa.Array) -> Columns:
         pieces, bounds = splitter.split(texts)

@@ -50,7 +50,8 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the text of the column ``ids`` as ``decoded``, replacing any column of that name.
 
     Special tokens are spelled out, and ids that the vocabulary lacks are skipped, as are nulls.
-    Bytes that are not valid UTF-8, as when ids were cut inside a character, become U+FFFD.
+    Bytes that are not valid UTF-8, as when ids were cut inside a character, become U+FFFD. A null
+    list is the empty text. Every row is decoded by itself and in full, and no rows give no rows.
     """
     to_texts = _decoder(vocabulary)
     return with_computed(rows, "ids", lambda ids: {"decoded": to_texts(ids)}, _DECODED)
@@ -72,7 +73,8 @@ def encode_and_decode(
 def _encoder(
     docs: DataFrame, vocabulary: Vocabulary, lexicon_pieces: int
 ) -> Callable[[pa.Array], pa.Array]:
-    splitter, memo = splitter_for(vocabulary), merging.Memo(merging.token_ids, vocabulary)
+    splitter = splitter_for(vocabulary)
+    memo = merging.Memo(lambda piece: merging.token_ids(piece, vocabulary))
     frequent = frequent_pieces(docs, splitter, lexicon_pieces)
     cells = compile_lexicon({piece: merging.token_ids(piece, vocabulary) for piece in frequent})
     spark, name = docs.sparkSession, f"lexicon-{uuid.uuid4().hex}.bin"

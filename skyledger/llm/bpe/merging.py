@@ -26,15 +26,15 @@ def token_ids(piece: bytes, vocabulary: Vocabulary) -> tuple[int, ...]:
 class Memo(dict):
     """A task's results by piece, computed on demand and forgotten when they take too much room."""
 
-    def __init__(self, compute: Callable[[bytes, Vocabulary], object], vocabulary: Vocabulary):
-        self._compute, self._vocabulary, self._bytes = compute, vocabulary, 0
+    def __init__(self, compute: Callable[[bytes], object]):
+        self._compute, self._bytes = compute, 0
 
     def __missing__(self, piece: bytes):
         if self._bytes > _MEMO_BYTES:
             self.clear()
             self._bytes = 0
         self._bytes += _ENTRY_BYTES + 4 * len(piece)
-        result = self[piece] = self._compute(piece, self._vocabulary)
+        result = self[piece] = self._compute(piece)
         return result
 
 

@@ -22,12 +22,17 @@ class Vocabulary:
     specials: dict[bytes, int]
 
 
+def tokenizer_file(path: str | None, default_name: str) -> Path:
+    """``path``, or else the file of that name in the folder ``$TOKENIZER_DIR``."""
+    return Path(path) if path else Path(os.environ["TOKENIZER_DIR"]) / default_name
+
+
 def load_vocabulary(path: str | None = None) -> Vocabulary:
     """Read ``path``, or ``DEFAULT_FILE`` in the folder ``$TOKENIZER_DIR``.
 
     Executors receive the vocabulary with their tasks, and need no copy of the file.
     """
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_FILE
+    file = tokenizer_file(path, DEFAULT_FILE)
     definition = json.loads(file.read_text("utf-8"))
     if not _is_plain_byte_level(definition):
         raise ValueError(f"{file} is not a plain byte-level BPE tokenizer.")

@@ -10,11 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.catalog import Query
-from skyledger.llm import chat, exact_dedup, language_model, mixing, quality, substrings
+from skyledger.llm import chat, divergence, exact_dedup, language_model, mixing, quality, substrings
+from skyledger.llm.alignment.counts import count_links
+from skyledger.llm.alignment.overlaps import align_tokens
+from skyledger.llm.alignment.tokenizers import BytePairTokenizer, SentencePieceTokenizer
 from skyledger.llm.bpe import counting, encoding
 from skyledger.llm.bpe.vocabulary import load_vocabulary
 from skyledger.llm.core.documents import WHITE_SPACE, is_held_out
 from skyledger.llm.similarity import join
+from skyledger.llm.suffixes.dedup import remove_repeated_bytes
 from skyledger.llm.toxicity import scoring
 
 LANGUAGE_MODEL_FOLDS = 10
@@ -110,5 +114,32 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", held_out.alias("held_out"), "score", "predicted", "spans")
 
 
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Each source's distance to the others of its language, and the terms that it overuses."""
+    return divergence.source_divergence(read_table(spark, folder))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens overlap in each document, and how usual these links are."""
+    tokenizers = BytePairTokenizer(), SentencePieceTokenizer()
+    aligned = align_tokens(read_table(spark, folder), *tokenizers, details=["groups"])
+    digest = F.when(F.col("n_groups") > 0, _sha256(F.col("groups"))).otherwise("")
+    scored = count_links(aligned.withColumn("groups_sha256", digest).drop("groups")).documents
+    return scored.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's bytes repeat an earlier document, and a digest of the others."""
+    return remove_repeated_bytes(read_table(spark, folder)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        _sha256(F.col("kept")).alias("kept_sha256"),
+    )
+
+
 def _sha256(text: Column) -> Column:
     return F.sha2(text, 256)

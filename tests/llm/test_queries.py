@@ -11,7 +11,12 @@ from skyledger.llm.core.documents import is_held_out
 from tests.comparison import assert_same_rows, run_sql, sample_folder
 from tests.llm.corpus import odd_rows, write_documents
 
-WITH_SQL = [queries.exact_duplicates, queries.quality_verdicts, queries.repeated_passages]
+WITH_SQL = [
+    queries.exact_duplicates,
+    queries.quality_verdicts,
+    queries.repeated_passages,
+    queries.repeated_bytes,
+]
 WITHOUT_SQL = [
     queries.encoding_round_trip,
     queries.token_counts,
@@ -19,17 +24,19 @@ WITHOUT_SQL = [
     queries.source_mix,
     queries.near_duplicates,
     queries.toxicity_scores,
+    queries.token_alignment,
 ]
+NOT_BY_DOCUMENT = [queries.formatted_conversations, queries.source_divergence]
 
 
 @pytest.mark.parametrize("odd", [False, True])
-@pytest.mark.parametrize("query", WITH_SQL)
+@pytest.mark.parametrize("query", [*WITH_SQL, queries.source_divergence])
 def test_query_matches_its_sql(spark, tmp_path, query, odd):
     folder = write_documents(tmp_path, odd_rows()) if odd else sample_folder("sf0.01")
     assert_same_rows(query(spark, folder).toArrow(), run_sql(queries.sql_definition(query), folder))
 
 
-@pytest.mark.parametrize("query", [*WITH_SQL, *WITHOUT_SQL, queries.formatted_conversations])
+@pytest.mark.parametrize("query", WITH_SQL + WITHOUT_SQL + NOT_BY_DOCUMENT)
 def test_no_rows_give_no_rows(spark, tmp_path, query):
     for name in ("documents", "labels", "conversations"):
         schema = pq.read_schema(f"{sample_folder('sf0.001')}/{name}.parquet")

@@ -14,6 +14,7 @@ from skyledger.functions import measures, periods
 from skyledger.operators.medians import describe_values, mark_upper_half, marked_median
 from skyledger.rules import DEFAULT_RULES, Rules
 from skyledger.schemas import STATION, STATION_DAY, STATION_HOUR, STATION_MONTH
+from skyledger.session import shuffle_partitions
 
 # The columns of a summary, and how each merges.
 SUMMARY_MERGES = {
@@ -114,9 +115,10 @@ def digest_months(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
     A month's rows with an ``obs_date`` are those of :func:`summarise_days`. Its rows with a
     ``temp_c`` count that value in ``n_temp``, for the median, and are otherwise blank; so a digest
-    is best stored by column.
+    is best stored by column. Only a reading with a temperature enters both kinds of row.
     """
-    twice = _as_summaries(readings, rules).withColumn("by_day", F.explode(F.lit([True, False])))
+    kinds = F.when(F.isnull("temp_c"), F.lit([True])).otherwise(F.lit([True, False]))
+    twice = _as_summaries(readings, rules).withColumn("by_day", F.explode(kinds))
     by_day, of_days = F.col("by_day"), ["obs_date", "hour", *SUMMARY_MERGES]
     blanks = {name: F.when(by_day, F.col(name)) for name in of_days if name != "n_temp"}
     grains = twice.withColumns({**blanks, "temp_c": F.when(~by_day, F.col("temp_c"))})
@@ -195,52 +197,98 @@ def temperature_statistics(
     )
 
 
-def tally_readings(readings: DataFrame, dense: Sequence[int] | None = None) -> DataFrame:
-    """All that the daily report needs, in one row per station, clock hour and temperature.
+def tally_readings(readings: DataFrame) -> DataFrame:
+    """All that the daily report needs, in one row per station, clock hour and temperature."""
+    return readings.groupBy(*STATION_HOUR, "temp_c").agg(
+        F.count("temp_c").alias("n_temp"),
+        F.max("rain_day").alias("rain_qty"),
+        F.sum("lux").alias("lux_sum"),
+    )
+
 
-    That hardly shrinks an ordinary station, and costs a shuffle. So if the ``dense`` stations are
-    known, only they are condensed, and each reading of the others is a tally by itself.
+def daily_measures(tallies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The daily report's seven measures, unrounded. Tallies of several batches may be mixed.
+
+    One shuffle by station and day serves the median, the hourly light sums and the day's totals.
+    """
+    return _as_measures(_merge_pieces(tallies, STATION_DAY, rules), rules)
+
+
+def measure_days(
+    readings: DataFrame, rules: Rules = DEFAULT_RULES, dense: Sequence[int] | None = None
+) -> DataFrame:
+    """:func:`daily_measures` from one scan of the readings.
+
+    Tallying costs a shuffle and hardly shrinks an ordinary station. So if the ``dense`` stations
+    are known, a single shuffle of the readings does two things: it finishes each day of the others,
+    and it tallies the dense ones, spread over all tasks. Only days and tallies are shuffled again.
     """
     if dense is None:
-        return readings.groupBy(*STATION_HOUR, "temp_c").agg(
-            F.count("temp_c").alias("n_temp"),
-            F.max("rain_day").alias("rain_qty"),
-            F.sum("lux").alias("lux_sum"),
-        )
-    is_dense = F.col(STATION).isin(*dense)
-    singles = readings.where(~is_dense | F.isnull(STATION)).select(
+        return daily_measures(tally_readings(readings), rules)
+    singles = readings.select(
         *STATION_HOUR,
         "temp_c",
         F.isnotnull("temp_c").cast("long").alias("n_temp"),
         F.col("rain_day").alias("rain_qty"),
         F.col("lux").alias("lux_sum"),
     )
-    return singles.unionByName(tally_readings(readings.where(is_dense))) if dense else singles
+    if not dense:
+        return daily_measures(singles, rules)
+
+    # Only their input split tells the copies of one reading apart. The temperature is text, since
+    # Spark would normalise a double once more for the aggregation, and shuffle again for that.
+    salt = F.spark_partition_id() % shuffle_partitions(readings.sparkSession)
+    tally = F.struct("hour", F.col("temp_c").cast("string"), salt)
+    spread = singles.withColumn("tally", F.when(F.col(STATION).isin(*dense), tally))
+    pieces = _merge_pieces(spread, [*STATION_DAY, "tally"], rules).withColumns(
+        {
+            "hour": F.col("tally.hour"),
+            "sunshine_hours": F.when(F.isnull("tally"), F.col("sunshine_hours")).otherwise(0),
+        }
+    )
+    return _as_measures(_merge_pieces(pieces, STATION_DAY, rules), rules)
 
 
-def daily_measures(tallies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The daily report's seven measures, unrounded. Tallies of several batches may be mixed.
+def _merge_pieces(pieces: DataFrame, keys: Sequence[str], rules: Rules) -> DataFrame:
+    """Totals per group of tallies, with the median as ``temp_c``.
 
-    One shuffle by station and day serves the median, the hourly light sums and the day's totals.
+    Totals can be merged again wherever they amount to a tally, or stand alone in their group.
     """
     temp, lux = F.col("temp_c"), F.col("lux_sum")
+    of_tally = {
+        "temp_min": temp,
+        "temp_max": temp,
+        "temp_sum": temp * F.col("n_temp"),
+        "sunshine_hours": F.lit(0),
+    }
     hourly_sums = [F.sum(F.when(F.col("hour") == hour, lux)) for hour in range(24)]
     sunshine = sum(measures.flag_sunshine_by_sum(total, rules) for total in hourly_sums)
+    totals = ("n_temp", "temp_min", "temp_max", "temp_sum", "rain_qty", "lux_sum")
     return (
-        mark_upper_half(tallies, STATION_DAY, "temp_c", "n_temp")
-        .groupBy(*STATION_DAY)
+        mark_upper_half(pieces, keys, "temp_c", "n_temp")
+        .withColumns({name: x for name, x in of_tally.items() if name not in pieces.columns})
+        .groupBy(*keys)
         .agg(
-            F.min(temp).alias("temp_min"),
-            F.max(temp).alias("temp_max"),
-            F.try_divide(F.sum(temp * F.col("n_temp")), F.sum("n_temp")).alias("temp_avg"),
-            marked_median().alias("temp_med"),
-            F.max("rain_qty").alias("rain_qty"),
-            measures.lux_to_irradiance(F.zeroifnull(F.sum(lux)), rules).alias("solar_radiation"),
-            sunshine.cast("long").alias("sunshine_hours"),
+            *[SUMMARY_MERGES[name](name).alias(name) for name in totals],
+            marked_median().alias("temp_c"),
+            (F.sum("sunshine_hours") + sunshine).alias("sunshine_hours"),
         )
     )
 
 
+def _as_measures(totals: DataFrame, rules: Rules) -> DataFrame:
+    return totals.select(
+        *STATION_DAY,
+        "temp_min",
+        "temp_max",
+        F.try_divide("temp_sum", "n_temp").alias("temp_avg"),
+        F.col("temp_c").alias("temp_med"),
+        "rain_qty",
+        measures.lux_to_irradiance(F.zeroifnull("lux_sum"), rules).alias("solar_radiation"),
+        "sunshine_hours",
+    )
+
+
 def hourly_light(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Light per station and clock hour, judged by both sunshine rules."""
     lux_sum, lux_mean = F.coalesce("lux_sum", F.lit(0.0)), F.col("lux_mean")

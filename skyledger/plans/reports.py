@@ -29,15 +29,20 @@ def daily_stats(
 ) -> DataFrame:
     """Temperature, rain, radiation and sunshine for each station and day with a reading.
 
-    Naming the source's ``dense_stations`` saves all others a shuffle, and changes no figure.
+    The readings are scanned once. Naming the source's ``dense_stations`` saves a shuffle of them,
+    and changes no figure.
     """
-    return daily_stats_from_tallies(rollups.tally_readings(readings, dense), rules)
+    return _as_daily_report(rollups.measure_days(readings, rules, dense), rules)
 
 
 def daily_stats_from_tallies(tallies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """:func:`daily_stats` of readings that were already condensed by ``tally_readings``."""
+    return _as_daily_report(rollups.daily_measures(tallies, rules), rules)
+
+
+def _as_daily_report(measured: DataFrame, rules: Rules) -> DataFrame:
     date = F.col("obs_date")
-    days = months.stamp_period(rollups.daily_measures(tallies, rules), periods.month_key(date))
+    days = months.stamp_period(measured, periods.month_key(date))
     report = days.withColumns(
         {
             "day": F.dayofmonth(date),

@@ -223,8 +223,7 @@ def round_half_even(spark: SparkSession, folder: str) -> DataFrame:
 def join_daily_solar(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's unrounded temperatures beside its light, brought together by one shuffle."""
     dataset = Dataset(spark, folder)
-    tallies = rollups.tally_readings(dataset.readings(), dataset.dense_stations())
-    return rollups.daily_measures(tallies).drop("rain_qty")
+    return rollups.measure_days(dataset.readings(), dense=dataset.dense_stations()).drop("rain_qty")
 
 
 def classify_tmax(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from skyledger.catalog import all_queries, sql_definition
 from skyledger.functions.periods import last_finished_month
-from skyledger.operators import months
+from skyledger.operators import months, rollups
 from skyledger.operators.joins import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING, join_lookup
 from skyledger.operators.series import SLICES_PER_DAY_SETTING, with_time_slice
 from skyledger.plans import reports, transfer
-from skyledger.schemas import STATION_MONTH
+from skyledger.schemas import MEASURES, STATION_MONTH
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.readings import scan_readings, typed_readings
 from tests.awkward import DENSE_STATION
-from tests.builders import on, settings
+from tests.builders import on, settings, tuples
 from tests.comparison import assert_same_rows, run_sql
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_ROWS_SETTING: 0}
@@ -77,19 +77,29 @@ def ingested(dataset, tmp_path_factory):
     return scan_readings(dataset.spark, str(target / "readings"))
 
 
-@pytest.mark.parametrize(("dense", "shuffles"), [([], 1), (None, 2)])
+@pytest.mark.parametrize(("dense", "shuffles"), [([], 1), (None, 2), ([DENSE_STATION], 2)])
 def test_daily_report_scans_and_parses_once(dataset, dense, shuffles):
     plan = final_plan(reports.daily_stats(dataset.readings(), dense=dense))
     assert [plan.count(step) for step in ("FileScan", "RLIKE", "Exchange")] == [1, 1, shuffles]
     assert not re.search("Python|Pandas|Arrow|Join|rain_month", plan)
 
 
-def test_only_a_dense_station_is_condensed_before_the_daily_shuffle(spark, dataset):
-    with settings(spark, {HOT_KEY_ROWS_SETTING: dataset.raw_readings().count() // 4}):
+def test_daily_job_with_a_dense_station_scans_the_measures_once(spark, dataset):
+    n_readings = dataset.raw_readings().count()
+    with settings(spark, {HOT_KEY_ROWS_SETTING: n_readings // 4}):
         assert dataset.dense_stations() == [DENSE_STATION]
         assert_matches_sql(dataset, "daily_stats")
-    plan = final_plan(reports.daily_stats(dataset.readings(), dense=[DENSE_STATION]))
-    assert f"PushedFilters: [IsNotNull(station_id), EqualTo(station_id,{DENSE_STATION})]" in plan
+        assert rows_scanned(dataset, "daily_stats") == n_readings
+
+
+def test_copies_of_a_dense_stations_reading_are_tallied_in_many_tasks(spark):
+    copies = spark.range(8000, numPartitions=8).selectExpr(
+        "1L AS station_id", "'2024-01-01' AS ts", *[f"2D AS {name}" for name in MEASURES]
+    )
+    with patch.object(rollups, "mark_upper_half", wraps=rollups.mark_upper_half) as sorts:
+        days = reports.daily_stats(typed_readings(copies), dense=[1])
+    assert tuples(sorts.call_args.args[0], "n_temp") == [(1000,)] * 8
+    assert tuples(days, "temp_med", "sunshine_hours") == [(2, 1)]
 
 
 @pytest.mark.parametrize(
@@ -115,7 +125,7 @@ def test_sunshine_report_reads_three_columns(dataset):
     assert "ReadSchema: struct<station_id:bigint,ts:string,lux:double>" in plan
 
 
-def test_jobs_read_only_their_months_of_an_ingested_table(ingested):
+def test_month_filters_skip_the_other_folders_of_an_ingested_table(ingested):
     last_month = months.filter_month(ingested, last_finished_month(on("2024-03-15")))
     due = months.restrict_to(ingested, months.distinct_months(last_month), STATION_MONTH)
     for rows in (last_month, due):

@@ -13,6 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 Query = Callable[[SparkSession, str], DataFrame]
 
 TOPICS = ("plans", "steps", "quality", "climate", "network", "models", "streaming")
+# Queries that reach another's result by a different way, and so share its SQL definition.
+_SAME_ROWS_AS = {
+    "ingest_and_close": "close_previous_month",
+    "ingest_and_refresh": "refresh_monthly",
+    "ingest_and_list_due": "filter_since_checkpoint",
+    "stream_monthly_amendments": "stream_monthly_refresh",
+}
 
 
 def all_queries() -> dict[str, Query]:
@@ -30,6 +37,8 @@ def all_queries() -> dict[str, Query]:
 
 def sql_definition(query: Query) -> str | None:
     """A DuckDB statement over the dataset's tables that returns the same rows, if there is one."""
+    if query.__name__ in _SAME_ROWS_AS:
+        query = all_queries()[_SAME_ROWS_AS[query.__name__]]
     topic = query.__module__.removesuffix(".queries")
     definition = resources.files(topic) / "sql" / f"{query.__name__}.sql"
     return with_shared_views(definition.read_text("utf-8")) if definition.is_file() else None

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import periods
+from skyledger.operators import pruning
 from skyledger.operators.joins import join_lookup
 from skyledger.schemas import STATION, STATION_MONTH
+from skyledger.sources.readings import is_stored_by_month
 from skyledger.workspace import checkpoint
 
 
@@ -57,13 +59,26 @@ def is_due() -> Column:
     return F.coalesce(F.col("year_month") >= F.col("checkpoint_month"), F.lit(True))
 
 
+def due_census(readings: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """Each observed station-month's ``n_readings``, and whether it is ``due``.
+
+    The checkpoints alone could not bound a scan: they know nothing of a new station's old readings,
+    and a station that fell silent years ago would hold the bound back for good.
+    """
+    placed = pruning.take_census(readings).join(checkpoints, STATION, "left")
+    return placed.select(*STATION_MONTH, "n_readings", is_due().alias("due"))
+
+
 def filter_since_checkpoint(
     readings: DataFrame, checkpoints: DataFrame, inclusive: bool = True
 ) -> DataFrame:
     """Keep readings from their station's checkpoint on, and all of a station without one.
 
-    Unless ``inclusive``, a reading at the very first midnight is left out.
+    Unless ``inclusive``, a reading at the very first midnight is left out. Of an ingested table,
+    final months are not read, and the months that few stations lag in are read only for those.
     """
+    if is_stored_by_month(readings):
+        readings = pruning.prune(readings, checkpoint(due_census(readings, checkpoints)))
     placed = with_checkpoint_start(readings, checkpoints)
     return placed.where(is_since_checkpoint(inclusive)).drop("checkpoint_start")
 

@@ -16,22 +16,23 @@ from skyledger.plans import reports
 from skyledger.rules import DEFAULT_RULES, Rules
 from skyledger.schemas import DAILY_KEY, STATION_MONTH
 from skyledger.sources.files import staging_table
+from skyledger.sources.readings import dense_among, is_stored_by_month
 from skyledger.sources.store import ReportStore
 from skyledger.workspace import checkpoint
 
 
 def close_previous_month(
-    readings: DataFrame,
-    store: ReportStore,
-    run_date: datetime.date,
-    rules: Rules = DEFAULT_RULES,
-    dense: Sequence[int] | None = None,
+    readings: DataFrame, store: ReportStore, run_date: datetime.date, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Add the missing days of the month before ``run_date``, and return the daily table.
 
     A stored day is never revised, and an earlier ``run_date`` makes up for a missed close.
+
+    Of an ingested table no other month is read: the month's own keys show its dense stations. Raw
+    files would have to be scanned again for that, so there every station is tallied.
     """
     month = months.filter_month(readings, periods.last_finished_month(run_date))
+    dense = dense_among(month) if is_stored_by_month(readings) else None
     days = reports.daily_stats(month, rules, dense)
     with staging_table(days, store.root, "daily_stats") as staged:
         store.daily.insert_if_absent(staged)

@@ -7,11 +7,12 @@ been unfinished, and all later ones. Earlier months are final.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators import months, rollups
+from skyledger.operators import months, pruning, rollups
 from skyledger.operators.joins import new_keys
 from skyledger.plans import reports
 from skyledger.rules import DEFAULT_RULES, Rules
 from skyledger.schemas import MEASURES, STATION, STATION_MONTH
+from skyledger.sources.readings import is_stored_by_month
 from skyledger.sources.store import ReportStore
 from skyledger.workspace import Scratch, checkpoint
 
@@ -19,20 +20,27 @@ from skyledger.workspace import Scratch, checkpoint
 def refresh_monthly(readings: DataFrame, store: ReportStore, rules: Rules = DEFAULT_RULES) -> None:
     """Upsert the monthly statistics from each station's checkpoint on, and then the calendar.
 
-    The readings are scanned once. Those of final months only show the calendar that their month
-    exists, so they are stripped to its key and collapse to a row before the shuffle.
+    Of an ingested table, a pass over the keys gives the calendar and the due station-months, and
+    measures are read for those alone. Raw files are scanned once; their final months only show the
+    calendar that they exist, so they are stripped to the key and collapse before the shuffle.
     """
-    stored = checkpoint(store.calendar.read())
-    placed = months.with_checkpoint_start(readings, months.report_checkpoint(stored))
-    due = months.is_since_checkpoint(inclusive=not rules.legacy)
-    details = [F.when(due, F.col(name)).alias(name) for name in ("obs_date", "hour", *MEASURES)]
-    scratch = Scratch("digest")
-    digest = scratch.write(rollups.digest_months(placed.select(*STATION_MONTH, *details), rules))
-    calendar = _changed_rows(reports.report_dates(digest), stored)
+    stored, scratch = checkpoint(store.calendar.read()), Scratch("digest")
+    checkpoints = months.report_checkpoint(stored)
+    if is_stored_by_month(readings):
+        observed = scratch.write(months.due_census(readings, checkpoints))
+        digest = scratch.write(_digest_due(pruning.prune(readings, observed), checkpoints, rules))
+    else:
+        observed = digest = scratch.write(_digest_due(readings, checkpoints, rules))
+    calendar = _changed_rows(reports.report_dates(observed), stored)
     store.upsert_months(reports.monthly_statistics(digest, rules), calendar)
     scratch.drop(store.spark)
 
 
+def refresh_reads(readings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """For each month, how much of it is due, and how a refresh reads it from an ingested table."""
+    return pruning.read_plan(months.due_census(readings, months.report_checkpoint(calendar)))
+
+
 def update_calendar(readings: DataFrame, store: ReportStore) -> DataFrame:
     """Insert newly observed months, repair stored month lengths, and return the calendar.
 
@@ -50,7 +58,7 @@ def update_monthly_data(readings: DataFrame, store: ReportStore) -> DataFrame:
     Unlike the statistics it follows late arrivals, so it shows which final months have grown.
     Only months whose number of readings has changed are read in full.
     """
-    grown = _changed_rows(_readings_per_month(readings), store.monthly_data.read())
+    grown = _changed_rows(pruning.take_census(readings), store.monthly_data.read())
     changed = months.restrict_to(readings, grown, STATION_MONTH)
     store.monthly_data.upsert(reports.monthly_data(changed))
     return store.monthly_data.read()
@@ -60,7 +68,7 @@ def refresh_plan(
     readings: DataFrame, calendar: DataFrame, temp: DataFrame, rain: DataFrame, sun: DataFrame
 ) -> DataFrame:
     """For each observed month, whether a refresh would insert, update or skip it in each table."""
-    plan = _readings_per_month(readings)
+    plan = pruning.take_census(readings)
     statistics = {"temp": temp, "rain": rain, "sun": sun}
     for name, table in {"calendar": calendar, **statistics}.items():
         listed = table.select(*STATION_MONTH, F.lit(True).alias(f"in_{name}"))
@@ -81,8 +89,11 @@ def refresh_plan(
     )
 
 
-def _readings_per_month(readings: DataFrame) -> DataFrame:
-    return readings.groupBy(*STATION_MONTH).agg(F.count("*").alias("n_readings"))
+def _digest_due(readings: DataFrame, checkpoints: DataFrame, rules: Rules) -> DataFrame:
+    due = months.is_since_checkpoint(inclusive=not rules.legacy)
+    details = [F.when(due, F.col(name)).alias(name) for name in ("obs_date", "hour", *MEASURES)]
+    placed = months.with_checkpoint_start(readings, checkpoints)
+    return rollups.digest_months(placed.select(*STATION_MONTH, *details), rules)
 
 
 def _changed_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from skyledger.plans import daily_jobs, drills, handover, legacy, monthly_jobs,
 from skyledger.plans.rebuild import rebuild_report
 from skyledger.schemas import MEASURES, STATION
 from skyledger.sources.dataset import Dataset
+from skyledger.sources.readings import scan_readings
 from skyledger.sources.store import ReportStore
 from skyledger.workspace import new_folder
 
@@ -64,10 +65,19 @@ def close_previous_month(
     spark: SparkSession, folder: str, run_date: datetime.date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """The stored daily table after adding last month's missing days."""
-    dataset = Dataset(spark, folder)
+    dataset, store = Dataset(spark, folder), _new_store(spark)
+    store.daily.create(dataset.daily())
     readings = dataset.readings(periods.last_finished_month(run_date))
-    store, dense = _prepare_daily_job(dataset)
-    return daily_jobs.close_previous_month(readings, store, run_date, dense=dense)
+    return daily_jobs.close_previous_month(readings, store, run_date)
+
+
+def ingest_and_close(
+    spark: SparkSession, folder: str, run_date: datetime.date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """The daily close as it runs in production: from an ingested table, reading one month of it."""
+    dataset, store = Dataset(spark, folder), _new_store(spark)
+    store.daily.create(dataset.daily())
+    return daily_jobs.close_previous_month(_ingested(dataset), store, run_date)
 
 
 def backfill_daily_stats(
@@ -101,6 +111,28 @@ def refresh_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return store.monthly_overview()
 
 
+def ingest_and_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly refresh as it runs in production: from an ingested table, reading what is due."""
+    dataset, store = Dataset(spark, folder), _new_store(spark)
+    store.load_monthly_history(dataset.calendar(), *dataset.monthly_statistics())
+    monthly_jobs.refresh_monthly(_ingested(dataset), store)
+    return store.monthly_overview()
+
+
+def ingest_and_list_due(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings from each station's checkpoint on, pruned out of an ingested table."""
+    dataset = Dataset(spark, folder)
+    checkpoints = months.report_checkpoint(dataset.calendar())
+    due = months.filter_since_checkpoint(_ingested(dataset), checkpoints)
+    return due.select(STATION, "ts", *MEASURES)
+
+
+def refresh_reads(spark: SparkSession, folder: str) -> DataFrame:
+    """Which months the next monthly refresh would read whole, for some stations, or not at all."""
+    dataset = Dataset(spark, folder)
+    return monthly_jobs.refresh_reads(dataset.readings(), dataset.calendar())
+
+
 def refresh_monthly_restart(
     spark: SparkSession, folder: str, first_run: datetime.date = DEFAULT_FIRST_RUN_DATE
 ) -> DataFrame:
@@ -193,6 +225,12 @@ def _new_store(spark: SparkSession) -> ReportStore:
     return ReportStore(spark, new_folder(spark, "reports"))
 
 
+def _ingested(dataset: Dataset) -> DataFrame:
+    target = new_folder(dataset.spark, "ingest")
+    transfer.ingest_readings(dataset.raw_readings(), target)
+    return scan_readings(dataset.spark, f"{target}/readings")
+
+
 def _prepare_daily_job(dataset: Dataset) -> tuple[ReportStore, list[int]]:
     """A store loaded with the stored daily report, and the dense stations."""
     store = _new_store(dataset.spark)

@@ -16,6 +16,7 @@ from skyledger.sources import files
 
 # Bounds the list of dense stations. One that misses it has under a thousandth of all readings.
 _MOST_DENSE_STATIONS = 1000
+_STORED_BY_MONTH = "skyledger.storedByMonth"
 
 
 def scan_readings(spark: SparkSession, source: str, month: Column | None = None) -> DataFrame:
@@ -34,15 +35,29 @@ def scan_readings(spark: SparkSession, source: str, month: Column | None = None)
         begins_so = F.col("ts").contains(spelled) & F.ltrim("ts").startswith(spelled)
         rows = rows.where(F.col("year_month") == month if ingested else begins_so)
     if ingested:
-        return rows.withColumn("obs_date", F.col("ts").cast("date"))
+        marked = rows.withMetadata("year_month", {_STORED_BY_MONTH: True})
+        return marked.withColumn("obs_date", F.col("ts").cast("date"))
     return typed_readings(rows)
 
 
+def is_stored_by_month(readings: DataFrame) -> bool:
+    """Whether the readings come from an ingested table, filtered or not.
+
+    There a pass over the keys is cheap and a filter skips files, so jobs look before they read. Raw
+    files have to be parsed to show their months, and are best scanned just once.
+    """
+    return _STORED_BY_MONTH in readings.schema["year_month"].metadata
+
+
 def dense_stations(spark: SparkSession, source: str) -> list[int]:
-    """The stations with more readings than a task should get. Only their column is read."""
-    ids = spark.read.schema(schemas.struct(station_id=schemas.LONG)).parquet(source)
-    sizes = ids.dropna().groupBy(schemas.STATION).count()
-    dense = sizes.where(F.col("count") > hot_key_rows(spark)).orderBy(F.desc("count"))
+    """:func:`dense_among` all readings of a source. Only the stations' column is read."""
+    return dense_among(spark.read.schema(schemas.struct(station_id=schemas.LONG)).parquet(source))
+
+
+def dense_among(rows: DataFrame) -> list[int]:
+    """The stations with more of the ``rows`` than a task should get."""
+    sizes = rows.select(schemas.STATION).dropna().groupBy(schemas.STATION).count()
+    dense = sizes.where(F.col("count") > hot_key_rows(rows.sparkSession)).orderBy(F.desc("count"))
     return [row.station_id for row in dense.take(_MOST_DENSE_STATIONS)]
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.plans import daily_jobs, reports
+from skyledger.sources.amendments import AmendableTable
 from skyledger.sources.store import ReportStore
 from skyledger.sources.tables import Incoming, Table
 from skyledger.workspace import Scratch, written_table
@@ -24,12 +25,12 @@ class StoppingStore(ReportStore):
         self._permits = iter([True] * writes)
         super().__init__(spark, root)
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str) -> AmendableTable:
         return _StoppingTable(**vars(super().table(name)), permits=self._permits)
 
 
 @dataclass(frozen=True)
-class _StoppingTable(Table):
+class _StoppingTable(AmendableTable):
     permits: Iterator[bool] = field(kw_only=True)
 
     def upsert(self, rows: DataFrame | Incoming) -> None:
@@ -39,7 +40,7 @@ class _StoppingTable(Table):
 
 
 class FailingCopy(Table):
-    """A daily table whose overwrites fail when they have written one day of their new rows."""
+    """A report table whose overwrites fail when they have written their first day or month."""
 
     def _write_ahead(self, rows: DataFrame, folder: str) -> None:
         super()._write_ahead(_through_first_day(rows, of=rows), folder)
@@ -81,5 +82,5 @@ def recover_failed_writes(
 
 
 def _through_first_day(rows: DataFrame, of: DataFrame) -> DataFrame:
-    date = F.make_date("year", "month", "day")
+    date = F.make_date("year", "month", "day" if "day" in rows.columns else F.lit(1))
     return rows.where(date <= F.lit(of.agg(F.min(date)).first()[0]))

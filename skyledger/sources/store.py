@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
 from skyledger.concurrency import together
-from skyledger.sources.tables import Table
+from skyledger.sources.amendments import AmendableTable
+from skyledger.sources.tables import Incoming
 
 _LAYOUT = {
     "daily_stats": (schemas.DAILY, schemas.DAILY_KEY),
@@ -16,6 +17,7 @@ _LAYOUT = {
     "sun_stats_monthly": (schemas.SUN_MONTHLY, schemas.STATION_MONTH),
     "monthly_data": (schemas.MONTHLY_DATA, schemas.STATION_MONTH),
 }
+TABLE_NAMES = tuple(_LAYOUT)
 
 
 class ReportStore:
@@ -31,12 +33,12 @@ class ReportStore:
         self.sun_monthly = self.table("sun_stats_monthly")
         self.monthly_data = self.table("monthly_data")
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str) -> AmendableTable:
         """The table of that name, whether or not it has been created yet."""
-        return Table(self.spark, f"{self.root}/{name}", *_LAYOUT[name])
+        return AmendableTable(self.spark, f"{self.root}/{name}", *_LAYOUT[name])
 
     @property
-    def monthly_statistics(self) -> list[Table]:
+    def monthly_statistics(self) -> list[AmendableTable]:
         """The temperature, rain and sunshine tables."""
         return [self.temp_monthly, self.rain_monthly, self.sun_monthly]
 
@@ -47,16 +49,30 @@ class ReportStore:
         history = zip((self.calendar, *self.monthly_statistics), (calendar, temp, rain, sun))
         together(self.spark, [partial(table.create, rows) for table, rows in history])
 
-    def upsert_months(self, statistics: DataFrame, calendar: DataFrame) -> None:
+    def upsert_months(
+        self, statistics: DataFrame, calendar: DataFrame, version: int | None = None
+    ) -> None:
         """Upsert each monthly table's columns of ``statistics``, and only then the ``calendar``.
 
         Writing the calendar moves the monthly job's checkpoints. A run that stops earlier leaves
-        them in place, so the next run computes the same months again.
+        them in place, so the next run computes the same months again. With a ``version``, the rows
+        are written as :mod:`amendments <skyledger.sources.amendments>`.
         """
+
+        def write(table: AmendableTable, rows: Incoming) -> None:
+            if version is None:
+                table.upsert(rows)
+            else:
+                table.amend(rows, version)
+
         checks = [partial(self.calendar.checked, rows) for rows in (statistics, calendar)]
         figures, months = together(self.spark, checks)
-        together(self.spark, [partial(table.upsert, figures) for table in self.monthly_statistics])
-        self.calendar.upsert(months)
+        together(self.spark, [partial(write, table, figures) for table in self.monthly_statistics])
+        write(self.calendar, months)
+
+    def compact(self) -> None:
+        """Fold the amendments of all tables into their Parquet files."""
+        together(self.spark, [self.table(name).compact for name in TABLE_NAMES])
 
     def monthly_overview(self) -> DataFrame:
         """The calendar and the monthly statistics side by side; null where a table lacks a row."""

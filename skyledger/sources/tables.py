@@ -28,10 +28,15 @@ class DuplicateKeyError(ValueError):
 
 @dataclass(frozen=True)
 class Incoming:
-    """Rows that have been computed and repeat no key, with the ``partitions`` that they fall in."""
+    """Rows that have been computed and repeat no key. ``sizes`` counts them by partition."""
 
     rows: DataFrame
-    partitions: list[int]
+    sizes: dict[int, int]
+
+    @property
+    def partitions(self) -> list[int]:
+        """The partitions that the rows fall in."""
+        return sorted(self.sizes)
 
 
 @dataclass(frozen=True)
@@ -47,6 +52,11 @@ class Table:
     key: Sequence[str]
     partition_by: Sequence[str] = ("year_month",)
 
+    @property
+    def full_key(self) -> list[str]:
+        """The partition columns and then the rest of the key, which is the order of the rows."""
+        return list(dict.fromkeys([*self.partition_by, *self.key]))
+
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The table, or just some of its partitions. A table not yet created reads as empty."""
         pending = journal.unfinished(self.spark, self.path, self.schema)
@@ -66,7 +76,7 @@ class Table:
         """
         self._recover()
         tasks = shuffle_partitions(self.spark)
-        ranged = rows.select(*self.schema.names).repartitionByRange(tasks, *self._order())
+        ranged = rows.select(*self.schema.names).repartitionByRange(tasks, *self.full_key)
         self._writer(ranged).parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
@@ -95,14 +105,14 @@ class Table:
     def checked(self, rows: DataFrame) -> Incoming:
         """Compute ``rows`` and refuse repeated keys, once for all tables with this one's key."""
         rows, partition = checkpoint(rows), self.partition_by[0]
-        copies = rows.groupBy(*self._order()).count()
-        most_copies = dict(copies.groupBy(partition).agg(F.max("count")).collect())
-        if repeated := sorted(value for value, count in most_copies.items() if count > 1):
+        copies = rows.groupBy(*self.full_key).count()
+        found = copies.groupBy(partition).agg(F.count("*"), F.max("count")).collect()
+        if repeated := sorted(value for value, _, most_copies in found if most_copies > 1):
             raise DuplicateKeyError(
                 f"Rows for {self.path} repeat a key ({', '.join(self.key)})"
                 f" in {partition} {repeated}"
             )
-        return Incoming(rows, sorted(most_copies))
+        return Incoming(rows, {value: size for value, size, _ in found})
 
     def insert_if_absent(self, rows: DataFrame) -> None:
         """Add the rows whose key is new. Stored rows always win."""
@@ -169,10 +179,7 @@ class Table:
         return rows.select(*self.schema.names).hint("rebalance", self.partition_by[0])
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.sortWithinPartitions(*self._order()).write.partitionBy(*self.partition_by)
-
-    def _order(self) -> list[str]:
-        return list(dict.fromkeys([*self.partition_by, *self.key]))
+        return rows.sortWithinPartitions(*self.full_key).write.partitionBy(*self.partition_by)
 
     def _folder(self, partition: int) -> str:
         return f"{self.path}/{self.partition_by[0]}={partition}"

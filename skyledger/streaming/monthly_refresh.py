@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.operators import months, rollups
+from skyledger.operators import months, pruning, rollups
 from skyledger.operators.joins import join_lookup
 from skyledger.plans import reports
 from skyledger.rules import DEFAULT_RULES, Rules
 from skyledger.schemas import STATION_MONTH
 from skyledger.sources import files
+from skyledger.sources.amendments import AmendableTable
 from skyledger.sources.store import ReportStore
-from skyledger.sources.tables import Table
 from skyledger.streaming.job import StreamingJob
 from skyledger.streaming.state import accumulate, with_batch_id
-from skyledger.workspace import checkpoint
+from skyledger.workspace import Scratch
 
 
 class ForeignStoreError(ValueError):
@@ -26,6 +26,8 @@ class MonthlyRefresh(StreamingJob):
     Medians and day counts cannot be updated from their own results. The job therefore keeps one
     digest per month, of its days and its counts per temperature. Each batch is merged into that,
     and the touched station-months are rebuilt from it; earlier readings are never read again.
+    Digests and reports alike take the changed rows as amendments, so what a batch writes follows
+    its own size and not that of its months.
 
     The job knows only what it was fed, and would overwrite other figures with those of its own few
     readings. So it refuses a store that it did not fill, and history reaches it by a replay.
@@ -44,15 +46,18 @@ class MonthlyRefresh(StreamingJob):
         return super().start(feed, interval)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = checkpoint(rollups.digest_months(batch, self.rules))
-        key = [name for name in rollups.DIGEST_KEY if name != "year_month"]
-        digests = Table(self.spark, self.digests_path, with_batch_id(arrived, batch_id).schema, key)
-        accumulate(digests, arrived, rollups.DAY_MERGES, batch_id)
-
-        touched = checkpoint(reports.report_dates(arrived))
-        stored = digests.read(months.list_months(touched))
+        scratch = Scratch("batch")
+        arrived = scratch.write(rollups.digest_months(batch, self.rules))
+        touched = scratch.write(reports.report_dates(arrived))
+        nearby, layout = pruning.among_stations(touched), with_batch_id(arrived, batch_id).schema
+        digests = AmendableTable(self.spark, self.digests_path, layout, rollups.DIGEST_KEY)
+        accumulate(digests, arrived, rollups.DAY_MERGES, batch_id, nearby)
+
+        stored = digests.read(months.list_months(touched)).where(nearby)
         digest = join_lookup(stored, touched, STATION_MONTH, spread_by="temp_c", how="left_semi")
-        self.store.upsert_months(reports.monthly_statistics(digest, self.rules), calendar=touched)
+        statistics = reports.monthly_statistics(digest, self.rules)
+        self.store.upsert_months(statistics, calendar=touched, version=batch_id)
+        scratch.drop(self.spark)
 
     def read(self) -> DataFrame:
         return self.store.monthly_overview()

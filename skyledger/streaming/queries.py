@@ -21,6 +21,11 @@ def stream_monthly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return _replay(Dataset(spark, folder), MonthlyRefresh)
 
 
+def stream_monthly_amendments(spark: SparkSession, folder: str) -> DataFrame:
+    """The same reports, loaded with the history at once and then amended by two hourly batches."""
+    return _replay(Dataset(spark, folder), MonthlyRefresh, deliveries=1, live_hours=2)
+
+
 def stream_daily_close(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's statistics, published once, 24 hours after the day's end."""
     return _replay(Dataset(spark, folder), DailyClose)
@@ -63,6 +68,8 @@ def stream_silent_stations(spark: SparkSession, folder: str) -> DataFrame:
     return _replay(Dataset(spark, folder), SilentStations)
 
 
-def _replay(dataset: Dataset, job: type[StreamingJob], *static_tables: DataFrame) -> DataFrame:
-    root = new_folder(dataset.spark, "stream")
-    return replay(dataset.raw_readings(), job(dataset.spark, root, *static_tables), f"{root}/inbox")
+def _replay(
+    dataset: Dataset, kind: type[StreamingJob], *static_tables: DataFrame, **schedule: int
+) -> DataFrame:
+    job = kind(dataset.spark, new_folder(dataset.spark, "stream"), *static_tables)
+    return replay(dataset.raw_readings(), job, f"{job.root}/inbox", **schedule)

@@ -7,7 +7,7 @@ from skyledger.functions.periods import month_key
 from skyledger.network.regions import region_members
 from skyledger.operators import rollups
 from skyledger.schemas import DOUBLE, INT, LONG, REGION, STATION, TIME, struct
-from skyledger.sources.tables import Table
+from skyledger.sources.amendments import AmendableTable
 from skyledger.streaming.job import StreamingJob, is_timely
 from skyledger.streaming.state import accumulate
 
@@ -33,7 +33,7 @@ class RegionalWindow(StreamingJob):
         tolerance_hours: int = 24,
     ) -> None:
         super().__init__(spark, root)
-        self.windows = Table(spark, f"{root}/regional_windows", _WINDOWS, _WINDOW)
+        self.windows = AmendableTable(spark, f"{root}/regional_windows", _WINDOWS, _WINDOW)
         self.stations = stations
         self.slide = f"{slide_hours} hours"
         self.length = f"{slide_hours * slides_per_window} hours"

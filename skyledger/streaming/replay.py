@@ -7,19 +7,24 @@ from skyledger.functions.clock import hour_number
 from skyledger.streaming.job import StreamingJob, reading_feed
 
 
-def replay(raw: DataFrame, job: StreamingJob, inbox: str, deliveries: int = 2) -> DataFrame:
+def replay(
+    raw: DataFrame, job: StreamingJob, inbox: str, deliveries: int = 2, live_hours: int = 0
+) -> DataFrame:
     """Feed all of ``raw`` to ``job`` in order of arrival, and return the job's result.
 
-    The rows reach ``inbox`` unchanged, in deliveries that cover equal spans of ``received_at``.
-    The job stops after each one and resumes from its checkpoint for the next, just as it does
-    when it is run on a schedule. It can go on with live files in the same inbox afterwards.
+    The rows reach ``inbox`` unchanged, in ``deliveries`` that cover equal spans of ``received_at``,
+    but for the last ``live_hours`` in which anything arrived: these come one by one, as they would
+    in service. The job stops after each delivery and resumes from its checkpoint for the next, just
+    as it does on a schedule. It can go on with live files in the same inbox afterwards.
     """
     arrival = hour_number(F.col("received_at"))
     first, last = raw.agg(F.min(arrival), F.max(arrival)).first()
     if first is None:
         return job.read()
-    delivery = F.floor((arrival - first) * deliveries / (last - first + 1))
-    for number in range(deliveries):
-        raw.where(delivery == number).write.mode("append").parquet(inbox)
+    newest_first = raw.select(arrival.alias("hour")).dropna().distinct().orderBy(F.desc("hour"))
+    live = sorted(row.hour for row in newest_first.take(live_hours))
+    span = F.when(~arrival.isin(live), F.floor((arrival - first) * deliveries / (last - first + 1)))
+    for delivery in [*(span == n for n in range(deliveries)), *(arrival == hour for hour in live)]:
+        raw.where(delivery).write.mode("append").parquet(inbox)
         job.start(reading_feed(job.spark, inbox)).awaitTermination()
     return job.read()

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.operators.joins import new_keys
+from skyledger.operators.joins import existing_keys, new_keys
 from skyledger.sources import files
-from skyledger.sources.tables import Table
+from skyledger.sources.amendments import AmendableTable
 from skyledger.workspace import checkpoint
 
 # A table partitioned like this is appended to by replacing the batch's own partitions, which makes
@@ -23,21 +23,25 @@ def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
 
 
 def accumulate(
-    table: Table, totals: DataFrame, merges: Mapping[str, Callable[[str], Column]], batch_id: int
+    table: AmendableTable,
+    totals: DataFrame,
+    merges: Mapping[str, Callable[[str], Column]],
+    batch_id: int,
+    nearby: Column | None = None,
 ) -> None:
     """Merge a batch's ``totals`` into the table's rows, each column by its entry in ``merges``.
 
-    Rows note the last ``batch_id`` merged into them, so a repeated batch adds nothing.
+    Only the changed rows are written. They note the last ``batch_id`` merged into them, so a
+    repeated batch adds nothing. A filter that passes all of the batch's keys, ``nearby``, lets the
+    scan of the stored rows skip others.
     """
-    merged = [merge(name).alias(name) for name, merge in merges.items()]
+    merged, key = [merge(name).alias(name) for name, merge in merges.items()], table.full_key
     fresh = checkpoint(with_batch_id(totals, batch_id).select(*table.schema.names))
     stored = table.read(table.partitions_of(fresh))
-    not_yet_merged = new_keys(fresh, stored.where(F.col("batch_id") == batch_id), table.key)
-    table.replace_partitions(
-        stored.unionByName(not_yet_merged)
-        .groupBy(*table.partition_by, *table.key)
-        .agg(*merged, F.max("batch_id").alias("batch_id"))
-    )
+    stored = existing_keys(stored if nearby is None else stored.where(nearby), fresh, key)
+    not_yet_merged = new_keys(fresh, stored.where(F.col("batch_id") == batch_id), key)
+    by_key = stored.unionByName(not_yet_merged).groupBy(*key)
+    table.amend(by_key.agg(*merged, F.max("batch_id").alias("batch_id")), batch_id)
 
 
 @dataclass(frozen=True)

@@ -18,8 +18,8 @@ from skyledger.schemas import (
     TIME,
     struct,
 )
+from skyledger.sources.amendments import AmendableTable
 from skyledger.sources.history import without_nan
-from skyledger.sources.tables import Table
 from skyledger.streaming.job import StreamingJob
 from skyledger.streaming.state import accumulate
 
@@ -46,7 +46,7 @@ class ThresholdAlerts(StreamingJob):
         self, spark: SparkSession, root: str, temp_monthly: DataFrame, rules: Rules = DEFAULT_RULES
     ) -> None:
         super().__init__(spark, root)
-        self.alerts = Table(spark, f"{root}/threshold_alerts", _ALERTS, _ALERT)
+        self.alerts = AmendableTable(spark, f"{root}/threshold_alerts", _ALERTS, _ALERT)
         self.temp_monthly = temp_monthly
         self.rules = rules
 

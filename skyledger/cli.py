@@ -11,11 +11,11 @@ from skyledger import schemas
 from skyledger.catalog import all_queries
 from skyledger.functions.periods import last_finished_month
 from skyledger.models import forecasts
-from skyledger.plans import daily_jobs, handover, monthly_jobs, transfer
+from skyledger.plans import daily_jobs, handover, migration, monthly_jobs, transfer
 from skyledger.plans.rebuild import REPORTS, rebuild_report
 from skyledger.rules import Rules
 from skyledger.session import build_session
-from skyledger.sources import files
+from skyledger.sources import files, leftovers
 from skyledger.sources.archives import LOGGER_TABLE, read_archive_files
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.readings import dense_stations, scan_readings
@@ -57,6 +57,7 @@ OPTIONS = {
     "--static-table": {"help": "the register, or for alerts the monthly temperature report"},
     "--interval": {"help": 'such as "5 minutes"; by default the job stops once caught up'},
     "--files-per-batch": {"type": int, "help": "the most files to take in one batch"},
+    "--by-table": {"action": "store_true", "help": "give totals instead of single files"},
     "--model": {"required": True, "help": "the folder of a forecast model"},
     "--output": {"help": "a new folder for the result as Parquet; by default its start is shown"},
 }
@@ -89,6 +90,23 @@ def export_reports(spark: SparkSession, options: argparse.Namespace) -> None:
     handover.export_station_reports(stored, options.target)
 
 
+def import_reports(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Upsert the reports in stations' SQLite files, and list the broken files."""
+    store = ReportStore(spark, options.store)
+    _deliver(migration.import_station_reports(options.source, store), options)
+
+
+def list_leftovers(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the files that killed writes have left in a store."""
+    inspect_store = leftovers.summarise_leftovers if options.by_table else leftovers.list_leftovers
+    _deliver(inspect_store(ReportStore(spark, options.store)), options)
+
+
+def compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fold a stream's amendments into the report tables, for tools that read plain Parquet."""
+    ReportStore(spark, options.store).compact()
+
+
 def load_history(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start a store from a dataset's stored reports."""
     dataset, store = Dataset(spark, options.dataset), ReportStore(spark, options.store)
@@ -107,8 +125,7 @@ def close_month(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add last month's missing days to the daily table."""
     run_date, store = _run_date(options), ReportStore(spark, options.store)
     readings = scan_readings(spark, options.source, last_finished_month(run_date))
-    rules, dense = Rules(legacy=options.legacy), dense_stations(spark, options.source)
-    daily_jobs.close_previous_month(readings, store, run_date, rules, dense)
+    daily_jobs.close_previous_month(readings, store, run_date, Rules(legacy=options.legacy))
 
 
 def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -180,6 +197,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(import_archives, "--source", "--target", "--files", "--logger-table")
     command(export, "--source", "--target")
     command(export_reports, "--store", "--target")
+    command(import_reports, "--source", "--store", "--output")
+    command(list_leftovers, "--store", "--by-table", "--output")
+    command(compact, "--store")
     command(load_history, "--dataset", "--store")
     command(rebuild, "--source", "--store").add_argument("report", choices=REPORTS)
     command(close_month, "--source", "--store", "--run-date", "--legacy")

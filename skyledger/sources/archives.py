@@ -2,7 +2,6 @@
 
 import sqlite3
 from collections.abc import Iterator
-from contextlib import closing
 from itertools import islice
 
 import pyarrow as pa
@@ -12,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from skyledger.schemas import ARCHIVES, LONG, MEASURE_COLUMNS, STATION, STRING, TIME, struct
 from skyledger.shipping import ship_with_tasks
+from skyledger.sources.databases import BrokenFile, has_table, open_database, require_columns
 
 ship_with_tasks(__name__)
 
@@ -30,13 +30,6 @@ UNPACKED = struct(
     archive_id=LONG, station_id=LONG, received_at=TIME, problem=STRING, ts=STRING, **MEASURE_COLUMNS
 )
 _FIELDS = 1 + len(LOGGER_MEASURES)
-_SQLITE_MAGIC = b"SQLite format 3\0"
-_SQLITE_HEADER_BYTES = 100
-_SQLITE_LARGEST_PAGE = 65536
-
-
-class _BrokenArchive(Exception):
-    """The file cannot be imported, for the reason given."""
 
 
 def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,41 +67,18 @@ def unpack_archives(archives: DataFrame, table: str = LOGGER_TABLE) -> DataFrame
 
 def _archive_rows(content: bytes | None, table: str) -> tuple[str | None, list[tuple]]:
     """The file's problem, if any, and rows that begin with time and measures."""
-    with closing(sqlite3.connect(":memory:")) as database:
-        try:
-            database.deserialize(_database_image(content))
+    try:
+        with open_database(content) as database:
             return None, _checked_rows(database, table)
-        except (_BrokenArchive, sqlite3.Error, UnicodeDecodeError) as error:
-            problem = str(error) if isinstance(error, _BrokenArchive) else f"damaged: {error}"
-            return problem, [(None,) * _FIELDS]
-
-
-def _database_image(content: bytes | None) -> bytes:
-    """The file as SQLite can open it in memory. Offsets are those of the SQLite file header."""
-    if not content:
-        raise _BrokenArchive("no content")
-    if not content.startswith(_SQLITE_MAGIC):
-        raise _BrokenArchive("not a database")
-    # SQLite notices missing pages, but silently fills a last page that is cut short with zeros.
-    page_size, n_pages = int.from_bytes(content[16:18]), int.from_bytes(content[28:32])
-    declared_size = n_pages * (_SQLITE_LARGEST_PAGE if page_size == 1 else page_size)
-    if len(content) < max(declared_size, _SQLITE_HEADER_BYTES):
-        raise _BrokenArchive("cut short")
-    # An in-memory database cannot use a write-ahead log, so mark the file as not having one.
-    return content[:18] + b"\x01\x01" + content[20:]
+    except BrokenFile as error:
+        return str(error), [(None,) * _FIELDS]
 
 
 def _checked_rows(database: sqlite3.Connection, table: str) -> list[tuple]:
     """The table's rows. Its other columns are read too, so that damage anywhere in it shows."""
-    database.text_factory = lambda text: text.decode(errors="replace")
-    # Uploaded files are untrusted, and a view could run an endless query, so only a table will do.
-    is_table = "SELECT 1 FROM sqlite_master WHERE type = 'table' AND name = ? COLLATE NOCASE"
-    if not database.execute(is_table, [table]).fetchone():
-        raise _BrokenArchive(f"no table {table}")
-    names = database.execute("SELECT lower(name) FROM pragma_table_xinfo(?)", [table])
-    present = {name for (name,) in names}
-    if absent := [name for name in (LOGGER_TIME, *LOGGER_MEASURES) if name not in present]:
-        raise _BrokenArchive(f"no column {', '.join(absent)}")
+    if not has_table(database, table):
+        raise BrokenFile(f"no table {table}")
+    require_columns(database, table, (LOGGER_TIME, *LOGGER_MEASURES))
 
     fields = [f"CASE WHEN typeof({LOGGER_TIME}) = 'text' THEN {LOGGER_TIME} END"] + [
         f"CASE WHEN typeof({name}) IN ('integer', 'real') THEN CAST({name} AS REAL) END"

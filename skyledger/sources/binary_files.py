@@ -1,6 +1,5 @@
 """A sink for whole files, the counterpart of Spark's ``binaryFile`` source, which cannot write."""
 
-import re
 import uuid
 from collections.abc import Iterator
 
@@ -22,8 +21,8 @@ def write_files(rows: DataFrame, name: Column, folder: str) -> DataFrame:
     repeated task nor a repeated run leaves a second or a partial file. The folder must be on a
     file system that Arrow supports: a shared mount, HDFS, S3, Google Cloud Storage or Azure.
     """
-    address = re.sub("^s3a:", "s3:", files.make_folder(rows.sparkSession, folder))
-    columns = rows.columns
+    files.make_folder(rows.sparkSession, folder)
+    address, columns = files.arrow_address(rows.sparkSession, folder), rows.columns
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(address)

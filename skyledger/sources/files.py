@@ -1,5 +1,6 @@
 """Parquet reads with declared schemas, and the few file-system calls that Spark's API lacks."""
 
+import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
@@ -7,6 +8,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+STAGING_PREFIX = "staging_"
+
 
 class MissingColumnsError(ValueError):
     """A source lacks columns that its declared schema requires."""
@@ -53,11 +56,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder if it is absent, and return its full URI with any mount table resolved."""
+def empty_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files directly inside ``folder`` that have no bytes, but for hidden ones."""
+    file_system, location = _resolve(spark, folder)
+    children = file_system.listStatus(location)
+    paths = [child.getPath() for child in children if not child.getLen() and child.isFile()]
+    return [path.toString() for path in paths if not path.getName().startswith(("_", "."))]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder if it is absent."""
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
-    return file_system.resolvePath(location).toUri().toASCIIString()
+
+
+def arrow_address(spark: SparkSession, path: str) -> str:
+    """The URI by which Arrow's file systems reach an existing path, with mount tables resolved."""
+    file_system, location = _resolve(spark, path)
+    return re.sub("^s3a:", "s3:", file_system.resolvePath(location).toUri().toASCIIString())
 
 
 @contextmanager
@@ -67,7 +83,7 @@ def staging_table(rows: DataFrame, folder: str, name: str) -> Iterator[DataFrame
     A table of that name left behind by a stopped run is replaced. Only the table that this call
     has itself written is dropped.
     """
-    spark, path = rows.sparkSession, f"{folder}/staging_{name}"
+    spark, path = rows.sparkSession, f"{folder}/{STAGING_PREFIX}{name}"
     rows.write.mode("overwrite").parquet(path)
     try:
         yield spark.read.schema(rows.schema).parquet(path)

@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from skyledger.sources import files
 
+INFIX = ".journal-"
+
 _SEALED, _APPLIED = "_sealed", "_applied"
 # By table, the copies that this process has begun and not yet deleted.
 _own_copies: dict[tuple[str, str], list[str]] = {}
@@ -64,12 +66,17 @@ def unfinished(spark: SparkSession, table_path: str, schema: StructType) -> Entr
     """The overwrite that a stopped run had begun, if any. With one writer there is at most one."""
     parent, prefix = _location(table_path)
     for name in files.child_names(spark, parent):
-        marks = files.child_names(spark, f"{parent}/{name}") if name.startswith(prefix) else []
-        if _SEALED in marks and _APPLIED not in marks:
+        if name.startswith(prefix) and is_pending(spark, f"{parent}/{name}"):
             return Entry(f"{parent}/{name}", spark.read.schema(schema).parquet(f"{parent}/{name}"))
     return None
 
 
+def is_pending(spark: SparkSession, folder: str) -> bool:
+    """Whether a copy is sealed but not yet applied, and so is part of its table's content."""
+    marks = files.child_names(spark, folder)
+    return _SEALED in marks and _APPLIED not in marks
+
+
 def _location(table_path: str) -> tuple[str, str]:
     parent, slash, name = table_path.rstrip("/").rpartition("/")
-    return parent or slash or ".", f"{name}.journal-"
+    return parent or slash or ".", name + INFIX

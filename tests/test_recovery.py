@@ -4,9 +4,9 @@ from pathlib import Path
 
 import pytest
 
-from skyledger import schemas
+from skyledger import cli, schemas
 from skyledger.plans import daily_jobs, drills, reports
-from skyledger.sources import files, journal
+from skyledger.sources import files, journal, leftovers
 from skyledger.sources.store import ReportStore
 from tests.builders import day_row, frame, on, reading, tuples, typed
 
@@ -78,3 +78,46 @@ def test_half_deleted_copy_is_not_applied_again(store, readings, monkeypatch):
     with pytest.raises(ConnectionError):
         store.daily.replace(reports.daily_stats(readings))
     assert maxima(store.daily.read()) == UPDATED[1:4]
+
+
+def test_leftovers_of_another_process_are_listed_and_left_alone(spark, store, readings):
+    def contents() -> dict[str, bytes]:
+        return {str(x): x.read_bytes() for x in Path(store.root).rglob("*") if x.is_file()}
+
+    tidy = contents()
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(drills.PlannedStop):
+        patch.setattr(journal, "_own_copies", {})
+        drills.FailingCopy(**vars(store.daily)).replace(reports.daily_stats(readings))
+    # Made up for the test: what Spark's writers and the daily close leave when they are killed.
+    for folder in (
+        "daily_stats/_temporary/0",
+        "month_digests.amendments/.spark-staging-1/year_month=202401",
+        "staging_daily_stats",
+    ):
+        Path(store.root, folder).mkdir(parents=True)
+        Path(store.root, folder, "part-0.parquet").write_bytes(b"PAR1")
+    before = contents()
+    sizes = {path: len(content) for path, content in before.items() if path not in tidy}
+
+    listed = leftovers.list_leftovers(ReportStore(spark, store.root))
+    assert dict(tuples(listed, "path", "n_bytes")) == sizes
+    assert len(set(tuples(listed, "table_name", "kind"))) == 4
+    assert tuples(leftovers.summarise_leftovers(store)) == [
+        ("daily_stats", len(STORED), True, len(sizes) - 1, sum(sizes.values()) - 4),
+        ("month_digests", None, True, 1, 4),
+    ]
+    assert contents() == before
+
+
+def test_copy_is_a_leftover_only_once_its_table_needs_it_no_more(store, readings, monkeypatch):
+    def has_leftovers(output: str) -> bool:
+        cli.main(["list-leftovers", "--store", store.root, "--by-table", "--output", output])
+        return store.spark.read.parquet(output).first().has_leftovers
+
+    monkeypatch.setattr(cli, "build_session", lambda: store.spark)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(drills.PlannedStop):
+        patch.setattr(journal, "_own_copies", {})
+        drills.TornSwap(**vars(store.daily)).upsert(reports.daily_stats(readings))
+    assert not has_leftovers(f"{store.root}-torn")
+    daily_jobs.update_daily_stats(readings, store)
+    assert has_leftovers(f"{store.root}-recovered")

@@ -5,12 +5,12 @@ A rolling hash over the turns identifies every prefix of every conversation, and
 whole conversations with proper prefixes leaves the maximal ones. Only those are rendered.
 
 The hash of a prefix is the sum of the hashes of its numbered turns, in two independent 64-bit
-lanes. A sum can be formed in slices, so no task ever needs the whole of a very long conversation.
+lanes. A sum can be formed in slices, so a very long conversation meets only to be rendered.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.core import running
@@ -18,11 +18,12 @@ from skyledger.llm.core.documents import text_or_empty
 from skyledger.llm.core.staging import Staging
 from skyledger.operators.joins import join_lookup
 
-TURNS_PER_PART = 1024
+TURNS_PER_SLICE = 1024
 UNKNOWN_ROLE = "unknown"
 
 _UNNUMBERED = (1 << 63) - 1
 _LANES = ("low", "high")
+_TURN = ["conv_id", "turn", "digest"]
 
 
 @dataclass(frozen=True)
@@ -33,24 +34,39 @@ class Template:
     after_role: str = "\n"
     after_text: str = "<|im_end|>\n"
     trained_role: str = "assistant"
+    asking_role: str = "user"
+    system_role: str = "system"
+
+    @property
+    def markers(self) -> list[str]:
+        """What opens and what closes a turn, without the white space around it."""
+        return [mark.strip() for mark in (self.before_role, self.after_text)]
 
 
 def format_conversations(
-    turns: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART
+    turns: DataFrame,
+    template: Template = Template(),
+    part_characters: int | None = None,
+    turns_per_slice: int = TURNS_PER_SLICE,
 ) -> DataFrame:
     """Render the conversations that no other one begins with.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Turn
     numbers only give the order. Of identical conversations, that with the smallest id stays.
 
-    Returns ``conv_id``, ``part``, the whole conversation's ``n_turns`` and ``n_copies``, the
-    ``text``, and the ``loss_spans`` over what the trained role says and the mark that ends it, in
-    code points from 0 with the end excluded. A conversation is one row with part 0, unless it has
-    more than ``turns_per_part`` turns and continues in further parts. No text is ever cut.
+    Returns one row per conversation, however long: ``conv_id``, ``part`` 0, its ``n_turns`` and
+    ``n_copies``, the ``text``, and the ``loss_spans`` over what the trained role says and the mark
+    that ends it, in code points from 0 with the end excluded. So that no turn can forge another, a
+    marker of the template inside a role or text has its first character percent-encoded;
+    ``n_escaped`` counts such turns.
+
+    With ``part_characters``, a further ``part`` begins at the first question after each multiple of
+    that many characters said, and repeats the opening system turns. No exchange is ever cut.
 
     Repeated rows count once. Different turns with one number all stay, in the order of their
     hashes, and turns without a number come last. A null text is empty, a null role is
     ``UNKNOWN_ROLE``, and a row without a conversation is left out. No rows give no rows.
+    ``turns_per_slice`` spreads the hashing of long conversations and has no effect on the result.
     """
     clean = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
@@ -59,25 +75,53 @@ def format_conversations(
         text_or_empty().alias("text"),
     )
     clean = clean.withColumn("digest", F.unhex(F.sha2(F.concat(F.sha2("role", 256), "text"), 256)))
-    prefixes = _prefix_hashes(clean.select("conv_id", "turn", "digest").distinct(), turns_per_part)
-    placed = prefixes.withColumn("part", F.expr(f"(prefix.n_turns - 1) div {turns_per_part}"))
-
-    key = ["conv_id", "turn", "digest"]
-    later_parts = placed.where("part > 0").select(*key, "part")
-    parts = (
-        join_lookup(clean, later_parts, key, "digest", "left")
-        .groupBy("conv_id", F.zeroifnull("part").alias("part"))
-        .agg(F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text"))).alias("turns"))
-    )
-    numbers = F.explode(F.expr(f"sequence(0, (n_turns - 1) div {turns_per_part})"))
-    wanted = _maximal_conversations(prefixes).withColumn("part", numbers)
-    return parts.join(wanted, ["conv_id", "part"]).select(
+    prefixes = _prefix_hashes(clean.select(*_TURN).distinct(), turns_per_slice)
+    if part_characters is None:
+        placed = clean.withColumn("part", F.lit(0).cast("long"))
+    else:
+        placed = join_lookup(clean, _parts(clean, template, part_characters), _TURN, "digest")
+
+    role = _escaped("role", [*template.markers, template.after_role]).alias("role")
+    text = _escaped("text", template.markers).alias("text")
+    escaped = ((role != F.col("role")) | (text != F.col("text"))).alias("escaped")
+    in_order = F.sort_array(F.collect_set(F.struct("turn", "digest", role, text, escaped)))
+    parts = placed.groupBy("conv_id", "part").agg(in_order.alias("turns"))
+    return parts.join(_maximal_conversations(prefixes), "conv_id").select(
         "conv_id",
         "part",
         "n_turns",
         "n_copies",
         _rendered(template).alias("text"),
         _loss_spans(template).alias("loss_spans"),
+        F.size(F.filter("turns", lambda turn: turn["escaped"])).alias("n_escaped"),
+    )
+
+
+def _escaped(name: str, markers: list[str]) -> Column:
+    text = F.col(name)
+    for marker in filter(None, markers):
+        encoded = "".join(f"%{byte:02X}" for byte in marker[0].encode())
+        text = F.replace(text, F.lit(marker), F.lit(encoded + marker[1:]))
+    return text
+
+
+def _parts(turns: DataFrame, template: Template, part_characters: int) -> DataFrame:
+    """A row for each turn and ``part`` that it appears in. These windows see no texts."""
+    role, conversation = F.col("role"), Window.partitionBy("conv_id")
+    so_far = conversation.orderBy("turn", "digest")
+    said_before = F.sum("length").over(so_far) - F.col("length")
+    asks = role == template.asking_role
+    may_open = asks & (F.count_if(asks).over(so_far) > 1)
+    every_part = F.sequence(F.lit(0), F.max("part").over(conversation))
+    return (
+        turns.select(*_TURN, role, F.length("text").alias("length"))
+        .distinct()
+        .withColumn("opening", F.bool_and(role == template.system_role).over(so_far))
+        .withColumn("stretch", F.when(may_open, F.floor(said_before / part_characters)))
+        .withColumn("stretch", F.zeroifnull(F.max("stretch").over(so_far)))
+        .withColumn("part", F.dense_rank().over(conversation.orderBy("stretch")).cast("long") - 1)
+        .withColumn("parts", F.when(F.col("opening"), every_part).otherwise(F.array("part")))
+        .select(*_TURN, F.explode("parts").alias("part"))
     )
 
 

@@ -22,3 +22,9 @@ def as_if_large(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def without_python_workers(spark, monkeypatch):
+    """Any plan that sends a Python function to the executors fails, in whichever of its jobs."""
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", "/no/such/python")

@@ -34,7 +34,7 @@ _LEVELS = 32
 _EM_TOLERANCE = 1e-5
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,"
-    "base_score double, score double, perplexity double"
+    "base_score double, score double, deleted_score double, perplexity double"
 )
 
 
@@ -56,8 +56,10 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = ORDER) -> Sc
 
     Tokens are the words, with A-Z in lower case, and then one end token. The scores have a row per
     input row with ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
-    ``train_tokens``, the model's log10 probability as ``score``, its ``perplexity``, and for
-    comparison the ``base_score`` of a unigram model with additive smoothing.
+    ``train_tokens``, the model's log10 probability as ``score``, and for comparison the
+    ``base_score`` of a unigram model with additive smoothing. The model knows its training texts by
+    heart, junk most of all. So filter by ``deleted_score`` or its ``perplexity``, which leave a
+    document's own n-grams out of the counts and mean the same in every fold.
 
     A null or blank text is the end token alone, and texts of any length are scored whole. Repeated
     rows count repeatedly and score alike. A null ``held_out`` is true, and a null id is carried
@@ -118,13 +120,10 @@ class _Model:
 
     def deleted_histogram(self, block: Block) -> Columns:
         """Training tokens by bucket and by their estimates without their own document."""
-        tokens, counts = _Tokens(block), []
-        for n in range(1, self.order + 1):
-            grams = tokens.grams(n)
-            counts.append(block.totals(str(n), grams) - grams.own_counts(tokens.owners))
-        counts, own_tokens = np.array(counts), np.diff(tokens.bounds)[tokens.owners]
-        contexts = tokens.contexts(counts, self.train_tokens - own_tokens)[:, tokens.training]
-        buckets, estimates = self._estimate(counts[:, tokens.training], contexts)
+        tokens = _Tokens(block)
+        _, counts, contexts = self._counts(block, tokens)
+        training = tokens.training
+        buckets, estimates = self._estimate(counts[:, training], contexts[:, training])
         ratios = np.maximum(estimates / estimates.max(axis=0), 2 ** (-(_LEVELS - 1) / 2))
         levels = np.rint(-2 * np.log2(ratios)).astype(np.int64)
         cells = np.ravel_multi_index((buckets, *levels), self._histogram_shape)
@@ -143,9 +142,15 @@ class _Model:
 
     def score(self, weights: np.ndarray, block: Block) -> Columns:
         tokens = _Tokens(block)
-        counts = np.array([block.totals(str(n), tokens.grams(n)) for n in range(1, self.order + 1)])
-        buckets, estimates = self._estimate(counts, tokens.contexts(counts, self.train_tokens))
-        score = ragged.sums(np.log10((weights[buckets].T * estimates).sum(axis=0)), tokens.bounds)
+
+        def log_probabilities(counts: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+            buckets, estimates = self._estimate(counts, contexts)
+            mixed = np.einsum("tn,nt->t", weights[buckets], estimates)
+            return ragged.sums(np.log10(mixed), tokens.bounds)
+
+        counts, *of_others = self._counts(block, tokens)
+        score = log_probabilities(counts, tokens.contexts(counts, self.train_tokens))
+        deleted_score = log_probabilities(*of_others)
         smoothed_total = self.train_tokens + BASE_PSEUDO_COUNT * (self.vocabulary + 1)
         base = np.log10((counts[0] + BASE_PSEUDO_COUNT) / smoothed_total)
         return {
@@ -156,9 +161,20 @@ class _Model:
             "train_tokens": np.full(len(score), self.train_tokens),
             "base_score": ragged.sums(base, tokens.bounds),
             "score": score,
-            "perplexity": 10 ** (-score / np.diff(tokens.bounds)),
+            "deleted_score": deleted_score,
+            "perplexity": 10 ** (-deleted_score / np.diff(tokens.bounds)),
         }
 
+    def _counts(self, block: Block, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The n-grams' counts; then theirs and their contexts' without the token's own document."""
+        counts, of_others = np.empty((2, self.order, len(tokens.owners)), np.int64)
+        for row in range(self.order):
+            grams = tokens.grams(row + 1)
+            counts[row] = block.totals(str(row + 1), grams)
+            of_others[row] = counts[row] - grams.own_counts(tokens.owners) * tokens.training
+        own_tokens = np.diff(tokens.bounds)[tokens.owners] * tokens.training
+        return counts, of_others, tokens.contexts(of_others, self.train_tokens - own_tokens)
+
     @property
     def _histogram_shape(self) -> tuple[int, ...]:
         return ((self.order + 1) * _MAGNITUDES, *[_LEVELS] * (self.order + 1))

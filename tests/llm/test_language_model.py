@@ -9,7 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm.language_model import mixture_weights, score_documents
-from tests.llm.corpus import ascii_lower, documents, odd_rows, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    ascii_lower,
+    documents,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 
 END, START = " end", " start"
 
@@ -89,6 +96,23 @@ def test_weights_come_from_deleting_each_training_document(spark):
     assert unseen[0] > 0.7 * unseen[1]
 
 
+def test_perplexity_leaves_a_document_out_of_its_own_counts(spark):
+    rows = [*chained_texts(), (1, prose(1, 40)), (10, prose(2, 40)), (2, None)]
+    scoring = score_documents(documents(spark, rows), held_out())
+    vocabulary = sum(len(gram) == 1 for gram in count(text for n, text in rows if n % 10)[0])
+    found = {row.doc_id: row for row in scoring.scores.collect()}
+    for doc_id, text in rows[-15:]:
+        others = count(other for n, other in rows if n % 10 and n != doc_id)
+        tokens = [estimate(gram, *others, vocabulary) for gram in trigrams(text)]
+        score = sum(math.log10(scoring.weights[at][: len(p)] @ p) for at, p in tokens)
+        assert found[doc_id].deleted_score == pytest.approx(score)
+        assert found[doc_id].perplexity == pytest.approx(10 ** (-score / len(tokens)))
+
+    good = [row for row in found.values() if row.doc_id >= 100]
+    medians = [np.median([x.perplexity for x in good if x.held_out == fold]) for fold in (0, 1)]
+    assert max(medians) < 1.5 * min(medians) < min(found[junk].perplexity for junk in (1, 10)) / 10
+
+
 def test_held_out_texts_have_no_influence(spark):
     rows = chained_texts()
     altered = [(number, text if number % 10 else "w1 " * 50) for number, text in rows]

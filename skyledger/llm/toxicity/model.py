@@ -1,6 +1,8 @@
 """The tagger, and how its marginals become a document's score and its offending spans."""
 
+from collections import defaultdict
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +11,7 @@ import pyarrow.compute as pc
 from skyledger.llm.core import hashing, ragged
 from skyledger.llm.core.batches import Columns
 from skyledger.llm.core.words import Words
+from skyledger.llm.similarity.signature_tree import SignatureTree
 from skyledger.llm.toxicity import chain
 from skyledger.llm.toxicity.tokens import (
     adjacent,
@@ -19,9 +22,11 @@ from skyledger.llm.toxicity.tokens import (
 )
 from skyledger.llm.toxicity.weak_labels import label_tokens
 
+PASSAGE_WORDS = 200
+
 _TAGGER_PENALTY = 0.1
 _CALIBRATION_PENALTY = 0.3
-_COPY_WINDOW = 3
+_COPY_WINDOW = 5
 
 
 @dataclass(frozen=True)
@@ -64,14 +69,20 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, texts: pa.Array, toxic: np.ndarray, spans: pa.ListArray, toxic_share: float
+        cls,
+        texts: pa.Array,
+        toxic: np.ndarray,
+        spans: pa.ListArray,
+        toxic_share: float,
+        copy_similarity: float,
     ) -> "ToxicityModel":
         """Learn from a sample of texts. ``toxic_share`` is that of the corpus, not the sample.
 
         A text's ``spans`` label its tokens. Where they are null, the labels are derived.
         """
         annotated = np.asarray(spans.is_valid())
-        originals = np.union1d(_without_copies(tokenise(texts)), np.flatnonzero(annotated))
+        originals = _without_copies(tokenise(texts), toxic, copy_similarity)
+        originals = np.union1d(originals, np.flatnonzero(annotated))
         tokens, toxic = tokenise(texts.take(originals)), toxic[originals]
         given, derived = touched_by(tokens, spans.take(originals)), label_tokens(tokens, toxic)
         tagger = Tagger.fit(tokens, np.where(annotated[originals][tokens.owners], given, derived))
@@ -90,13 +101,14 @@ class ToxicityModel:
         return cls(tagger, chain.minimise(objective, prior))
 
     def judge(self, texts: pa.Array) -> Columns:
-        """Each text's ``score``, its ``expected_toxic_words`` and its ``spans``."""
+        """Each text's ``score``, ``passage_score``, ``expected_toxic_words`` and ``spans``."""
         tokens = tokenise(texts)
         marginals = self.tagger.marginals(tokens)
         firsts, ends, bounds = ragged.runs(marginals > 0.5, tokens.bounds)
-        owners = ragged.owners(bounds)
+        owners, passages = ragged.owners(bounds), _summarise_worst_passage(marginals, tokens)
         return {
             "score": _sigmoid(_summarise(marginals, tokens) @ self.calibration),
+            "passage_score": _sigmoid(passages @ self.calibration),
             "expected_toxic_words": ragged.sums(marginals, tokens.bounds),
             "spans": ragged.struct_lists(
                 bounds,
@@ -126,19 +138,40 @@ class _Design:
 
 
 def _summarise(marginals: np.ndarray, tokens: Words) -> np.ndarray:
-    """A constant, the toxic mass and the length. Squares keep a long text's faint noise out."""
-    mass = ragged.sums(marginals**2, tokens.bounds)
-    return np.column_stack([np.ones(len(mass)), np.log1p(mass), np.log1p(tokens.counts / 1000)])
+    """Each text's :func:`_describe`. Squares keep a long text's faint noise out of its mass."""
+    return _describe(ragged.sums(marginals**2, tokens.bounds), tokens.counts)
+
+
+def _summarise_worst_passage(marginals: np.ndarray, tokens: Words) -> np.ndarray:
+    """The same for the ``PASSAGE_WORDS`` consecutive words of each text with the largest mass."""
+    running, worst = np.append(0, np.cumsum(marginals**2)), np.zeros(len(tokens.counts))
+    ends = np.minimum(np.arange(len(tokens)) + PASSAGE_WORDS, tokens.bounds[tokens.owners + 1])
+    np.maximum.at(worst, tokens.owners, running[ends] - running[:-1])
+    return _describe(worst, np.minimum(tokens.counts, PASSAGE_WORDS))
+
+
+def _describe(mass: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """A constant, the toxic mass and the length."""
+    return np.column_stack([np.ones(len(mass)), np.log1p(mass), np.log1p(n_words / 1000)])
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def _without_copies(tokens: Words) -> np.ndarray:
-    """One text per least shingle hash. Copies would make every word of a text look telling."""
+def _without_copies(tokens: Words, toxic: np.ndarray, similarity: float) -> np.ndarray:
+    """The first of each group of near copies with one label, whose words would all look telling.
+
+    A common least hash proposes copies, and their exact similarity decides.
+    """
     starts = tokens.windows(_COPY_WINDOW)
-    least = ~np.arange(len(tokens.counts), dtype=np.uint64)
     hashes = hashing.sequence_hashes(tokens.hashes, starts, starts + _COPY_WINDOW)
-    np.minimum.at(least, tokens.owners[starts], hashes)
-    return np.sort(np.unique(least, return_index=True)[1])
+    sets = [*map(np.unique, np.split(hashes, np.searchsorted(starts, tokens.bounds[1:-1])))]
+    proposals, firsts = defaultdict(list), np.arange(len(toxic))
+    for text in np.flatnonzero(tokens.counts >= _COPY_WINDOW):
+        proposals[toxic[text], sets[text][0]].append(text)
+    for texts in filter(lambda texts: len(texts) > 1, proposals.values()):
+        sizes = np.array([len(sets[text]) for text in texts])
+        tree = SignatureTree(np.hstack([sets[x] for x in texts]), ragged.bounds_of(sizes), sizes)
+        firsts[texts] = tree.components(Fraction(similarity).limit_denominator(), firsts[texts])
+    return np.unique(firsts)

@@ -12,9 +12,10 @@ from skyledger.workspace import checkpoint
 
 SAMPLE_DOCUMENTS_PER_CLASS = 4000
 SAMPLE_BYTES_PER_CLASS = 4 << 20
+COPY_SIMILARITY = 0.75
 
 _SPANS = "array<struct<start: long, end: long>>"
-_VERDICT = f"score double, expected_toxic_words double, spans {_SPANS}"
+_VERDICT = f"score double, passage_score double, expected_toxic_words double, spans {_SPANS}"
 
 
 def train_toxicity_model(
@@ -23,13 +24,16 @@ def train_toxicity_model(
     documents_per_class: int = SAMPLE_DOCUMENTS_PER_CLASS,
     bytes_per_class: int = SAMPLE_BYTES_PER_CLASS,
     spans: DataFrame | None = None,
+    copy_similarity: float = COPY_SIMILARITY,
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` marks as ``toxic`` (1) or not (0).
 
     It learns from whole texts, drawn by a hash of their ids: at most ``documents_per_class`` ids
     and ``bytes_per_class`` bytes of either class. An id with conflicting labels is toxic; null
     labels and null ids are ignored. Without examples of both classes, no word is a cue, and scores
-    only reflect the class that was seen, or lean to clean.
+    only reflect the class that was seen; with empty tables they lean to clean. Sampled texts with
+    one label may count as one if their sets of five-word shingles reach a Jaccard similarity of
+    ``copy_similarity``, as repeated rows do. No other text is left out, and above 1 none is.
 
     ``spans`` may mark toxic passages by ``doc_id``, ``start`` and ``end``, counted as in
     :func:`with_toxicity`. In a document with spans, exactly the words that they touch are toxic;
@@ -44,7 +48,8 @@ def train_toxicity_model(
     toxic_share = known.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
     sample = _sample(docs, known, spans, documents_per_class, bytes_per_class)
     texts, marked = sample["text"].combine_chunks(), sample["spans"].combine_chunks()
-    return ToxicityModel.fit(texts, sample["toxic"].to_numpy(), marked, toxic_share)
+    toxic = sample["toxic"].to_numpy()
+    return ToxicityModel.fit(texts, toxic, marked, toxic_share, copy_similarity)
 
 
 def save_toxicity_model(spark: SparkSession, model: ToxicityModel, path: str) -> None:
@@ -69,7 +74,9 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add a ``score`` from 0 to 1, ``predicted``, ``expected_toxic_words`` and ``spans``.
 
     ``predicted`` is 1 from a score of 0.5 on. Spans are runs of words that are more likely toxic
-    than not, in code points from 0 with the end excluded.
+    than not, in code points from 0 with the end excluded. The score weighs toxic words against the
+    length, as labels tend to, so a long text can hide a toxic passage. ``passage_score`` shows it:
+    the score that the text's worst 200 consecutive words would get by themselves.
 
     Only the text matters, and all of it, however long; so repeated rows score alike. A null text is
     empty, and gets the score of a text without any toxic word. Other columns are carried along, and

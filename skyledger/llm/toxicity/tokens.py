@@ -29,10 +29,14 @@ def spellings(tokens: Words) -> np.ndarray:
 
 
 def features(tokens: Words) -> np.ndarray:
-    """The :func:`spellings`, and a row for each token's ending."""
+    """The :func:`spellings`, and rows for each token's ending and for the words on either side."""
     starts = np.maximum(tokens.starts, tokens.ends - _SUFFIX_BYTES)
     endings = hashing.salted(hashing.span_hashes(tokens.data, starts, tokens.ends), 0)
-    return np.vstack([spellings(tokens), endings])
+    before, after = np.zeros((2, len(tokens)), np.uint64)
+    in_one_text = adjacent(tokens)
+    before[1:], after[:-1] = tokens.hashes[:-1] * in_one_text, tokens.hashes[1:] * in_one_text
+    neighbours = hashing.salted(before, 1), hashing.salted(after, 2)
+    return np.vstack([spellings(tokens), endings, *neighbours])
 
 
 def adjacent(tokens: Words) -> np.ndarray:

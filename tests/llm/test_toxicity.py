@@ -2,8 +2,10 @@
 
 import random
 from itertools import product
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,12 +13,14 @@ from hypothesis import strategies as st
 from skyledger.llm import queries
 from skyledger.llm.core.documents import is_held_out
 from skyledger.llm.toxicity.chain import forward_backward, minimise
+from skyledger.llm.toxicity.model import Tagger
 from skyledger.llm.toxicity.scoring import (
     load_toxicity_model,
     save_toxicity_model,
     train_toxicity_model,
     with_toxicity,
 )
+from skyledger.llm.toxicity.tokens import features, tokenise
 from tests.comparison import sample_folder
 from tests.llm.corpus import documents, odd_rows, prose, tuples, with_clashing_columns
 
@@ -74,6 +78,47 @@ def test_whole_text_is_read(spark, model):
     assert (row.predicted, len(row.spans)) == (1, 200)
 
 
+def test_passage_shows_however_much_clean_text_surrounds_it(spark, model):
+    passage, clean = f"grolfax {prose(903, 20)} snerkle zübbish", prose(904, 10_000)
+    docs = documents(spark, [(1, passage), (2, f"{clean} {passage} {clean}"), (3, clean)])
+    alone, buried, harmless = sorted(with_toxicity(docs, model).collect())
+    assert alone.passage_score == pytest.approx(alone.score)
+    assert harmless.passage_score < 0.5 < buried.passage_score
+    assert buried.passage_score == pytest.approx(alone.score, abs=0.05)
+
+
+def test_score_follows_from_the_weights_by_enumeration(spark, model):
+    text = f"grolfax snerkle {prose(905, 6)} zübbish"
+    *weights, bias, bond = model.tagger.weights
+    weight_of = dict(zip(model.tagger.known, weights))
+    by_token = features(tokenise(pa.array([text]))).T
+    scores = [bias + sum(weight_of.get(feature, 0) for feature in token) for token in by_token]
+    taggings = np.array(list(product([0, 1], repeat=9)))
+    odds = np.exp(taggings @ scores + bond * (taggings[:, 1:] * taggings[:, :-1]).sum(axis=1))
+    mass = ((odds @ taggings / odds.sum()) ** 2).sum()
+    logit = model.calibration @ [1, np.log1p(mass), np.log1p(9 / 1000)]
+    found = with_toxicity(documents(spark, [(1, text)]), model).first().score
+    assert found == pytest.approx(1 / (1 + np.exp(-logit)))
+
+
+def test_unrelated_texts_with_a_common_footer_all_train_the_tagger(spark):
+    rows = [(number, f"{prose(number, 20)} {prose(999, 60)}") for number in range(30)]
+    copies = [(30, rows[0][1].upper()), (31, rows[0][1])]
+    marks = labels(spark, [(number, number % 2) for number in range(32)])
+    with patch.object(Tagger, "fit", wraps=Tagger.fit) as fit:
+        train_toxicity_model(documents(spark, rows + copies), marks)
+    assert len(fit.call_args.args[0].counts) == 31
+
+
+def test_neighbours_tell_an_insult_from_the_same_word_in_a_harmless_phrase(spark):
+    rows = [(n, f"{'you' if n % 2 else 'pet'} snerkle {prose(n, 30)}") for n in range(60)]
+    spans = spark.createDataFrame([(n, 4, 11) for n in range(1, 60, 2)], ["doc_id", "start", "end"])
+    marks = labels(spark, [(n, n % 2) for n in range(60)])
+    model = train_toxicity_model(documents(spark, rows), marks, spans=spans)
+    judged = with_toxicity(documents(spark, [(1, "my pet snerkle likes you snerkle")]), model)
+    assert judged.first().spans == [(25, 32)]
+
+
 def test_odd_rows_and_the_company_of_insults_are_clean(spark, model):
     rows = [*odd_rows(), (20, "quietly bystanding quietly bystanding")]
     docs = with_clashing_columns(documents(spark, rows), "score", "spans")

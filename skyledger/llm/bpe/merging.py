@@ -1,12 +1,20 @@
 """Byte-pair merging of one piece with a heap and a linked list, in O(n log n) for n bytes."""
 
-from collections.abc import Callable
-from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from array import array
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
+from heapq import heappop, heappush
+from itertools import chain, pairwise
+
+import numpy as np
 
 from skyledger.llm.bpe.vocabulary import Vocabulary
 
+Entry = tuple[tuple[int, int], int]
+
 _GONE = -1
+# Lists are faster, but take 170 times the piece's bytes where typed arrays take 20.
+_LONGEST_IN_LISTS = 4096
 _MEMO_BYTES = 64 << 20
 _ENTRY_BYTES = 120
 
@@ -38,19 +46,53 @@ class Memo(dict):
         return result
 
 
-def _merge(piece: bytes, vocabulary: Vocabulary) -> tuple[list[int], int]:
+class _PackedHeap:
+    """A heap of rules with the places of each in a typed array: 4 bytes an entry instead of 100."""
+
+    def __init__(self, entries: Iterable[Entry]):
+        self._rules, self._places, self._unsorted = [], {}, set()
+        for entry in entries:
+            self.push(entry)
+
+    def __bool__(self) -> bool:
+        return bool(self._rules)
+
+    def push(self, entry: Entry) -> None:
+        rule, place = entry
+        if rule not in self._places:
+            self._places[rule] = array("i")
+            heappush(self._rules, rule)
+        self._places[rule].append(place)
+        self._unsorted.add(rule)
+
+    def pop(self) -> Entry:
+        rule = self._rules[0]
+        places = self._places[rule]
+        if rule in self._unsorted:
+            self._unsorted.remove(rule)
+            np.frombuffer(places, np.intc)[::-1].sort()
+        if len(places) == 1:
+            del self._places[heappop(self._rules)]
+        return rule, places.pop()
+
+
+def _merge(piece: bytes, vocabulary: Vocabulary) -> tuple[Sequence[int], int]:
     """Merge the lowest-ranked pair, leftmost first, until none is left.
 
     Returns the symbols, with a hole for each merge and one at either end, and the number of merges.
     """
-    rule_for = vocabulary.merges.get
-    symbols = [_GONE, *map(vocabulary.byte_ids.__getitem__, piece), _GONE]
-    before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
-    heap = [(rule, left) for left, rule in enumerate(map(rule_for, pairwise(symbols))) if rule]
-    heapify(heap)
+    rule_for, is_long = vocabulary.merges.get, len(piece) > _LONGEST_IN_LISTS
+    sequence = partial(array, "i") if is_long else list
+    symbols = sequence(chain([_GONE], map(vocabulary.byte_ids.__getitem__, piece), [_GONE]))
+    before, after = sequence(range(-1, len(symbols))), sequence(range(1, len(symbols) + 1))
+    entries = ((rule, left) for left, rule in enumerate(map(rule_for, pairwise(symbols))) if rule)
+    if is_long:
+        heap, push, pop = _PackedHeap(entries), _PackedHeap.push, _PackedHeap.pop
+    else:
+        heap, push, pop = sorted(entries), heappush, heappop
     merges = 0
     while heap:
-        rule, left = heappop(heap)
+        rule, left = pop(heap)
         right = after[left]
         # An entry is stale if either of its symbols has been merged since it was pushed.
         if rule_for((symbols[left], symbols[right])) is not rule:
@@ -60,7 +102,7 @@ def _merge(piece: bytes, vocabulary: Vocabulary) -> tuple[list[int], int]:
         after[left], before[later] = later, left
         merges += 1
         if rule := rule_for((symbols[earlier], merged)):
-            heappush(heap, (rule, earlier))
+            push(heap, (rule, earlier))
         if rule := rule_for((merged, symbols[later])):
-            heappush(heap, (rule, left))
+            push(heap, (rule, left))
     return symbols, merges

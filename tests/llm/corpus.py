@@ -2,6 +2,7 @@
 
 import random
 import re
+from hashlib import sha256
 from pathlib import Path
 
 import pyarrow as pa
@@ -18,6 +19,10 @@ def ascii_lower(text: str | None) -> str:
     return (text or "").encode().lower().decode()
 
 
+def digest(text: str) -> str:
+    return sha256(text.encode()).hexdigest()
+
+
 def prose(seed: int, length: int, vocabulary: int = 5000) -> str:
     """Random words of letters, the same for the same seed."""
     numbers = random.Random(seed).choices(range(vocabulary), k=length)

@@ -1,6 +1,7 @@
 """Encoding, decoding and counting, against the ``tokenizers`` library."""
 
 import os
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
@@ -11,12 +12,22 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from skyledger.llm import queries
 from skyledger.llm.bpe import counting, encoding, merging
 from skyledger.llm.bpe.lexicon import Lexicon, compile_lexicon
 from skyledger.llm.bpe.pieces import splitter_for
 from skyledger.llm.bpe.vocabulary import DEFAULT_FILE, load_vocabulary
 from tests.comparison import sample_folder
-from tests.llm.corpus import documents, in_order, odd_rows, tuples, with_clashing_columns
+from tests.llm.corpus import (
+    digest,
+    documents,
+    in_order,
+    odd_rows,
+    prose,
+    tuples,
+    with_clashing_columns,
+    write_documents,
+)
 
 FRAGMENTS = [*"astrevmld' \n\t1!é漢  \x1c\x85²😀<|", "  ", "'ll", "'re", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join)
@@ -53,6 +64,27 @@ def test_any_batch_is_split_and_merged_as_the_library_does(vocabulary, library,
         assert sum(merging.count_tokens(piece, vocabulary) for piece in own) == len(expected)
 
 
+def test_long_run_without_spaces_is_merged_exactly_in_little_memory(vocabulary, library):
+    run = prose(1, 20_000).replace(" ", "") + "a" * 5001
+    tracemalloc.start()
+    count = merging.count_tokens(run.encode(), vocabulary)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    expected = expected_ids(library, run)
+    assert (count, list(merging.token_ids(run.encode(), vocabulary))) == (len(expected), expected)
+    assert peak < 25 * len(run)
+
+
+def test_digests_of_the_round_trip(spark, tmp_path, library, rows):
+    def digests(text: str | None) -> tuple:
+        ids = expected_ids(library, text)
+        decoded = library.decode(ids, skip_special_tokens=False)
+        return len(ids), digest(",".join(map(str, ids))), digest(decoded)
+
+    found = queries.encoding_round_trip(spark, write_documents(tmp_path, rows))
+    assert tuples(found, "*") == in_order((row[0], *digests(row[1])) for row in rows)
+
+
 WORDS = st.text("abc", min_size=1, max_size=5).map(str.encode)
 
 

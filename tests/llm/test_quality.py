@@ -1,7 +1,21 @@
 """The ledger's measurements, the policies, and the ablations."""
 
+import re
+from collections import Counter
+
+import pyarrow.parquet as pq
+
 from skyledger.llm import quality
-from tests.llm.corpus import documents, odd_rows, prose, tuples, with_clashing_columns
+from tests.comparison import sample_folder
+from tests.llm.corpus import (
+    documents,
+    in_order,
+    odd_rows,
+    prose,
+    tuples,
+    with_clashing_columns,
+    words_of,
+)
 
 # Made up for the test: each text but the first has the defect that it is named for.
 TEXTS = {
@@ -37,6 +51,28 @@ def test_measurements_by_hand(spark):
     }
 
 
+def test_measurements_equal_plain_counting(spark):
+    def measure(text: str) -> tuple:
+        words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
+        windows = list(zip(words, words[1:], words[2:]))
+        seen = Counter(windows)
+        repeated = {n + k for n, window in enumerate(windows) if seen[window] > 1 for k in range(3)}
+        return (
+            len(words),
+            len("".join(words)),
+            *[len(re.findall(pattern, text)) for pattern in ("[#*$%&|<>]", "[0-9]", "[A-Z]")],
+            sum(bool(re.search("[A-Za-z]", word)) or not word.isascii() for word in words),
+            len(lines),
+            len(lines) - len(set(lines)),
+            len(repeated),
+        )
+
+    sample = pq.read_table(f"{sample_folder('sf0.01')}/documents.parquet")["text"].to_pylist()
+    rows = [*odd_rows(), *enumerate([*TEXTS.values(), *sample], start=100)]
+    found = tuples(quality.quality_ledger(documents(spark, rows)), "doc_id", *quality.MEASUREMENTS)
+    assert found == in_order((row[0], *measure(row[1] or "")) for row in rows)
+
+
 def test_policies_judge_one_ledger_without_the_texts(spark):
     stored = ledger(spark).drop("text")
     current = dict(tuples(quality.apply_policy(stored), "source", "rejected_by"))

@@ -9,7 +9,7 @@ import pytest
 from skyledger.llm import queries
 from skyledger.llm.core.documents import is_held_out
 from tests.comparison import assert_same_rows, run_sql, sample_folder
-from tests.llm.corpus import odd_rows, write_documents
+from tests.llm.corpus import digest, odd_rows, prose, tuples, write_documents
 
 WITH_SQL = [
     queries.exact_duplicates,
@@ -52,6 +52,15 @@ def test_documents_without_any_text_each_get_a_row(spark, tmp_path, query):
     assert all(value is not None for row in rows for value in row)
 
 
+def test_digests_are_of_the_normalised_and_of_the_kept_text(spark, tmp_path):
+    rows = [(1, f" É\x0bx\n{prose(1, 35)} \ty "), (2, prose(1, 35)), (3, None)]
+    folder, passage = write_documents(tmp_path, rows), prose(1, 35).replace(" ", "")
+    normalised = tuples(queries.exact_duplicates(spark, folder), "doc_id", "text_sha256")
+    assert normalised == [(1, digest(f"Éx{passage}y")), (2, digest(passage)), (3, digest(""))]
+    kept = tuples(queries.repeated_passages(spark, folder), "doc_id", "kept_sha256")
+    assert kept == [(1, digest("É x y")), (2, digest("")), (3, digest(""))]
+
+
 def test_fold_goes_by_the_checksum_of_the_id_as_text(spark):
     held_out = spark.range(-50, 50).toDF("doc_id").where(is_held_out(10)).collect()
     expected = [number for number in range(-50, 50) if zlib.crc32(str(number).encode()) % 10 == 0]

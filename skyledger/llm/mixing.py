@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from skyledger.llm.core import documents, running
 from skyledger.operators.joins import join_lookup
 from skyledger.session import shuffle_partitions
-from skyledger.workspace import checkpoint
+from skyledger.workspace import Scratch, checkpoint
 
 Schedule = Sequence[float]
 
 # Overall weights of 5, 2 and 1: a bulk source that fades, a steady one, and one saved for the end.
 DEFAULT_SCHEDULES = ((6.0, 5.5, 3.0), (2.0, 2.0), (0.5, 0.5, 2.5))
 _HASH_RANGE = 1 << 63
+_TRADED_DRAWS, _BEAM_WIDTH = 64, 16
+_SLICES_PER_TASK = 16
+_STARTS_OF_COPIES = "sequence(words_before, words_before + words - size, size)"
 
 
 @dataclass(frozen=True)
@@ -33,13 +36,15 @@ class Curriculum:
     ``schedules`` is either a mapping by source, which leaves unnamed sources out, or a list that is
     dealt in turn to the sources in the order of their names, null last. Together they share
     ``budget`` times the corpus's words. No source is read more than ``most_epochs`` times; what it
-    cannot supply goes to the others by weight.
+    cannot supply goes to the others by weight. Within the ``tolerance``, a share of its target, a
+    source takes its documents just as they are queued.
     """
 
     schedules: Sequence[Schedule] | Mapping[str | None, Schedule] = DEFAULT_SCHEDULES
     budget: float = 1.5
     most_epochs: int = 2
     seed: int = 0
+    tolerance: float = 0.005
 
     def __post_init__(self):
         named = isinstance(self.schedules, Mapping)
@@ -58,42 +63,127 @@ def plan_mix(
     Returns a row per input row: the columns to ``carry`` as the struct ``doc``, so that no names
     clash, its ``size`` in words, its source's ``source_size`` and ``target``, its ``positions``
     between 0 and 1, one for each time that it is drawn, and the words ``taken``. Documents are
-    never cut, however long, so a source misses its target by up to half a document.
+    never cut, however long. A source misses its target by half a document at the very most, and by
+    more than the curriculum's tolerance only if no trade of draws was found that comes closer.
 
     Null is a source of its own. A null or blank text has size 0 and is never drawn. Repeated rows
-    and rows without an id are queued like any other. The result depends on the seed but not on the
-    partitioning. No rows give no rows.
+    queue side by side, and rows without an id like any other. The result depends on the seed but
+    not on the partitioning. No rows give no rows.
     """
     slice_width = _HASH_RANGE // (2 * shuffle_partitions(docs.sparkSession))
     source = F.col("source")
-    sized = docs.select(
-        F.struct(*carry).alias("doc"),
-        F.struct(source.isNull().alias("unnamed"), source.alias("name")).alias("source"),
-        documents.word_count().alias("size"),
-        F.shiftrightunsigned(F.xxhash64(F.lit(curriculum.seed), "doc_id", "text"), 1).alias("lot"),
-    ).withColumn("slice", F.expr(f"lot div {slice_width}"))
-    totals = checkpoint(running.slice_totals(sized, "source", ["size"]))
-    with_targets = join_lookup(sized, _targets(totals, curriculum), ["source"], "lot")
-    queued = running.with_totals_before(with_targets, totals, "source", ["lot"])
-
-    middle = F.col("size_before") + F.col("size") / 2
-    demands = [middle + epoch * F.col("source_size") for epoch in range(curriculum.most_epochs)]
-    draws = [
-        F.when((F.col("size") > 0) & (demand < F.col("target")), demand / F.col("target"))
-        for demand in demands
-    ]
-    positions = F.transform(F.array_compact(F.array(*draws)), _moment_of_demand)
-    planned = queued.select("doc", "size", "source_size", "target", positions.alias("positions"))
+    keys = {
+        "source": F.struct(source.isNull().alias("unnamed"), source.alias("name")),
+        "lot": F.shiftrightunsigned(F.xxhash64(F.lit(curriculum.seed), "doc_id", "text"), 1),
+        "tiebreak": F.hash("doc_id", "text"),
+    }
+    keyed = [column.alias(name) for name, column in keys.items()]
+    scratch = Scratch("mix")
+    lots = scratch.write(
+        docs.select(*keyed, documents.word_count().alias("size"))
+        .groupBy(*keys)
+        .agg(F.max("size").alias("size"), F.sum("size").alias("words"))
+        .withColumn("slice", F.expr(f"lot div {slice_width}"))
+    )
+    totals = checkpoint(running.slice_totals(lots, "source", ["words"]))
+    queue = scratch.supersede(running.with_totals_before(lots, totals, "source", list(keys)[1:]))
+    sources = _with_trades(checkpoint(_targets(totals, curriculum)), queue, curriculum)
+
+    earlier_copies = F.row_number().over(Window.partitionBy(*keys).orderBy("lot")) - 1
+    queued = (
+        docs.select(*keyed, F.struct(*carry).alias("doc"))
+        .join(queue, list(keys))
+        .withColumn("words_before", F.col("words_before") + earlier_copies * F.col("size"))
+    )
+    draws = F.filter(_draws(curriculum), lambda draw: (F.col("size") > 0) & _is_taken(draw))
+    positions = F.transform(F.transform(draws, _share_of_demand), _moment_of_demand)
+    planned = join_lookup(queued, sources, ["source"], "lot").select(
+        "doc", "size", "source_size", "target", positions.alias("positions")
+    )
     return planned.withColumn("taken", F.col("size") * F.size("positions"))
 
 
 def training_order(plan: DataFrame) -> DataFrame:
-    """A row per draw, with ``doc``, ``epoch`` and ``position``, sorted across partitions.
+    """A row per draw with ``doc``, ``epoch``, ``position`` and ``sequence``, sorted throughout.
 
-    Equal positions are ordered by id. Written files keep the order if read in order of name.
+    ``sequence`` numbers the draws from 0, so the order outlives any way of storing them. Equal
+    positions go by a hash of the carried columns, whichever those are. No rows give no rows.
     """
+    n_slices = _SLICES_PER_TASK * shuffle_partitions(plan.sparkSession)
     draws = plan.select("doc", F.posexplode("positions").alias("epoch", "position"))
-    return draws.orderBy("position", "doc.doc_id", "doc.source")
+    draws = draws.withColumn("slice", F.floor(F.col("position") * n_slices))
+    earlier = F.sum("count").over(Window.orderBy("slice")) - F.col("count")
+    offsets = draws.groupBy("slice").count().select("slice", earlier.alias("earlier"))
+    order = ["position", F.xxhash64(F.col("doc").cast("string")), "epoch"]
+    place = F.row_number().over(Window.partitionBy("slice").orderBy(*order)) - 1
+    return (
+        join_lookup(draws, offsets, ["slice"], "position")
+        .repartitionByRange("slice")
+        .select("doc", "epoch", "position", (F.col("earlier") + place).alias("sequence"))
+    )
+
+
+def _draws(curriculum: Curriculum) -> Column:
+    """A document's possible draws, each known by the number of words before it in the queue."""
+    epochs = range(curriculum.most_epochs)
+    return F.array(*[F.col("words_before") + epoch * F.col("source_size") for epoch in epochs])
+
+
+def _is_reached(draw: Column) -> Column:
+    return draw + F.col("size") / 2 < F.col("target")
+
+
+def _is_taken(draw: Column) -> Column:
+    return _is_reached(draw) != F.array_contains("trades.draw", draw)
+
+
+def _share_of_demand(draw: Column) -> Column:
+    """The share of the source's taken words that comes before the draw's middle."""
+
+    def add_if_earlier(words: Column, trade: Column) -> Column:
+        return words + F.when(trade["draw"] < draw, trade["gain"]).otherwise(0)
+
+    before = F.aggregate("trades", F.least(draw, F.col("reached")), add_if_earlier)
+    return (before + F.col("size") / 2) / F.col("source_taken")
+
+
+def _with_trades(targets: DataFrame, queue: DataFrame, curriculum: Curriculum) -> DataFrame:
+    """Add the words that demand has ``reached``, the ``trades``, and the ``source_taken`` then.
+
+    A trade takes a draw beyond the end of demand or gives up one before it. Of the draws around
+    that end, largest first, a beam search picks a few that bring the source near its target.
+    """
+    draw, size, target = F.col("draw"), F.col("size"), F.col("target")
+    nearest_first = Window.partitionBy("source").orderBy(F.abs(draw + size / 2 - target), draw)
+    gain = F.when(_is_reached(draw), -size).otherwise(size).alias("gain")
+    offers = (
+        join_lookup(queue.where(size > 0), targets, ["source"], "lot")
+        .withColumn("words_before", F.explode(F.expr(_STARTS_OF_COPIES)))
+        .withColumn("draw", F.explode(_draws(curriculum)))
+        .withColumn("nearness", F.row_number().over(nearest_first))
+        .where(F.col("nearness") <= _TRADED_DRAWS)
+        .groupBy("source", "target")
+        .agg(
+            F.sort_array(F.collect_list(F.struct(size, draw, gain)), asc=False).alias("offers"),
+            F.zeroifnull(F.max(F.when(_is_reached(draw), draw + size))).alias("reached"),
+        )
+    )
+
+    def outcome(taken: Column, trades: Column) -> Column:
+        miss = F.greatest(F.abs(taken - target), target * curriculum.tolerance)
+        fields = {"miss": miss, "n_trades": F.size(trades), "source_taken": taken, "trades": trades}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    def consider(beam: Column, offer: Column) -> Column:
+        def accept(known: Column) -> Column:
+            trades = F.array_append(known["trades"], offer)
+            return outcome(known["source_taken"] + offer["gain"], trades)
+
+        return F.slice(F.sort_array(F.concat(beam, F.transform(beam, accept))), 1, _BEAM_WIDTH)
+
+    untraded = F.array(outcome(F.col("reached"), F.slice("offers", 1, 0)))
+    searched = offers.withColumn("best", F.aggregate("offers", untraded, consider)[0])
+    return targets.join(searched.select("source", "reached", "best.*"), "source", "left")
 
 
 def _targets(totals: DataFrame, curriculum: Curriculum) -> DataFrame:
@@ -101,7 +191,7 @@ def _targets(totals: DataFrame, curriculum: Curriculum) -> DataFrame:
     rank = F.row_number().over(Window.orderBy("source")) - 1
     sources = (
         totals.groupBy("source")
-        .agg(F.sum("size").alias("source_size"))
+        .agg(F.sum("words").alias("source_size"))
         .withColumn("segments", _schedule_of_source(curriculum, rank))
         .withColumn("weight", F.element_at("segments", -1)["area_after"])
         .withColumn("supply", F.col("source_size") * curriculum.most_epochs)

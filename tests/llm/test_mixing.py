@@ -1,11 +1,15 @@
 """Targets, positions and the order of training."""
 
 import math
+import random
+from itertools import accumulate, product
 
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.llm import queries
 from skyledger.llm.mixing import Curriculum, plan_mix, training_order
+from tests.comparison import sample_folder
 from tests.llm.corpus import documents, odd_rows, prose, tuples, with_clashing_columns, words_of
 
 
@@ -46,6 +50,40 @@ def test_positions_invert_the_integral_of_the_schedule(spark):
         assert positions == pytest.approx([inverse(share) for share in shares])
 
 
+def test_unequal_documents_come_as_near_their_targets_as_any_choice_does(spark):
+    chance, schedules = random.Random(3), {"a": (3, 3), "b": (2, 2), "c": (1, 1)}
+    sizes = {name: [round(3 ** chance.uniform(0, 7)) for _ in range(4)] for name in schedules}
+    rows = [(n, prose(n, size), name) for name in sizes for n, size in enumerate(sizes[name])]
+    plan = plan_mix(documents(spark, rows), Curriculum(schedules, 0.6, tolerance=0)).collect()
+
+    left, weights = 0.6 * sum(map(sum, sizes.values())), {x: w[0] for x, w in schedules.items()}
+    for name in sorted(sizes, key=lambda name: sum(sizes[name]) / weights[name]):
+        target = min(left / sum(weights.values()) * weights.pop(name), 2 * sum(sizes[name]))
+        left -= target
+        own = [row for row in plan if row.doc.source == name]
+        assert [row.target for row in own] == pytest.approx([target] * 4)
+
+        taken = sum(row.taken for row in own)
+        choices = product(*[(0, size, 2 * size) for size in sizes[name]])
+        assert abs(taken - target) == min(abs(sum(choice) - target) for choice in choices)
+        positions, drawn = zip(*sorted((at, row.size) for row in own for at in row.positions))
+        middles = [(end - size / 2) / taken for end, size in zip(accumulate(drawn), drawn)]
+        assert positions == pytest.approx(middles)
+
+
+def test_every_source_of_the_smallest_sample_is_near_its_target(spark):
+    plan = queries.source_mix(spark, sample_folder("sf0.001"))
+    for _, target, taken in plan.groupBy("source_size", "target").sum("taken").collect():
+        assert taken == pytest.approx(target, rel=0.02)
+
+
+def test_draws_are_numbered_in_order_whatever_is_carried(spark, as_if_large):
+    docs = corpus(spark, {"a": 40, "b": 40, "c": 40, "d": 40})
+    draws = training_order(plan_mix(docs.union(docs.limit(9)), carry=["text"])).collect()
+    assert [row.sequence for row in draws] == list(range(len(draws))) and len(draws) > 250
+    assert [row.position for row in draws] == sorted(row.position for row in draws)
+
+
 def test_mix_depends_on_the_seed_but_not_on_the_plan(spark, request):
     docs = corpus(spark, {"a": 30, "b": 30, "hot": 240})
 
@@ -58,7 +96,7 @@ def test_mix_depends_on_the_seed_but_not_on_the_plan(spark, request):
     assert positions(docs.repartition(5)) == usual
 
 
-def test_odd_rows_are_all_planned_without_python(spark):
+def test_odd_rows_are_all_planned_without_python(spark, without_python_workers):
     docs = with_clashing_columns(documents(spark, odd_rows()), "size", "slice", "doc", "_salt")
     plan = plan_mix(docs)
     rows = plan.collect()
@@ -67,7 +105,6 @@ def test_odd_rows_are_all_planned_without_python(spark):
     targets = {row.doc.source: row.target for row in rows}
     assert sum(targets.values()) == pytest.approx(1.5 * sum(row.size for row in rows))
     assert training_order(plan).select("doc.*").dtypes == docs.dtypes
-    assert "Python" not in plan._jdf.queryExecution().executedPlan().toString()
 
 
 def test_corpus_without_words_takes_nothing(spark):

@@ -2,6 +2,8 @@
 
 Each stage takes a session, what the stage before it kept, and the dataset's folder. All but the
 last return the columns of the documents, so any of them can be run, inspected or replaced alone.
+Further columns pass through these unchanged, even if an operator uses their names for its own work.
+In every stage, no rows give no rows.
 """
 
 import argparse
@@ -20,32 +22,51 @@ from skyledger.workspace import Scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the current quality policy keeps."""
+    """The documents that the current quality policy keeps.
+
+    Each row is judged alone and whole, so repeated rows share their fate and there are no ties.
+    Null and blank texts go; a null id or source does not matter.
+    """
     return quality.drop_low_quality(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One of each group of documents that differ only in white space."""
+    """One of each group of documents that differ only in white space, compared in full.
+
+    The longest stays, then the smallest id, with a null id last; of repeated rows, one. Null and
+    blank texts are one group.
+    """
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
+    """The document with the smallest id of each group of near copies, compared in full.
+
+    A null id comes last, and of repeated rows one stays. Null and blank texts resemble nothing.
+    """
     return join.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order, each as often as it is drawn: never, once or twice."""
-    return mixing.training_order(mixing.plan_mix(docs)).select("doc.*")
+    """The documents in training order, each whole and as often as it is drawn: up to twice.
+
+    Files have no order, so each row carries its ``sequence`` number, which replaces a namesake and
+    breaks all ties. Null is a source, repeated rows are drawn each, and texts without words never.
+    """
+    order = mixing.training_order(mixing.plan_mix(docs))
+    numbered = F.col("doc").withField("sequence", F.col("sequence"))
+    return order.select(numbered.alias("doc")).select("doc.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each draw's ``sequence`` number in training, its ``ids``, and whether they decode to it."""
-    numbered = documents.with_stored_order(docs.select("doc_id", "source", "text"))
-    return encoding.encode_and_decode(numbered, load_vocabulary()).select(
-        "sequence",
-        "doc_id",
-        "source",
+    """Each row's token ``ids``, and whether they decode to its text again.
+
+    Every row is encoded alone and whole, repeated ones too; a null text has no ids. Of the other
+    columns only ``doc_id`` stays, and ``sequence`` and ``source`` where the input has them.
+    """
+    carried = [name for name in ("sequence", "doc_id", "source") if name in docs.columns]
+    return encoding.encode_and_decode(docs.select(*carried, "text"), load_vocabulary()).select(
+        *carried,
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",
         (F.col("decoded") == documents.text_or_empty()).alias("round_trip"),

@@ -4,14 +4,15 @@ One suffix array of the corpus would not fit anywhere. So texts are cut into :mo
 <skyledger.llm.suffixes.fragments>`, Spark sorts these by anchor, and each stretch of anchors gets a
 suffix array of its own, whose runs of long common prefixes name each window's first document.
 
-Anchors are counted first. A fragment that is alone under its anchor has nothing to be compared with
-and stays where it is. A crowded anchor is dealt into *parts*. Each part's suffix array lists its
-different windows, and where another part has one from an earlier document, the part is sent that
-window as a *witness* before its fragments are judged.
+Anchors are counted first. A fragment whose anchor no other document has stays where it is, since
+there is nothing to compare it with. An anchor too crowded for one suffix array is dealt into
+*parts*. Each part's array lists its different windows, and where another part has one from an
+earlier document, the part is sent that window as a *witness* before its fragments are judged.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ WINDOW_BYTES = 50
 PART_FRAGMENTS = 1024
 
 _ARRAY_BYTES = 1 << 20
+# Fragments are sorted in so many turns, whose shuffle files need not exist at the same time.
+_WAVES = 2
 _LAST_ID = (1 << 63) - 1
 _FRAGMENTS = "part long, crowded boolean, block long, start long, doc_id long, bytes binary"
 _FIRSTS = "part long, doc_id long, bytes binary"
@@ -57,16 +60,19 @@ def remove_repeated_bytes(
     """
     if window < 1 or part_fragments < 1:
         raise ValueError("A window needs at least one byte, and a part one fragment.")
-    search, staging = _Search(window, part_fragments), Staging("fragments")
+    search = _Search(window, part_fragments)
+    lasting, staging = Staging("suffixes"), Staging("fragments")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    blocks = Blocks(texts, Staging("suffixes"))
+    blocks = Blocks(texts, lasting)
     anchors = blocks.count("anchors", search.anchors)
     fragments = staging.write(blocks.map(search.shared_fragments, _FRAGMENTS, anchors))
 
     firsts = staging.write(_by_part(fragments.where("crowded"), search.first_documents, _FIRSTS))
     evidence = fragments.unionByName(_witnesses(firsts), allowMissingColumns=True)
-    spans = staging.supersede(_by_part(evidence, search.repeated_spans, _SPANS))
-    cleaned = blocks.map(_without_spans, _RESULT, spans)
+    waves = [evidence.where(F.pmod("part", F.lit(_WAVES)) == wave) for wave in range(_WAVES)]
+    spans = [lasting.write(_by_part(wave, search.repeated_spans, _SPANS)) for wave in waves]
+    staging.drop(docs.sparkSession)
+    cleaned = blocks.map(_without_spans, _RESULT, reduce(DataFrame.union, spans))
     return cleaned.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
@@ -84,7 +90,7 @@ class _Search:
         fragments = cut_fragments(block.docs["text"], self.window)
         anchors = self._weighed(fragments)
         totals = block.totals("anchors", anchors)
-        shared = totals > anchors.counted
+        shared = totals > anchors.own_counts(fragments.owners)
         starts, parts = fragments.starts[shared], -(-totals[shared] // self.part_fragments)
         lots = hashing.salted(hashing.mix(starts.astype(np.uint64)), block.number)
         ids = block.docs["doc_id"].fill_null(_LAST_ID).to_numpy()

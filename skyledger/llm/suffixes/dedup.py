@@ -6,8 +6,10 @@ suffix array of its own, whose runs of long common prefixes name each window's f
 
 Anchors are counted first. A fragment whose anchor no other document has stays where it is, since
 there is nothing to compare it with. An anchor too crowded for one suffix array is dealt into
-*parts*. Each part's array lists its different windows, and where another part has one from an
-earlier document, the part is sent that window as a *witness* before its fragments are judged.
+*parts*. Most of its windows are a common phrase with its chance surroundings, so they are counted in
+turn and the unique ones trimmed off. Each part's array lists its different windows, and where
+another part has one from an earlier document, the part is sent that window as a *witness* before
+its fragments are judged.
 """
 
 from collections.abc import Callable, Iterator
@@ -67,8 +69,12 @@ def remove_repeated_bytes(
     anchors = blocks.count("anchors", search.anchors)
     fragments = staging.write(blocks.map(search.shared_fragments, _FRAGMENTS, anchors))
 
-    firsts = staging.write(_by_part(fragments.where("crowded"), search.first_documents, _FIRSTS))
-    evidence = fragments.unionByName(_witnesses(firsts), allowMissingColumns=True)
+    crowded = Blocks(fragments.where("crowded").withColumnRenamed("bytes", "text"), staging)
+    windows = crowded.count("windows", search.windows)
+    trimmed = staging.write(crowded.map(search.trim, _FRAGMENTS, windows))
+    witnesses = _witnesses(staging.write(_by_part(trimmed, search.first_documents, _FIRSTS)))
+
+    evidence = fragments.where("NOT crowded").union(trimmed).unionByName(witnesses, True)
     waves = [evidence.where(F.pmod("part", F.lit(_WAVES)) == wave) for wave in range(_WAVES)]
     spans = [lasting.write(_by_part(wave, search.repeated_spans, _SPANS)) for wave in waves]
     staging.drop(docs.sparkSession)
@@ -103,6 +109,23 @@ class _Search:
             "bytes": copy_spans(fragments.data, starts, fragments.lengths[shared]),
         }
 
+    def windows(self, fragments: Block) -> Grams:
+        data, starts, _ = self._windows(fragments)
+        return Grams.of(hashing.mix(data + np.uint64(1)), starts, starts + self.window)
+
+    def trim(self, fragments: Block) -> Columns:
+        """The stretches of the fragments whose windows occur more than once."""
+        data, starts, bounds = self._windows(fragments)
+        recurring = fragments.totals("windows", self.windows(fragments)) > 1
+        firsts, ends, run_bounds = ragged.runs(recurring, bounds)
+        owners = ragged.owners(run_bounds)
+        rows = fragments.docs.drop_columns("text").take(owners)
+        return {
+            **dict(zip(rows.column_names, rows.columns)),
+            "start": rows["start"].to_numpy() + firsts - bounds[owners],
+            "bytes": copy_spans(data, starts[firsts], ends - firsts + self.window - 1),
+        }
+
     def first_documents(self, fragments: pa.RecordBatch) -> Columns:
         """Each part's different windows, with the first of the part's documents to have them."""
         index = _Index(fragments, self.window)
@@ -134,6 +157,12 @@ class _Search:
             "end": ends + shifts + self.window - 1,
         }
 
+    def _windows(self, fragments: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The fragments' bytes, the starts of their windows, and each one's bounds in these."""
+        data, bounds = ragged.unpack(fragments.docs["text"])
+        counts = np.diff(bounds) - self.window + 1
+        return data, ragged.ranges(bounds[:-1], counts), ragged.bounds_of(counts)
+
     def _weighed(self, fragments: Fragments) -> Grams:
         """Only periodic text makes long fragments, which count as several."""
         weights = -(-fragments.lengths // (2 * self.window))

@@ -26,7 +26,6 @@ DEFAULT_SCHEDULES = ((6.0, 5.5, 3.0), (2.0, 2.0), (0.5, 0.5, 2.5))
 _HASH_RANGE = 1 << 63
 _TRADED_DRAWS, _BEAM_WIDTH = 64, 16
 _SLICES_PER_TASK = 16
-_STARTS_OF_COPIES = "sequence(words_before, words_before + words - size, size)"
 
 
 @dataclass(frozen=True)
@@ -154,18 +153,27 @@ def _with_trades(targets: DataFrame, queue: DataFrame, curriculum: Curriculum) -
     that end, largest first, a beam search picks a few that bring the source near its target.
     """
     draw, size, target = F.col("draw"), F.col("size"), F.col("target")
-    nearest_first = Window.partitionBy("source").orderBy(F.abs(draw + size / 2 - target), draw)
+    distance = F.greatest(draw - target, target - draw - size)
+    nearest_first = Window.partitionBy("source").orderBy(distance, draw)
+    last_copy = F.expr("words div size - 1")
+    nearest_copy = F.least(F.greatest(F.floor((target - draw) / size), F.lit(0)), last_copy)
+    near_copies = F.sequence(
+        F.greatest(nearest_copy - _TRADED_DRAWS, F.lit(0)),
+        F.least(nearest_copy + _TRADED_DRAWS, last_copy),
+    )
+    edge = F.when(_is_reached(draw), draw + size).otherwise(draw)
     gain = F.when(_is_reached(draw), -size).otherwise(size).alias("gain")
     offers = (
         join_lookup(queue.where(size > 0), targets, ["source"], "lot")
-        .withColumn("words_before", F.explode(F.expr(_STARTS_OF_COPIES)))
         .withColumn("draw", F.explode(_draws(curriculum)))
+        .withColumn("copy", F.explode(near_copies))
+        .withColumn("draw", draw + F.col("copy") * size)
         .withColumn("nearness", F.row_number().over(nearest_first))
         .where(F.col("nearness") <= _TRADED_DRAWS)
         .groupBy("source", "target")
         .agg(
             F.sort_array(F.collect_list(F.struct(size, draw, gain)), asc=False).alias("offers"),
-            F.zeroifnull(F.max(F.when(_is_reached(draw), draw + size))).alias("reached"),
+            F.min_by(edge, "nearness").alias("reached"),
         )
     )
 

@@ -24,6 +24,11 @@ def by_source(plan) -> dict:
     return {source: (pytest.approx(target), taken) for source, target, taken in rows}
 
 
+def middles(sizes: tuple[int, ...]) -> list[float]:
+    """The positions of documents that follow each other under a flat schedule."""
+    return [(end - size / 2) / sum(sizes) for end, size in zip(accumulate(sizes), sizes)]
+
+
 def test_excess_is_reshared_until_no_source_is_over_its_supply(spark):
     # Weights 5, 2, 1, 5 share 3000 words. "B" runs dry at once, and then so does null.
     plan = plan_mix(corpus(spark, {"B": 10, "a": 60, "é": 60, None: 70}))
@@ -67,8 +72,16 @@ def test_unequal_documents_come_as_near_their_targets_as_any_choice_does(spark):
         choices = product(*[(0, size, 2 * size) for size in sizes[name]])
         assert abs(taken - target) == min(abs(sum(choice) - target) for choice in choices)
         positions, drawn = zip(*sorted((at, row.size) for row in own for at in row.positions))
-        middles = [(end - size / 2) / taken for end, size in zip(accumulate(drawn), drawn)]
-        assert positions == pytest.approx(middles)
+        assert positions == pytest.approx(middles(drawn))
+
+
+def test_giant_among_many_repeated_rows_leaves_no_gap_in_the_positions(spark):
+    rows = [(0, prose(0, 1000), "a"), *[(1, "word", "a")] * 300]
+    for budget in (0.65, 0.88):
+        curriculum = Curriculum([(1, 1)], budget)
+        plan = plan_mix(documents(spark, rows), curriculum).collect()
+        positions, drawn = zip(*sorted((at, row.size) for row in plan for at in row.positions))
+        assert positions == pytest.approx(middles(drawn))
 
 
 def test_every_source_of_the_smallest_sample_is_near_its_target(spark):

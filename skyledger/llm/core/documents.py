@@ -1,11 +1,8 @@
 """Column expressions over documents, and applying a verdict to the rows it was made for."""
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import join_lookup
-
 WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -39,32 +36,19 @@ def unused_name(rows: DataFrame) -> str:
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``doc_id`` and ``text_hash`` that ``verdicts`` marks ``kept``.
 
-    Among rows equal in both, a hash of the other columns chooses, so reruns agree.
+    Among rows equal in both, a hash of the other columns chooses, so reruns agree. The keys are
+    plain columns without nulls, so that this choice and the join share one shuffle of the texts.
     """
-    repeats = Window.partitionBy("key").orderBy(F.xxhash64(F.col("doc").cast("string")))
-    kept = verdicts.where("kept").select(F.struct("doc_id", "text_hash").alias("key"))
+
+    def keyed(rows: DataFrame, *carried: str) -> DataFrame:
+        marked_hash = F.xxhash64("text_hash", F.isnull("doc_id"))
+        return rows.select(F.zeroifnull("doc_id").alias("id"), marked_hash.alias("hash"), *carried)
+
+    repeats = Window.partitionBy("id", "hash").orderBy(F.xxhash64(F.col("doc").cast("string")))
     return (
-        docs.select(F.struct(*identity()).alias("key"), F.struct("*").alias("doc"))
+        keyed(docs.select(*identity(), F.struct("*").alias("doc")), "doc")
+        .join(keyed(verdicts.where("kept")), ["id", "hash"], "left_semi")
         .withColumn("place", F.row_number().over(repeats))
         .where("place = 1")
-        .join(kept, "key", "left_semi")
         .select("doc.*")
     )
-
-
-def with_stored_order(rows: DataFrame) -> DataFrame:
-    """Number a whole Parquet table's rows from 0, as ``sequence``, in the order they were written.
-
-    Spark reads files in any order, so a sorted table's order has to be recovered from the names of
-    its files. Rows that do not come straight from files have no such order, and get null.
-    """
-    try:
-        origin = rows.metadataColumn("_metadata")
-    except AnalysisException:
-        return rows.withColumn("sequence", F.lit(None).cast("long"))
-    file, index = origin["file_path"].alias("file"), origin["row_index"].alias("index")
-    placed = rows.select(F.struct("*").alias("row"), file, index)
-    earlier = F.sum("count").over(Window.orderBy("file")) - F.col("count")
-    files = placed.groupBy("file").count().select("file", earlier.alias("earlier"))
-    numbered = F.col("row").withField("sequence", F.col("earlier") + F.col("index")).alias("row")
-    return join_lookup(placed, files, ["file"], "index").select(numbered).select("row.*")

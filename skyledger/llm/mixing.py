@@ -70,28 +70,24 @@ def plan_mix(
     not on the partitioning. No rows give no rows.
     """
     slice_width = _HASH_RANGE // (2 * shuffle_partitions(docs.sparkSession))
-    source = F.col("source")
-    keys = {
-        "source": F.struct(source.isNull().alias("unnamed"), source.alias("name")),
-        "lot": F.shiftrightunsigned(F.xxhash64(F.lit(curriculum.seed), "doc_id", "text"), 1),
-        "tiebreak": F.hash("doc_id", "text"),
-    }
-    keyed = [column.alias(name) for name, column in keys.items()]
-    scratch = Scratch("mix")
+    source = F.struct(F.isnull("source").alias("unnamed"), F.col("source").alias("name"))
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(curriculum.seed), "doc_id", "text"), 1)
+    keyed = [lot.alias("lot"), F.xxhash64("source", "doc_id", "text").alias("tiebreak")]
+    keys, scratch = ["lot", "tiebreak"], Scratch("mix")
     lots = scratch.write(
-        docs.select(*keyed, documents.word_count().alias("size"))
-        .groupBy(*keys)
+        docs.select(source.alias("source"), *keyed, documents.word_count().alias("size"))
+        .groupBy("source", *keys)
         .agg(F.max("size").alias("size"), F.sum("size").alias("words"))
         .withColumn("slice", F.expr(f"lot div {slice_width}"))
     )
     totals = checkpoint(running.slice_totals(lots, "source", ["words"]))
-    queue = scratch.supersede(running.with_totals_before(lots, totals, "source", list(keys)[1:]))
+    queue = scratch.supersede(running.with_totals_before(lots, totals, "source", keys))
     sources = _with_trades(checkpoint(_targets(totals, curriculum)), queue, curriculum)
 
     earlier_copies = F.row_number().over(Window.partitionBy(*keys).orderBy("lot")) - 1
     queued = (
         docs.select(*keyed, F.struct(*carry).alias("doc"))
-        .join(queue, list(keys))
+        .join(queue, keys)
         .withColumn("words_before", F.col("words_before") + earlier_copies * F.col("size"))
     )
     draws = F.filter(_draws(curriculum), lambda draw: (F.col("size") > 0) & _is_taken(draw))

@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 from skyledger.llm.core import ragged
 from skyledger.llm.core.batches import Columns, arrow_schema, cut, task_numbers
 from skyledger.llm.similarity.signature_tree import SignatureTree
-from skyledger.operators.joins import join_lookup
 
 # A set weighs its tokens and a fixed amount more, which bounds both dimensions of a tree's bitmaps.
 TREE_WEIGHT = 1 << 18
 _SET_WEIGHT = 256
-_PARTIES_PER_COPY = 256
 
 _CLUSTERS = """
     cluster long, tree long, weight long, digests array<binary>,
@@ -25,6 +23,7 @@ _CLUSTERS = """
     prefix array<struct<token: long, smallest: long, reach: long>>
 """
 _SETS = ("sizes", "sets")
+_SEATING = [("side", "ascending"), ("cluster", "ascending")]
 _LINKS = "a binary, b binary, n_shared long, n_union long"
 
 
@@ -49,18 +48,14 @@ def grow_clusters(sets: DataFrame, threshold: Fraction, tree_weight: int) -> Dat
     return in_order.mapInArrow(grow, _CLUSTERS)
 
 
-def link_clusters(
-    clusters: DataFrame, candidates: DataFrame, threshold: Fraction, tree_weight: int
-) -> DataFrame:
-    """Edges ``a``, ``b`` between the labels of a ``guest`` and a ``host`` whose sets link."""
-    meetings = _meetings(clusters.select("cluster", "label", *_SETS), candidates, tree_weight)
+def link_clusters(clusters: DataFrame, seats: DataFrame, threshold: Fraction) -> DataFrame:
+    """Edges ``a``, ``b`` between the labels of clusters that have ``seats`` together and link."""
+    meetings = _meetings(clusters.select("cluster", "label", *_SETS), seats)
     return meetings.applyInArrow(lambda party: _join_party(party, threshold), "a long, b long")
 
 
-def link_sets(
-    clusters: DataFrame, candidates: DataFrame, threshold: Fraction, tree_weight: int
-) -> DataFrame:
-    """Each link within a cluster or between a host and a guest, once, as digests ``a``, ``b``."""
+def link_sets(clusters: DataFrame, seats: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each link within a cluster or between two that meet, once, as digests ``a``, ``b``."""
     schema = arrow_schema(_LINKS)
 
     def within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,31 +65,24 @@ def link_sets(
                 yield from pa.table(links, schema=schema).to_batches()
 
     def between(party: pa.Table) -> pa.Table:
-        party = party.append_column("is_host", pc.equal(party["cluster"], party["host"]))
-        party = party.sort_by("is_host")
-        sides = np.repeat(party["is_host"].to_numpy(), pc.list_value_length(party["sizes"]))
-        return pa.table(_links(party, sides.astype(np.int64), threshold), schema=schema)
+        party = party.sort_by(_SEATING)
+        return pa.table(_links(party, _sides(party), threshold), schema=schema)
 
     contents = clusters.select("cluster", "digests", *_SETS)
     inner = contents.where(F.size("sizes") > 1).mapInArrow(within, _LINKS)
-    return inner.union(_meetings(contents, candidates, tree_weight).applyInArrow(between, _LINKS))
+    outer = _meetings(contents, seats).applyInArrow(between, _LINKS)
+    ends = {"a": F.least("a", "b"), "b": F.greatest("a", "b")}
+    return inner.union(outer.withColumns(ends).distinct())
 
 
-def _meetings(contents: DataFrame, candidates: DataFrame, tree_weight: int) -> GroupedData:
-    """Each host with its guests, in parties of about a tree's weight.
-
-    ``candidates`` has the guest's ``weight``. A guest's sets travel once to each of its hosts.
-    """
-    parties = candidates.groupBy("host").agg(F.ceil(F.sum("weight") / tree_weight).alias("parties"))
-    seats = join_lookup(candidates, parties, ["host"], "guest").select(
-        "host",
-        F.pmod(F.xxhash64("host", "guest"), "parties").alias("party"),
-        F.explode(F.array("host", "guest")).alias("cluster"),
-    )
-    # A host is copied in two steps, so that no one task has to supply all its parties.
-    seats = seats.distinct().withColumn("copy", F.expr(f"party div {_PARTIES_PER_COPY}"))
+def _meetings(contents: DataFrame, seats: DataFrame) -> GroupedData:
+    """A busy cluster is copied in two steps, so that no one task has to supply all its seats."""
     copies = seats.select("cluster", "copy").distinct().join(contents, "cluster")
-    return seats.join(copies, ["cluster", "copy"]).groupBy("host", "party")
+    return seats.join(copies, ["cluster", "copy"]).groupBy("host", "party", "partner")
+
+
+def _sides(party: pa.Table) -> np.ndarray:
+    return np.repeat(party["side"].to_numpy(), pc.list_value_length(party["sizes"]))
 
 
 def _weights(sets: pa.Array) -> np.ndarray:
@@ -145,9 +133,10 @@ def _prefixes(sets: pa.RecordBatch, cluster_bounds: np.ndarray, threshold: Fract
 
 
 def _join_party(party: pa.Table, threshold: Fraction) -> pa.Table:
+    party = party.sort_by(_SEATING)
     bounds = ragged.bounds_of(pc.list_value_length(party["sizes"]).to_numpy())
     sets, sizes = pc.list_flatten(party["sets"]), pc.list_flatten(party["sizes"])
-    tree = SignatureTree(*ragged.unpack(sets, np.int64), sizes.to_numpy())
+    tree = SignatureTree(*ragged.unpack(sets, np.int64), sizes.to_numpy(), _sides(party))
     before = party["label"].to_numpy()
     after = tree.components(threshold, before[ragged.owners(bounds)])[bounds[:-1]]
     return pa.table({"a": before, "b": after}).filter(before != after)

@@ -5,34 +5,31 @@
    and joined within each tree. This leaves clusters of connected sets.
 3. Each cluster meets one or two others with which it shares a prefix token. That unites even a
    huge group of near copies with work linear in its size.
-4. Every two clusters that could still hold a link, and are not yet connected, meet.
+4. All clusters that could still link through a token form a new tree, in which the traversal
+   prunes. A tree too heavy for a task is dealt into tiles, which are traversed against each other.
 
-Steps 2 and 3 only decide how early a link is found; step 4 makes the result exact. Its work grows
-with the number of cluster pairs that come close to the threshold without being connected. To
-list every link, step 3 is left out and no two clusters count as connected.
+Steps 2 and 3 only decide how early a link is found; step 4 makes the result exact. A set travels
+once for each shared passage in its prefix and each tile of that passage, not for each other set.
+To list every link, step 3 is left out and no two clusters count as connected.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.core import documents
 from skyledger.llm.core.staging import Staging
 from skyledger.llm.similarity.clusters import TREE_WEIGHT, grow_clusters, link_clusters, link_sets
+from skyledger.llm.similarity.seating import exhaustive_seats, likely_seats
 from skyledger.llm.similarity.shingles import shingle_sets
 from skyledger.operators.components import connected_components
 from skyledger.operators.joins import join_lookup
-from skyledger.session import shuffle_partitions
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
 
-# As a struct, an entry compares by weight.
-_ENTRY = ("weight", "cluster", "label", "tree", "smallest", "reach")
-
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -70,11 +67,11 @@ def near_duplicates(
     sets = shingle_sets(docs, shingle_words, threshold, staging)
     clusters = staging.write(grow_clusters(sets, threshold, tree_weight))
     labelled = clusters.withColumn("label", F.col("cluster"))
-    for propose in (_likely_neighbours, partial(_unconnected_neighbours, staging=staging)):
-        candidates = staging.write(propose(_prefix_entries(labelled)))
-        if candidates.isEmpty():
+    for propose in (likely_seats, exhaustive_seats):
+        seats = staging.write(propose(labelled, tree_weight, staging))
+        if seats.isEmpty():
             continue
-        edges = staging.write(link_clusters(labelled, candidates, threshold, tree_weight))
+        edges = staging.write(link_clusters(labelled, seats, threshold))
         if not edges.isEmpty():
             labelled = _relabel(labelled, connected_components(edges))
     return staging.supersede(_by_document(sets, labelled, staging))
@@ -105,9 +102,8 @@ def jaccard_join(
     threshold, staging = _threshold(similarity, shingle_words), Staging("similar-sets")
     sets = shingle_sets(docs, shingle_words, threshold, staging)
     clusters = staging.write(grow_clusters(sets, threshold, tree_weight))
-    entries = _prefix_entries(clusters.withColumn("label", F.col("cluster")))
-    candidates = staging.write(_unconnected_neighbours(entries, staging))
-    links = staging.write(link_sets(clusters, candidates, threshold, tree_weight))
+    seats = exhaustive_seats(clusters.withColumn("label", F.col("cluster")), tree_weight, staging)
+    links = staging.write(link_sets(clusters, staging.write(seats), threshold))
 
     classes = staging.write(
         sets.where("digest IS NOT NULL")
@@ -148,90 +144,6 @@ def _class_members(sets: DataFrame, classes: DataFrame, links: DataFrame) -> Dat
     )
 
 
-def _prefix_entries(clusters: DataFrame) -> DataFrame:
-    """A row per cluster and prefix token. Of two linked sets, the smaller's is ``leading``."""
-    entries = clusters.select("cluster", "label", "tree", "weight", F.inline("prefix"))
-    return entries.withColumn("leading", F.col("reach") >= F.col("smallest"))
-
-
-def _could_link(one: Column, other: Column) -> Column:
-    return (
-        (one["tree"] != other["tree"])
-        & (one["label"] != other["label"])
-        & (one["reach"] >= other["smallest"])
-        & (other["reach"] >= one["smallest"])
-    )
-
-
-def _likely_neighbours(entries: DataFrame) -> DataFrame:
-    """For each cluster at most two hosts, out of those that head its tokens.
-
-    The heaviest unites the parts of a huge group, and the one with the most reach to spare gathers
-    the group's fringe. A token's clusters are dealt into zones. They turn to their zone's head if
-    they could link with it, else to the token's, so that a huge group has many hosts.
-    """
-    zone = F.pmod(F.xxhash64("tree"), F.lit(shuffle_partitions(entries.sparkSession)))
-    merits = F.posexplode(F.array("weight", F.col("reach") - F.col("smallest")))
-    zoned = entries.select("*", merits.alias("kind", "merit")).select(
-        "token", "kind", zone.alias("zone"), F.struct("merit", *_ENTRY).alias("guest")
-    )
-    heads = (
-        zoned.groupBy("token", "kind", "zone")
-        .agg(F.max("guest").alias("zone_head"))
-        .withColumn("head", F.max("zone_head").over(Window.partitionBy("token", "kind")))
-    )
-    stays_in_zone = _could_link(F.col("guest"), F.col("zone_head"))
-    return (
-        zoned.join(heads, ["token", "kind", "zone"])
-        .withColumn("host", F.when(stays_in_zone, F.col("zone_head")).otherwise(F.col("head")))
-        .where(_could_link(F.col("guest"), F.col("host")))
-        .select(F.col("guest.cluster").alias("guest"), "guest.weight", "kind", "host")
-        .groupBy("guest", "weight", "kind")
-        .agg(F.max("host")["cluster"].alias("host"))
-    )
-
-
-def _unconnected_neighbours(entries: DataFrame, staging: Staging) -> DataFrame:
-    """All pairs of clusters that could link through a token, and have different labels.
-
-    One side of such a pair is outside the label that dominates the token, so the clusters of a huge
-    connected group are never paired with each other.
-    """
-    extremes = {
-        "first_tree": (F.min, "tree"),
-        "last_tree": (F.max, "tree"),
-        "least_size": (F.min, "smallest"),
-        "most_reach": (F.max, "reach"),
-    }
-    contested = (
-        entries.groupBy("token", "label")
-        .agg(F.count("*").alias("n"), *[of(x).alias(name) for name, (of, x) in extremes.items()])
-        .groupBy("token")
-        .agg(
-            F.max_by("label", "n").alias("dominant"),
-            F.count("*").alias("labels"),
-            *[of(name).alias(name) for name, (of, _) in extremes.items()],
-        )
-        .where("labels > 1 AND first_tree < last_tree")
-    )
-    in_reach = "reach >= least_size AND smallest <= most_reach"
-    open_entries = join_lookup(entries, contested, ["token"], "cluster").where(in_reach)
-    open_entries = staging.write(open_entries)
-    suitable = F.array_distinct(F.array(F.lit(True), ~F.col("leading")))
-    outsiders = open_entries.where("label != dominant").select(
-        "token", F.explode(suitable).alias("leading"), F.struct(*_ENTRY).alias("one")
-    )
-    everyone = open_entries.select("token", "leading", F.struct(*_ENTRY).alias("other"))
-    host, guest = F.greatest("one", "other"), F.least("one", "other")
-    return (
-        outsiders.join(everyone, ["token", "leading"])
-        .where(_could_link(F.col("one"), F.col("other")))
-        .select(host["cluster"], guest["cluster"], guest["weight"])
-        .toDF("host", "guest", "weight")
-        .distinct()
-    )
-
-
 def _relabel(clusters: DataFrame, components: DataFrame) -> DataFrame:
     renamed = components.withColumnRenamed("node", "label")
     joined = join_lookup(clusters, renamed, ["label"], "cluster", "left")

@@ -21,10 +21,17 @@ class SignatureTree:
     """A complete binary tree over the sets in the given order; node i has children 2i and 2i + 1.
 
     ``tokens`` and ``bounds`` list the sets, but may omit tokens that no other set has: ``sizes``
-    are the true sizes.
+    are the true sizes. Two sets with the same value in ``sides`` are not compared, which makes the
+    tree a pair of trees that are traversed against each other.
     """
 
-    def __init__(self, tokens: np.ndarray, bounds: np.ndarray, sizes: np.ndarray):
+    def __init__(
+        self,
+        tokens: np.ndarray,
+        bounds: np.ndarray,
+        sizes: np.ndarray,
+        sides: np.ndarray | None = None,
+    ):
         self._sets = len(sizes)
         self._leaves = 1 << (len(sizes) - 1).bit_length()
         bitmaps = _bitmaps(tokens, bounds)
@@ -32,6 +39,7 @@ class SignatureTree:
         self._most_bits = self._fold(_count_bits(bitmaps), np.maximum)
         self._smallest = self._fold(sizes, np.minimum)
         self._largest = self._fold(sizes, np.maximum)
+        self._side = self._fold(np.arange(len(sizes)) if sides is None else sides, _common_label)
         self.pairs_examined = 0
 
     def components(self, threshold: Fraction, labels: np.ndarray) -> np.ndarray:
@@ -62,8 +70,10 @@ class SignatureTree:
         """Batches of linked sets, skipping nodes with a ``common`` label, which may be updated."""
         pending = [np.array([[1], [1]])]
         while pending:
-            a, b = pairs = pending.pop()
-            pairs = pairs[:, (common[a] != common[b]) | (common[a] == _MIXED)]
+            pairs = pending.pop()
+            for shared in (common, self._side):
+                a, b = shared[pairs]
+                pairs = pairs[:, (a != b) | (a == _MIXED)]
             pairs = pairs[:, self._may_link(*pairs, threshold)]
             if not pairs.size:
                 continue

@@ -3,6 +3,7 @@
 import random
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skyledger.llm.core import ragged
+from skyledger.llm.similarity import join
 from skyledger.llm.similarity.join import drop_near_duplicates, near_duplicates
 from skyledger.llm.similarity.signature_tree import SignatureTree
 from tests.comparison import sample_folder
@@ -109,6 +111,17 @@ def test_huge_groups_of_copies_and_near_copies(spark, as_if_large):
     assert found(spark, rows) == expected(rows)
 
 
+def test_templated_pages_travel_a_few_times_each_and_lose_no_link(spark, monkeypatch):
+    chance, stock = random.Random(1), [prose(number, 20) for number in range(24)]
+    rows = [(number, " ".join(chance.sample(stock, 6))) for number in range(2000)]
+    monkeypatch.setattr(join, "link_clusters", Mock(wraps=join.link_clusters))
+    monkeypatch.setattr(join.Staging, "drop", Mock())
+    wanted = expected(rows)
+    assert len({row[2] for row in wanted}) < len(rows)
+    assert found(spark, rows, 0.75, 5, 1 << 16) == wanted
+    assert join.link_clusters.call_args.args[1].count() < 12 * len(rows)
+
+
 def test_sample_and_odd_rows(spark):
     sample = pq.read_table(f"{sample_folder('sf0.001')}/documents.parquet")["text"].to_pylist()
     rows = [*odd_rows(), *enumerate(sample, start=100)]

@@ -6,8 +6,8 @@ suffix array of its own, whose runs of long common prefixes name each window's f
 
 Anchors are counted first. A fragment whose anchor no other document has stays where it is, since
 there is nothing to compare it with. An anchor too crowded for one suffix array is dealt into
-*parts*. Most of its windows are a common phrase with its chance surroundings, so they are counted in
-turn and the unique ones trimmed off. Each part's array lists its different windows, and where
+*parts*. Most of its windows are a common phrase with its chance surroundings, so they are counted
+in turn and the unique ones trimmed off. Each part's array lists its different windows, and where
 another part has one from an earlier document, the part is sent that window as a *witness* before
 its fragments are judged.
 """

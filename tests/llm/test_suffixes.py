@@ -51,7 +51,8 @@ def test_order_and_common_prefixes_equal_plain_sorting(strings, depth):
     listed = [suffixes[start][:depth] for start in found.order]
     assert sorted(found.order) == list(range(len(suffixes)))
     assert listed == sorted(listed)
-    assert found.common_prefixes.tolist() == [len(commonprefix(x)) for x in pairwise([b"", *listed])]
+    common = [len(commonprefix(neighbours)) for neighbours in pairwise([b"", *listed])]
+    assert found.common_prefixes.tolist() == common
     assert found.n_sorted_directly == sum(suffix < suffix[1:] for suffix in suffixes)
 
 

@@ -76,16 +76,17 @@ def format_conversations(
     )
     clean = clean.withColumn("digest", F.unhex(F.sha2(F.concat(F.sha2("role", 256), "text"), 256)))
     prefixes = _prefix_hashes(clean.select(*_TURN).distinct(), turns_per_slice)
-    if part_characters is None:
-        placed = clean.withColumn("part", F.lit(0).cast("long"))
-    else:
-        placed = join_lookup(clean, _parts(clean, template, part_characters), _TURN, "digest")
 
     role = _escaped("role", [*template.markers, template.after_role]).alias("role")
     text = _escaped("text", template.markers).alias("text")
     escaped = ((role != F.col("role")) | (text != F.col("text"))).alias("escaped")
     in_order = F.sort_array(F.collect_set(F.struct("turn", "digest", role, text, escaped)))
-    parts = placed.groupBy("conv_id", "part").agg(in_order.alias("turns"))
+    if part_characters is None:
+        only_part = F.lit(0).cast("long").alias("part")
+        parts = clean.groupBy("conv_id").agg(only_part, in_order.alias("turns"))
+    else:
+        placed = join_lookup(clean, _parts(clean, template, part_characters), _TURN, "digest")
+        parts = placed.groupBy("conv_id", "part").agg(in_order.alias("turns"))
     return parts.join(_maximal_conversations(prefixes), "conv_id").select(
         "conv_id",
         "part",

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.alignment import counts
+from skyledger.llm.alignment.counts import TALLY, tally_links
 from skyledger.llm.alignment.tokenizers import Tokenizer
 from skyledger.llm.core import ragged
 from skyledger.llm.core.batches import Columns, arrow_schema, slices, task_numbers
@@ -25,7 +25,7 @@ DETAILS = {
     "links": "array<struct<a: int, b: int>>",
     "groups": "string",
 }
-_SUMMARY = f"doc_id long, n_a long, n_b long, n_groups long, n_links long, tally {counts.TALLY}"
+_SUMMARY = f"doc_id long, n_a long, n_b long, n_groups long, n_links long, tally {TALLY}"
 _SLICE_BYTES = 1 << 20
 
 
@@ -84,7 +84,7 @@ class _Alignment:
             "n_b": per_document(self._b),
             "n_groups": per_document(self._closing),
             "n_links": per_document(self._links),
-            "tally": counts.tally_links(batch, len(self.a_ids), *links),
+            "tally": tally_links(batch, len(self.a_ids), *links),
         }
 
     @property

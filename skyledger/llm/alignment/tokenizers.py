@@ -5,8 +5,8 @@ library sees every distinct word only once. Executors receive the models with th
 """
 
 import re
-from abc import ABC, abstractmethod
-from dataclasses import replace
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,72 +23,62 @@ DEFAULT_PIECE_FILE = "piece_bpe_32k.model"
 _SPACE_MARK = "▁"
 
 
-class Tokenizer(ABC):
+@dataclass(frozen=True)
+class Tokenizer:
     """``spellings`` holds the bytes that each id stands for."""
 
     spellings: pa.Array
+    split: Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
+    encode_words: Callable[[np.ndarray], list]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of texts that are empty or begin with a space, with no special tokens."""
-        words, bounds = self._split(texts)
+        words, bounds = self.split(texts)
         coded = words.dictionary_encode()
-        distinct = self._encode_words(coded.dictionary.to_numpy(zero_copy_only=False))
+        distinct = self.encode_words(coded.dictionary.to_numpy(zero_copy_only=False))
         by_word = pa.array(distinct, pa.list_(pa.int32())).take(coded.indices)
         return ragged.lists(by_word.values, by_word.offsets.to_numpy()[bounds])
 
-    @abstractmethod
-    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]: ...
 
-    @abstractmethod
-    def _encode_words(self, words: np.ndarray) -> list: ...
-
-
-class BytePairTokenizer(Tokenizer):
+def byte_pair_tokenizer(path: str | None = None) -> Tokenizer:
     """A byte-level ``tokenizers`` file; by default ``DEFAULT_FILE`` in ``$TOKENIZER_DIR``."""
+    vocabulary = replace(load_vocabulary(path), specials={})
+    model = LibraryTokenizer.from_file(str(tokenizer_file(path, DEFAULT_FILE))).model
+    alphabet = "".join(map(model.id_to_token, vocabulary.byte_ids))
 
-    def __init__(self, path: str | None = None):
-        vocabulary = replace(load_vocabulary(path), specials={})
-        model = LibraryTokenizer.from_file(str(tokenizer_file(path, DEFAULT_FILE))).model
-        alphabet = "".join(map(model.id_to_token, vocabulary.byte_ids))
-
-        def token_ids(word: bytes) -> tuple[int, ...]:
-            tokens = model.tokenize(word.decode("latin-1").translate(alphabet))
-            return tuple([token.id for token in tokens])
+    def token_ids(word: bytes) -> tuple[int, ...]:
+        tokens = model.tokenize(word.decode("latin-1").translate(alphabet))
+        return tuple([token.id for token in tokens])
 
-        self.spellings = pa.array(vocabulary.tokens, pa.binary())
-        self._splitter, self._memo = splitter_for(vocabulary), Memo(token_ids)
+    memo, split = Memo(token_ids), splitter_for(vocabulary).split
+    return Tokenizer(pa.array(vocabulary.tokens), split, lambda words: [memo[x] for x in words])
 
-    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        return self._splitter.split(texts)
 
-    def _encode_words(self, words: np.ndarray) -> list:
-        return [self._memo[word] for word in words]
-
-
-class SentencePieceTokenizer(Tokenizer):
+def sentence_piece_tokenizer(path: str | None = None) -> Tokenizer:
     """A ``sentencepiece`` model; by default ``DEFAULT_PIECE_FILE`` in ``$TOKENIZER_DIR``."""
-
-    def __init__(self, path: str | None = None):
-        model = SentencePieceProcessor(model_file=str(tokenizer_file(path, DEFAULT_PIECE_FILE)))
-        pieces = [model.id_to_piece(n).replace(_SPACE_MARK, " ") for n in range(len(model))]
-        spellings = [
-            bytes([int(piece.strip("<>"), 16)]) if model.is_byte(n) else piece.encode()
-            for n, piece in enumerate(pieces)
-        ]
-        adds_space = b"".join(spellings[n] for n in model.encode("a")) == b" a"
-        if not adds_space or any(re.search(b"[^ ] ", spelling) for spelling in spellings):
-            raise ValueError("The model must add a leading space, and keep words apart.")
-        self.spellings, self._model = pa.array(spellings, pa.binary()), model
-
-    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Cut before each gap, but not before a text's last byte, which alone would be no text."""
-        data, bounds = ragged.unpack(texts)
-        spaces, cuts = data == ord(" "), np.zeros(len(data) + 1, bool)
-        cuts[1:-1] = spaces[1:] & ~spaces[:-1]
-        cuts[bounds - 1] = False
-        cuts[bounds] = True
-        edges = np.flatnonzero(cuts)
-        return ragged.pack(data, edges), np.searchsorted(edges, bounds)
-
-    def _encode_words(self, words: np.ndarray) -> list:
-        return self._model.encode([word[1:].decode() for word in words], num_threads=1)
+    model = SentencePieceProcessor(model_file=str(tokenizer_file(path, DEFAULT_PIECE_FILE)))
+    pieces = [model.id_to_piece(n).replace(_SPACE_MARK, " ") for n in range(len(model))]
+    spellings = [
+        bytes([int(piece.strip("<>"), 16)]) if model.is_byte(n) else piece.encode()
+        for n, piece in enumerate(pieces)
+    ]
+    adds_space = b"".join(spellings[n] for n in model.encode("a")) == b" a"
+    if not adds_space or any(re.search(b"[^ ] ", spelling) for spelling in spellings):
+        raise ValueError("The model must add a leading space, and keep words apart.")
+
+    def encode_words(words: np.ndarray) -> list:
+        return model.encode([word[1:].decode() for word in words], num_threads=1)
+
+    return Tokenizer(pa.array(spellings), _split_at_gaps, encode_words)
+
+
+def _split_at_gaps(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut before each gap, but not before a text's last byte, which alone would be no text."""
+    data, bounds = ragged.unpack(texts)
+    spaces, cuts = data == ord(" "), np.zeros(len(data) + 1, bool)
+    # The model takes its own mark for a space, so a gap may have begun with that.
+    cuts[1:-1] = spaces[1:] & ~spaces[:-1] & (data[:-1] != _SPACE_MARK.encode()[-1])
+    cuts[bounds - 1] = False
+    cuts[bounds] = True
+    edges = np.flatnonzero(cuts)
+    return ragged.pack(data, edges), np.searchsorted(edges, bounds)

@@ -13,7 +13,7 @@ from skyledger.catalog import Query
 from skyledger.llm import chat, divergence, exact_dedup, language_model, mixing, quality, substrings
 from skyledger.llm.alignment.counts import count_links
 from skyledger.llm.alignment.overlaps import align_tokens
-from skyledger.llm.alignment.tokenizers import BytePairTokenizer, SentencePieceTokenizer
+from skyledger.llm.alignment.tokenizers import byte_pair_tokenizer, sentence_piece_tokenizer
 from skyledger.llm.bpe import counting, encoding
 from skyledger.llm.bpe.vocabulary import load_vocabulary
 from skyledger.llm.core.documents import WHITE_SPACE, is_held_out
@@ -121,7 +121,7 @@ def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How two tokenizers' tokens overlap in each document, and how usual these links are."""
-    tokenizers = BytePairTokenizer(), SentencePieceTokenizer()
+    tokenizers = byte_pair_tokenizer(), sentence_piece_tokenizer()
     aligned = align_tokens(read_table(spark, folder), *tokenizers, details=["groups"])
     digest = F.when(F.col("n_groups") > 0, _sha256(F.col("groups"))).otherwise("")
     scored = count_links(aligned.withColumn("groups_sha256", digest).drop("groups")).documents

@@ -1,5 +1,7 @@
 """The alignment, against the libraries' encodings of whole texts compared byte by byte."""
 
+import subprocess
+import sys
 from collections import Counter, defaultdict
 from functools import cache
 from hashlib import sha256
@@ -8,8 +10,9 @@ from itertools import accumulate, pairwise
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -28,7 +31,7 @@ TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), min_
 
 @pytest.fixture(scope="module")
 def sides():
-    return tokenizers.BytePairTokenizer(), tokenizers.SentencePieceTokenizer()
+    return tokenizers.byte_pair_tokenizer(), tokenizers.sentence_piece_tokenizer()
 
 
 @pytest.fixture(scope="module")
@@ -69,11 +72,17 @@ def align_by_bytes(text: str | None) -> tuple:
 
 @settings(max_examples=400, deadline=None)
 @given(texts=st.lists(TEXTS, min_size=1, max_size=4))
+@example(texts=["▁  "])
 def test_encoding_word_by_word_equals_encoding_whole_texts(sides, texts):
     found = [side.encode(pa.array([f" {text}" for text in texts])).to_pylist() for side in sides]
     assert [list(both) for both in zip(*found)] == [encode(text) for text in texts]
 
 
+def test_tokenizers_load_on_an_executor_without_this_package(sides, tmp_path):
+    load = [sys.executable, "-I", "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)"]
+    subprocess.run(load, input=cloudpickle.dumps(sides), cwd=tmp_path, check=True)
+
+
 def test_links_and_groups(spark, sides, rows):
     docs = corpus.with_clashing_columns(documents(spark, rows), "tally", "groups", "n_a")
     found = [

@@ -75,5 +75,10 @@ def existing_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> Dat
     return rows.alias("rows").join(stored.alias("stored"), _same_key(key), "left_semi")
 
 
+def changed_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Leave out rows stored just so, which spares the partitions of old months a rewrite."""
+    return new_keys(rows, stored, rows.columns)
+
+
 def _same_key(key: Sequence[str]) -> list[Column]:
     return [F.col(f"rows.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in key]

@@ -39,10 +39,15 @@ def list_months(rows: DataFrame) -> list[int]:
 
 
 def restrict_to(readings: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The readings of the ``wanted`` station-months or station-days; other months are not read."""
+    """The readings of the ``wanted`` station-months or station-days.
+
+    Of an ingested table, other months are not read, nor the stretches that hold other stations.
+    """
     wanted = checkpoint(wanted.select(*key))
-    in_months = readings.where(F.col("year_month").isin(list_months(wanted)))
-    return join_lookup(in_months, wanted, key, spread_by="ts", how="left_semi")
+    nearby = readings.where(F.col("year_month").isin(list_months(wanted)))
+    if is_stored_by_month(readings):
+        nearby = nearby.where(pruning.among_stations(wanted))
+    return join_lookup(nearby, wanted, key, spread_by="ts", how="left_semi")
 
 
 def report_checkpoint(calendar: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators import months, pruning, rollups
-from skyledger.operators.joins import new_keys
+from skyledger.operators.joins import changed_rows
 from skyledger.plans import reports
 from skyledger.rules import DEFAULT_RULES, Rules
 from skyledger.schemas import MEASURES, STATION, STATION_MONTH
@@ -31,7 +31,7 @@ def refresh_monthly(readings: DataFrame, store: ReportStore, rules: Rules = DEFA
         digest = scratch.write(_digest_due(pruning.prune(readings, observed), checkpoints, rules))
     else:
         observed = digest = scratch.write(_digest_due(readings, checkpoints, rules))
-    calendar = _changed_rows(reports.report_dates(observed), stored)
+    calendar = changed_rows(reports.report_dates(observed), stored)
     store.upsert_months(reports.monthly_statistics(digest, rules), calendar)
     scratch.drop(store.spark)
 
@@ -48,17 +48,21 @@ def update_calendar(readings: DataFrame, store: ReportStore) -> DataFrame:
     """
     observed = checkpoint(reports.report_dates(readings))
     stored = store.calendar.read(months.list_months(observed))
-    store.calendar.upsert(_changed_rows(observed, stored))
+    store.calendar.upsert(changed_rows(observed, stored))
     return store.calendar.read()
 
 
-def update_monthly_data(readings: DataFrame, store: ReportStore) -> DataFrame:
+def update_monthly_data(
+    readings: DataFrame, store: ReportStore, census: DataFrame | None = None
+) -> DataFrame:
     """Create or update the table of how much data each station-month has, and return it.
 
     Unlike the statistics it follows late arrivals, so it shows which final months have grown.
-    Only months whose number of readings has changed are read in full.
+    Only months whose number of readings has changed are read in full. A ``census`` that is at hand
+    saves the pass that counts them.
     """
-    grown = _changed_rows(pruning.take_census(readings), store.monthly_data.read())
+    census = pruning.take_census(readings) if census is None else census
+    grown = changed_rows(census.select(*STATION_MONTH, "n_readings"), store.monthly_data.read())
     changed = months.restrict_to(readings, grown, STATION_MONTH)
     store.monthly_data.upsert(reports.monthly_data(changed))
     return store.monthly_data.read()
@@ -94,8 +98,3 @@ def _digest_due(readings: DataFrame, checkpoints: DataFrame, rules: Rules) -> Da
     details = [F.when(due, F.col(name)).alias(name) for name in ("obs_date", "hour", *MEASURES)]
     placed = months.with_checkpoint_start(readings, checkpoints)
     return rollups.digest_months(placed.select(*STATION_MONTH, *details), rules)
-
-
-def _changed_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Leave out rows stored just so, which spares the partitions of old months a rewrite."""
-    return new_keys(rows, stored, rows.columns)

@@ -92,3 +92,12 @@ MONTHLY_DATA = struct(
     last_ts=TIME,
     last_received_at=TIME,
 )
+CENSUS = struct(
+    station_id=LONG,
+    year_month=INT,
+    n_readings=LONG,
+    n_reported=LONG,
+    rules_hash=LONG,
+    files_hash=LONG,
+    newest_file=LONG,
+)

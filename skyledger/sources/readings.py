@@ -6,6 +6,7 @@ Typed readings have a wall-clock ``ts``, its calendar keys (``obs_date``, ``year
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger import schemas
 from skyledger.functions import periods
@@ -26,7 +27,7 @@ def scan_readings(spark: SparkSession, source: str, month: Column | None = None)
     the one ``month`` that is wanted spares raw files the parsing of all others.
     """
     found = files.stored_schema(spark, source)
-    ingested = found is not None and "ts" in found.names and found["ts"].dataType == schemas.TIME
+    ingested = found is not None and is_ingested(found)
     declared = schemas.READINGS if ingested else schemas.RAW_READINGS
     files.require_columns(found, declared, source)
     rows = spark.read.schema(declared).parquet(source)
@@ -40,6 +41,11 @@ def scan_readings(spark: SparkSession, source: str, month: Column | None = None)
     return typed_readings(rows)
 
 
+def is_ingested(stored: StructType) -> bool:
+    """Whether files of this schema hold typed readings rather than raw ones."""
+    return "ts" in stored.names and stored["ts"].dataType == schemas.TIME
+
+
 def is_stored_by_month(readings: DataFrame) -> bool:
     """Whether the readings come from an ingested table, filtered or not.
 

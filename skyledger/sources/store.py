@@ -16,6 +16,7 @@ _LAYOUT = {
     "rain_stats_monthly": (schemas.RAIN_MONTHLY, schemas.STATION_MONTH),
     "sun_stats_monthly": (schemas.SUN_MONTHLY, schemas.STATION_MONTH),
     "monthly_data": (schemas.MONTHLY_DATA, schemas.STATION_MONTH),
+    "readings_census": (schemas.CENSUS, schemas.STATION_MONTH),
 }
 TABLE_NAMES = tuple(_LAYOUT)
 
@@ -32,6 +33,7 @@ class ReportStore:
         self.rain_monthly = self.table("rain_stats_monthly")
         self.sun_monthly = self.table("sun_stats_monthly")
         self.monthly_data = self.table("monthly_data")
+        self.census = self.table("readings_census")
 
     def table(self, name: str) -> AmendableTable:
         """The table of that name, whether or not it has been created yet."""
@@ -49,6 +51,11 @@ class ReportStore:
         history = zip((self.calendar, *self.monthly_statistics), (calendar, temp, rain, sun))
         together(self.spark, [partial(table.create, rows) for table, rows in history])
 
+    def upsert_statistics(self, statistics: DataFrame) -> None:
+        """Upsert each monthly table's columns of ``statistics``, and leave the calendar alone."""
+        figures = self.calendar.checked(statistics)
+        together(self.spark, [partial(table.upsert, figures) for table in self.monthly_statistics])
+
     def upsert_months(
         self, statistics: DataFrame, calendar: DataFrame, version: int | None = None
     ) -> None:

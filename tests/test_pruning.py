@@ -5,10 +5,10 @@ The damage is made up for the tests: a scan that touches it fails.
 
 import datetime
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +20,7 @@ from skyledger.rules import Rules
 from skyledger.sources.readings import scan_readings
 from skyledger.sources.store import ReportStore
 from tests.builders import frame, month_row, on, reading, settings, tuples, typed
+from tests.damage import ruin_file
 
 STATIONS, MONTHS, PER_MONTH = range(40), (202311, 202312, 202401, 202402, 202403), 100
 # Every third station lags, station 1 is new, and station 99 fell silent long ago.
@@ -45,14 +46,7 @@ def is_final(station: int, month: int) -> bool:
 def ruin(table: Path, chosen: Callable[[int, int], bool], spared_columns: int) -> None:
     """Overwrite the chosen station-months, but for their leading columns."""
     for file in table.glob("*/*.parquet"):
-        month, content = int(file.parent.name[-6:]), bytearray(file.read_bytes())
-        for group in pq.read_metadata(file).to_dict()["row_groups"]:
-            if chosen(group["columns"][0]["statistics"]["min"], month):
-                for column in group["columns"][spared_columns:]:
-                    start = column["dictionary_page_offset"] or column["data_page_offset"]
-                    content[start : start + 16] = b"\xff" * 16
-        file.write_bytes(content)
-        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+        ruin_file(file, partial(chosen, month=int(file.parent.name[-6:])), spared_columns)
 
 
 @pytest.fixture

@@ -17,7 +17,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from skyledger.llm.core import hashing, ragged
@@ -27,6 +27,8 @@ from skyledger.session import shuffle_partitions
 
 BLOCK_BYTES_SETTING = "spark.skyledger.blockBytes"
 _BLOCKS_PER_SHARD = 2
+# Where the session's partitions would each get more blocks than this, exchanges use more tasks.
+BLOCKS_PER_TASK = 64
 
 # A count takes one byte in ``small``; one of 255 or more is spelled out in ``large``.
 _LARGE = 255
@@ -87,7 +89,8 @@ class Blocks:
         limit = int(spark.conf.get(BLOCK_BYTES_SETTING, str(SLICE_BYTES)))
         self._staging = staging
         self._table = staging.write(_in_blocks(docs, limit))
-        self._shards = max(self._table.count() // _BLOCKS_PER_SHARD, 2 * shuffle_partitions(spark))
+        self._size = self._table.count()
+        self._shards = max(self._size // _BLOCKS_PER_SHARD, 2 * shuffle_partitions(spark))
 
     def map(
         self, compute: Callable[[Block], Columns], ddl: str, answers: DataFrame | None = None
@@ -109,7 +112,7 @@ class Blocks:
 
         if answers is None:
             return self._table.mapInArrow(alone, ddl)
-        paired = self._table.groupBy("block").cogroup(answers.groupBy("block"))
+        paired = self._grouped(self._table, "block").cogroup(self._grouped(answers, "block"))
         return paired.applyInArrow(answered, ddl)
 
     def count(
@@ -122,11 +125,17 @@ class Blocks:
         """
         schema = arrow_schema(_ANSWERS)
         questions = self.map(lambda block: _ask(block, grams_of(block)), _QUESTIONS, answers)
-        replies = questions.groupBy("shard").applyInArrow(
+        replies = self._grouped(questions, "shard").applyInArrow(
             lambda asked: pa.table(_answer(asked), schema=schema), _ANSWERS
         )
         return self._staging.write(replies).withColumn("topic", F.lit(topic))
 
+    def _grouped(self, rows: DataFrame, key: str) -> GroupedData:
+        tasks = self._size // BLOCKS_PER_TASK
+        if tasks > shuffle_partitions(rows.sparkSession):
+            rows = rows.repartition(tasks, key)
+        return rows.groupBy(key)
+
 
 def _in_blocks(docs: DataFrame, limit: int) -> DataFrame:
     ddl = f"block long, docs array<{docs.schema.simpleString()}>"

@@ -17,6 +17,7 @@ from skyledger.llm.alignment.tokenizers import byte_pair_tokenizer, sentence_pie
 from skyledger.llm.bpe import counting, encoding
 from skyledger.llm.bpe.vocabulary import load_vocabulary
 from skyledger.llm.core.documents import WHITE_SPACE, is_held_out
+from skyledger.llm.core.staging import Staging
 from skyledger.llm.similarity import join
 from skyledger.llm.suffixes.dedup import remove_repeated_bytes
 from skyledger.llm.toxicity import scoring
@@ -83,9 +84,10 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words lie in repeated passages, and a digest of the others."""
-    cleaned = substrings.remove_repeated_passages(read_table(spark, folder))
-    digest = _sha256(F.trim(F.regexp_replace("text", WHITE_SPACE, " ")))
-    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+    staging = Staging("passages")
+    cleaned = substrings.remove_repeated_passages(read_table(spark, folder), lasting=staging)
+    digest = _sha256(F.trim(F.regexp_replace("text", WHITE_SPACE, " "))).alias("kept_sha256")
+    return staging.supersede(cleaned.select("doc_id", "n_words", "n_removed", digest))
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,13 +134,15 @@ def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's bytes repeat an earlier document, and a digest of the others."""
-    return remove_repeated_bytes(read_table(spark, folder)).select(
+    staging = Staging("suffixes")
+    digests = remove_repeated_bytes(read_table(spark, folder), lasting=staging).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("removed").cast("long").alias("n_spans"),
         _sha256(F.col("kept")).alias("kept_sha256"),
     )
+    return staging.supersede(digests)
 
 
 def _sha256(text: Column) -> Column:

@@ -41,7 +41,9 @@ _RESULT = (
 )
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = WINDOW_WORDS, lasting: Staging | None = None
+) -> DataFrame:
     """Cut out every word that lies in a run of ``window`` words which also occurs elsewhere.
 
     All occurrences go, so there are no ties; one in the same document, or in a repeated row, counts
@@ -49,12 +51,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     original layout, ``n_words``, ``n_removed``, and the ``removed`` spans in words, from 0 and with
     the end excluded. A null text is empty, a null id is carried along, and texts of any length are
     searched whole. No rows give no rows, and other columns are ignored.
+
+    The result is read off a copy of the corpus in ``lasting``, which the caller may drop after use.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
     # A longer period means fewer anchors but shorter ones, which repeat by chance.
     search = _Search(window, max(size for size in DIFFERENCE_COVERS if size <= 1 + window * 2 // 3))
-    blocks = Blocks(docs.select(F.col("doc_id").cast("long"), "text"), Staging("passages"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    blocks = Blocks(texts, lasting or Staging("passages"))
     anchors = blocks.count("anchors", search.anchors)
     windows = blocks.count("windows", search.windows, anchors)
     return blocks.map(search.remove, _RESULT, anchors.union(windows))

@@ -47,7 +47,10 @@ _RESULT = (
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, window: int = WINDOW_BYTES, part_fragments: int = PART_FRAGMENTS
+    docs: DataFrame,
+    window: int = WINDOW_BYTES,
+    part_fragments: int = PART_FRAGMENTS,
+    lasting: Staging | None = None,
 ) -> DataFrame:
     """Cut out every byte in a string of ``window`` bytes that a document with a smaller id has too.
 
@@ -59,11 +62,13 @@ def remove_repeated_bytes(
     nothing from each other, nor does a document from itself. A null id counts as the largest, a
     null text is empty, and texts of any length are searched whole. No rows give no rows, and other
     columns are ignored. ``part_fragments`` bounds a task's memory and has no effect on the result.
+
+    The result is read off a copy of the corpus in ``lasting``, which the caller may drop after use.
     """
     if window < 1 or part_fragments < 1:
         raise ValueError("A window needs at least one byte, and a part one fragment.")
     search = _Search(window, part_fragments)
-    lasting, staging = Staging("suffixes"), Staging("fragments")
+    lasting, staging = lasting or Staging("suffixes"), Staging("fragments")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     blocks = Blocks(texts, lasting)
     anchors = blocks.count("anchors", search.anchors)

@@ -13,6 +13,9 @@ import pyarrow as pa
 
 from skyledger.llm.core import hashing, ragged
 
+# Windows are hashed in stretches whose working arrays stay in the processor's cache.
+_STRETCH_BYTES = 15_000
+
 
 @dataclass(frozen=True)
 class Fragments:
@@ -28,8 +31,7 @@ class Fragments:
 def cut_fragments(texts: pa.Array, window: int) -> Fragments:
     """Fragments that hold each window of the texts exactly once."""
     data, bounds = ragged.unpack(texts)
-    span = (window + 1) // 2
-    least = _sliding_minimum(_substring_hashes(data, span, window), window - span + 1)[: len(data)]
+    least = _least_hashes(data, window)
     limits = np.maximum(bounds[1:] - window + 1, bounds[:-1])
     cuts = np.ones(len(data) + 1, bool)
     cuts[1:-1] = least[1:] != least[:-1]
@@ -47,6 +49,16 @@ def copy_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.
     return ragged.pack(views.flatten().to_numpy(), ragged.bounds_of(lengths))
 
 
+def _least_hashes(data: np.ndarray, window: int) -> np.ndarray:
+    """For the window at each place, the least hash of its substrings of half its length."""
+    span, least = (window + 1) // 2, np.empty(len(data), np.uint64)
+    for start in range(0, len(data), _STRETCH_BYTES):
+        hashes = _substring_hashes(data[start : start + _STRETCH_BYTES + window], span, window)
+        stretch = least[start : start + _STRETCH_BYTES]
+        stretch[:] = _sliding_minimum(hashes, window - span + 1)[: len(stretch)]
+    return least
+
+
 def _substring_hashes(data: np.ndarray, span: int, padding: int) -> np.ndarray:
     """A hash of the ``span`` bytes from each place on, and from ``padding`` places past the end."""
     padded = np.concatenate([data, np.zeros(padding + span + 8, np.uint8)])

@@ -3,9 +3,13 @@
 An as-of merge within each document finds, for every token's first byte, the other side's token that
 covers it. Two tokens overlap exactly if one of them starts inside the other, so the two directions
 together give all *links*. A link whose tokens end together closes a *group*.
+
+A long text is aligned in *passages*, cut before words, where the tokens of both sides end anyway.
 """
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -26,11 +30,17 @@ DETAILS = {
     "groups": "string",
 }
 _SUMMARY = f"doc_id long, n_a long, n_b long, n_groups long, n_links long, tally {TALLY}"
-_SLICE_BYTES = 1 << 20
+PASSAGE_BYTES = 1 << 20
+# A single space, with no space mark's last byte before it and no white space's first byte after it.
+_LONE_SPACE = re.compile(rb"[^ \x81]( )[^\x00-\x20\xc2\xe1-\xe3]")
 
 
 def align_tokens(
-    docs: DataFrame, a: Tokenizer, b: Tokenizer, details: Sequence[str] = tuple(DETAILS)
+    docs: DataFrame,
+    a: Tokenizer,
+    b: Tokenizer,
+    details: Sequence[str] = tuple(DETAILS),
+    passage_bytes: int = PASSAGE_BYTES,
 ) -> DataFrame:
     """Tokenize a space and each text in two ways, and say which tokens belong together.
 
@@ -42,23 +52,71 @@ def align_tokens(
     A null or empty text has no tokens, nor has one whose bytes either side does not reproduce. The
     strings of special tokens are plain text. Every row is aligned by itself and in full, whatever
     its length or id, repeated rows alike. No rows give no rows, and other columns are ignored.
+    ``passage_bytes`` bounds a task's memory and has no effect on the result.
     """
     ddl = ", ".join([_SUMMARY, *[f"{name} {DETAILS[name]}" for name in details]])
     schema = arrow_schema(ddl)
 
+    def columns_of(number: int, texts: pa.Array) -> Columns:
+        alignment = _Alignment(texts, a, b)
+        return alignment.summary(number) | {name: getattr(alignment, name) for name in details}
+
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[part] for batch in batches for part in slices(batch["text"], _SLICE_BYTES))
-        for number, rows in zip(task_numbers(), parts):
-            alignment = _Alignment(rows["text"], a, b)
-            columns = {"doc_id": rows["doc_id"], **alignment.summary(number)}
-            columns |= {name: getattr(alignment, name) for name in details}
-            yield pa.record_batch(columns, schema=schema)
+        for number, rows in zip(task_numbers(), _long_texts_apart(batches, passage_bytes)):
+            compute, texts = partial(columns_of, number), rows["text"]
+            found = compute(texts) if len(rows) > 1 else _by_passage(texts, compute, passage_bytes)
+            yield pa.record_batch({"doc_id": rows["doc_id"], **found}, schema=schema)
 
     text = F.try_validate_utf8("text")
     spaced = F.when(text != "", F.concat(F.lit(" "), "text")).otherwise("").cast("binary")
     return docs.select(F.col("doc_id").cast("long"), spaced.alias("text")).mapInArrow(align, ddl)
 
 
+def cut_passages(text: bytes, size: int) -> Iterator[bytes]:
+    """The text in parts of ``size`` bytes or more, which tokenize alone as they do together."""
+    start = 0
+    while gap := _LONE_SPACE.search(text, start + size - 1):
+        yield text[start : gap.start(1)]
+        start = gap.start(1)
+    yield text[start:]
+
+
+def _long_texts_apart(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Runs of about ``size`` bytes, in which any longer text is alone."""
+    for rows in (batch[part] for batch in batches for part in slices(batch["text"], size)):
+        ends_long = pc.binary_length(rows["text"][-1]).as_py() > size
+        yield from filter(len, [rows[:-1], rows[-1:]] if ends_long else [rows])
+
+
+def _by_passage(text: pa.Array, compute: Callable[[pa.Array], Columns], size: int) -> Columns:
+    """The columns of a single text, put together from those of its passages."""
+    passages = (pa.array([passage]) for passage in cut_passages(text[0].as_py(), size))
+    parts = pa.concat_batches([pa.record_batch(compute(passage)) for passage in passages])
+    if not parts["n_a"].to_numpy().all():
+        return compute(pa.array([b""]))
+
+    def concatenated(values: pa.Array, mark: str = "") -> pa.Array:
+        return pc.binary_join(ragged.lists(values, [0, len(values)]), pa.scalar(mark, values.type))
+
+    def whole(name: str, values: pa.Array) -> pa.Array:
+        if name == "groups":
+            return concatenated(values, ";")
+        if name == "tally":
+            batch, pairs, counts = values.flatten()
+            fields = [batch[:1], concatenated(pairs), concatenated(counts)]
+            return pa.StructArray.from_arrays(fields, fields=list(values.type))
+        if name == "links":
+            owners, links = values.value_parent_indices().to_numpy(), values.flatten()
+            before = {side: ragged.bounds_of(parts[f"n_{side}"].to_numpy()) for side in "ab"}
+            places = {side: links.field(side).to_numpy() + before[side][owners] for side in "ab"}
+            return ragged.struct_lists([0, len(links)], **places)
+        if name in DETAILS:
+            return ragged.lists(values.flatten(), [0, len(values.flatten())])
+        return pa.array([pc.sum(values).as_py()])
+
+    return {name: whole(name, parts[name]) for name in parts.column_names}
+
+
 class _Alignment:
     """The links of one batch, whose tokens and bytes are numbered across its documents."""
 

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from skyledger.llm import queries
 from skyledger.llm.alignment import tokenizers
 from skyledger.llm.alignment.counts import count_links
-from skyledger.llm.alignment.overlaps import align_tokens
+from skyledger.llm.alignment.overlaps import PASSAGE_BYTES, align_tokens, cut_passages
 from skyledger.llm.bpe.vocabulary import DEFAULT_FILE, tokenizer_file
 from tests.comparison import sample_folder
 from tests.llm import corpus
@@ -78,16 +78,36 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(sides, texts):
     assert [list(both) for both in zip(*found)] == [encode(text) for text in texts]
 
 
+@settings(max_examples=400, deadline=None)
+@given(words=st.lists(TEXTS | st.sampled_from("\x85\u1680\u2003\u3000"), min_size=2, max_size=6))
+def test_passages_are_encoded_alone_as_within_their_text(sides, words):
+    text = " ".join(words)
+    passages = pa.array(cut_passages(f" {text}".encode(), 1))
+    assert [side.encode(passages).flatten().to_pylist() for side in sides] == encode(text)
+
+
+def test_long_texts_are_counted_alike_in_passages(spark, sides):
+    texts = [corpus.prose(7, 400, vocabulary=30), corpus.prose(8, 400) + " a▁b", "one"]
+    docs = documents(spark, list(enumerate(texts)))
+    whole, in_passages = (
+        tuples(count_links(align_tokens(docs, *sides, passage_bytes=size)).documents, "*")
+        for size in (PASSAGE_BYTES, 200)
+    )
+    assert in_passages == whole
+    assert max(map(len, cut_passages(texts[0].encode(), 200))) < 210
+
+
 def test_tokenizers_load_on_an_executor_without_this_package(sides, tmp_path):
     load = [sys.executable, "-I", "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)"]
     subprocess.run(load, input=cloudpickle.dumps(sides), cwd=tmp_path, check=True)
 
 
-def test_links_and_groups(spark, sides, rows):
+@pytest.mark.parametrize("size", [PASSAGE_BYTES, 3000])
+def test_links_and_groups(spark, sides, rows, size):
     docs = corpus.with_clashing_columns(documents(spark, rows), "tally", "groups", "n_a")
     found = [
         (row.doc_id, row.a_ids, row.b_ids, [*map(tuple, row.links)], row.groups)
-        for row in align_tokens(docs, *sides).collect()
+        for row in align_tokens(docs, *sides, passage_bytes=size).collect()
     ]
     assert in_order(found) == in_order((row[0], *align_by_bytes(row[1])) for row in rows)
 

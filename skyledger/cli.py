@@ -12,7 +12,7 @@ from skyledger.catalog import all_queries
 from skyledger.functions.periods import last_finished_month
 from skyledger.models import forecasts
 from skyledger.plans import daily_jobs, handover, migration, monthly_jobs, transfer
-from skyledger.plans.catch_up import catch_up_monthly
+from skyledger.plans.catch_up import catch_up_daily, catch_up_monthly
 from skyledger.plans.rebuild import REPORTS, rebuild_report
 from skyledger.rules import Rules
 from skyledger.session import build_session
@@ -51,7 +51,7 @@ OPTIONS = {
     "--dataset": {"required": True, "help": "a folder of input tables, each NAME.parquet"},
     "--run-date": {"type": datetime.date.fromisoformat, "help": "YYYY-MM-DD; today by default"},
     "--legacy": {"action": "store_true", "help": "reproduce the defects of legacy tables"},
-    "--repair-late": {"action": "store_true", "help": "also recompute final months that grew"},
+    "--repair-late": {"action": "store_true", "help": "also revise final figures that changed"},
     "--strict": {"action": "store_true", "help": "fail on an unreadable time"},
     "--files": {"action": "store_true", "help": "the source holds station_id=N/*.sqlite files"},
     "--logger-table": {"default": LOGGER_TABLE, "help": "the table inside each archive"},
@@ -164,6 +164,13 @@ def catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(actions.where("action NOT IN ('final', 'unchanged')"), options)
 
 
+def catch_up_days(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Close the finished months from a typed table's new files, and list the days that differed."""
+    store, run_date = ReportStore(spark, options.store), _run_date(options)
+    days = catch_up_daily(options.source, store, run_date, repair_late=options.repair_late)
+    _deliver(days, options)
+
+
 def train_forecast(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fit a forecast model to all readings, and save it to a new folder."""
     forecasts.train_model(options.kind, scan_readings(spark, options.source), options.model)
@@ -218,6 +225,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(repair_late_days, "--source", "--store")
     command(refresh_monthly, "--source", "--store", "--legacy")
     command(catch_up, "--source", "--store", "--repair-late", "--output")
+    command(catch_up_days, "--source", "--store", "--run-date", "--repair-late", "--output")
     command(train_forecast, "--source", "--model").add_argument("kind", choices=forecasts.MODELS)
     command(forecast, "--source", "--model", "--output")
     stream_options = ("--inbox", "--store", "--static-table", "--interval", "--files-per-batch")

@@ -1,28 +1,35 @@
-"""The monthly job for a table that grows by files, at a cost that follows what has arrived.
+"""The monthly and daily jobs for a table that grows by files, at a cost that follows the arrivals.
 
 The plain refresh remembers nothing but its checkpoints. Each run therefore reads the keys of all
-history, and recomputes the last month of every station that ever fell silent. This job keeps a
-:mod:`census <skyledger.sources.census>` in the store, with the number of readings ``n_reported``
-in each station-month's figures and a hash of the rules that they were computed by.
+history, and recomputes the last month of every station that ever fell silent. The plain close
+computes all of last month on every day of this one, and never looks further back. Here each job
+keeps a :mod:`census <skyledger.sources.census>` of its own in the store, with the number of
+readings ``n_reported`` that it has taken from each station-month and a hash of the rules it used.
 """
 
+import datetime
 import zlib
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.functions.periods import last_finished_month
 from skyledger.operators import months, pruning, rollups
 from skyledger.operators.joins import changed_rows, join_lookup
 from skyledger.plans import reports
 from skyledger.rules import DEFAULT_RULES, Rules
-from skyledger.schemas import STATION, STATION_MONTH
+from skyledger.schemas import DAILY_KEY, STATION, STATION_MONTH
 from skyledger.sources import files
 from skyledger.sources.census import update_census
-from skyledger.sources.readings import is_ingested, scan_readings
+from skyledger.sources.readings import dense_among, is_ingested, scan_readings
 from skyledger.sources.store import ReportStore
+from skyledger.sources.tables import Table
 from skyledger.workspace import Scratch, checkpoint
 
+# In place of a hash of rules: every day is stored, but not all need agree with the readings.
+_COMPLETE = -1
+
 
 def catch_up_monthly(
     source: str, store: ReportStore, rules: Rules = DEFAULT_RULES, repair_late: bool = False
@@ -41,32 +48,89 @@ def catch_up_monthly(
     - ``final``: before the checkpoint, and complete. The first run takes all such months to be;
     - ``late``: final, with readings that the figures lack. It stays so until it is ``repaired``.
     """
-    if rules.legacy:
-        raise ValueError("Legacy figures depend on which months are computed together.")
-    spark, scratch = store.spark, Scratch("digest")
-    if (found := files.stored_schema(spark, source)) and not is_ingested(found):
-        raise ValueError(f"{source} is not an ingested table")
-
+    _refuse_unfit(source, store, rules)
     kept, calendar = checkpoint(store.census.read()), checkpoint(store.calendar.read())
     census = update_census(kept, source).join(months.report_checkpoint(calendar), STATION, "left")
     plan = checkpoint(_with_action(census, rules, repair_late, first_run=kept.isEmpty()))
 
-    due = plan.where("due").select(*STATION_MONTH)
-    if not due.isEmpty():
-        # Listed after the census, so that no checkpoint moves past readings that were not seen.
-        nearby = pruning.prune(scan_readings(spark, source), plan)
-        readings = join_lookup(nearby, due, STATION_MONTH, spread_by="ts", how="left_semi")
-        digest = scratch.write(rollups.digest_months(readings, rules))
+    if not plan.where("due").isEmpty():
+        scratch = Scratch("digest")
+        digest = scratch.write(rollups.digest_months(_due_readings(source, plan), rules))
         store.upsert_statistics(reports.monthly_statistics(digest, rules))
-        scratch.drop(spark)
+        scratch.drop(store.spark)
     # The census vouches for the figures, and the calendar makes months final: so in this order.
-    _keep_census(plan, kept, store, rules)
+    _keep_census(plan, kept, store.census, _hash_of(rules))
     store.calendar.upsert(changed_rows(reports.report_dates(plan), calendar))
 
     unreported = (F.col("n_readings") - F.col("n_reported")).alias("n_unreported")
     return plan.select(*STATION_MONTH, "n_readings", unreported, "action")
 
 
+def catch_up_daily(
+    source: str,
+    store: ReportStore,
+    run_date: datetime.date,
+    rules: Rules = DEFAULT_RULES,
+    repair_late: bool = False,
+) -> DataFrame:
+    """Add the missing days of all months finished by ``run_date``, from the ingested ``source``.
+
+    Only the station-months that have ended or changed since the last run are computed, and their
+    dense stations are known from the census. A stored day is revised only with ``repair_late``;
+    the first such run also checks what earlier runs without it, or with other rules, have left.
+    No other job may take days out of the table. This one may stop anywhere and be run again.
+
+    Returns the computed days that were not stored just so, with the ``action`` taken:
+
+    - ``added``: the table lacked the day. It is appended, and no file is rewritten for it;
+    - ``late``: the stored day has other figures, and keeps them;
+    - ``repaired``: the same, but these figures have replaced them.
+    """
+    _refuse_unfit(source, store, rules)
+    kept, noted = checkpoint(store.daily_census.read()), F.col("rules_hash")
+    note = _hash_of(rules) if repair_late else F.lit(_COMPLETE).cast("long")
+    vouched = noted.eqNullSafe(note) if repair_late else noted.isNotNull()
+    as_left = vouched & F.col("n_readings").eqNullSafe(F.col("n_reported"))
+    finished = F.col("year_month") <= last_finished_month(run_date)
+    plan = checkpoint(update_census(kept, source).withColumn("due", finished & ~as_left))
+
+    changes = files.empty(store.spark, schemas.extend(schemas.DAILY, action=schemas.STRING))
+    if due_months := months.list_months(due := plan.where("due")):
+        dense = dense_among(due, weight="n_readings")
+        days = reports.daily_stats(_due_readings(source, plan), rules, dense)
+        stored = store.daily.read(due_months).where(pruning.among_stations(due))
+        changes = checkpoint(_differing_days(days, stored, "repaired" if repair_late else "late"))
+        store.daily.append(changes.where("action = 'added'"))
+        if repair_late:
+            store.daily.upsert(changes.where("action = 'repaired'"))
+    _keep_census(plan, kept, store.daily_census, note)
+    return changes
+
+
+def _refuse_unfit(source: str, store: ReportStore, rules: Rules) -> None:
+    if rules.legacy:
+        raise ValueError("Legacy figures depend on which readings are computed together.")
+    if (found := files.stored_schema(store.spark, source)) and not is_ingested(found):
+        raise ValueError(f"{source} is not an ingested table")
+
+
+def _due_readings(source: str, plan: DataFrame) -> DataFrame:
+    """The files are listed after the census, so that it vouches for none that was not seen."""
+    nearby = pruning.prune(scan_readings(plan.sparkSession, source), plan)
+    due = plan.where("due").select(*STATION_MONTH)
+    return join_lookup(nearby, due, STATION_MONTH, spread_by="ts", how="left_semi")
+
+
+def _differing_days(days: DataFrame, stored: DataFrame, action_if_stored: str) -> DataFrame:
+    figures, before = F.struct(*days.drop(*DAILY_KEY).columns), F.col("before")
+    action = F.when(before.isNull(), "added").otherwise(action_if_stored)
+    return (
+        days.join(stored.select(*DAILY_KEY, figures.alias("before")), DAILY_KEY, "left")
+        .where(~figures.eqNullSafe(before))
+        .select(*days.columns, action.alias("action"))
+    )
+
+
 def _with_action(census: DataFrame, rules: Rules, repair_late: bool, first_run: bool) -> DataFrame:
     """Add the ``action``, and whether it makes the station-month ``due``."""
     is_open, n_readings, n_reported = months.is_due(), F.col("n_readings"), F.col("n_reported")
@@ -89,16 +153,16 @@ def _with_action(census: DataFrame, rules: Rules, repair_late: bool, first_run:
     )
 
 
-def _keep_census(plan: DataFrame, kept: DataFrame, store: ReportStore, rules: Rules) -> None:
+def _keep_census(plan: DataFrame, kept: DataFrame, table: Table, rules_hash: Column) -> None:
     """Note what has been computed, rewriting only the months in which a row differs."""
-    notes = {"n_reported": F.col("n_readings"), "rules_hash": _hash_of(rules)}
+    notes = {"n_reported": F.col("n_readings"), "rules_hash": rules_hash}
     noted = plan.withColumns(
         {name: F.when(F.col("due"), note).otherwise(F.col(name)) for name, note in notes.items()}
     ).select(*schemas.CENSUS.names)
     if changed := months.list_months(changed_rows(noted, kept)):
         # With its folder in place, even the first census is written whole or not at all.
-        files.make_folder(store.spark, store.census.path)
-        store.census.replace_partitions(noted.where(F.col("year_month").isin(changed)))
+        files.make_folder(table.spark, table.path)
+        table.replace_partitions(noted.where(F.col("year_month").isin(changed)))
 
 
 def _hash_of(rules: Rules) -> Column:

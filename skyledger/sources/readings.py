@@ -60,9 +60,10 @@ def dense_stations(spark: SparkSession, source: str) -> list[int]:
     return dense_among(spark.read.schema(schemas.struct(station_id=schemas.LONG)).parquet(source))
 
 
-def dense_among(rows: DataFrame) -> list[int]:
-    """The stations with more of the ``rows`` than a task should get."""
-    sizes = rows.select(schemas.STATION).dropna().groupBy(schemas.STATION).count()
+def dense_among(rows: DataFrame, weight: str | None = None) -> list[int]:
+    """The stations with more readings than a task should get. A row is one, or ``weight`` many."""
+    size = F.sum(weight or F.lit(1)).alias("count")
+    sizes = rows.dropna(subset=schemas.STATION).groupBy(schemas.STATION).agg(size)
     dense = sizes.where(F.col("count") > hot_key_rows(rows.sparkSession)).orderBy(F.desc("count"))
     return [row.station_id for row in dense.take(_MOST_DENSE_STATIONS)]
 

@@ -17,6 +17,7 @@ _LAYOUT = {
     "sun_stats_monthly": (schemas.SUN_MONTHLY, schemas.STATION_MONTH),
     "monthly_data": (schemas.MONTHLY_DATA, schemas.STATION_MONTH),
     "readings_census": (schemas.CENSUS, schemas.STATION_MONTH),
+    "daily_census": (schemas.CENSUS, schemas.STATION_MONTH),
 }
 TABLE_NAMES = tuple(_LAYOUT)
 
@@ -34,6 +35,7 @@ class ReportStore:
         self.sun_monthly = self.table("sun_stats_monthly")
         self.monthly_data = self.table("monthly_data")
         self.census = self.table("readings_census")
+        self.daily_census = self.table("daily_census")
 
     def table(self, name: str) -> AmendableTable:
         """The table of that name, whether or not it has been created yet."""

@@ -4,18 +4,19 @@ A suffix is *small* if it sorts before its successor, the suffix one byte on. On
 are sorted by their bytes. Among suffixes with the same first byte, a *bucket*, the large ones come
 first and in the order of their successors, so one ascending scan of the buckets places them all.
 
-A suffix ends with its own string. Comparisons stop after ``depth`` bytes: that is all it takes to
-bring equal strings of that length together, and it keeps the cost linear on periodic text.
+A suffix ends with its own string. Comparisons stop once they cover ``depth`` bytes: that is all it
+takes to bring equal strings of that length together, and it keeps the cost linear on periodic text.
 """
 
 import numpy as np
 
 from skyledger.llm.core import hashing, ragged
 
-# A key is the next seven bytes of a suffix, and in its last byte how many of them there are.
-_KEY_BYTES = 7
+# A key is the next seven bytes of a suffix, and in its last byte how many there are: eight if more.
+_KEY_BYTES, _GOES_ON = 7, 8
 _KEY_MASKS = np.array([(1 << 64) - (1 << 64 - 8 * size) for size in range(8)], np.uint64)
-_BYTE_UNITS = np.array([1 << 8 * place for place in range(8)], np.uint64)
+# Neighbours are compared in stretches whose working arrays stay in the processor's cache.
+_STRETCH_SUFFIXES = 15_000
 
 
 class SuffixArray:
@@ -27,9 +28,12 @@ class SuffixArray:
 
     def __init__(self, data: np.ndarray, bounds: np.ndarray, depth: int):
         self._data, self._depth = data, depth
-        self._lengths = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(data))
+        lengths = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(data))
+        self._lengths = np.minimum(lengths, _GOES_ON).astype(np.uint8)
         padded = np.concatenate([data, np.zeros(8, np.uint8)])
-        self._eights = np.ndarray(len(data) + 1, ">u8", padded, strides=(1,))
+        self._keys = np.ndarray(len(data), ">u8", padded, strides=(1,)).astype(np.uint64)
+        self._keys &= _KEY_MASKS.take(lengths, mode="clip")
+        self._keys |= self._lengths
 
         # In a run of one byte all suffixes are of the kind of the last, which is easy to tell.
         run_ends = np.flatnonzero((data != padded[1:-7]) | (self._lengths == 1))
@@ -48,21 +52,21 @@ class SuffixArray:
         least = np.minimum.reduceat(values[self.order], firsts)
         return hashing.by_place(least, np.append(firsts, len(values)), self.order)
 
-    def _keys(self, suffixes: np.ndarray, offset: int) -> np.ndarray:
-        sizes = np.minimum(self._lengths[suffixes] - offset, min(_KEY_BYTES, self._depth - offset))
-        return self._eights[suffixes + offset] & _KEY_MASKS[sizes] | sizes.astype(np.uint64)
-
     def _sort_directly(self, suffixes: np.ndarray) -> np.ndarray:
         """Sort by one key after the other, going on only with the suffixes that are still tied."""
         tied, ties = np.arange(len(suffixes)), np.zeros(len(suffixes), np.int64)
         for offset in range(0, self._depth, _KEY_BYTES):
-            keys = self._keys(suffixes[tied], offset)
-            order = np.lexsort((keys, ties)) if offset else np.argsort(keys)
-            suffixes[tied], keys = suffixes[tied[order]], keys[order]
-            bounds = hashing.equal_runs(keys, ties)
-            ties = ragged.owners(bounds)
-            undecided = (np.diff(bounds)[ties] > 1) & (keys.astype(np.uint8) == _KEY_BYTES)
-            tied, ties = tied[undecided], ties[undecided]
+            keys = self._keys[offset:].take(suffixes.take(tied))
+            # The copies of a long passage mostly stay tied, and then need no sorting.
+            parting = _in_parting_ties(keys, ties) if offset else slice(None)
+            order = _order_within(ties[parting], keys[parting]) if offset else np.argsort(keys)
+            places = tied[parting]
+            suffixes[places], keys[parting] = suffixes[places[order]], keys[parting][order]
+
+            joined = np.zeros(len(keys) + 1, bool)
+            joined[1:-1] = _go_on_together(keys[:-1], keys[1:]) & (ties[:-1] == ties[1:])
+            undecided = np.flatnonzero(joined[:-1] | joined[1:])
+            tied, ties = tied.take(undecided), np.cumsum(~joined.take(undecided))
         return suffixes
 
     def _induce(self, small: np.ndarray) -> np.ndarray:
@@ -97,11 +101,45 @@ class SuffixArray:
         return (np.repeat(run_ends, counts) - steps)[np.argsort(steps, kind="stable")]
 
     def _compare_neighbours(self) -> np.ndarray:
-        common, equal = np.zeros(len(self.order), np.int64), np.arange(1, len(self.order))
-        for offset in range(0, self._depth, _KEY_BYTES):
-            before, own = (self._keys(self.order[places], offset) for places in (equal - 1, equal))
-            same = 8 - np.searchsorted(_BYTE_UNITS, before ^ own, side="right")
-            same = np.minimum(same, before.astype(np.uint8))
-            common[equal] += same
-            equal = equal[same == _KEY_BYTES]
+        common = np.zeros(len(self.order), np.int64)
+        for start in range(1, len(common), _STRETCH_SUFFIXES):
+            stretch = self.order[start - 1 : start + _STRETCH_SUFFIXES]
+            common[start : start + _STRETCH_SUFFIXES] = self._common_to_neighbours(stretch)
         return common
+
+    def _common_to_neighbours(self, suffixes: np.ndarray) -> np.ndarray:
+        """Skip the keys that two neighbours share, then count the equal bytes of their next."""
+        before, own, keys = suffixes[:-1], suffixes[1:], self._keys.take(suffixes)
+        skipped = np.zeros(len(own), np.int64)
+        equal = np.flatnonzero(_go_on_together(keys[:-1], keys[1:]))
+        for offset in range(_KEY_BYTES, self._depth, _KEY_BYTES):
+            skipped[equal], keys = offset, self._keys[offset:]
+            equal = equal[_go_on_together(keys.take(before[equal]), keys.take(own[equal]))]
+        same = _equal_bytes(self._keys.take(before + skipped), self._keys.take(own + skipped))
+        return np.minimum(skipped + same, self._depth)
+
+
+def _go_on_together(keys: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return (keys == others) & (keys.astype(np.uint8) == _GOES_ON)
+
+
+def _equal_bytes(keys: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """How many leading bytes of text two keys have in common."""
+    differences = (keys ^ others).byteswap()
+    leading = np.bitwise_count(~differences & (differences - np.uint64(1))) >> 3
+    return np.minimum(leading, np.minimum(keys.astype(np.uint8), _KEY_BYTES))
+
+
+def _in_parting_ties(keys: np.ndarray, ties: np.ndarray) -> np.ndarray:
+    """The places of the members of those ties in which not all keys are equal."""
+    parts = np.zeros(len(ties) + 1, bool)
+    parts[ties[1:][(ties[:-1] == ties[1:]) & (keys[:-1] != keys[1:])]] = True
+    return np.flatnonzero(parts.take(ties))
+
+
+def _order_within(ties: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """``lexsort`` by two vectorised sorts, in the second of which a tie carries its key's rank."""
+    by_key, rank_bits = np.argsort(keys), len(keys).bit_length()
+    packed = ties.take(by_key) << rank_bits | np.arange(len(keys))
+    packed.sort()
+    return by_key.take(packed & (1 << rank_bits) - 1)

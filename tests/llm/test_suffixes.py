@@ -8,7 +8,7 @@ from os.path import commonprefix
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from skyledger.llm.core import ragged
@@ -19,6 +19,8 @@ from tests.llm.corpus import documents, in_order, odd_rows, prose, tuples, with_
 
 CHUNKS = st.sampled_from([b"a", b"b", b"\x00", b"\xff", b"abababab", b"bbbbbbbbb", b"\x00" * 8])
 STRINGS = st.lists(st.lists(CHUNKS, max_size=14).map(b"".join), max_size=5)
+# Enough suffixes for several stretches, in ties that part at every depth.
+OVERLAPPING_EXCERPTS = [prose(n % 9, 60, 30).encode()[n % 83 :][: n % 101] for n in range(1200)]
 
 
 def by_brute_force(rows: list[tuple], window: int) -> list[tuple]:
@@ -45,6 +47,7 @@ def removed(spark, rows: list[tuple], *parameters) -> list[tuple]:
 
 @settings(max_examples=400, deadline=None)
 @given(STRINGS, st.sampled_from([1, 6, 7, 8, 14, 50, 200]))
+@example(OVERLAPPING_EXCERPTS, 50)
 def test_order_and_common_prefixes_equal_plain_sorting(strings, depth):
     found = SuffixArray(*ragged.unpack(pa.array(strings, pa.binary())), depth)
     suffixes = [string[start:] for string in strings for start in range(len(string))]

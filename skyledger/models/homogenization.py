@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.periods import month_number
+from skyledger.operators.joins import join_lookup
+from skyledger.operators.partitioning import gathered
 from skyledger.operators.spatial import nearest_stations
 from skyledger.schemas import STATION, STATION_MONTH
 from skyledger.sources.history import monthly_means
@@ -24,6 +26,10 @@ _MIN_STRENGTH = 4.0
 _MIN_CONFIRMATIONS = 2
 # A break may be the echo of a neighbour's that is this many times clearer.
 _ECHO_RATIO = 1.5
+# Neighbours that still have breaks after this many passes are adjusted in turn.
+_JOINT_PASSES = 6
+# Only sizes the tasks that compare pairs of stations.
+_USUAL_SHARED_MONTHS = 120
 # The variance that rounding two monthly means to tenths adds to their difference.
 _ROUNDING_VARIANCE = 2 * 0.1**2 / 12
 
@@ -43,7 +49,9 @@ def homogenize_monthly_series(
     """Every stored monthly mean with an ``adjustment`` to the station's present siting.
 
     Each pass removes the clearest breaks, which also makes better neighbours for the next one,
-    until a pass confirms none. If that takes over ``give_up_after`` passes, the job fails.
+    until a pass confirms none. Neighbours that blame each other would only trade their step back
+    and forth if all were adjusted at once, so after the first few passes they take turns. If it
+    still takes over ``give_up_after`` passes, the job fails.
 
     ``temp_adjusted`` is the corrected value, and ``later_breaks`` the number of breaks it is
     corrected for. A station's newest months stay as they are. ``n_neighbours`` is the most
@@ -64,7 +72,7 @@ def homogenize_monthly_series(
     adjusted = (F.col("temp_avg") + F.col("adjustment")).alias("temp_adjusted")
     evidence, revisions = Scratch("steps"), Scratch("homogenized")
     to_compare, compared = neighbours, None
-    for _ in range(give_up_after):
+    for n_passes in range(give_up_after):
         steps = _pairwise_steps(series.select(*_STATION_TIME, adjusted), to_compare)
         votes = evidence.supersede(_votes(steps))
         if compared is None:
@@ -81,17 +89,26 @@ def homogenize_monthly_series(
                 F.zeroifnull("n_neighbours").alias("n_neighbours"),
                 (F.zeroifnull("n_neighbours") >= _MIN_CONFIRMATIONS).alias("checked"),
             )
-        series = revisions.supersede(_remove_breaks(series, _without_echoes(confirmed, neighbours)))
-        to_compare = _affected(neighbours, confirmed)
+        ratio = _ECHO_RATIO if n_passes < _JOINT_PASSES else 1.0
+        breaks = _without_echoes(confirmed, neighbours, ratio)
+        series = revisions.supersede(_remove_breaks(series, breaks))
+        to_compare = evidence.write(_affected(neighbours, confirmed))
     raise NoConvergenceError(f"Breaks were still being found after {give_up_after} passes.")
 
 
 def _pairwise_steps(values: DataFrame, neighbours: DataFrame) -> DataFrame:
     """At each month, how far the difference to each neighbour steps, and how surely."""
-    theirs = values.toDF("neighbour_id", "month_number", "neighbour_temp")
+
+    def series_of(key: str, temp: str) -> DataFrame:
+        """Never broadcast: the series compress so well that Spark would take millions for few."""
+        named = values.toDF(key, "month_number", temp)
+        wanted = neighbours.select(key).distinct()
+        return join_lookup(named, wanted, [key], "month_number", "left_semi").hint("merge")
+
     differences = (
-        values.join(neighbours, STATION)
-        .join(theirs, ["neighbour_id", "month_number"])
+        series_of(STATION, "temp_adjusted")
+        .join(neighbours, STATION)
+        .join(series_of("neighbour_id", "neighbour_temp"), ["neighbour_id", "month_number"])
         .withColumn("difference", F.col("temp_adjusted") - F.col("neighbour_temp"))
     )
     # Both sides are differences of running totals, which is linear where sliding frames are not.
@@ -113,7 +130,8 @@ def _pairwise_steps(values: DataFrame, neighbours: DataFrame) -> DataFrame:
     counts, means, squared_errors = zip(side("start", "middle"), side("middle", "end"))
     step = means[1] - means[0]
     return (
-        differences.withColumns(totals)
+        gathered(differences, [STATION], neighbours.count() * _USUAL_SHARED_MONTHS)
+        .withColumns(totals)
         .where(F.least(*counts) >= _MIN_SIDE_MONTHS)
         .withColumns({"step": step, "strength": step / F.sqrt(sum(squared_errors))})
     )
@@ -146,17 +164,19 @@ def _confirmed_breaks(months: DataFrame, min_shift: float) -> DataFrame:
     )
 
 
-def _without_echoes(breaks: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Leave a break for a later pass if a neighbour has a far clearer one at about that time.
+def _without_echoes(breaks: DataFrame, neighbours: DataFrame, ratio: float) -> DataFrame:
+    """Put a break off if a neighbour has one ``ratio`` times as clear at about that time.
 
     When several neighbours move the same way, the station that stayed seems to move the other.
     """
     theirs = breaks.toDF("neighbour_id", "their_month", "their_shift", "their_clarity")
+    their_claim = F.struct(F.col("their_clarity").alias("size"), F.col("neighbour_id").alias("id"))
+    own_claim = F.struct((ratio * F.col("clarity")).alias("size"), F.col(STATION).alias("id"))
     echoes = (
         breaks.join(neighbours, STATION)
         .join(theirs, "neighbour_id")
         .where(F.abs(F.col("their_month") - F.col("month_number")) <= _SIDE_MONTHS)
-        .where(F.col("their_clarity") > _ECHO_RATIO * F.col("clarity"))
+        .where(their_claim > own_claim)
     )
     return breaks.join(echoes, _STATION_TIME, "left_anti").drop("clarity")
 

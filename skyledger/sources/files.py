@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 STAGING_PREFIX = "staging_"
+_MOST_WEIGHED_FILES = 64
 
 
 class MissingColumnsError(ValueError):
@@ -64,6 +65,16 @@ def empty_files(spark: SparkSession, folder: str) -> list[str]:
     return [path.toString() for path in paths if not path.getName().startswith(("_", "."))]
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files behind ``rows``; an estimate if they are many, and 0 without any."""
+    spark, found = rows.sparkSession, sorted(rows.inputFiles())
+    sizes = []
+    for address in found[:: len(found) // _MOST_WEIGHED_FILES + 1]:
+        file_system, location = _resolve(spark, spark._jvm.java.net.URI(address))
+        sizes.append(file_system.getFileStatus(location).getLen())
+    return sum(sizes) * len(found) // len(sizes) if sizes else 0
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder if it is absent."""
     file_system, location = _resolve(spark, path)

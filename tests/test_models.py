@@ -316,6 +316,21 @@ def test_homogenization_takes_as_many_passes_as_it_needs_or_fails(spark):
         homogenized(spark, moves, 2000, give_up_after=5)
 
 
+def test_neighbours_that_blame_each_other_come_to_agree(spark):
+    """Two of four stations step together, so that each sees a step against most of the others."""
+    months = [year * 100 + month for year in range(2010, 2018) for month in range(1, 13)]
+    rows = [
+        month_row(key, month, temp_avg=float(month % 100 + 2 * (key < 2 and month < 201401)))
+        for key in range(4)
+        for month in months
+    ]
+    stations = [station_row(key, 48 + key / 100, 11) for key in range(4)]
+    tables = frame(spark, rows, schemas.TEMP_MONTHLY), frame(spark, stations, schemas.STATIONS)
+    adjusted = homogenize_monthly_series(*tables, give_up_after=12)
+    found = tuples(adjusted, "year_month", "temp_adjusted")
+    assert (len(found), len(set(found))) == (len(rows), len(months))
+
+
 def fault_scores(spark, faults: dict, logged_hours) -> dict:
     """Scores by station and day for a region of five, and for station 9 without any peers."""
     chance, rows = random.Random(5), []

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from skyledger.network.regions import REGION_DAY, region_members
 from skyledger.operators import rollups
 from skyledger.operators.joins import join_lookup
-from skyledger.schemas import REGION, STATION, STATION_DAY, STATION_HOUR
+from skyledger.operators.partitioning import gathered, rough_size
+from skyledger.schemas import REGION, STATION, STATION_DAY, STATION_HOUR, STATION_MONTH
 from skyledger.workspace import Scratch
 
 
@@ -67,7 +68,7 @@ def sensor_fault_scores(readings: DataFrame, stations: DataFrame, alarm: float =
     """
     scratch = Scratch("sensor-faults")
     hours = scratch.write(_hourly_values(readings, stations))
-    departures = scratch.supersede(_departures(_with_expectations(_levelled(hours))))
+    departures = scratch.supersede(_departures(_with_offsets(hours), hours.count()))
     days = scratch.supersede(_standardise(departures))
     precision = np.linalg.inv(_normal_covariance(days))
 
@@ -93,7 +94,8 @@ def _hourly_values(readings: DataFrame, stations: DataFrame) -> DataFrame:
     def not_negative(name: str) -> Column:
         return F.when(F.col(name) < 0, 0.0).otherwise(F.col(name))
 
-    hours = rollups.summarise(readings, STATION_HOUR).select(
+    by_month = gathered(readings, STATION_MONTH)
+    hours = rollups.summarise(by_month, [*STATION_HOUR, "year_month"]).select(
         *STATION_HOUR,
         F.col("temp_mean").alias("temp"),
         not_negative("rain_qty").alias("rain"),
@@ -102,59 +104,78 @@ def _hourly_values(readings: DataFrame, stations: DataFrame) -> DataFrame:
     return join_lookup(hours, region_members(stations), [STATION], "obs_date", how="left")
 
 
+def _with_offsets(hours: DataFrame) -> DataFrame:
+    """Add the ``offset`` by which a station is usually warmer than its region."""
+    days = hours.dropna(subset=REGION).groupBy(STATION, *REGION_DAY).agg(F.avg("temp").alias("own"))
+    regional = _median(F.col("own")).over(Window.partitionBy(*REGION_DAY))
+    excesses = days.select(STATION, (F.col("own") - regional).alias("excess")).repartition(STATION)
+    offsets = excesses.groupBy(STATION).agg(_median(F.col("excess")).alias("offset"))
+    return join_lookup(hours, offsets, [STATION], "obs_date", how="left")
+
+
 def _levelled(hours: DataFrame) -> DataFrame:
     """Take out each station's usual warmth, or a consensus would move with who happens to log."""
-    days = hours.dropna(subset=REGION).groupBy(STATION, *REGION_DAY).agg(F.avg("temp").alias("own"))
-    regions = days.groupBy(*REGION_DAY).agg(_median(F.col("own")).alias("regional"))
-    offset = _median(F.col("own") - F.col("regional")).alias("offset")
-    offsets = days.join(regions, REGION_DAY).groupBy(STATION).agg(offset)
-    placed = join_lookup(hours, offsets, [STATION], "obs_date", how="left")
-    return placed.withColumn("temp", F.col("temp") - F.zeroifnull("offset"))
+    return hours.withColumn("temp", F.col("temp") - F.zeroifnull("offset"))
 
 
-def _with_expectations(hours: DataFrame) -> DataFrame:
-    """Add the region's median of each hour, and the station's mean of that hour on nearby days."""
-    medians = [
-        F.when(F.count(name) >= _MIN_CONSENSUS, _median(F.col(name))).alias(f"peers_{name}")
+def _against_peers(hours: DataFrame, n_hours: int) -> DataFrame:
+    """The days of the stations in a region, compared with its median of each hour."""
+    alike = Window.partitionBy(*REGION_DAY, "hour")
+    medians = {
+        f"peers_{name}": F.when(
+            F.count(name).over(alike) >= _MIN_CONSENSUS, _median(F.col(name)).over(alike)
+        )
         for name in _MEASURES
-    ]
-    consensus = hours.dropna(subset=REGION).groupBy(*REGION_DAY, "hour").agg(*medians)
+    }
+    by_region = _levelled(gathered(hours.dropna(subset=REGION), REGION_DAY, n_hours))
+    compared = [_against("peers", name, x, x.floor_with_peers) for name, x in SIGNALS.items()]
+    return by_region.withColumns(medians).groupBy(STATION, *REGION_DAY).agg(*compared).drop(REGION)
+
+
+def _against_own_history(hours: DataFrame, n_hours: int) -> DataFrame:
+    """Every station-day, compared with the station's mean of each hour on nearby days."""
     around = (
         Window.partitionBy(STATION, "hour")
         .orderBy("day_number")
         .rangeBetween(-_OWN_CONTEXT_DAYS, _OWN_CONTEXT_DAYS)
     )
     return (
-        hours.join(consensus, [*REGION_DAY, "hour"], "left")
+        _levelled(gathered(hours, [STATION], n_hours))
         .withColumn("day_number", F.unix_date("obs_date"))
         .withColumns({f"own_history_{name}": F.avg(name).over(around) for name in _MEASURES})
+        .groupBy(*STATION_DAY)
+        .agg(*[_against("own_history", name, x, x.floor_alone) for name, x in SIGNALS.items()])
     )
 
 
-def _departures(hours: DataFrame) -> DataFrame:
-    """A row per station-day and signal: how far it is from the baseline's over the same hours."""
+def _against(baseline: str, name: str, signal: Signal, floor: float) -> Column:
+    own, expected = F.col(signal.measure), F.col(f"{baseline}_{signal.measure}")
+    both = own.isNotNull() & expected.isNotNull()
+    departure = signal.of_day(F.when(both, own)) - signal.of_day(F.when(both, expected))
+    comparison = F.struct(
+        departure.alias("departure"),
+        F.lit(baseline).alias("baseline"),
+        F.lit(floor).alias("floor"),
+        F.count_if(both).alias("n_hours"),
+        (F.max(F.when(both, F.col("hour"))) - F.min(F.when(both, F.col("hour")))).alias("span"),
+    )
+    return F.when(F.count_if(both) > 0, comparison).alias(f"{name}_by_{baseline}")
 
-    def against(baseline: str, signal: Signal, floor: float) -> Column:
-        own, expected = F.col(signal.measure), F.col(f"{baseline}_{signal.measure}")
-        both = own.isNotNull() & expected.isNotNull()
-        departure = signal.of_day(F.when(both, own)) - signal.of_day(F.when(both, expected))
-        comparison = F.struct(
-            departure.alias("departure"),
-            F.lit(baseline).alias("baseline"),
-            F.lit(floor).alias("floor"),
-            F.count_if(both).alias("n_hours"),
-            (F.max(F.when(both, F.col("hour"))) - F.min(F.when(both, F.col("hour")))).alias("span"),
-        )
-        return F.when(F.count_if(both) > 0, comparison)
 
-    def best(name: str, signal: Signal) -> Column:
-        by_peers = against("peers", signal, signal.floor_with_peers)
-        alone = against("own_history", signal, signal.floor_alone)
-        return F.struct(F.lit(name).alias("signal"), F.coalesce(by_peers, alone).alias("found"))
+def _departures(hours: DataFrame, n_hours: int) -> DataFrame:
+    """A row per station-day and signal: how far it is from the baseline's over the same hours.
+
+    Each baseline takes one shuffle of the bare hours, and is reduced to days where it is computed.
+    """
+
+    def best(name: str) -> Column:
+        found = F.coalesce(f"{name}_by_peers", f"{name}_by_own_history")
+        return F.struct(F.lit(name).alias("signal"), found.alias("found"))
 
-    compared = F.array(*[best(name, signal) for name, signal in SIGNALS.items()]).alias("compared")
-    days = hours.groupBy(*STATION_DAY).agg(compared).select(*STATION_DAY, F.inline("compared"))
-    return days.select(*STATION_DAY, "signal", "found.*")
+    by_peers = _against_peers(hours, n_hours).hint("merge")
+    days = _against_own_history(hours, n_hours).join(by_peers, STATION_DAY, "left")
+    compared = days.select(*STATION_DAY, F.inline(F.array(*map(best, SIGNALS))))
+    return compared.select(*STATION_DAY, "signal", "found.*")
 
 
 def _standardise(departures: DataFrame) -> DataFrame:
@@ -165,9 +186,10 @@ def _standardise(departures: DataFrame) -> DataFrame:
     days in ten, which takes in local showers. Part of a day is allowed more.
     """
     kind, departure = ["signal", "baseline"], F.col("departure")
-    ends = F.percentile(departure, [0.05, 0.95])
+    ends, n_rows = F.percentile(departure, [0.05, 0.95]), rough_size(departures)
     typical = (
-        departures.groupBy(STATION, *kind)
+        gathered(departures, [STATION], n_rows)
+        .groupBy(STATION, *kind)
         .agg(((ends[1] - ends[0]) / _SPREADS_APART).alias("spread"))
         .groupBy(*kind)
         .agg(_median(F.col("spread")).alias("typical"))
@@ -178,8 +200,7 @@ def _standardise(departures: DataFrame) -> DataFrame:
     spread = F.greatest(own, "typical", "floor") * F.sqrt(F.greatest(24 / hours, F.lit(1.0)))
     judged = F.struct(F.col("value"), *kind, "n_hours")
     return (
-        join_lookup(departures, typical, kind, STATION, how="left")
-        .repartition(STATION)
+        gathered(join_lookup(departures, typical, kind, STATION, how="left"), [STATION], n_rows)
         .withColumn("departure", departure - F.median(departure).over(alike))
         .withColumn("value", departure / spread)
         .withColumn("judged", F.when(departure.isNotNull(), judged))

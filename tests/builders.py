@@ -3,9 +3,10 @@
 import datetime
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from unittest.mock import patch
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -80,3 +81,31 @@ def settings(spark, changes: dict[str, object]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan of ``rows``."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def written_frames() -> Iterator[list[tuple[list[str], str]]]:
+    """Note the columns and the plan of everything that is written as Parquet in a block."""
+    noted, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        noted.append((writer._df.columns, plan_of(writer._df)))
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield noted
+
+
+def many_readings(n_stations: int = 20) -> list[dict]:
+    """Twenty raw readings of each station, on ten days of one month."""
+    return [
+        reading(f"2024-01-{day} {hour}:00", station, temp_c=day + hour, lux=2000 * hour)
+        for station in range(n_stations)
+        for day in range(10, 20)
+        for hour in (10, 14)
+    ]

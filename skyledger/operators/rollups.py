@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import measures, periods
 from skyledger.operators.medians import describe_values, mark_upper_half, marked_median
+from skyledger.operators.partitioning import gathered
 from skyledger.rules import DEFAULT_RULES, Rules
 from skyledger.schemas import STATION, STATION_DAY, STATION_HOUR, STATION_MONTH
 from skyledger.session import shuffle_partitions
@@ -116,15 +117,30 @@ def digest_months(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     A month's rows with an ``obs_date`` are those of :func:`summarise_days`. Its rows with a
     ``temp_c`` count that value in ``n_temp``, for the median, and are otherwise blank; so a digest
     is best stored by column. Only a reading with a temperature enters both kinds of row.
+
+    In memory a digest is larger than its readings, so it is not begun on the map side. The readings
+    go to their station-month's task, which holds only the digest of those that stream through it.
     """
+    by_month = gathered(readings, STATION_MONTH)
     kinds = F.when(F.isnull("temp_c"), F.lit([True])).otherwise(F.lit([True, False]))
-    twice = _as_summaries(readings, rules).withColumn("by_day", F.explode(kinds))
+    twice = _as_summaries(by_month, rules).withColumn("by_day", F.explode(kinds))
     by_day, of_days = F.col("by_day"), ["obs_date", "hour", *SUMMARY_MERGES]
     blanks = {name: F.when(by_day, F.col(name)) for name in of_days if name != "n_temp"}
     grains = twice.withColumns({**blanks, "temp_c": F.when(~by_day, F.col("temp_c"))})
     return merge_summaries(grains, DIGEST_KEY, _hourly_light()).select(*DIGEST_KEY, *DAY_MERGES)
 
 
+def final_digest(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """A digest that will not be merged, and so has ``sunshine_hours`` for ``HOURLY_LIGHT``."""
+    sunshine = F.when(F.isnotnull("obs_date"), _sunshine_hours(rules))
+    return digest_months(readings, rules).withColumn("sunshine_hours", sunshine).drop(*HOURLY_LIGHT)
+
+
+def values_of(digest: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The counts per temperature in a stored digest, with those of each key together."""
+    return gathered(digest.where(F.col("temp_c").isNotNull()), keys)
+
+
 def days_of(digest: DataFrame) -> DataFrame:
     """The day summaries in a digest."""
     return digest.where(F.col("obs_date").isNotNull())
@@ -141,10 +157,16 @@ def merge_days(days: DataFrame) -> DataFrame:
 
 def with_sunshine(days: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``sunshine_hours``, by the hourly mean rule, to the rows of :func:`summarise_days`."""
+    if "sunshine_hours" in days.columns:
+        return days
+    return days.withColumn("sunshine_hours", _sunshine_hours(rules))
+
+
+def _sunshine_hours(rules: Rules) -> Column:
     means = [F.try_divide(f"lux_sum_{hour}", f"lux_count_{hour}") for hour in range(24)]
     # Spelled out 24 times, the rule would make the generated method too long for the JIT compiler.
     sunny = F.filter(F.array(*means), lambda mean: measures.flag_sunshine_by_mean(mean, rules) == 1)
-    return days.withColumn("sunshine_hours", F.size(sunny))
+    return F.size(sunny)
 
 
 def count_days(days: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

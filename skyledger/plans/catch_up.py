@@ -55,7 +55,7 @@ def catch_up_monthly(
 
     if not plan.where("due").isEmpty():
         scratch = Scratch("digest")
-        digest = scratch.write(rollups.digest_months(_due_readings(source, plan), rules))
+        digest = scratch.write(rollups.final_digest(_due_readings(source, plan), rules))
         store.upsert_statistics(reports.monthly_statistics(digest, rules))
         scratch.drop(store.spark)
     # The census vouches for the figures, and the calendar makes months final: so in this order.

@@ -94,7 +94,7 @@ def months_from_days(days: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 
 def monthly_statistics(digest: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """All three monthly reports, from a stored result of ``digest_months``."""
+    """All three monthly reports, from a stored ``digest_months`` or ``final_digest``."""
     counts = months_from_days(rollups.days_of(digest), rules)
     return _as_report(_with_averages(counts, digest), MONTHLY_STATISTICS)
 
@@ -115,7 +115,8 @@ def monthly_data(readings: DataFrame) -> DataFrame:
 
 def _with_averages(summaries: DataFrame, digest: DataFrame) -> DataFrame:
     """Add the rounded mean and the unrounded median."""
-    temperatures = rollups.temperature_statistics(digest, STATION_MONTH, weight="n_temp")
+    values = rollups.values_of(digest, STATION_MONTH)
+    temperatures = rollups.temperature_statistics(values, STATION_MONTH, weight="n_temp")
     medians = temperatures.select(*STATION_MONTH, "temp_med")
     rounded = summaries.withColumn("temp_avg", round_half_even(F.col("temp_mean"), 1))
     return rounded.join(medians, STATION_MONTH, "left")

@@ -5,12 +5,14 @@ The damage to files is made up for the tests: a scan that touches it fails.
 
 import os
 import random
+import re
 from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from skyledger import cli, schemas
+from skyledger.operators.partitioning import TASK_ROWS_SETTING
 from skyledger.plans import drills, monthly_jobs
 from skyledger.plans.catch_up import catch_up_monthly
 from skyledger.rules import Rules
@@ -20,7 +22,15 @@ from skyledger.sources.readings import scan_readings
 from skyledger.sources.store import ReportStore
 from skyledger.streaming.ingest import AllReadings
 from skyledger.workspace import checkpoint
-from tests.builders import frame, month_row, reading, tuples
+from tests.builders import (
+    frame,
+    many_readings,
+    month_row,
+    reading,
+    settings,
+    tuples,
+    written_frames,
+)
 from tests.damage import ruin_file
 
 DECEMBER, JANUARY, FEBRUARY, MARCH = 202312, 202401, 202402, 202403
@@ -174,3 +184,14 @@ def test_command_also_keeps_the_monthly_data_table(spark, feed, store, tmp_path,
     cli.main(f"catch-up --source {feed.path} --store {store.root} --output {tmp_path}/done".split())
     assert tuples(spark.read.parquet(f"{tmp_path}/done"), "action") == [("computed",)] * 5
     assert tuples(store.monthly_data.read(), "n_temp_c") == [(1,)] * 5
+
+
+def test_digest_is_built_in_tasks_of_bounded_size_and_not_by_the_scan(spark, tmp_path):
+    feed, store = AllReadings(spark, str(tmp_path)), ReportStore(spark, str(tmp_path))
+    feed.write_batch(frame(spark, many_readings(), schemas.RAW_READINGS), 0)
+    with settings(spark, {TASK_ROWS_SETTING: 30}), written_frames() as written:
+        catch_up_monthly(feed.path, store)
+    (plan,) = [plan for columns, plan in written if "n_temp" in columns]
+    _, map_side = re.split(r"Exchange hashpartitioning.*REPARTITION_BY_NUM", plan)
+    assert "Aggregate" not in map_side
+    assert tuples(store.sun_monthly.read(), "sunshine_hours") == [(20,)] * 20

@@ -11,8 +11,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import MICROS_PER_DAY, micros_of_day
+from skyledger.functions.clock import MICROS_PER_DAY, micros_of_day, to_micros
 from skyledger.operators.joins import with_hot_mark
+from skyledger.operators.partitioning import gathered, rough_size
 from skyledger.schemas import STATION
 from skyledger.session import shuffle_partitions
 
@@ -78,13 +79,13 @@ def running_before(
 ) -> DataFrame:
     """Add ``before``: the ``aggregate`` of ``value`` over the group's strictly earlier rows.
 
-    ``rows`` has one row per ``keys`` and non-null ``time``. ``aggregate`` must merge its own
+    Rows may share a ``time``; those without one come first. ``aggregate`` must merge its own
     results, as ``sum`` and ``max`` do. Each slice is led by a row that stands for all earlier ones.
     """
 
-    def earlier(partition: Sequence[str], order: str) -> Column:
-        window = Window.partitionBy(*partition).orderBy(F.asc_nulls_first(order))
-        return aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    def earlier(partition: Sequence[str], order: Column) -> Column:
+        window = Window.partitionBy(*partition).orderBy(order.asc_nulls_first())
+        return aggregate(value).over(window.rangeBetween(Window.unboundedPreceding, -1))
 
     sliced = with_time_slice(rows, time, keys)
     # Both branches read the same columns of ``rows``, so Spark computes its shuffle only once.
@@ -92,13 +93,14 @@ def running_before(
     leaders = (
         sliced.groupBy(*keys, "slice")
         .agg(aggregate(value).alias(value), *[F.min(name).alias(name) for name in others])
-        .withColumn(value, earlier(keys, "slice"))
+        .withColumns({value: earlier(keys, F.col("slice")), "leads": F.lit(True)})
     )
+    led, in_slice = sliced.unionByName(leaders, allowMissingColumns=True), [*keys, "slice"]
     return (
-        sliced.unionByName(leaders, allowMissingColumns=True)
-        .withColumn("before", earlier([*keys, "slice"], time))
-        .where(F.col(time).isNotNull())
-        .drop("slice")
+        gathered(led, in_slice, rough_size(rows))
+        .withColumn("before", F.when(F.isnotnull(time), earlier(in_slice, to_micros(F.col(time)))))
+        .where(F.isnull("leads"))
+        .drop("slice", "leads")
     )
 
 

@@ -107,17 +107,11 @@ def reading_gaps(readings: DataFrame, factor: int = 3) -> DataFrame:
 def late_arrival_report(readings: DataFrame) -> DataFrame:
     """Per station and month, how many readings came late or after one with a later time."""
     time, received = F.col("ts"), F.col("received_at")
-    deliveries = readings.groupBy(STATION, received).agg(
-        F.max(time).alias("newest"), F.min(time).alias("oldest")
-    )
-    # Only the few deliveries that an earlier one overtook need to be matched with single rows.
-    overtaken = (
-        running_before(deliveries, [STATION], "received_at", F.max, "newest")
-        .where(F.col("before") > F.col("oldest"))
-        .select(STATION, received, F.col("before").alias("newest_before"))
-    )
+    arrivals = readings.select(STATION, received, time)
+    overtaken = F.isnotnull(STATION) & (F.col("before") > time)
     return (
-        join_lookup(readings, overtaken, [STATION, "received_at"], spread_by="ts", how="left")
+        running_before(arrivals, [STATION], "received_at", F.max, "ts")
+        .withColumn("year_month", periods.month_key(time))
         .withColumn("delay", clock.micros_between(time, received))
         .groupBy(*STATION_MONTH)
         .agg(
@@ -125,7 +119,7 @@ def late_arrival_report(readings: DataFrame) -> DataFrame:
             F.count_if(F.col("delay") > clock.MICROS_PER_HOUR).alias("over_1_hour"),
             F.count_if(F.col("delay") > 24 * clock.MICROS_PER_HOUR).alias("over_24_hours"),
             F.count_if(periods.month_key(received) > F.col("year_month")).alias("after_month_end"),
-            F.count_if(F.col("newest_before") > time).alias("out_of_order"),
+            F.count_if(overtaken).alias("out_of_order"),
             (F.max("delay") / clock.MICROS_PER_SECOND).alias("max_delay_seconds"),
         )
     )

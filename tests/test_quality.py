@@ -4,7 +4,7 @@ from skyledger.quality.clipping import clipped_monthly_mean
 from skyledger.quality.feed import late_arrival_report
 from skyledger.quality.gauges import rain_counter_carryover
 from skyledger.quality.thermometers import checked_daily_temperature, stuck_sensor_runs
-from tests.builders import at, on, only, reading, tuples, typed
+from tests.builders import at, on, only, plan_of, reading, tuples, typed
 
 
 def series(spark, measure: str, values: dict[str, float | None]):
@@ -54,3 +54,16 @@ def test_clipping_tells_apart_values_that_share_a_bin(spark):
     values = [*[10.0] * 30, 10.00001, 10.001, 85.0]
     readings = typed(spark, [reading("2024-01-01", temp_c=value) for value in values])
     assert tuples(clipped_monthly_mean(readings)) == [(1, 202401, 3, 30, 3, 10, 0)]
+
+
+def test_order_of_arrival_is_judged_without_joining_the_readings_again(spark):
+    arrivals = {"01 12:00": ["01 09:00", "01 11:00"], "01 13:00": ["01 10:00", "01 11:00"]}
+    arrivals["05 00:00"] = ["01 08:00", "01 08:00", "04 00:00", "03 00:00"]
+    rows = [
+        reading(f"2024-01-{time}", received=f"2024-01-{received}")
+        for received, times in arrivals.items()
+        for time in times
+    ]
+    report = late_arrival_report(typed(spark, rows))
+    assert "Join" not in plan_of(report)
+    assert tuples(report, "n_readings", "out_of_order") == [(8, 3)]

@@ -97,10 +97,13 @@ class Table:
         """
         self._overwrite(rows, "dynamic")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` without looking at their keys."""
-        rows = self._recover(rows)
-        self._writer(self._rebalanced(rows)).mode("append").parquet(self.path)
+    def append(self, rows: DataFrame, ranged: bool = False) -> None:
+        """Add ``rows`` without looking at their keys.
+
+        Rows whose tasks are already ``ranged`` by partition are written from where they are.
+        """
+        rows = self._recover(rows).select(*self.schema.names)
+        self._writer(rows if ranged else self._rebalanced(rows)).mode("append").parquet(self.path)
 
     def checked(self, rows: DataFrame) -> Incoming:
         """Compute ``rows`` and refuse repeated keys, once for all tables with this one's key."""

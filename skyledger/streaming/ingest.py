@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.operators.joins import join_lookup
+from skyledger.operators.partitioning import in_ranges
 from skyledger.schemas import INT, LONG, MEASURE_COLUMNS, MEASURES, STATION, TIME
 from skyledger.sources.readings import typed_readings, unreadable_rows
 from skyledger.sources.tables import Table
@@ -21,6 +22,7 @@ _DISTINCT_READINGS = schemas.struct(
     station_id=LONG, ts=TIME, **MEASURE_COLUMNS, day_number=INT, year_month=INT
 )
 _READING = [STATION, "ts", *MEASURES]
+_STATION_DAY = [STATION, "year_month", "day_number"]
 # A batch with more dates than this reads its months without skipping files.
 _MOST_LISTED_DATES = 1000
 
@@ -79,26 +81,31 @@ class DistinctReadings(_Ingest):
 
     def stored_beside(self, arrived: DataFrame) -> DataFrame:
         """The stored readings of the station-days that occur in ``arrived``."""
-        key = [STATION, "year_month", "day_number"]
-        touched = checkpoint(arrived.select(*key).distinct())
+        touched = checkpoint(arrived.select(*_STATION_DAY).distinct())
         stored = self.readings.read(self.readings.partitions_of(touched))
         dates = touched.select("day_number").distinct().take(_MOST_LISTED_DATES + 1)
         if len(dates) <= _MOST_LISTED_DATES:
             stored = stored.where(F.col("day_number").isin([row.day_number for row in dates]))
+        # Without the days after the last stored one, the lookup can mostly be broadcast.
+        last_day = stored.agg(F.max("day_number")).first()[0]
+        touched = touched.where(F.col("day_number") <= F.lit(last_day))
         # In a struct, a null station equals a null station.
-        day = F.struct(*key).alias("station_day")
+        day = F.struct(*_STATION_DAY).alias("station_day")
         stored, touched = stored.select("*", day), touched.select(day)
         return join_lookup(stored, touched, ["station_day"], "ts", "left_semi").drop("station_day")
 
     def _store(self, readings: DataFrame, batch_id: int) -> None:
         numbered = readings.withColumn("day_number", F.unix_date("obs_date"))
         arrived = numbered.select(*_DISTINCT_READINGS.names)
-        stored = self.stored_beside(arrived)
-        # One aggregation drops the copies within the batch and those of stored readings alike.
-        self.readings.append(
-            stored.withColumn("stored", F.lit(True))
-            .unionByName(arrived.withColumn("stored", F.lit(False)))
+        days = checkpoint(arrived.groupBy(*_STATION_DAY).count())
+        stored = self.stored_beside(days).withColumn("stored", F.lit(True))
+        both = stored.unionByName(arrived.withColumn("stored", F.lit(False)))
+        # One shuffle drops the copies within the batch and those of stored readings alike, and
+        # leaves the rest in the order of the table's files.
+        new = (
+            in_ranges(both, ["year_month", STATION, "ts"], days.agg(F.sum("count")).first()[0] or 0)
             .groupBy(*_DISTINCT_READINGS.names)
             .agg(F.bool_or("stored").alias("stored"))
             .where(~F.col("stored"))
         )
+        self.readings.append(new, ranged=True)

@@ -22,7 +22,7 @@ from skyledger.streaming.monthly_refresh import ForeignStoreError, MonthlyRefres
 from skyledger.streaming.regional_window import RegionalWindow
 from skyledger.streaming.silent_stations import SilentStations
 from skyledger.streaming.threshold_alerts import ThresholdAlerts
-from tests.builders import at, frame, reading, tuples, typed
+from tests.builders import at, frame, many_readings, reading, tuples, typed, written_frames
 from tests.comparison import assert_same_rows, run_sql
 
 # Each job's query, its static tables, and whether its feed must be ordered by arrival.
@@ -173,3 +173,13 @@ def test_clock_centuries_off_does_not_stop_the_feed(spark, tmp_path):
     job, dates = DistinctReadings(spark, str(tmp_path)), ["0001-01-01", "1582-10-10", "9999-12-31"]
     for _ in range(2):
         assert tuples(deliver(job, [*map(reading, dates)]), "ts") == [(at(day),) for day in dates]
+
+
+def test_distinct_readings_are_shuffled_once_on_their_way_into_the_table(spark, tmp_path):
+    job, rows = DistinctReadings(spark, str(tmp_path)), many_readings()
+    with written_frames() as written:
+        for batch_id, batch in enumerate([rows[:300] * 2, rows[200:]]):
+            job.write_batch(frame(spark, batch, schemas.RAW_READINGS), batch_id)
+    appends = [plan for columns, plan in written if "day_number" in columns]
+    assert [plan.count(" Exchange ") for plan in appends] == [1, 1]
+    assert job.read().count() == len(rows)

@@ -76,7 +76,8 @@ def refresh_plan(
     statistics = {"temp": temp, "rain": rain, "sun": sun}
     for name, table in {"calendar": calendar, **statistics}.items():
         listed = table.select(*STATION_MONTH, F.lit(True).alias(f"in_{name}"))
-        plan = plan.join(listed, STATION_MONTH, "left")
+        # The keys compress so well that Spark would broadcast millions of them.
+        plan = plan.join(listed.hint("merge"), STATION_MONTH, "left")
 
     def action(name: str) -> Column:
         return F.when(F.col(f"in_{name}"), "update").otherwise("insert")

@@ -7,7 +7,7 @@ from skyledger.plans import daily_jobs, drills, monthly_jobs, reports
 from skyledger.rules import Rules
 from skyledger.sources.store import ReportStore
 from skyledger.sources.tables import Table
-from tests.builders import day_row, frame, month_row, on, reading, tuples, typed
+from tests.builders import day_row, frame, month_row, on, plan_of, reading, tuples, typed
 
 AROUND_NEW_YEAR = [
     reading("2023-12-31 23:59:59", received="2023-12-31 23:59:59", temp_c=9),
@@ -139,3 +139,11 @@ def test_monthly_data_follows_late_arrivals(readings, store):
         (202401, 3, 2),
         (202402, 1, 1),
     ]
+
+
+def test_refresh_plan_broadcasts_no_stored_months(spark, readings, tmp_path):
+    frame(spark, [month_row(1, 202401)], schemas.CALENDAR).write.parquet(f"{tmp_path}/months")
+    plan = monthly_jobs.refresh_plan(readings, *[spark.read.parquet(f"{tmp_path}/months")] * 4)
+    assert plan_of(plan).count("SortMergeJoin") == 4
+    expected = [(202312, "skip"), (202401, "update"), (202402, "insert")]
+    assert tuples(plan, "year_month", "sun_action") == expected

@@ -98,4 +98,4 @@ def _digest_due(readings: DataFrame, checkpoints: DataFrame, rules: Rules) -> Da
     due = months.is_since_checkpoint(inclusive=not rules.legacy)
     details = [F.when(due, F.col(name)).alias(name) for name in ("obs_date", "hour", *MEASURES)]
     placed = months.with_checkpoint_start(readings, checkpoints)
-    return rollups.digest_months(placed.select(*STATION_MONTH, *details), rules)
+    return rollups.final_digest(placed.select(*STATION_MONTH, *details), rules)

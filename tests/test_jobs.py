@@ -7,7 +7,18 @@ from skyledger.plans import daily_jobs, drills, monthly_jobs, reports
 from skyledger.rules import Rules
 from skyledger.sources.store import ReportStore
 from skyledger.sources.tables import Table
-from tests.builders import day_row, frame, month_row, on, plan_of, reading, tuples, typed
+from tests.builders import (
+    day_row,
+    frame,
+    many_readings,
+    month_row,
+    on,
+    plan_of,
+    reading,
+    tuples,
+    typed,
+    written_frames,
+)
 
 AROUND_NEW_YEAR = [
     reading("2023-12-31 23:59:59", received="2023-12-31 23:59:59", temp_c=9),
@@ -147,3 +158,11 @@ def test_refresh_plan_broadcasts_no_stored_months(spark, readings, tmp_path):
     assert plan_of(plan).count("SortMergeJoin") == 4
     expected = [(202312, "skip"), (202401, "update"), (202402, "insert")]
     assert tuples(plan, "year_month", "sun_action") == expected
+
+
+def test_refresh_stores_sunshine_instead_of_each_hours_light(spark, tmp_path):
+    store = ReportStore(spark, str(tmp_path))
+    with written_frames() as written:
+        monthly_jobs.refresh_monthly(typed(spark, many_readings(2)), store)
+    assert not any("lux_sum_10" in columns for columns, _ in written)
+    assert tuples(store.sun_monthly.read(), "sunshine_hours") == [(20,), (20,)]

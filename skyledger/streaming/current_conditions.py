@@ -1,12 +1,21 @@
 """A live board of each station's newest temperature and its day so far."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schemas import DOUBLE, INT, LONG, STATION, TIME, struct
+from skyledger.shipping import ship_with_tasks
 from skyledger.sources.tables import Table
 from skyledger.streaming.job import StreamingJob
 
+ship_with_tasks(__name__)
+
+# A task looks for outdated readings among this many at a time.
+_SIFTED_ROWS = 1_000_000
 _BOARD = struct(
     station_id=LONG,
     last_ts=TIME,
@@ -41,9 +50,10 @@ class CurrentConditions(StreamingJob):
         def highest_of_last_day(value: Column) -> Column:
             return F.max(F.struct("obs_date", value.alias("value")))["value"]
 
+        # Spark sorts all that enters a maximum over pairs, so outdated readings are dropped first.
+        readings = super().prepare(feed).select(STATION, "ts", "obs_date", "temp_c", "rain_day")
         return (
-            super()
-            .prepare(feed)
+            readings.mapInArrow(_without_outdated, readings.schema)
             .groupBy(STATION)
             .agg(
                 F.max("ts").alias("last_ts"),
@@ -60,3 +70,25 @@ class CurrentConditions(StreamingJob):
 
     def read(self) -> DataFrame:
         return self.board.read().drop("shard")
+
+
+def _without_outdated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, n_held = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_held += len(batch)
+        if n_held >= _SIFTED_ROWS:
+            yield from _newest(pa.Table.from_batches(held)).to_batches()
+            held, n_held = [], 0
+    if n_held:
+        yield from _newest(pa.Table.from_batches(held)).to_batches()
+
+
+def _newest(readings: pa.Table) -> pa.Table:
+    """The readings of each station's last day, and those of its newest temperature."""
+    temp_ts = pc.if_else(pc.is_valid(readings["temp_c"]), readings["ts"], None)
+    by_station = readings.append_column("temp_ts", temp_ts).group_by(STATION, use_threads=False)
+    last = by_station.aggregate([("obs_date", "max"), ("temp_ts", "max")])
+    own = last.take(pc.index_in(readings[STATION], last[STATION]))
+    on_last_day = pc.equal(readings["obs_date"], own["obs_date_max"])
+    return readings.filter(pc.or_kleene(on_last_day, pc.equal(temp_ts, own["temp_ts_max"])))

@@ -22,7 +22,7 @@ from skyledger.streaming.monthly_refresh import ForeignStoreError, MonthlyRefres
 from skyledger.streaming.regional_window import RegionalWindow
 from skyledger.streaming.silent_stations import SilentStations
 from skyledger.streaming.threshold_alerts import ThresholdAlerts
-from tests.builders import at, frame, many_readings, reading, tuples, typed, written_frames
+from tests.builders import at, frame, many_readings, plan_of, reading, tuples, typed, written_frames
 from tests.comparison import assert_same_rows, run_sql
 
 # Each job's query, its static tables, and whether its feed must be ordered by arrival.
@@ -183,3 +183,17 @@ def test_distinct_readings_are_shuffled_once_on_their_way_into_the_table(spark,
     appends = [plan for columns, plan in written if "day_number" in columns]
     assert [plan.count(" Exchange ") for plan in appends] == [1, 1]
     assert job.read().count() == len(rows)
+
+
+def test_board_sorts_only_the_readings_that_can_be_on_it(spark, tmp_path):
+    newer = [reading("2024-01-25", 1, rain_day=2), reading("2024-01-03", 2)]
+    unnamed = [reading(f"2024-01-0{day}", None, temp_c=day) for day in (1, 2)]
+    feed = frame(spark, many_readings(2) + newer + unnamed, schemas.RAW_READINGS).coalesce(1)
+    board = CurrentConditions(spark, str(tmp_path)).prepare(feed)
+    assert "_without_outdated" in plan_of(board).rpartition("Sort ")[2]
+    assert tuples(board, "station_id", "temp_c", "day_min", "day_rain") == [
+        (None, 2, 2, None),
+        (0, 33, 29, None),
+        (1, 33, None, 2),
+        (2, None, None, None),
+    ]

@@ -57,14 +57,14 @@ def degree_days(
 def yearly_climate_summary(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The monthly reports' statistics for whole years; mean and median are of the readings."""
     totals = [*CLIMATE_DAY_COUNTS, "rain_total", "rainy_days", "sunshine_hours"]
-    digest = written_table(rollups.digest_months(readings, rules), "digest")
+    digest = written_table(rollups.final_digest(readings, rules), "digest")
     month = F.col("year_month")
     years = (
         months.stamp_period(months_from_days(rollups.days_of(digest), rules), month)
         .groupBy(*STATION_YEAR)
         .agg(*[F.sum(name).alias(name) for name in ("observed_days", *totals)])
     )
-    values = months.stamp_period(digest, month)
+    values = rollups.values_of(months.stamp_period(digest, month), STATION_YEAR)
     temperatures = rollups.temperature_statistics(values, STATION_YEAR, weight="n_temp")
     return years.join(temperatures, STATION_YEAR, "left").select(
         *STATION_YEAR,

@@ -8,10 +8,12 @@ import hypothesis.strategies as st
 import pytest
 
 from skyledger import schemas
+from skyledger.climate.summaries import yearly_climate_summary
 from skyledger.operators import rollups
+from skyledger.operators.partitioning import TASK_ROWS_SETTING
 from skyledger.plans import reports
 from skyledger.rules import DEFAULT_RULES
-from tests.builders import only, reading, tuples, typed
+from tests.builders import many_readings, only, reading, settings, tuples, typed, written_frames
 
 LEGACY = replace(DEFAULT_RULES, legacy=True)
 NAN = float("nan")
@@ -135,3 +137,10 @@ def test_monthly_medians_are_exact_and_ice_days_are_frost_days(spark, rows):
         ]
         assert month.temp_min <= month.temp_med == median(values) <= month.temp_max
         assert month.ice_days <= month.frost_days
+
+
+def test_yearly_summary_gets_a_task_for_each_share_of_the_readings(spark):
+    with settings(spark, {TASK_ROWS_SETTING: 40}), written_frames() as written:
+        years = yearly_climate_summary(typed(spark, many_readings()))
+    assert ", 10), REPARTITION_BY_NUM" in written[0][1]
+    assert tuples(years, "temp_med", "sunshine_hours") == [(26.5, 20)] * 20

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import measures, periods
 from skyledger.operators.medians import describe_values, mark_upper_half, marked_median
-from skyledger.operators.partitioning import gathered
+from skyledger.operators.partitioning import gathered, rough_size
 from skyledger.rules import DEFAULT_RULES, Rules
 from skyledger.schemas import STATION, STATION_DAY, STATION_HOUR, STATION_MONTH
 from skyledger.session import shuffle_partitions
@@ -228,50 +228,60 @@ def tally_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def daily_measures(tallies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The daily report's seven measures, unrounded. Tallies of several batches may be mixed.
-
-    One shuffle by station and day serves the median, the hourly light sums and the day's totals.
-    """
-    return _as_measures(_merge_pieces(tallies, STATION_DAY, rules), rules)
-
-
-def measure_days(
-    readings: DataFrame, rules: Rules = DEFAULT_RULES, dense: Sequence[int] | None = None
-) -> DataFrame:
-    """:func:`daily_measures` from one scan of the readings.
-
-    Tallying costs a shuffle and hardly shrinks an ordinary station. So if the ``dense`` stations
-    are known, a single shuffle of the readings does two things: it finishes each day of the others,
-    and it tallies the dense ones, spread over all tasks. Only days and tallies are shuffled again.
-    """
-    if dense is None:
-        return daily_measures(tally_readings(readings), rules)
-    singles = readings.select(
+def as_tallies(readings: DataFrame) -> DataFrame:
+    """Each reading as a tally of its own, which takes no shuffle."""
+    return readings.select(
         *STATION_HOUR,
         "temp_c",
         F.isnotnull("temp_c").cast("long").alias("n_temp"),
         F.col("rain_day").alias("rain_qty"),
         F.col("lux").alias("lux_sum"),
     )
+
+
+def daily_measures(
+    tallies: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    dense: Sequence[int] = (),
+    n_rows: int | None = None,
+) -> DataFrame:
+    """The daily report's seven measures, unrounded. Tallies of several batches may be mixed.
+
+    One shuffle by station and day serves the median, the hourly light sums and the day's totals.
+    It also condenses the ``dense`` stations, spread over all tasks, whose days a second one
+    finishes. Both get enough tasks for ``n_rows`` tallies, which is estimated unless given.
+    """
+    n_rows = rough_size(tallies) if n_rows is None else n_rows
     if not dense:
-        return daily_measures(singles, rules)
+        return _as_measures(_merge_pieces(tallies, STATION_DAY, rules, n_rows), rules)
 
     # Only their input split tells the copies of one reading apart. The temperature is text, since
     # Spark would normalise a double once more for the aggregation, and shuffle again for that.
-    salt = F.spark_partition_id() % shuffle_partitions(readings.sparkSession)
+    salt = F.spark_partition_id() % shuffle_partitions(tallies.sparkSession)
     tally = F.struct("hour", F.col("temp_c").cast("string"), salt)
-    spread = singles.withColumn("tally", F.when(F.col(STATION).isin(*dense), tally))
-    pieces = _merge_pieces(spread, [*STATION_DAY, "tally"], rules).withColumns(
+    spread = tallies.withColumn("tally", F.when(F.col(STATION).isin(*dense), tally))
+    pieces = _merge_pieces(spread, [*STATION_DAY, "tally"], rules, n_rows).withColumns(
         {
             "hour": F.col("tally.hour"),
             "sunshine_hours": F.when(F.isnull("tally"), F.col("sunshine_hours")).otherwise(0),
         }
     )
-    return _as_measures(_merge_pieces(pieces, STATION_DAY, rules), rules)
+    return _as_measures(_merge_pieces(pieces, STATION_DAY, rules, n_rows), rules)
+
+
+def measure_days(
+    readings: DataFrame, rules: Rules = DEFAULT_RULES, dense: Sequence[int] | None = None
+) -> DataFrame:
+    """:func:`daily_measures` from one scan of the readings.
+
+    Tallying costs a shuffle and hardly shrinks an ordinary station, so it is left out if the
+    ``dense`` stations are known.
+    """
+    tallies = tally_readings(readings) if dense is None else as_tallies(readings)
+    return daily_measures(tallies, rules, dense or (), rough_size(readings))
 
 
-def _merge_pieces(pieces: DataFrame, keys: Sequence[str], rules: Rules) -> DataFrame:
+def _merge_pieces(pieces: DataFrame, keys: Sequence[str], rules: Rules, n_rows: int) -> DataFrame:
     """Totals per group of tallies, with the median as ``temp_c``.
 
     Totals can be merged again wherever they amount to a tally, or stand alone in their group.
@@ -287,7 +297,7 @@ def _merge_pieces(pieces: DataFrame, keys: Sequence[str], rules: Rules) -> DataF
     sunshine = sum(measures.flag_sunshine_by_sum(total, rules) for total in hourly_sums)
     totals = ("n_temp", "temp_min", "temp_max", "temp_sum", "rain_qty", "lux_sum")
     return (
-        mark_upper_half(pieces, keys, "temp_c", "n_temp")
+        mark_upper_half(gathered(pieces, keys, n_rows), keys, "temp_c", "n_temp")
         .withColumns({name: x for name, x in of_tally.items() if name not in pieces.columns})
         .groupBy(*keys)
         .agg(

@@ -12,6 +12,7 @@ from skyledger.catalog import all_queries, sql_definition
 from skyledger.functions.periods import last_finished_month
 from skyledger.operators import months, rollups
 from skyledger.operators.joins import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING, join_lookup
+from skyledger.operators.partitioning import TASK_ROWS_SETTING, rough_size
 from skyledger.operators.series import SLICES_PER_DAY_SETTING, with_time_slice
 from skyledger.plans import reports, transfer
 from skyledger.schemas import MEASURES, STATION_MONTH
@@ -84,6 +85,13 @@ def test_daily_report_scans_and_parses_once(dataset, dense, shuffles):
     assert not re.search("Python|Pandas|Arrow|Join|rain_month", plan)
 
 
+@pytest.mark.parametrize("dense", [[], [DENSE_STATION]])
+def test_days_are_sorted_in_as_many_tasks_as_the_readings_need(spark, dataset, dense):
+    with settings(spark, {TASK_ROWS_SETTING: rough_size(dataset.readings()) // 12 + 1}):
+        assert rollups.measure_days(dataset.readings(), dense=dense).rdd.getNumPartitions() == 12
+        assert_matches_sql(dataset, "daily_temperature")
+
+
 def test_daily_job_with_a_dense_station_scans_the_measures_once(spark, dataset):
     n_readings = dataset.raw_readings().count()
     with settings(spark, {HOT_KEY_ROWS_SETTING: n_readings // 4}):

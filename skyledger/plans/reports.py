@@ -35,9 +35,14 @@ def daily_stats(
     return _as_daily_report(rollups.measure_days(readings, rules, dense), rules)
 
 
-def daily_stats_from_tallies(tallies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def daily_stats_from_tallies(
+    tallies: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    dense: Sequence[int] = (),
+    n_rows: int | None = None,
+) -> DataFrame:
     """:func:`daily_stats` of readings that were already condensed by ``tally_readings``."""
-    return _as_daily_report(rollups.daily_measures(tallies, rules), rules)
+    return _as_daily_report(rollups.daily_measures(tallies, rules, dense, n_rows), rules)
 
 
 def _as_daily_report(measured: DataFrame, rules: Rules) -> DataFrame:

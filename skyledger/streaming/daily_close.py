@@ -7,10 +7,12 @@ from skyledger.functions import clock
 from skyledger.operators import rollups
 from skyledger.plans import reports
 from skyledger.rules import DEFAULT_RULES, Rules
-from skyledger.schemas import DATE, DOUBLE, INT, LONG, struct
+from skyledger.schemas import DATE, DOUBLE, INT, LONG, STATION, struct
+from skyledger.sources.readings import dense_among
 from skyledger.sources.store import ReportStore
 from skyledger.streaming.job import StreamingJob
 from skyledger.streaming.state import Carryover
+from skyledger.workspace import checkpoint
 
 _TALLIES = struct(
     station_id=LONG,
@@ -46,14 +48,19 @@ class DailyClose(StreamingJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         day = F.unix_date("obs_date")
         in_time = batch.where(day >= F.col("first_open_day"))
-        tallies = self.open_days.received_by(batch_id).unionByName(rollups.tally_readings(in_time))
+        carried = self.open_days.received_by(batch_id)
 
-        first_open_day = batch.agg(F.max("first_open_day")).first()[0]
+        newest = F.max("first_open_day").alias("first_open_day")
+        stations = checkpoint(batch.groupBy(STATION).agg(newest, F.count("*").alias("n_readings")))
+        first_open_day, n_readings = stations.agg(newest, F.sum("n_readings")).first()
         if first_open_day is not None:
-            closed = tallies.where(day < first_open_day)
-            self.daily.insert_if_absent(reports.daily_stats_from_tallies(closed, self.rules))
-            tallies = tallies.where(day >= first_open_day)
-        self.open_days.hand_on(tallies, batch_id)
+            # Only what is carried on is worth tallying; the rest goes straight to its day's task.
+            closed = carried.unionByName(rollups.as_tallies(in_time)).where(day < first_open_day)
+            dense, n_rows = dense_among(stations, "n_readings"), n_readings + carried.count()
+            days = reports.daily_stats_from_tallies(closed, self.rules, dense, n_rows)
+            self.daily.insert_if_absent(days)
+            carried, in_time = (rows.where(day >= first_open_day) for rows in (carried, in_time))
+        self.open_days.hand_on(carried.unionByName(rollups.tally_readings(in_time)), batch_id)
 
     def read(self) -> DataFrame:
         return self.daily.read()

@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.catalog import sql_definition
+from skyledger.operators.joins import HOT_KEY_ROWS_SETTING
 from skyledger.plans import monthly_jobs
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.store import ReportStore
+from skyledger.sources.tables import Table
 from skyledger.streaming import queries
 from skyledger.streaming.current_conditions import CurrentConditions
 from skyledger.streaming.daily_close import DailyClose
@@ -22,7 +25,17 @@ from skyledger.streaming.monthly_refresh import ForeignStoreError, MonthlyRefres
 from skyledger.streaming.regional_window import RegionalWindow
 from skyledger.streaming.silent_stations import SilentStations
 from skyledger.streaming.threshold_alerts import ThresholdAlerts
-from tests.builders import at, frame, many_readings, plan_of, reading, tuples, typed, written_frames
+from tests.builders import (
+    at,
+    frame,
+    many_readings,
+    plan_of,
+    reading,
+    settings,
+    tuples,
+    typed,
+    written_frames,
+)
 from tests.comparison import assert_same_rows, run_sql
 
 # Each job's query, its static tables, and whether its feed must be ordered by arrival.
@@ -197,3 +210,15 @@ def test_board_sorts_only_the_readings_that_can_be_on_it(spark, tmp_path):
         (1, 33, None, 2),
         (2, None, None, None),
     ]
+
+
+@pytest.mark.parametrize("hot_rows", [5, 1000])
+def test_closing_days_are_not_tallied_first(spark, tmp_path, hot_rows):
+    job = DailyClose(spark, str(tmp_path))
+    rows = [row | {"received_at": at(row["ts"])} for row in many_readings(1)]
+    spy = patch.object(Table, "insert_if_absent", autospec=True, side_effect=Table.insert_if_absent)
+    with settings(spark, {HOT_KEY_ROWS_SETTING: hot_rows}), spy as insert:
+        for batch_id, batch in enumerate([rows[:9], rows[9:]]):
+            job.write_batch(job.prepare(frame(spark, batch, schemas.RAW_READINGS)), batch_id)
+    assert "ENSURE_REQUIREMENTS" not in plan_of(insert.call_args.args[1])
+    assert tuples(job.read(), "day", "temp_med") == [(day, day + 12) for day in range(10, 18)]

@@ -5,11 +5,13 @@ Ingest and import rebuild their tables from the whole source, so a repeated run
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.functions import clock
 from skyledger.operators.joins import join_lookup
+from skyledger.operators.partitioning import tasks_for
 from skyledger.operators.series import running_before
 from skyledger.schemas import LONG, MEASURES, STATION
 from skyledger.session import shuffle_partitions
@@ -21,6 +23,9 @@ from skyledger.workspace import checkpoint
 ARCHIVE_READINGS = schemas.extend(schemas.READINGS, archive_id=LONG)
 # Spark numbers output files with five digits; beyond that, name order is not task order.
 MOST_EXPORT_FILES = 100_000
+_STRETCH_MICROS = 600 * clock.MICROS_PER_SECOND
+# A stretch of time stays in one file unless it would fill more than this share of it.
+_MOST_OF_A_FILE = 1 / 32
 
 
 class UnreadableTimeError(ValueError):
@@ -67,33 +72,55 @@ def import_station_archives(
 def export_by_time(readings: DataFrame, target: str) -> DataFrame:
     """Write all readings to a new folder whose files, in name order, give ascending time.
 
-    Returns them as read back. ``time_rank`` is 1 plus the number of strictly earlier readings. It
-    also says which file a row belongs in, so the files are of equal size without any sampling.
+    Returns them as read back. ``time_rank`` is 1 plus the number of strictly earlier readings.
+    Counts per short stretch of time give the rank at which each begins, and so its file: the files
+    are of about equal size without any sampling, and the readings are shuffled only once.
     """
-    spark = readings.sparkSession
-    ranks, n_rows = _time_ranks(readings)
-    n_files = min(shuffle_partitions(spark), MOST_EXPORT_FILES)
+    spark, micros = readings.sparkSession, clock.to_micros(F.col("ts"))
+    stretch = clock.from_micros(micros - F.pmod(micros, F.lit(_STRETCH_MICROS)))
+    rows = readings.select(STATION, "ts", *MEASURES, stretch.alias("stretch"))
+    sizes = _stretch_sizes(rows)
+    n_rows = sizes.agg(F.sum("size")).first()[0] or 0
+    n_files = min(max(shuffle_partitions(spark), tasks_for(spark, n_rows)), MOST_EXPORT_FILES)
+    file_rows = n_rows // n_files + 1
+
+    crowded = sizes.where((F.col("size") > file_rows * _MOST_OF_A_FILE) & ~F.col("tied"))
+    if not crowded.isEmpty():
+        marked = join_lookup(rows, crowded, ["stretch"], spread_by="ts", how="left")
+        finer = F.when(F.isnull("size"), F.col("stretch")).otherwise(F.col("ts"))
+        rows = marked.withColumn("stretch", finer).select(*rows.columns)
+        sizes = _stretch_sizes(rows)
+
     # Clocks that fall back put a great many rows on one time; their input split spreads them.
-    rows = readings.select(STATION, "ts", *MEASURES).withColumn("split", F.spark_partition_id())
-    position = F.col("time_rank") - 1 + F.pmod(F.xxhash64("split"), F.col("n_tied"))
+    rows = rows.withColumn("split", F.spark_partition_id())
+    among_tied = F.when(F.col("tied"), F.pmod(F.xxhash64("split"), F.col("size"))).otherwise(0)
+    in_stretch = F.rank().over(Window.partitionBy("file", "n_earlier").orderBy("ts"))
     export = (
-        join_lookup(rows, ranks, ["ts"], spread_by="split")
-        .repartitionById(n_files, (position / (n_rows // n_files + 1)).cast("int"))
+        join_lookup(rows, _with_earlier(sizes), ["stretch"], spread_by="split")
+        .withColumn("file", ((F.col("n_earlier") + among_tied) / file_rows).cast("int"))
+        .repartitionById(n_files, "file")
+        .withColumn("time_rank", F.col("n_earlier") + in_stretch)
+        .sortWithinPartitions("file", "n_earlier", "ts")
         .select("time_rank", STATION, "ts", *MEASURES)
-        .sortWithinPartitions("ts")
     )
     export.write.parquet(target)
     return spark.read.schema(export.schema).parquet(target)
 
 
-def _time_ranks(readings: DataFrame) -> tuple[DataFrame, int]:
-    """Each time's ``time_rank`` and ``n_tied`` readings, and the number of all readings."""
-    per_time = readings.groupBy("year", "ts").agg(F.count("*").alias("n_tied"))
-    in_year = checkpoint(running_before(per_time, ["year"], "ts", F.sum, "n_tied"))
-    sizes = dict(sorted(in_year.groupBy("year").sum("n_tied").collect()))
-    *earlier, n_rows = accumulate(sizes.values(), initial=0)
+def _stretch_sizes(rows: DataFrame) -> DataFrame:
+    """Each stretch's ``size`` in readings, and whether they are all ``tied`` at one time."""
+    tied = (F.min("ts") == F.max("ts")).alias("tied")
+    return checkpoint(rows.groupBy("stretch").agg(F.count("*").alias("size"), tied))
+
+
+def _with_earlier(sizes: DataFrame) -> DataFrame:
+    """Add ``n_earlier``, the number of readings in all earlier stretches."""
+    dated = sizes.withColumn("year", F.year("stretch"))
+    in_year = checkpoint(running_before(dated, ["year"], "stretch", F.sum, "size"))
+    years = dict(sorted(in_year.groupBy("year").sum("size").collect()))
+    *earlier, _ = accumulate(years.values(), initial=0)
     before_year = F.map_from_arrays(
-        F.lit(list(sizes)).cast("array<int>"), F.lit(earlier).cast("array<long>")
+        F.lit(list(years)).cast("array<int>"), F.lit(earlier).cast("array<long>")
     )
-    rank = before_year[F.col("year")] + F.coalesce("before", F.lit(0)) + 1
-    return in_year.select("ts", "n_tied", rank.alias("time_rank")), n_rows
+    n_earlier = before_year[F.col("year")] + F.zeroifnull("before")
+    return in_year.select(*sizes.columns, n_earlier.alias("n_earlier"))

@@ -9,12 +9,13 @@ import pytest
 
 from skyledger import schemas
 from skyledger.catalog import with_shared_views
+from skyledger.operators.joins import BROADCAST_ROWS_SETTING
 from skyledger.plans import queries, reports, transfer
 from skyledger.sources.archives import LOGGER_MEASURES, read_archive_files
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.readings import scan_readings
 from tests.awkward import write_dataset
-from tests.builders import at, frame, reading, tuples
+from tests.builders import at, frame, reading, settings, tuples, typed, written_frames
 from tests.comparison import assert_same_rows, run_sql
 
 COLUMNS = ("timestamp", *LOGGER_MEASURES)
@@ -60,6 +61,20 @@ def test_exported_files_in_name_order_give_ascending_time(spark, datasets, tmp_p
     assert times == [time for (time,) in tuples(readings, "ts")]
 
 
+def test_export_shuffles_readings_once_though_their_times_are_too_many_to_broadcast(
+    spark, tmp_path
+):
+    times = [f"2024-01-{d} {h}:0{m}" for d in range(10, 30) for h in range(10, 24) for m in "0123"]
+    times = sorted(times + ["2000-01-01 00:00"] * 400 + ["2000-01-01 00:01", "1969-12-31 23:59"])
+    readings = typed(spark, map(reading, times))
+    with settings(spark, {BROADCAST_ROWS_SETTING: 500}), written_frames() as written:
+        export = transfer.export_by_time(readings, str(tmp_path / "export"))
+    assert written[0][1].count(" Exchange ") == 1
+    assert tuples(export, "ts", "time_rank") == [(at(x), times.index(x) + 1) for x in times]
+    parts = [pq.read_table(file)["ts"] for file in sorted(tmp_path.glob("export/*.parquet"))]
+    assert [time for part in parts for time in part.to_pylist()] == [*map(at, times)]
+
+
 def logger_file(path: Path, rows, columns=COLUMNS, table="weather_data", script="") -> bytes:
     with closing(sqlite3.connect(path)) as database:
         database.executescript(f"CREATE TABLE {table} ({', '.join(columns)}); {script}")

@@ -174,11 +174,27 @@ def count_days(days: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
     Days that carry ``sunshine_hours`` have them added up as well.
     """
+    return _count_days(days.withColumn("year_month", periods.month_key(F.col("obs_date"))), rules)
+
+
+def summarise_months(digest: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """:func:`count_days` of a digest, with the exact median as ``temp_med``.
+
+    Months are finished in the tasks that built their digest, so it is neither written nor shuffled.
+    """
+    is_value, n_temp = F.isnotnull("temp_c"), F.col("n_temp")
+    counts = {"weight": F.when(is_value, n_temp), "n_temp": F.when(~is_value, n_temp)}
+    marked = mark_upper_half(digest.withColumns(counts), STATION_MONTH, "temp_c", "weight")
+    return _count_days(marked, rules, marked_median().alias("temp_med"))
+
+
+def _count_days(days: DataFrame, rules: Rules, *extra: Column) -> DataFrame:
+    """Rows without an ``obs_date`` count as no day."""
     by_max = measures.classify_tmax(F.col("temp_max"), rules)
     by_min = measures.classify_tmin(F.col("temp_min"), rules)
     counted = F.col("counted")
     counts = {
-        "observed_days": F.count("*"),
+        "observed_days": F.count("obs_date"),
         "desert_days": F.count_if(by_max == "desert"),
         "hot_days": F.count_if(by_max == "hot"),
         "tropical_nights": F.count_if(by_min == "tropical"),
@@ -191,13 +207,9 @@ def count_days(days: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     if "sunshine_hours" in days.columns:
         counts["sunshine_hours"] = F.sum(F.when(counted, F.col("sunshine_hours")).otherwise(0))
 
-    keyed = days.withColumns(
-        {
-            "year_month": periods.month_key(F.col("obs_date")),
-            "counted": _fits_newest_month() if rules.legacy else F.lit(True),
-        }
-    )
-    return merge_summaries(keyed, STATION_MONTH, [agg.alias(name) for name, agg in counts.items()])
+    marked = days.withColumn("counted", _fits_newest_month() if rules.legacy else F.lit(True))
+    named = [count.alias(name) for name, count in counts.items()]
+    return merge_summaries(marked, STATION_MONTH, [*named, *extra])
 
 
 def _fits_newest_month() -> Column:

@@ -54,9 +54,10 @@ def catch_up_monthly(
     plan = checkpoint(_with_action(census, rules, repair_late, first_run=kept.isEmpty()))
 
     if not plan.where("due").isEmpty():
-        scratch = Scratch("digest")
-        digest = scratch.write(rollups.final_digest(_due_readings(source, plan), rules))
-        store.upsert_statistics(reports.monthly_statistics(digest, rules))
+        scratch = Scratch("months")
+        digest = rollups.final_digest(_due_readings(source, plan), rules)
+        summaries = scratch.write(rollups.summarise_months(digest, rules))
+        store.upsert_statistics(reports.monthly_statistics(summaries))
         scratch.drop(store.spark)
     # The census vouches for the figures, and the calendar makes months final: so in this order.
     _keep_census(plan, kept, store.census, _hash_of(rules))

@@ -24,15 +24,16 @@ def refresh_monthly(readings: DataFrame, store: ReportStore, rules: Rules = DEFA
     measures are read for those alone. Raw files are scanned once; their final months only show the
     calendar that they exist, so they are stripped to the key and collapse before the shuffle.
     """
-    stored, scratch = checkpoint(store.calendar.read()), Scratch("digest")
+    stored, scratch = checkpoint(store.calendar.read()), Scratch("months")
     checkpoints = months.report_checkpoint(stored)
     if is_stored_by_month(readings):
         observed = scratch.write(months.due_census(readings, checkpoints))
-        digest = scratch.write(_digest_due(pruning.prune(readings, observed), checkpoints, rules))
+        nearby = pruning.prune(readings, observed)
+        summaries = scratch.write(_summarise_due(nearby, checkpoints, rules))
     else:
-        observed = digest = scratch.write(_digest_due(readings, checkpoints, rules))
+        observed = summaries = scratch.write(_summarise_due(readings, checkpoints, rules))
     calendar = changed_rows(reports.report_dates(observed), stored)
-    store.upsert_months(reports.monthly_statistics(digest, rules), calendar)
+    store.upsert_months(reports.monthly_statistics(summaries), calendar)
     scratch.drop(store.spark)
 
 
@@ -94,8 +95,9 @@ def refresh_plan(
     )
 
 
-def _digest_due(readings: DataFrame, checkpoints: DataFrame, rules: Rules) -> DataFrame:
+def _summarise_due(readings: DataFrame, checkpoints: DataFrame, rules: Rules) -> DataFrame:
     due = months.is_since_checkpoint(inclusive=not rules.legacy)
     details = [F.when(due, F.col(name)).alias(name) for name in ("obs_date", "hour", *MEASURES)]
     placed = months.with_checkpoint_start(readings, checkpoints)
-    return rollups.final_digest(placed.select(*STATION_MONTH, *details), rules)
+    digest = rollups.final_digest(placed.select(*STATION_MONTH, *details), rules)
+    return rollups.summarise_months(digest, rules)

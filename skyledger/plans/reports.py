@@ -72,9 +72,8 @@ def temp_stats_monthly(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     """Extremes, exact median and mean of each month's readings, and its counts of climate days."""
     unread = {name: F.lit(None).cast("double") for name in schemas.MEASURES if name != "temp_c"}
     digest = rollups.digest_months(readings.withColumns(unread), rules)
-    digest = written_table(digest.drop(*rollups.HOURLY_LIGHT), "digest")
-    counts = rollups.count_days(rollups.days_of(digest), rules)
-    return _as_report(_with_averages(counts, digest), schemas.TEMP_MONTHLY.names)
+    summaries = rollups.summarise_months(digest.drop(*rollups.HOURLY_LIGHT), rules)
+    return _as_report(_with_mean(written_table(summaries, "months")), schemas.TEMP_MONTHLY.names)
 
 
 def rain_stats_monthly(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -98,10 +97,9 @@ def months_from_days(days: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     return rollups.count_days(rollups.with_sunshine(days, rules), rules)
 
 
-def monthly_statistics(digest: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """All three monthly reports, from a stored ``digest_months`` or ``final_digest``."""
-    counts = months_from_days(rollups.days_of(digest), rules)
-    return _as_report(_with_averages(counts, digest), MONTHLY_STATISTICS)
+def monthly_statistics(summaries: DataFrame) -> DataFrame:
+    """All three monthly reports, from the rows of ``summarise_months`` that cover any day."""
+    return _as_report(_with_mean(summaries.where("observed_days > 0")), MONTHLY_STATISTICS)
 
 
 def monthly_data(readings: DataFrame) -> DataFrame:
@@ -118,13 +116,9 @@ def monthly_data(readings: DataFrame) -> DataFrame:
     return _as_report(inventory, schemas.MONTHLY_DATA.names)
 
 
-def _with_averages(summaries: DataFrame, digest: DataFrame) -> DataFrame:
-    """Add the rounded mean and the unrounded median."""
-    values = rollups.values_of(digest, STATION_MONTH)
-    temperatures = rollups.temperature_statistics(values, STATION_MONTH, weight="n_temp")
-    medians = temperatures.select(*STATION_MONTH, "temp_med")
-    rounded = summaries.withColumn("temp_avg", round_half_even(F.col("temp_mean"), 1))
-    return rounded.join(medians, STATION_MONTH, "left")
+def _with_mean(summaries: DataFrame) -> DataFrame:
+    """Add the rounded mean; the median stays unrounded."""
+    return summaries.withColumn("temp_avg", round_half_even(F.col("temp_mean"), 1))
 
 
 def _as_report(rows: DataFrame, columns: list[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators import months, pruning, rollups
 from skyledger.operators.joins import join_lookup
+from skyledger.operators.partitioning import gathered
 from skyledger.plans import reports
 from skyledger.rules import DEFAULT_RULES, Rules
 from skyledger.schemas import STATION_MONTH
@@ -55,7 +56,8 @@ class MonthlyRefresh(StreamingJob):
 
         stored = digests.read(months.list_months(touched)).where(nearby)
         digest = join_lookup(stored, touched, STATION_MONTH, spread_by="temp_c", how="left_semi")
-        statistics = reports.monthly_statistics(digest, self.rules)
+        by_month = gathered(rollups.with_sunshine(digest, self.rules), STATION_MONTH)
+        statistics = reports.monthly_statistics(rollups.summarise_months(by_month, self.rules))
         self.store.upsert_months(statistics, calendar=touched, version=batch_id)
         scratch.drop(self.spark)
 

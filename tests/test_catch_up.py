@@ -195,3 +195,14 @@ def test_digest_is_built_in_tasks_of_bounded_size_and_not_by_the_scan(spark, tmp
     _, map_side = re.split(r"Exchange hashpartitioning.*REPARTITION_BY_NUM", plan)
     assert "Aggregate" not in map_side
     assert tuples(store.sun_monthly.read(), "sunshine_hours") == [(20,)] * 20
+
+
+def test_months_are_finished_in_the_tasks_that_digest_them(spark, tmp_path):
+    feed, store = AllReadings(spark, str(tmp_path)), ReportStore(spark, str(tmp_path))
+    feed.write_batch(frame(spark, many_readings(2), schemas.RAW_READINGS), 0)
+    with written_frames() as written:
+        catch_up_monthly(feed.path, store)
+    assert not [columns for columns, _ in written if "temp_c" in columns]
+    (plan,) = [plan for columns, plan in written if "observed_days" in columns]
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert tuples(store.temp_monthly.read(), "temp_med", "hot_days") == [(26.5, 4)] * 2

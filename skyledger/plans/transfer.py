@@ -17,6 +17,7 @@ from skyledger.schemas import LONG, MEASURES, STATION
 from skyledger.session import shuffle_partitions
 from skyledger.sources.archives import LOGGER_TABLE, unpack_archives
 from skyledger.sources.readings import typed_readings, unreadable_rows
+from skyledger.sources.readings_table import ReadingsTable
 from skyledger.sources.tables import Table
 from skyledger.workspace import checkpoint
 
@@ -42,7 +43,7 @@ def ingest_readings(raw: DataFrame, target: str, strict: bool = False) -> DataFr
     unreadable = unreadable_rows(raw)
     if strict and (example := unreadable.first()):
         raise UnreadableTimeError(f"Station {example.station_id} sent the time {example.ts!r}")
-    table = Table(raw.sparkSession, f"{target}/readings", schemas.READINGS, [STATION, "ts"])
+    table = ReadingsTable(raw.sparkSession, f"{target}/readings", schemas.READINGS, [STATION, "ts"])
     table.replace(typed_readings(raw))
     unreadable.write.mode("overwrite").parquet(f"{target}/readings_quarantine")
     return table.read()

@@ -10,6 +10,7 @@ from skyledger.operators.joins import join_lookup
 from skyledger.operators.partitioning import in_ranges
 from skyledger.schemas import INT, LONG, MEASURE_COLUMNS, MEASURES, STATION, TIME
 from skyledger.sources.readings import typed_readings, unreadable_rows
+from skyledger.sources.readings_table import ReadingsTable
 from skyledger.sources.tables import Table
 from skyledger.streaming.job import StreamingJob
 from skyledger.streaming.state import BY_MONTH_AND_BATCH, with_batch_id
@@ -56,7 +57,9 @@ class AllReadings(_Ingest):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root, "feed_readings")
-        self.readings = Table(spark, self.path, _ALL_READINGS, [STATION, "ts"], BY_MONTH_AND_BATCH)
+        self.readings = ReadingsTable(
+            spark, self.path, _ALL_READINGS, [STATION, "ts"], BY_MONTH_AND_BATCH
+        )
 
     def read(self) -> DataFrame:
         return self.readings.read().drop("batch_id")

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from skyledger import cli, schemas
@@ -206,3 +207,15 @@ def test_months_are_finished_in_the_tasks_that_digest_them(spark, tmp_path):
     (plan,) = [plan for columns, plan in written if "observed_days" in columns]
     assert plan.count("Exchange hashpartitioning") == 1
     assert tuples(store.temp_monthly.read(), "temp_med", "hot_days") == [(26.5, 4)] * 2
+
+
+def test_month_that_one_task_read_is_sorted_by_several(spark, tmp_path):
+    feed, rows = AllReadings(spark, str(tmp_path)), many_readings()[::-1]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        feed.write_batch(frame(spark, rows, schemas.RAW_READINGS).coalesce(1), 0)
+    written = [pq.ParquetFile(file).read() for file in Path(feed.path).rglob("*.parquet")]
+    assert len(written) > 1 and sum(map(len, written)) == len(rows)
+    for file in written:
+        assert file == file.sort_by([("station_id", "ascending"), ("ts", "ascending")])
+        for row in file.to_pylist():
+            assert row["ts"].timetuple()[:4] == (row["year"], row["month"], row["day"], row["hour"])

@@ -16,6 +16,8 @@ TASK_ROWS = 1_500_000
 TASK_ROWS_SETTING = "spark.skyledger.taskRows"
 # About what a reading takes in Parquet. Wider rows only get more tasks.
 _STORED_ROW_BYTES = 5
+# Spark's estimate is beyond this if it knows nothing of the size.
+_MOST_BATCH_BYTES = 2**36
 
 
 def rough_size(rows: DataFrame) -> int:
@@ -23,6 +25,12 @@ def rough_size(rows: DataFrame) -> int:
     return files.input_bytes(rows) // _STORED_ROW_BYTES or rows.count()
 
 
+def batch_size(batch: DataFrame) -> int:
+    """:func:`rough_size` of a stream's batch, which hides its files but still knows their bytes."""
+    n_bytes = int(str(batch._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return n_bytes // _STORED_ROW_BYTES if n_bytes <= _MOST_BATCH_BYTES else batch.count()
+
+
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
     """The fewest tasks among which so many rows should be shared."""
     return max(1, math.ceil(n_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))))

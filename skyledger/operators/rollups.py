@@ -38,7 +38,11 @@ HOURLY_LIGHT = {
     for hour in range(24)
     for total in ("sum", "count")
 }
-DAY_MERGES = SUMMARY_MERGES | dict.fromkeys(HOURLY_LIGHT, F.sum)
+# Most rows of a digest have no light, so there it is packed into two arrays.
+PACKED_LIGHT = {
+    f"lux_{total}s": [HOURLY_LIGHT[f"lux_{total}_{hour}"] for hour in range(24)]
+    for total in ("sum", "count")
+}
 DIGEST_KEY = [*STATION_MONTH, "obs_date", "temp_c"]
 
 
@@ -111,29 +115,50 @@ def summarise_days(
     return summarise(readings, keys, rules, _hourly_light())
 
 
-def digest_months(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """All that the monthly reports need, from one pass. Digests merge by ``DAY_MERGES``.
+def digest_months(
+    readings: DataFrame, rules: Rules = DEFAULT_RULES, n_rows: int | None = None
+) -> DataFrame:
+    """All that the monthly reports need, from one pass. Digests merge by ``DIGEST_MERGES``.
 
-    A month's rows with an ``obs_date`` are those of :func:`summarise_days`. Its rows with a
+    A month's rows with an ``obs_date`` are day summaries with ``PACKED_LIGHT``. Its rows with a
     ``temp_c`` count that value in ``n_temp``, for the median, and are otherwise blank; so a digest
     is best stored by column. Only a reading with a temperature enters both kinds of row.
 
     In memory a digest is larger than its readings, so it is not begun on the map side. The readings
     go to their station-month's task, which holds only the digest of those that stream through it.
+    There are enough tasks for ``n_rows`` readings, which is estimated unless given.
     """
-    by_month = gathered(readings, STATION_MONTH)
+    by_month = gathered(readings, STATION_MONTH, n_rows)
     kinds = F.when(F.isnull("temp_c"), F.lit([True])).otherwise(F.lit([True, False]))
     twice = _as_summaries(by_month, rules).withColumn("by_day", F.explode(kinds))
     by_day, of_days = F.col("by_day"), ["obs_date", "hour", *SUMMARY_MERGES]
     blanks = {name: F.when(by_day, F.col(name)) for name in of_days if name != "n_temp"}
     grains = twice.withColumns({**blanks, "temp_c": F.when(~by_day, F.col("temp_c"))})
-    return merge_summaries(grains, DIGEST_KEY, _hourly_light()).select(*DIGEST_KEY, *DAY_MERGES)
+    light = [
+        F.expr(f"if(obs_date IS NULL, NULL, array({', '.join(totals)})) AS {name}")
+        for name, totals in PACKED_LIGHT.items()
+    ]
+    return merge_summaries(grains, DIGEST_KEY, light).select(*DIGEST_KEY, *DIGEST_MERGES)
+
+
+def _sum_by_hour(name: str) -> Column:
+    sums = ", ".join(f"sum({name}[{hour}])" for hour in range(24))
+    return F.expr(f"if(count({name}) = 0, NULL, array({sums}))")
+
+
+DIGEST_MERGES = SUMMARY_MERGES | dict.fromkeys(PACKED_LIGHT, _sum_by_hour)
 
 
 def final_digest(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """A digest that will not be merged, and so has ``sunshine_hours`` for ``HOURLY_LIGHT``."""
-    sunshine = F.when(F.isnotnull("obs_date"), _sunshine_hours(rules))
-    return digest_months(readings, rules).withColumn("sunshine_hours", sunshine).drop(*HOURLY_LIGHT)
+    """A digest that will not be merged, and so has its light settled."""
+    return settle_light(digest_months(readings, rules), rules)
+
+
+def settle_light(digest: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Replace a digest's ``PACKED_LIGHT`` by each day's ``sunshine_hours``."""
+    means = F.zip_with(*PACKED_LIGHT, lambda total, count: F.try_divide(total, count))
+    sunshine = F.when(F.isnotnull("obs_date"), _sunshine_hours(means, rules))
+    return digest.withColumn("sunshine_hours", sunshine).drop(*PACKED_LIGHT)
 
 
 def values_of(digest: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -159,13 +184,13 @@ def with_sunshine(days: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``sunshine_hours``, by the hourly mean rule, to the rows of :func:`summarise_days`."""
     if "sunshine_hours" in days.columns:
         return days
-    return days.withColumn("sunshine_hours", _sunshine_hours(rules))
+    means = [F.try_divide(f"lux_sum_{hour}", f"lux_count_{hour}") for hour in range(24)]
+    return days.withColumn("sunshine_hours", _sunshine_hours(F.array(*means), rules))
 
 
-def _sunshine_hours(rules: Rules) -> Column:
-    means = [F.try_divide(f"lux_sum_{hour}", f"lux_count_{hour}") for hour in range(24)]
+def _sunshine_hours(lux_means: Column, rules: Rules) -> Column:
     # Spelled out 24 times, the rule would make the generated method too long for the JIT compiler.
-    sunny = F.filter(F.array(*means), lambda mean: measures.flag_sunshine_by_mean(mean, rules) == 1)
+    sunny = F.filter(lux_means, lambda mean: measures.flag_sunshine_by_mean(mean, rules) == 1)
     return F.size(sunny)
 
 

@@ -72,7 +72,7 @@ def temp_stats_monthly(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     """Extremes, exact median and mean of each month's readings, and its counts of climate days."""
     unread = {name: F.lit(None).cast("double") for name in schemas.MEASURES if name != "temp_c"}
     digest = rollups.digest_months(readings.withColumns(unread), rules)
-    summaries = rollups.summarise_months(digest.drop(*rollups.HOURLY_LIGHT), rules)
+    summaries = rollups.summarise_months(digest.drop(*rollups.PACKED_LIGHT), rules)
     return _as_report(_with_mean(written_table(summaries, "months")), schemas.TEMP_MONTHLY.names)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.operators.joins import new_keys
+from skyledger.operators.joins import BROADCAST_ROWS, new_keys
 from skyledger.session import shuffle_partitions
 from skyledger.sources import files, journal
 from skyledger.workspace import checkpoint
@@ -117,6 +117,10 @@ class Table:
             )
         return Incoming(rows, {value: size for value, size, _ in found})
 
+    def counted(self, rows: DataFrame) -> Incoming:
+        """Like :meth:`checked`, for ``rows`` that were grouped by the key and then written."""
+        return Incoming(rows, dict(rows.groupBy(self.partition_by[0]).count().collect()))
+
     def insert_if_absent(self, rows: DataFrame) -> None:
         """Add the rows whose key is new. Stored rows always win."""
         new = self.checked(rows.select(*self.schema.names))
@@ -128,7 +132,9 @@ class Table:
         new = rows if isinstance(rows, Incoming) else self.checked(rows.select(*self.schema.names))
         self._recover()
         if new.partitions:
-            untouched = new_keys(self.read(new.partitions), new.rows, self.key)
+            # Written keys compress so well that Spark would broadcast millions of them.
+            keys = new.rows.hint("merge") if sum(new.sizes.values()) > BROADCAST_ROWS else new.rows
+            untouched = new_keys(self.read(new.partitions), keys, self.key)
             self.replace_partitions(untouched.unionByName(new.rows.select(*self.schema.names)))
 
     def swap(self, outgoing: DataFrame, incoming: DataFrame) -> None:

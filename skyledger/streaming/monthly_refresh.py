@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.operators import months, pruning, rollups
+from skyledger.operators import pruning, rollups
 from skyledger.operators.joins import join_lookup
-from skyledger.operators.partitioning import gathered
+from skyledger.operators.partitioning import batch_size, gathered
 from skyledger.plans import reports
 from skyledger.rules import DEFAULT_RULES, Rules
-from skyledger.schemas import STATION_MONTH
+from skyledger.schemas import MEASURES, STATION_MONTH
 from skyledger.sources import files
 from skyledger.sources.amendments import AmendableTable
 from skyledger.sources.store import ReportStore
@@ -44,21 +44,27 @@ class MonthlyRefresh(StreamingJob):
         own = [files.exists(self.spark, path) for path in (self.digests_path, self.checkpoint_path)]
         if not all(own) and not self.read().isEmpty():
             raise ForeignStoreError(f"{self.root} has monthly reports from another job")
+        kept = own[0] and files.stored_schema(self.spark, self.digests_path)
+        if kept and not set(rollups.DIGEST_MERGES) <= set(kept.names):
+            raise ForeignStoreError(f"{self.root} has older digests; replay into a new folder")
         return super().start(feed, interval)
 
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return super().prepare(feed).select(*STATION_MONTH, "obs_date", "hour", *MEASURES)
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         scratch = Scratch("batch")
-        arrived = scratch.write(rollups.digest_months(batch, self.rules))
+        arrived = scratch.write(rollups.digest_months(batch, self.rules, batch_size(batch)))
         touched = scratch.write(reports.report_dates(arrived))
         nearby, layout = pruning.among_stations(touched), with_batch_id(arrived, batch_id).schema
         digests = AmendableTable(self.spark, self.digests_path, layout, rollups.DIGEST_KEY)
-        accumulate(digests, arrived, rollups.DAY_MERGES, batch_id, nearby)
+        totals = digests.counted(arrived)
+        accumulate(digests, totals, rollups.DIGEST_MERGES, batch_id, nearby)
 
-        stored = digests.read(months.list_months(touched)).where(nearby)
+        stored = rollups.settle_light(digests.read(totals.partitions).where(nearby), self.rules)
         digest = join_lookup(stored, touched, STATION_MONTH, spread_by="temp_c", how="left_semi")
-        by_month = gathered(rollups.with_sunshine(digest, self.rules), STATION_MONTH)
-        statistics = reports.monthly_statistics(rollups.summarise_months(by_month, self.rules))
-        self.store.upsert_months(statistics, calendar=touched, version=batch_id)
+        summaries = rollups.summarise_months(gathered(digest, STATION_MONTH), self.rules)
+        self.store.upsert_months(reports.monthly_statistics(summaries), touched, version=batch_id)
         scratch.drop(self.spark)
 
     def read(self) -> DataFrame:

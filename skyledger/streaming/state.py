@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.operators.joins import existing_keys, new_keys
+from skyledger.operators.partitioning import gathered
 from skyledger.sources import files
 from skyledger.sources.amendments import AmendableTable
+from skyledger.sources.tables import Incoming
 from skyledger.workspace import checkpoint
 
 # A table partitioned like this is appended to by replacing the batch's own partitions, which makes
@@ -24,7 +26,7 @@ def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
 
 def accumulate(
     table: AmendableTable,
-    totals: DataFrame,
+    totals: DataFrame | Incoming,
     merges: Mapping[str, Callable[[str], Column]],
     batch_id: int,
     nearby: Column | None = None,
@@ -33,15 +35,24 @@ def accumulate(
 
     Only the changed rows are written. They note the last ``batch_id`` merged into them, so a
     repeated batch adds nothing. A filter that passes all of the batch's keys, ``nearby``, lets the
-    scan of the stored rows skip others.
+    scan of the stored rows skip others. ``totals`` have one row per key, and those of a partition
+    in which nothing is stored are written as they are.
     """
-    merged, key = [merge(name).alias(name) for name, merge in merges.items()], table.full_key
-    fresh = checkpoint(with_batch_id(totals, batch_id).select(*table.schema.names))
-    stored = table.read(table.partitions_of(fresh))
-    stored = existing_keys(stored if nearby is None else stored.where(nearby), fresh, key)
-    not_yet_merged = new_keys(fresh, stored.where(F.col("batch_id") == batch_id), key)
-    by_key = stored.unionByName(not_yet_merged).groupBy(*key)
-    table.amend(by_key.agg(*merged, F.max("batch_id").alias("batch_id")), batch_id)
+    new = totals if isinstance(totals, Incoming) else table.checked(totals)
+    changed, key = with_batch_id(new.rows, batch_id).select(*table.schema.names), table.full_key
+    stored = table.read(new.partitions)
+    stored = stored if nearby is None else stored.where(nearby)
+    if begun := table.partitions_of(stored):
+        in_begun = F.col(table.partition_by[0]).isin(begun)
+        fresh = changed.where(in_begun)
+        not_yet_merged = new_keys(fresh, stored.where(F.col("batch_id") == batch_id), key)
+        both = existing_keys(stored, fresh, key).unionByName(not_yet_merged)
+        # Spark would shuffle again for a double in the key, so rows meet by its other columns.
+        exact = [name for name, kind in both.select(*key).dtypes if kind != "double"]
+        by_key = gathered(both, exact, 2 * sum(new.sizes[part] for part in begun)).groupBy(*key)
+        merged = [merge(name).alias(name) for name, merge in {**merges, "batch_id": F.max}.items()]
+        changed = changed.where(~in_begun).unionByName(checkpoint(by_key.agg(*merged)))
+    table.amend(Incoming(changed, new.sizes), batch_id)
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.catalog import sql_definition
 from skyledger.operators.joins import HOT_KEY_ROWS_SETTING
+from skyledger.operators.partitioning import batch_size
 from skyledger.plans import monthly_jobs
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.store import ReportStore
@@ -222,3 +223,33 @@ def test_closing_days_are_not_tallied_first(spark, tmp_path, hot_rows):
             job.write_batch(job.prepare(frame(spark, batch, schemas.RAW_READINGS)), batch_id)
     assert "ENSURE_REQUIREMENTS" not in plan_of(insert.call_args.args[1])
     assert tuples(job.read(), "day", "temp_med") == [(day, day + 12) for day in range(10, 18)]
+
+
+def test_hourly_light_is_kept_in_narrow_rows_and_merges_across_batches(spark, tmp_path):
+    job = MonthlyRefresh(spark, str(tmp_path))
+    for batch_id, light in enumerate([{10: 20_000, 11: 0}, {10: 0, 11: 40_000, 12: 20_000}]):
+        rows = [reading(f"2024-01-05 {hour}:00", temp_c=1, lux=lux) for hour, lux in light.items()]
+        job.write_batch(typed(spark, rows), batch_id)
+    assert tuples(job.read(), "sunshine_hours") == [(2,)]
+    digests = spark.read.parquet(job.digests_path)
+    assert len(digests.columns) < 20
+    assert tuples(digests.selectExpr("temp_c", "lux_counts[11]")) == [(None, 2), (1, None)]
+
+
+def test_monthly_stream_refuses_digests_of_another_layout(spark, tmp_path):
+    job = MonthlyRefresh(spark, str(tmp_path))
+    spark.range(1).toDF("lux_sum_0").write.parquet(job.digests_path)
+    with pytest.raises(ForeignStoreError, match="older digests"):
+        deliver(job, [reading("2024-01-06")])
+
+
+def test_batch_is_sized_without_being_read(spark, tmp_path):
+    job, sizes = MonthlyRefresh(spark, str(tmp_path)), []
+
+    def note_size(batch, batch_id):
+        sizes.append(batch_size(batch.where("assert_true(station_id < 0) IS NULL")))
+
+    job.write_batch = note_size
+    for n_stations in (1, 2000):
+        deliver(job, frame(spark, many_readings(n_stations), schemas.RAW_READINGS).coalesce(1))
+    assert 0 < sizes[0] < sizes[1] < 100_000

@@ -40,14 +40,17 @@ class AmendableTable(Table):
         """Upsert ``rows`` at a cost that follows their number. Versions must never descend.
 
         A version that is used again must bring the same rows. Rows that are many for a partition
-        without amendments are simply upserted.
+        without amendments are simply upserted, and need no journal where nothing is stored yet.
         """
         new = rows if isinstance(rows, Incoming) else self.checked(rows.select(*self.schema.names))
         stored, waiting, versions = self._sizes(new.partitions)
         large = {part for part, n in new.sizes.items() if 2 * (n + waiting[part]) >= stored[part]}
         direct = {part for part in large if not waiting[part]}
-        if direct:
-            self._base.upsert(self._within(new, direct))
+        if vacant := {part for part in direct if not stored[part]}:
+            self._recover()
+            self.put_batch(self._within(new, vacant).rows)
+        if direct - vacant:
+            self._base.upsert(self._within(new, direct - vacant))
         if logged := set(new.partitions) - direct:
             numbered = self._within(new, logged).rows.withColumn("version", F.lit(version))
             self._log.append(numbered.to(self._log.schema))

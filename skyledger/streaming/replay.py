@@ -1,9 +1,12 @@
 """Running a streaming job over stored history, to fill its tables or to try it out."""
 
+import math
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import hour_number
+from skyledger.functions.clock import MICROS_PER_HOUR, from_micros, hour_number
 from skyledger.streaming.job import StreamingJob, reading_feed
 
 
@@ -17,14 +20,15 @@ def replay(
     in service. The job stops after each delivery and resumes from its checkpoint for the next, just
     as it does on a schedule. It can go on with live files in the same inbox afterwards.
     """
-    arrival = hour_number(F.col("received_at"))
-    first, last = raw.agg(F.min(arrival), F.max(arrival)).first()
+    arrival = F.col("received_at")
+    first, last = raw.agg(hour_number(F.min(arrival)), hour_number(F.max(arrival))).first()
     if first is None:
         return job.read()
-    newest_first = raw.select(arrival.alias("hour")).dropna().distinct().orderBy(F.desc("hour"))
-    live = sorted(row.hour for row in newest_first.take(live_hours))
-    span = F.when(~arrival.isin(live), F.floor((arrival - first) * deliveries / (last - first + 1)))
-    for delivery in [*(span == n for n in range(deliveries)), *(arrival == hour for hour in live)]:
-        raw.where(delivery).write.mode("append").parquet(inbox)
+    hours = raw.where(arrival.isNotNull()).select(hour_number(arrival).alias("hour")).distinct()
+    live = sorted(row.hour for row in hours.orderBy(F.desc("hour")).take(live_hours))
+    spans = [first + math.ceil(n * (last - first + 1) / deliveries) for n in range(deliveries)]
+    starts = [*(min([hour, *live]) for hour in spans), *live, last + 1]
+    for start, end in pairwise(from_micros(F.lit(hour * MICROS_PER_HOUR)) for hour in starts):
+        raw.where((arrival >= start) & (arrival < end)).write.mode("append").parquet(inbox)
         job.start(reading_feed(job.spark, inbox)).awaitTermination()
     return job.read()

@@ -12,7 +12,7 @@ from skyledger.sources.readings import typed_readings
 from skyledger.sources.store import ReportStore
 from skyledger.sources.tables import DuplicateKeyError, Table
 from skyledger.streaming.monthly_refresh import MonthlyRefresh
-from tests.builders import frame, month_row, reading, tuples, typed
+from tests.builders import frame, month_row, reading, tuples, typed, written_frames
 
 STORED = {(station, month): 0 for station in range(10) for month in (202401, 202402)}
 
@@ -125,3 +125,12 @@ def test_small_batch_that_is_repeated_counts_once(spark, tmp_path):
     for _ in range(2):
         job.write_batch(typed(spark, [reading("2024-01-05 06:00", 3, temp_c=4)]), 1)
     assert tuples(job.read().where("station_id = 3"), "temp_avg", "temp_med") == [(6, 6)]
+
+
+def test_month_without_stored_rows_is_written_once(spark, table):
+    march = {(station, 202403): 5 for station in range(10)}
+    with written_frames() as written:
+        table.amend(rows_of(spark, march), 0)
+    assert len(written) == 1
+    table.amend(rows_of(spark, march), 0)
+    assert hours_in(table.read()) == STORED | march

@@ -24,6 +24,7 @@ from skyledger.streaming.ingest import AllReadings, DistinctReadings
 from skyledger.streaming.job import reading_feed
 from skyledger.streaming.monthly_refresh import ForeignStoreError, MonthlyRefresh
 from skyledger.streaming.regional_window import RegionalWindow
+from skyledger.streaming.replay import replay
 from skyledger.streaming.silent_stations import SilentStations
 from skyledger.streaming.threshold_alerts import ThresholdAlerts
 from tests.builders import (
@@ -253,3 +254,12 @@ def test_batch_is_sized_without_being_read(spark, tmp_path):
     for n_stations in (1, 2000):
         deliver(job, frame(spark, many_readings(n_stations), schemas.RAW_READINGS).coalesce(1))
     assert 0 < sizes[0] < sizes[1] < 100_000
+
+
+def test_replay_delivers_equal_spans_and_then_the_live_hours(spark, tmp_path):
+    job, batches = AllReadings(spark, str(tmp_path)), []
+    job.write_batch = lambda batch, _: batches.append([n for (n,) in tuples(batch, "station_id")])
+    times = ["00:30", "05:59", "06:00", "07:59", "08:00", "10:59"]
+    rows = [reading(None, n, f"2024-03-10 {time}") for n, time in enumerate(times)]
+    replay(frame(spark, rows, schemas.RAW_READINGS), job, f"{job.root}/inbox", live_hours=2)
+    assert batches == [[0, 1], [2, 3], [4], [5]]

@@ -109,5 +109,11 @@ def _fill_table(database: sqlite3.Connection, table: str, rows: pa.Table) -> Non
     )
     database.execute(f"CREATE TABLE {table} ({declared})")
     in_order = rows.sort_by([(name, "ascending") for name in rows.column_names])
-    values = zip(*[column.to_pylist() for column in in_order.columns])
+    values = zip(*map(_cells, in_order.columns))
     database.executemany(f"INSERT INTO {table} VALUES ({','.join('?' * rows.num_columns)})", values)
+
+
+def _cells(column: pa.ChunkedArray) -> list:
+    """NumPy unpacks far faster. It turns null into NaN, which SQLite stores as null again."""
+    exact = pa.types.is_floating(column.type) or not column.null_count
+    return column.to_numpy().tolist() if exact else column.to_pylist()

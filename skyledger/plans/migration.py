@@ -1,36 +1,47 @@
 """Taking over the report databases of single stations, so that the jobs continue their history.
 
 This is the reverse of :mod:`handover <skyledger.plans.handover>`, and takes files of the same
-layout. Executors only copy the cells out of each file. Spark does the typing and settles repeated
-keys, and the store gets ordinary upserts.
+layout. Executors only copy the cells out of each file: plain numbers as columns, and a table with
+anything else as text. Spark types that and settles repeated keys, and the store gets ordinary
+upserts.
 """
 
 import sqlite3
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType
 
+from skyledger import schemas
 from skyledger.concurrency import together
 from skyledger.functions.measures import nan_to_null
+from skyledger.functions.periods import days_in_month
+from skyledger.operators.partitioning import gathered
 from skyledger.plans.handover import LAYOUTS
-from skyledger.schemas import DOUBLE, LONG, STATION, STRING, struct
+from skyledger.schemas import DOUBLE, INT, LONG, STATION, STRING, struct
+from skyledger.session import shuffle_partitions
 from skyledger.shipping import ship_with_tasks
 from skyledger.sources import files
 from skyledger.sources.databases import BrokenFile, has_table, open_database, require_columns
 from skyledger.sources.store import ReportStore
-from skyledger.sources.tables import Table
+from skyledger.sources.tables import Incoming, Table
 from skyledger.workspace import Scratch, written_table
 
 ship_with_tasks(__name__)
 
+_MONTHLY = (*schemas.CALENDAR, *schemas.TEMP_MONTHLY, *schemas.RAIN_MONTHLY, *schemas.SUN_MONTHLY)
+_NUMBERS = {x.name: DOUBLE if x.dataType == DOUBLE else LONG for x in (*schemas.DAILY, *_MONTHLY)}
 _CELLS = struct(
-    path=STRING, station_id=LONG, reason=STRING, report=STRING, place=LONG, cells=ArrayType(STRING)
+    path=STRING, reason=STRING, report=STRING, place=LONG, cells=ArrayType(STRING), **_NUMBERS
 )
+# So many digits always fit a long.
+_MOST_DIGITS = 18
 _FILE_NAME = r"/(-?\d+)\.[^/]*$"
 
 
@@ -52,28 +63,36 @@ def import_station_reports(folder: str, store: ReportStore) -> DataFrame:
     broken = written_table(_broken_files(copied, folder), "broken-files")
     sound = copied.join(broken, "path", "left_anti")
 
+    def settle(report: str) -> Incoming:
+        table, rows = store.table(report), sound.where(F.col("report") == report)
+        return table.counted(scratch.write(_last_rows(rows, report, table)))
+
     def upsert(report: str) -> None:
-        table = store.table(report)
-        table.upsert(_last_rows(sound.where(F.col("report") == report), report, table))
+        store.table(report).upsert(settle(report))
 
-    together(store.spark, [partial(upsert, name) for name in LAYOUTS if name != "report_dates"])
-    upsert("report_dates")
+    others = [partial(upsert, name) for name in LAYOUTS if name != "report_dates"]
+    calendar, *_ = together(store.spark, [partial(settle, "report_dates"), *others])
+    store.calendar.upsert(calendar)
     scratch.drop(store.spark)
     return broken
 
 
 def _copy_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Each row of each file's reports as text, or else one row with the ``reason`` why not."""
+    """Each row of each file's reports, or else one row with the ``reason`` why not."""
     layout = to_arrow_schema(_CELLS)
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, station, content in zip(*batch.columns):
-                origin = {"path": path.as_py(), STATION: station.as_py()}
-                rows = [origin | row for row in _file_rows(content.as_py())]
-                yield pa.RecordBatch.from_pylist(rows, layout)
-
-    found = spark.read.format("binaryFile").load(folder)
+                for columns in _file_columns(content.as_py()):
+                    size = max(map(len, columns.values()))
+                    columns |= {"path": pa.repeat(path, size), STATION: pa.repeat(station, size)}
+                    filled = [columns.get(x.name) or pa.nulls(size, x.type) for x in layout]
+                    yield pa.record_batch(filled, schema=layout)
+
+    # The files are small, and starting a Python task takes longer than copying a few dozen.
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    found = spark.read.format("binaryFile").load(folder).coalesce(tasks)
     return found.select("path", _named_station(), "content").mapInArrow(copy, _CELLS)
 
 
@@ -81,35 +100,55 @@ def _named_station() -> Column:
     return F.regexp_extract("path", _FILE_NAME, 1).try_cast("long").alias(STATION)
 
 
-def _file_rows(content: bytes) -> list[dict]:
+def _file_columns(content: bytes) -> list[dict[str, pa.Array]]:
     try:
         with open_database(content) as database:
             reports = [report for report in LAYOUTS if has_table(database, report)]
             if not reports:
                 raise BrokenFile("no report table")
-            return [row for report in reports for row in _table_rows(database, report)]
+            return [found for report in reports if (found := _table_columns(database, report))]
     except BrokenFile as error:
-        return [{"reason": str(error)}]
+        return [{"reason": pa.array([str(error)])}]
 
 
-def _table_rows(database: sqlite3.Connection, report: str) -> Iterator[dict]:
+def _table_columns(database: sqlite3.Connection, report: str) -> dict[str, pa.Array]:
     """Without an index, SQLite reads in the order of insertion. Python spells a double exactly."""
-    columns = LAYOUTS[report].columns.values()
-    require_columns(database, report, columns)
-    rows = database.execute(f"SELECT {', '.join(columns)} FROM {report} NOT INDEXED")
-    for place, row in enumerate(rows):
-        cells = [None if value is None else str(value) for value in row]
-        yield {"report": report, "place": place, "cells": cells}
+    ours, theirs = zip(*LAYOUTS[report].columns.items())
+    require_columns(database, report, theirs)
+    rows = database.execute(f"SELECT {', '.join(theirs)} FROM {report} NOT INDEXED").fetchall()
+    if not rows:
+        return {}
+    columns = {name: _plain_numbers(cells, _NUMBERS[name]) for name, cells in zip(ours, zip(*rows))}
+    if any(column is None for column in columns.values()):
+        texts = [[None if value is None else str(value) for value in row] for row in rows]
+        columns = {"cells": pa.array(texts, pa.list_(pa.string()))}
+    places = pa.array(np.arange(len(rows)))
+    return columns | {"report": pa.repeat(report, len(rows)), "place": places}
+
+
+def _plain_numbers(cells: tuple, kind: DataType) -> pa.Array | None:
+    """A column that holds only numbers of its kind or only digits, and None for any other."""
+    held = set(map(type, cells)) - {type(None)}
+    if kind == DOUBLE:
+        return pa.array(np.array(cells, float)) if held <= {int, float} else None
+    if held <= {int}:
+        return pa.array(cells, pa.int64())
+    if held == {str}:
+        texts = pa.array(cells, pa.string())
+        fits = pc.max(pc.binary_length(texts)).as_py() <= _MOST_DIGITS
+        if fits and pc.all(pc.ascii_is_decimal(texts)).as_py():
+            return texts.cast(pa.int64())
+    return None
 
 
 def _broken_files(copied: DataFrame, folder: str) -> DataFrame:
     """Every layout begins with year and month, and goes on with the day or the month's key."""
-    year, month, third = (_number(place, LONG).try_cast("int") for place in range(3))
+    leading = (F.col("year"), F.col("month"), F.coalesce("day", "year_month"))
+    year, month, third = (_number(plain, place, INT) for place, plain in enumerate(leading))
     daily = F.col("report") == "daily_stats"
-    date = F.format_string("%04d-%d-%d", year, month, F.when(daily, third).otherwise(1))
-    key_agrees = daily | (third == year.cast("long") * 100 + month)
-    dated = F.coalesce(year.between(1, 9999) & key_agrees, F.lit(False))
-    undated = ~dated | date.try_cast("date").isNull()
+    key = F.when(year.between(1, 9999) & month.between(1, 12), year * 100 + month)
+    dated = F.when(daily, third.between(1, days_in_month(key))).otherwise(third == key)
+    undated = ~F.coalesce(dated, F.lit(False))
     reason = F.coalesce(
         F.when(F.isnull(STATION), "name is no station"),
         "reason",
@@ -117,7 +156,9 @@ def _broken_files(copied: DataFrame, folder: str) -> DataFrame:
     )
     # Spark's file source passes over files without any bytes.
     spark = copied.sparkSession
-    blank = spark.createDataFrame(zip(files.empty_files(spark, folder)), struct(path=STRING))
+    filled = {row.path for row in copied.select("path").distinct().collect()}
+    empty = pa.array(files.empty_files(spark, folder, filled), pa.string())
+    blank = spark.createDataFrame(pa.table({"path": empty}))
     return (
         copied.select("path", STATION, reason.alias("reason"))
         .where(F.isnotnull("reason"))
@@ -129,14 +170,16 @@ def _broken_files(copied: DataFrame, folder: str) -> DataFrame:
 
 def _last_rows(copied: DataFrame, report: str, table: Table) -> DataFrame:
     fields = [table.schema[name] for name in LAYOUTS[report].columns]
-    typed = copied.withColumns({x.name: _number(n, x.dataType) for n, x in enumerate(fields)})
-    last = F.max_by(F.struct(*table.schema.names), F.struct("path", "place"))
-    keyed = typed.withColumn("year_month", F.try_add(F.try_multiply("year", F.lit(100)), "month"))
-    return keyed.groupBy(*table.key).agg(last.alias("row")).select("row.*")
+    numbers = {x.name: _number(F.col(x.name), n, x.dataType) for n, x in enumerate(fields)}
+    month_key = F.try_add(F.try_multiply("year", F.lit(100)), "month")
+    keyed = copied.withColumns(numbers).withColumn("year_month", month_key)
+    last_first = Window.partitionBy(*table.key).orderBy(F.desc("path"), F.desc("place"))
+    aged = gathered(keyed, [STATION]).withColumn("age", F.row_number().over(last_first))
+    return aged.where("age = 1").select(*table.schema.names)
 
 
-def _number(place: int, kind: DataType) -> Column:
+def _number(plain: Column, place: int, kind: DataType) -> Column:
     text = F.get("cells", place)
     if kind == DOUBLE:
-        return nan_to_null(text.try_cast(kind))
-    return F.regexp_replace(text, r"\.0*\s*$", "").try_cast(kind)
+        return nan_to_null(F.coalesce(plain, text.try_cast(kind)))
+    return F.coalesce(plain, F.regexp_replace(text, r"\.0*\s*$", "").try_cast(LONG)).try_cast(kind)

@@ -1,7 +1,7 @@
 """Parquet reads with declared schemas, and the few file-system calls that Spark's API lacks."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.errors import AnalysisException
@@ -57,12 +57,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def empty_files(spark: SparkSession, folder: str) -> list[str]:
-    """The files directly inside ``folder`` that have no bytes, but for hidden ones."""
+def empty_files(spark: SparkSession, folder: str, filled: Container[str] = ()) -> list[str]:
+    """The files directly inside ``folder`` that have no bytes, but for hidden ones.
+
+    Each look at a file is a call into the JVM, which the paths known to be ``filled`` are spared.
+    """
     file_system, location = _resolve(spark, folder)
     children = file_system.listStatus(location)
-    paths = [child.getPath() for child in children if not child.getLen() and child.isFile()]
-    return [path.toString() for path in paths if not path.getName().startswith(("_", "."))]
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(children)
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return [
+        path
+        for place, path in enumerate(listing.split("\0"))
+        if path and path not in filled and not path.rpartition("/")[2].startswith(("_", "."))
+        if not children[place].getLen() and children[place].isFile()
+    ]
 
 
 def input_bytes(rows: DataFrame) -> int:

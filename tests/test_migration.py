@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from skyledger import cli, schemas
-from skyledger.plans import monthly_jobs
+from skyledger.plans import migration, monthly_jobs
 from skyledger.plans.handover import LAYOUTS
 from skyledger.plans.migration import import_station_reports
 from skyledger.sources.store import ReportStore
@@ -99,3 +99,16 @@ def test_monthly_job_continues_from_the_migrated_checkpoint(spark, uploads, stor
     monthly_jobs.refresh_monthly(typed(spark, [reading(date, temp_c=2) for date in dates]), store)
     maxima = tuples(store.temp_monthly.read(), "year_month", "temp_max")
     assert maxima == [(202312, 31), (202401, 2), (202402, 2)]
+
+
+def test_plain_numbers_are_not_spelled_out_and_the_last_file_wins(spark, uploads, store):
+    plain = [("2024", "01", 202401, 0.1 + 0.2, 2**62 + 1), ("2024", "02", 202402, None, None)]
+    other = [(2024, 1, 202401, 1, "9" * 19), (2024, 3, 202403, 2, "9" * 19)]
+    write_database(uploads / "1.b.db", rain_stats_monthly=plain, daily_stats=[])
+    write_database(uploads / "1.a.db", rain_stats_monthly=other)
+    assert migration._copy_cells(spark, str(uploads)).where("cells IS NULL").count() == len(plain)
+    assert import_station_reports(str(uploads), store).isEmpty()
+    assert tuples(store.rain_monthly.read(), "year_month", "rain_total", "rainy_days") == [
+        *[row[2:] for row in plain],
+        (202403, 2, None),
+    ]

@@ -50,6 +50,20 @@ def restrict_to(readings: DataFrame, wanted: DataFrame, key: Sequence[str]) -> D
     return join_lookup(nearby, wanted, key, spread_by="ts", how="left_semi")
 
 
+def with_month_mark(readings: DataFrame, listed: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name``: whether a reading's station-month is among the ``listed`` ones.
+
+    A row of the lookup holds 64 months of a station as bits. It can therefore be broadcast, and the
+    readings need no shuffle, long after the station-months themselves have become too many.
+    """
+    number, key = periods.month_number(F.col("year_month")), [STATION, "_era"]
+    era, bit = F.shiftright(number, 6), F.call_function("shiftleft", F.expr("1L"), number % 64)
+    lookup = listed.withColumn("_era", era).groupBy(*key).agg(F.bit_or(bit).alias("_months"))
+    joined = join_lookup(readings.withColumn("_era", era), lookup, key, spread_by="ts", how="left")
+    mark = F.zeroifnull("_months").bitwiseAND(bit) != 0
+    return joined.select(*readings.columns, mark.alias(name))
+
+
 def report_checkpoint(calendar: DataFrame) -> DataFrame:
     """Each station's newest calendar month, from which the monthly job resumes, and its start.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions.periods import last_finished_month
 from skyledger.operators import months, pruning, rollups
-from skyledger.operators.joins import changed_rows, join_lookup
+from skyledger.operators.joins import changed_rows
 from skyledger.plans import reports
 from skyledger.rules import DEFAULT_RULES, Rules
 from skyledger.schemas import DAILY_KEY, STATION, STATION_MONTH
@@ -117,9 +117,10 @@ def _refuse_unfit(source: str, store: ReportStore, rules: Rules) -> None:
 
 def _due_readings(source: str, plan: DataFrame) -> DataFrame:
     """The files are listed after the census, so that it vouches for none that was not seen."""
-    nearby = pruning.prune(scan_readings(plan.sparkSession, source), plan)
-    due = plan.where("due").select(*STATION_MONTH)
-    return join_lookup(nearby, due, STATION_MONTH, spread_by="ts", how="left_semi")
+    # Without nulls to allow for, the test of station ranges is short enough for the JIT compiler.
+    named = scan_readings(plan.sparkSession, source).where(F.isnotnull(STATION))
+    nearby = pruning.prune(named, plan)
+    return months.with_month_mark(nearby, plan.where("due"), "due").where("due").drop("due")
 
 
 def _differing_days(days: DataFrame, stored: DataFrame, action_if_stored: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """The feed as a typed table, with or without re-sent copies."""
 
 from abc import abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.concurrency import together
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.partitioning import in_ranges
 from skyledger.schemas import INT, LONG, MEASURE_COLUMNS, MEASURES, STATION, TIME
@@ -42,8 +44,9 @@ class _Ingest(StreamingJob):
         return feed
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.put_batch(with_batch_id(unreadable_rows(batch), batch_id))
-        self._store(typed_readings(batch), batch_id)
+        unreadable = with_batch_id(unreadable_rows(batch), batch_id)
+        store = partial(self._store, typed_readings(batch), batch_id)
+        together(self.spark, [store, partial(self.quarantine.put_batch, unreadable)])
 
     @abstractmethod
     def _store(self, readings: DataFrame, batch_id: int) -> None: ...

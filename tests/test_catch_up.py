@@ -13,8 +13,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from skyledger import cli, schemas
+from skyledger.operators.joins import BROADCAST_ROWS_SETTING
 from skyledger.operators.partitioning import TASK_ROWS_SETTING
-from skyledger.plans import drills, monthly_jobs
+from skyledger.plans import catch_up, drills, monthly_jobs
 from skyledger.plans.catch_up import catch_up_monthly
 from skyledger.rules import Rules
 from skyledger.sources import files
@@ -27,6 +28,7 @@ from tests.builders import (
     frame,
     many_readings,
     month_row,
+    plan_of,
     reading,
     settings,
     tuples,
@@ -219,3 +221,16 @@ def test_month_that_one_task_read_is_sorted_by_several(spark, tmp_path):
         assert file == file.sort_by([("station_id", "ascending"), ("ts", "ascending")])
         for row in file.to_pylist():
             assert row["ts"].timetuple()[:4] == (row["year"], row["month"], row["day"], row["hour"])
+
+
+def test_due_readings_are_chosen_without_a_shuffle_though_their_months_are_many(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    keys = [(n, year * 100 + 1 + m) for n in (1, 2) for year in (2018, 2023) for m in range(12)]
+    feed.deliver(0, [(*key, 0) for key in keys])
+    due = sorted(random.Random(1).sample(keys, 30))
+    layout = "station_id long, year_month int, n_readings long, due boolean"
+    plan = spark.createDataFrame([(*key, 1, key in due) for key in keys], layout)
+    with settings(spark, {BROADCAST_ROWS_SETTING: 10}):
+        chosen = catch_up._due_readings(feed.path, plan)
+    assert "hashpartitioning" not in plan_of(chosen)
+    assert tuples(chosen, *schemas.STATION_MONTH) == due

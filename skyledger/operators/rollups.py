@@ -314,7 +314,7 @@ def measure_days(
     Tallying costs a shuffle and hardly shrinks an ordinary station, so it is left out if the
     ``dense`` stations are known.
     """
-    tallies = tally_readings(readings) if dense is None else as_tallies(readings)
+    tallies = tally_readings(readings) if dense is None else as_tallies(readings).drop("n_temp")
     return daily_measures(tallies, rules, dense or (), rough_size(readings))
 
 
@@ -322,19 +322,23 @@ def _merge_pieces(pieces: DataFrame, keys: Sequence[str], rules: Rules, n_rows:
     """Totals per group of tallies, with the median as ``temp_c``.
 
     Totals can be merged again wherever they amount to a tally, or stand alone in their group.
+    Pieces without ``n_temp`` are single readings, which are counted only after the shuffle.
     """
-    temp, lux = F.col("temp_c"), F.col("lux_sum")
+    temp = F.col("temp_c")
     of_tally = {
         "temp_min": temp,
         "temp_max": temp,
         "temp_sum": temp * F.col("n_temp"),
         "sunshine_hours": F.lit(0),
     }
-    hourly_sums = [F.sum(F.when(F.col("hour") == hour, lux)) for hour in range(24)]
+    hourly_sums = [F.expr(f"sum(lux_sum) FILTER (WHERE hour = {hour})") for hour in range(24)]
     sunshine = sum(measures.flag_sunshine_by_sum(total, rules) for total in hourly_sums)
+    by_group = gathered(pieces, keys, n_rows)
+    if "n_temp" not in pieces.columns:
+        by_group = by_group.withColumn("n_temp", temp.isNotNull().cast("long"))
     totals = ("n_temp", "temp_min", "temp_max", "temp_sum", "rain_qty", "lux_sum")
     return (
-        mark_upper_half(gathered(pieces, keys, n_rows), keys, "temp_c", "n_temp")
+        mark_upper_half(by_group, keys, "temp_c", "n_temp")
         .withColumns({name: x for name, x in of_tally.items() if name not in pieces.columns})
         .groupBy(*keys)
         .agg(

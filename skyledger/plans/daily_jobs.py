@@ -18,7 +18,7 @@ from skyledger.schemas import DAILY_KEY, STATION_MONTH
 from skyledger.sources.files import staging_table
 from skyledger.sources.readings import dense_among, is_stored_by_month
 from skyledger.sources.store import ReportStore
-from skyledger.workspace import checkpoint
+from skyledger.workspace import Scratch, checkpoint
 
 
 def close_previous_month(
@@ -69,7 +69,10 @@ def update_daily_stats(
 
     Unlike a rebuild, this keeps the stored days that the readings do not cover.
     """
-    store.daily.upsert(reports.daily_stats(readings, rules, dense))
+    scratch = Scratch("days")
+    days = scratch.write(reports.daily_stats(readings, rules, dense))
+    store.daily.upsert(store.daily.counted(days))
+    scratch.drop(store.spark)
     return store.daily.read()
 
 

@@ -3,10 +3,12 @@
 from collections.abc import Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.concurrency import together
 from skyledger.plans import daily_jobs, reports
 from skyledger.sources.amendments import AmendableTable
 from skyledger.sources.store import ReportStore
@@ -68,11 +70,15 @@ def recover_failed_writes(
     """
     scratch, layout = Scratch("drill"), vars(store.daily)
     fresh = scratch.write(reports.daily_stats(readings, dense=dense))
+
+    def fail_to_replace() -> DataFrame:
+        with suppress(PlannedStop):
+            FailingCopy(**layout).replace(fresh)
+        return written_table(store.daily.read(), "after-failure")
+
+    failed, days = together(store.spark, [fail_to_replace, partial(store.daily.counted, fresh)])
     with suppress(PlannedStop):
-        FailingCopy(**layout).replace(fresh)
-    failed = written_table(store.daily.read(), "after-failure")
-    with suppress(PlannedStop):
-        TornSwap(**layout).upsert(fresh)
+        TornSwap(**layout).upsert(days)
     scratch.drop(store.spark)
 
     recovered = daily_jobs.update_daily_stats(readings, store, dense=dense)

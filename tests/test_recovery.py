@@ -1,12 +1,13 @@
 """What interrupted writes leave on disk, and what the next run makes of it."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from skyledger import cli, schemas
 from skyledger.plans import daily_jobs, drills, reports
-from skyledger.sources import files, journal, leftovers
+from skyledger.sources import files, journal, leftovers, tables
 from skyledger.sources.store import ReportStore
 from tests.builders import day_row, frame, on, reading, tuples, typed
 
@@ -121,3 +122,11 @@ def test_copy_is_a_leftover_only_once_its_table_needs_it_no_more(store, readings
     assert not has_leftovers(f"{store.root}-torn")
     daily_jobs.update_daily_stats(readings, store)
     assert has_leftovers(f"{store.root}-recovered")
+
+
+def test_drill_makes_no_uncompressed_copies_of_the_fresh_days(store, readings, monkeypatch):
+    monkeypatch.setattr(tables, "checkpoint", copied := Mock(wraps=tables.checkpoint))
+    stages = drills.recover_failed_writes(readings, store, dense=[])
+    assert maxima(stages.where("stage = 'failed'")) == STORED
+    assert maxima(stages.where("stage = 'recovered'")) == UPDATED
+    assert (copied.call_count, copies(store)) == (0, [])

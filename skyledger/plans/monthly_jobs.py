@@ -7,6 +7,7 @@ been unfinished, and all later ones. Earlier months are final.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions import periods
 from skyledger.operators import months, pruning, rollups
 from skyledger.operators.joins import changed_rows
 from skyledger.plans import reports
@@ -21,8 +22,8 @@ def refresh_monthly(readings: DataFrame, store: ReportStore, rules: Rules = DEFA
     """Upsert the monthly statistics from each station's checkpoint on, and then the calendar.
 
     Of an ingested table, a pass over the keys gives the calendar and the due station-months, and
-    measures are read for those alone. Raw files are scanned once; their final months only show the
-    calendar that they exist, so they are stripped to the key and collapse before the shuffle.
+    measures are read for those alone. Raw files are scanned once. Their final months only show the
+    calendar that they exist: those it has are dropped in the scan, and others stripped to the key.
     """
     stored, scratch = checkpoint(store.calendar.read()), Scratch("months")
     checkpoints = months.report_checkpoint(stored)
@@ -31,7 +32,9 @@ def refresh_monthly(readings: DataFrame, store: ReportStore, rules: Rules = DEFA
         nearby = pruning.prune(readings, observed)
         summaries = scratch.write(_summarise_due(nearby, checkpoints, rules))
     else:
-        observed = summaries = scratch.write(_summarise_due(readings, checkpoints, rules))
+        marked = months.with_month_mark(readings, _settled_months(stored, checkpoints), "settled")
+        unsettled = marked.where(~F.col("settled"))
+        observed = summaries = scratch.write(_summarise_due(unsettled, checkpoints, rules))
     calendar = changed_rows(reports.report_dates(observed), stored)
     store.upsert_months(reports.monthly_statistics(summaries), calendar)
     scratch.drop(store.spark)
@@ -95,6 +98,14 @@ def refresh_plan(
     )
 
 
+def _settled_months(calendar: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """The final months whose rows in the calendar need no repair."""
+    year, month, key = F.col("year"), F.col("month"), F.col("year_month")
+    real = year.between(1, 9999) & month.between(1, 12) & (year.cast("long") * 100 + month == key)
+    sound = calendar.where(F.when(real, periods.days_in_month(key)) == F.col("days_in_month"))
+    return sound.join(checkpoints, STATION).where(~months.is_due())
+
+
 def _summarise_due(readings: DataFrame, checkpoints: DataFrame, rules: Rules) -> DataFrame:
     due = months.is_since_checkpoint(inclusive=not rules.legacy)
     details = [F.when(due, F.col(name)).alias(name) for name in ("obs_date", "hour", *MEASURES)]

@@ -1,8 +1,11 @@
 """The incremental batch jobs: what they touch, and that repeats and stops do no harm."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from skyledger import schemas
+from skyledger.operators import rollups
 from skyledger.plans import daily_jobs, drills, monthly_jobs, reports
 from skyledger.rules import Rules
 from skyledger.sources.store import ReportStore
@@ -166,3 +169,21 @@ def test_refresh_stores_sunshine_instead_of_each_hours_light(spark, tmp_path):
         monthly_jobs.refresh_monthly(typed(spark, many_readings(2)), store)
     assert not any("lux_sum_10" in columns for columns, _ in written)
     assert tuples(store.sun_monthly.read(), "sunshine_hours") == [(20,), (20,)]
+
+
+def test_final_months_are_shuffled_only_if_the_calendar_needs_them(spark, tmp_path, monkeypatch):
+    store, lengths = ReportStore(spark, str(tmp_path)), {202310: 31, 202311: 31, 202401: 31}
+    rows = [month_row(1, month, days_in_month=n) for month, n in (lengths | {202213: 31}).items()]
+    store.calendar.create(frame(spark, rows, schemas.CALENDAR))
+    observed = ("2023-01", "2023-10", "2023-11", "2023-12", "2024-01")
+    monkeypatch.setattr(rollups, "gathered", gather := Mock(wraps=rollups.gathered))
+    readings = typed(spark, [reading(f"{month}-05", temp_c=3) for month in observed])
+    monthly_jobs.refresh_monthly(readings, store)
+    shuffled = [month for (month,) in tuples(gather.call_args.args[0], "year_month")]
+    assert shuffled == [202301, 202311, 202312, 202401]
+    assert tuples(store.monthly_overview(), "year_month", "days_in_month", "temp_max") == [
+        *[(month, 31, None) for month in (202213, 202301, 202310)],
+        (202311, 30, None),
+        (202312, 31, None),
+        (202401, 31, 3),
+    ]

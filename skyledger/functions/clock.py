@@ -27,13 +27,34 @@ def parse_timestamp(text: Column, strict: bool = False) -> Column:
 
     Unreadable text and impossible dates give null, or fail the job if ``strict``.
     """
-    parsed = F.when(text.rlike(READABLE_TIME), text.try_cast("timestamp_ntz"))
+    well_formed = _is_plainly_spelled(text) | text.rlike(READABLE_TIME)
+    parsed = F.when(well_formed, text.try_cast("timestamp_ntz"))
     if not strict:
         return parsed
     complaint = F.concat(F.lit("Unreadable time: "), F.coalesce(text, F.lit("null")))
     return F.coalesce(parsed, F.raise_error(complaint))
 
 
+def _is_plainly_spelled(text: Column) -> Column:
+    """Whether the text is punctuated as a time with whole seconds, a final Z, or milliseconds.
+
+    Between those marks the cast itself takes only what is readable, so these common spellings are
+    spared the pattern, which costs more than the cast.
+    """
+    size = F.octet_length(text)
+
+    def byte(place: int) -> Column:
+        return F.substring(text.cast("binary"), place, 1)
+
+    def digit(place: int) -> Column:
+        return byte(place).between(b"0", b"9")
+
+    millis = (size == 23) & (byte(20) == b".") & digit(21) & digit(22) & digit(23)
+    ending = (size == 19) | (size == 20) & (byte(20) == b"Z") | millis
+    date = (byte(1) > b"0") & (byte(5) == b"-") & (byte(8) == b"-")
+    return ending & date & (byte(14) == b":") & (byte(17) == b":") & digit(19)
+
+
 def hours(count: int) -> Column:
     """An interval of ``count`` hours."""
     return F.make_dt_interval(hours=F.lit(count))

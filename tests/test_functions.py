@@ -2,6 +2,7 @@
 
 import datetime
 import math
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -116,3 +117,21 @@ def test_distance_across_longitude_180(spark):
     degree = math.radians(geo.EARTH_RADIUS_KM)
     distances = evaluate(spark, from_the_west, [179.5, -179.5, -0.5], DOUBLE)
     assert distances == pytest.approx([0, degree, 180 * degree])
+
+
+def test_common_spellings_skip_the_pattern_and_nothing_else_slips_through(spark, monkeypatch):
+    def by_pattern(text):
+        return F.when(text.rlike(clock.READABLE_TIME), text.try_cast("timestamp_ntz"))
+
+    common = ["1000-11-11 11:11:11", "2024-01-01T01:01:01Z", "2024-11-11 11:11:11.101"]
+    # Corrupted on purpose, in any two places.
+    texts = [
+        text[:i] + a + text[i + 1 : j] + b + text[j + 1 :]
+        for text in common
+        for i, j in combinations(range(len(text)), 2)
+        for a, b in product("01 T:-+.Z\t\x7f", repeat=2)
+    ]
+    parsed = evaluate(spark, clock.parse_timestamp, texts, STRING)
+    assert parsed == evaluate(spark, by_pattern, texts, STRING)
+    monkeypatch.setattr(clock, "READABLE_TIME", "^$")
+    assert None not in evaluate(spark, clock.parse_timestamp, common, STRING)

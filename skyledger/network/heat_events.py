@@ -2,12 +2,12 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import chord_km
 from skyledger.operators import spatial
-from skyledger.operators.components import connected_components
+from skyledger.operators.components import connected_components, contracted
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.series import date_run
 from skyledger.rules import DEFAULT_RULES, Rules
@@ -15,6 +15,13 @@ from skyledger.schemas import STATION, STATION_DAY
 from skyledger.sources.history import stored_days
 from skyledger.workspace import checkpoint
 
+# A cube and date form a *group*, numbered ``day × _DAY + cell``; single numbers join fastest.
+_DAY = 2**31
+# Stands in for a missing date, and is adjacent to no real one.
+_UNDATED = 2**31 + 1
+# Cubes are numbered in so many independent series.
+_SERIES = 256
+
 
 def heat_event_clusters(
     daily: DataFrame, stations: DataFrame, reach_km: float = 50.0, rules: Rules = DEFAULT_RULES
@@ -26,28 +33,32 @@ def heat_event_clusters(
     cubes are then linked, and the events are the connected components of those links.
     """
     side_km = 0.999 * chord_km(reach_km) / math.sqrt(3)
-    cell_day = F.struct(spatial.cell_of(side_km).alias("cell"), "obs_date")
+    placed = spatial.located_stations(stations).withColumn("cube", spatial.cell_of(side_km))
+    cells = checkpoint(_numbered_cubes(placed))
+    group = F.coalesce(F.unix_date("obs_date"), F.lit(_UNDATED)) * _DAY + F.col("cell")
     hot_days = checkpoint(
         stored_days(daily)
         .where(F.col("temp_max") >= rules.hot_day)
-        .join(spatial.located_stations(stations), STATION)
-        .select(*STATION_DAY, "temp_max", *spatial.AXES, cell_day.alias("group"))
+        .join(placed.join(cells, "cube"), STATION)
+        .select(*STATION_DAY, "temp_max", *spatial.AXES, "cell", group.alias("group"))
     )
     cell_days = checkpoint(_cell_days(hot_days))
 
     spells = cell_days.select("group", "spell")
     links = (
-        spatial.groups_within_reach(hot_days, _nearby(cell_days, side_km), reach_km)
+        spatial.groups_within_reach(hot_days, _nearby(cell_days, cells, side_km), reach_km)
         .join(spells.toDF("group_a", "a"), "group_a")
         .join(spells.toDF("group_b", "b"), "group_b")
         .select("a", "b")
         .distinct()
     )
-    components = connected_components(checkpoint(links)).withColumnRenamed("node", "spell")
+    stars = checkpoint(contracted(checkpoint(links)))
+    components = connected_components(stars).withColumnRenamed("node", "spell")
     labelled = cell_days.join(components, "spell", "left").withColumn(
         "event", F.coalesce("component", "spell")
     )
     events = labelled.groupBy("event").agg(
+        F.min(F.struct("obs_date", STATION)).alias("first"),
         F.max("obs_date").alias("event_end"),
         F.sum("n_hot").alias("event_size"),
         F.max("peak").alias("event_peak"),
@@ -56,45 +67,47 @@ def heat_event_clusters(
     members = join_lookup(hot_days, labelled.select("group", "event"), ["group"], spread_by=STATION)
     return join_lookup(members, events, ["event"], spread_by=STATION).select(
         *STATION_DAY,
-        F.col("event.obs_date").alias("event_start"),
-        F.col("event.station_id").alias("event_station_id"),
+        F.col("first.obs_date").alias("event_start"),
+        F.col("first.station_id").alias("event_station_id"),
         "event_end",
         "event_size",
         "event_peak",
     )
 
 
+def _numbered_cubes(placed: DataFrame) -> DataFrame:
+    """Each ``cube`` that holds a station, with a small number of its own as ``cell``."""
+    series = F.pmod(F.xxhash64("cube"), F.lit(_SERIES))
+    place = F.row_number().over(Window.partitionBy(series).orderBy("cube"))
+    return placed.select("cube").distinct().withColumn("cell", place * _SERIES + series)
+
+
 def _cell_days(hot_days: DataFrame) -> DataFrame:
-    """One row per cube and date. A spell is named, like an event, by its first hot day."""
-    in_spell = Window.partitionBy("cell", "run")
+    """One row per cube and date. A spell is named by its first group."""
     return (
-        hot_days.groupBy("group")
+        hot_days.groupBy("group", "cell", "obs_date")
         .agg(
             F.min(STATION).alias(STATION),
             F.count("*").alias("n_hot"),
             F.max("temp_max").alias("peak"),
         )
-        .select("*", "group.*")
         .withColumn("run", date_run(["cell"]))
-        .withColumn("spell", F.min(F.struct("obs_date", STATION)).over(in_spell))
+        .withColumn("spell", F.min("group").over(Window.partitionBy("cell", "run")))
     )
 
 
-def _nearby(cell_days: DataFrame, side_km: float) -> DataFrame:
-    """Each cube's dates, paired with the same and adjacent dates of the cubes up to two away."""
-    cells = cell_days.select("cell").distinct()
-    centres = {axis: (F.col("cell")[axis] + 0.5) * side_km for axis in spatial.AXES}
+def _nearby(cell_days: DataFrame, cells: DataFrame, side_km: float) -> DataFrame:
+    """Each cube's dates, paired with the same and adjacent hot dates of cubes up to two away."""
+    centres = {axis: (F.col("cube")[axis] + 0.5) * side_km for axis in spatial.AXES}
     neighbours = (
-        spatial.with_cells_around(cells.withColumns(centres), 2 * side_km, side_km, "neighbour")
+        spatial.with_cells_around(cells.withColumns(centres), 2 * side_km, side_km, "around")
+        .join(cells.toDF("around", "neighbour"), "around")
         .where(F.col("cell") < F.col("neighbour"))
-        .join(cells.toDF("neighbour"), "neighbour", "left_semi")
     )
-
-    def neighbour_on(days_later: int) -> Column:
-        date = F.date_add("obs_date", days_later)
-        return F.struct(F.col("neighbour").alias("cell"), date.alias("obs_date"))
-
-    return cell_days.join(neighbours, "cell").select(
-        F.col("group").alias("group_a"),
-        F.explode(F.array(*map(neighbour_on, (-1, 0, 1)))).alias("group_b"),
+    group = F.col("group")
+    sought = cell_days.join(neighbours, "cell").select(
+        group.alias("group_a"), (group - F.col("cell") + F.col("neighbour")).alias("beside")
     )
+    adjacent = F.explode(F.array(group - _DAY, group, group + _DAY))
+    hot = cell_days.select(group.alias("group_b"), adjacent.alias("beside"))
+    return sought.join(hot, "beside").drop("beside")

@@ -4,11 +4,19 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The n
 never grows, and even a long chain collapses in a logarithmic number of passes.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.operators.partitioning import in_ranges
+from skyledger.shipping import ship_with_tasks
 from skyledger.workspace import Scratch
 
+ship_with_tasks(__name__)
+
 # The centre of a large component ends up with all its links, so each node's links are salted.
 _SALTS = 1024
 
@@ -26,6 +34,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return links.withColumnRenamed("other", "component")
 
 
+def contracted(edges: DataFrame) -> DataFrame:
+    """Fewer edges with the same components, for nodes that are numbered like their neighbours.
+
+    Each task gets a bounded range of the edges, and replaces what is connected within it by a star.
+    That leaves :func:`connected_components` only the few passes that join the ranges.
+    """
+    ends = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    return in_ranges(ends, ["a", "b"]).mapInArrow(_as_stars, ends.schema)
+
+
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if not (edges := [np.stack([end.to_numpy() for end in batch.columns]) for batch in batches]):
+        return
+    nodes, ends = np.unique(np.hstack(edges).ravel(), return_inverse=True)
+    (a, b), root = ends.reshape(2, -1), np.arange(len(nodes))
+    while (apart := a != b).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while ((above := root[root]) != root).any():
+            root = above
+        a, b = root[a], root[b]
+    leaves = nodes != nodes[root]
+    yield pa.record_batch([nodes[leaves], nodes[root[leaves]]], names=["a", "b"])
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours over to the lowest node it knows."""
     both_ways = links.union(links.select("other", "node"))

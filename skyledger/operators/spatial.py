@@ -141,19 +141,22 @@ def groups_within_reach(points: DataFrame, candidates: DataFrame, reach_km: floa
     )
 
     found, linked = [], F.col("linked")
-    unsettled = candidates.withColumns({"box_a": box(0), "box_b": box(0)})
+    unsettled = candidates
     for level in itertools.count():
-        boxes = _bounding_boxes(points, box(level - 1), box(level))
-        compared = checkpoint(
-            unsettled.join(boxes.toDF("group_a", "box_a", "a"), ["group_a", "box_a"])
-            .join(boxes.toDF("group_b", "box_b", "b"), ["group_b", "box_b"])
-            .where(boxes_apart <= reach_squared)
+        boxes, pairs = _bounding_boxes(points, box(level - 1), box(level)), unsettled
+        for side in "ab":
+            key = [f"group_{side}", f"box_{side}"]
+            pairs = pairs.join(boxes.toDF(*key, side), key if level else key[:1])
+        # At first a group is one box, so each candidate is one row and needs no regrouping.
+        gap = F.min("gap").over(Window.partitionBy(*groups)) if level else F.col("gap")
+        judged = (
+            pairs.where(boxes_apart <= reach_squared)
             .select(*groups, a.box.alias("box_a"), b.box.alias("box_b"), samples_apart.alias("gap"))
-            .withColumn("linked", F.min("gap").over(Window.partitionBy(*groups)) <= reach_squared)
+            .withColumn("linked", gap <= reach_squared)
             .withColumns({name: F.when(~linked, F.col(name)) for name in ("box_a", "box_b")})
             .drop("gap")
-            .distinct()
         )
+        compared = checkpoint(judged.distinct() if level else judged)
         found.append(compared.where(linked).select(*groups))
         unsettled = compared.where(~linked).drop("linked")
         if unsettled.isEmpty():

@@ -9,7 +9,7 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators.components import connected_components
+from skyledger.operators.components import connected_components, contracted
 from skyledger.operators.joins import (
     BROADCAST_ROWS_SETTING,
     HOT_KEY_ROWS_SETTING,
@@ -18,6 +18,7 @@ from skyledger.operators.joins import (
     new_keys,
 )
 from skyledger.operators.medians import describe_values
+from skyledger.operators.partitioning import TASK_ROWS_SETTING
 from skyledger.operators.series import points, running_before, with_neighbours
 from skyledger.schemas import DOUBLE, LONG, TIME, struct
 from tests.brute_force import components_of
@@ -110,3 +111,14 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
         found[component] |= {node, component}
     nodes = {node for edge in edges for node in edge}
     assert found == {min(group): group for group in components_of(nodes, edges) if len(group) > 1}
+
+
+def test_contraction_in_many_tasks_leaves_few_edges_and_the_same_components(spark):
+    chance = random.Random(4)
+    nodes = {node for node in range(600) if node % 100 < 90}
+    edges = [(a, b) for a in nodes for b in range(a - 8, a) if b in nodes and chance.random() < 0.7]
+    with settings(spark, {TASK_ROWS_SETTING: 200}):
+        stars = tuples(contracted(pairs(spark, *edges).toDF("a", "b")))
+    assert len(stars) < len(edges) / 3
+    found, expected = (sorted(map(sorted, components_of(nodes, x))) for x in (stars, edges))
+    assert found == expected
